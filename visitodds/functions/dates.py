@@ -21,6 +21,6 @@ def valid_hour(column: str) -> Column:
     return F.regexp_extract(column, _HOUR_MINUTE_SECOND, 1).try_cast("int")
 
 
-def month_label(column: str) -> Column:
-    """The month of a year-month-day text, such as ``2024-01``; ``unknown`` for anything else."""
-    return F.coalesce(F.substring(valid_date(column).cast("string"), 1, 7), F.lit("unknown"))
+def month_label(day: Column) -> Column:
+    """The month of a date, such as ``2024-01``; ``unknown`` for null."""
+    return F.coalesce(F.substring(day.cast("string"), 1, 7), F.lit("unknown"))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from visitodds.functions.literals import mapped
-from visitodds.operators.skew import skew_join
+from visitodds.operators.skew import is_small, reusable, skew_join
 from visitodds.sources.workspace import materialize
 
 # A constant map is searched from front to back, so longer ones are slower than a join.
@@ -59,11 +59,12 @@ class CategoryLookup:
         entries = self.table.where(F.col("feature") == feature).select(
             _join_key("category").alias("_category"), F.col(field).alias(f"{feature}_{field}")
         )
-        return skew_join(rows.withColumn("_category", _join_key(feature)), entries, "_category", "left").drop(
-            "_category"
-        )
+        keyed = rows.withColumn("_category", _join_key(feature))
+        if not is_small(entries):
+            keyed = reusable(keyed, "rows")
+        return skew_join(keyed, entries, "_category", "left").drop("_category")
 
 
-def _join_key(column: str):
+def _join_key(column: str) -> Column:
     """A key under which null matches null and no text."""
     return F.expr(f"coalesce(concat('=', `{column}`), '')")

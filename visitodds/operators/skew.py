@@ -68,16 +68,18 @@ def is_hot(key: str, hot: list[str | None]) -> Column:
     return listed | F.col(key).isNull() if None in hot else listed
 
 
-def skew_join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
+def skew_join(left: DataFrame, right: DataFrame, key: str, how: str, sample: DataFrame | None = None) -> DataFrame:
     """Inner, left, semi or anti join on a text key that may be very frequent on the left.
 
     A small right side is broadcast. Otherwise the left rows of a hot key are dealt into lanes by the
     partition they come from, which a retried task reproduces, and the right rows of that key are copied
     into every lane. Without hot keys this is a plain join that reuses any existing partitioning.
+
+    If the left side is costly to compute, ``sample`` names cheaper rows in which to look for its hot keys.
     """
     if is_small(right):
         return left.join(F.broadcast(right), key, how)
-    hot = hot_keys(left, key)
+    hot = hot_keys(left if sample is None else sample, key)
     if not hot:
         return left.join(right, key, how)
     lanes = F.when(is_hot(key, hot), shuffle_partitions(left.sparkSession)).otherwise(1)

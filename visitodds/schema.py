@@ -43,6 +43,7 @@ HIT_COLUMNS: Columns = {
 SCORING_HIT_COLUMNS: Columns = {name: HIT_COLUMNS[name] for name in ("session_id", "hit_number", "hit_page_path")}
 TRAINING_HIT_COLUMNS: Columns = {**SCORING_HIT_COLUMNS, "event_action": "string"}
 
+DELIVERY_COLUMNS = {"sessions": SESSION_COLUMNS, "hits": HIT_COLUMNS}
 LINE_COLUMNS: Columns = {"file_name": "string", "line_no": "bigint", "line": "string"}
 
 ID_COLUMNS = ("session_id", "client_id")
