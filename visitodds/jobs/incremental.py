@@ -33,6 +33,11 @@ def read_stored(spark: SparkSession, store: str, table: str) -> DataFrame:
     return TableSet(spark, store).read(table)
 
 
+def is_started(spark: SparkSession, store: str) -> bool:
+    """Whether the store has had a commit."""
+    return TableSet(spark, store).version > 0
+
+
 def split_backlog(lines: DataFrame, runs: int) -> list[DataFrame]:
     """Divide delivered lines into at most ``runs`` groups of whole files, in order of delivery.
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from visitodds.models.encoding import DesignEncoder
 from visitodds.models.linear import INTERCEPT, with_prediction
@@ -16,6 +17,9 @@ from visitodds.operators.reshape import constant_table, union_all
 from visitodds.operators.splits import ClassCounts, count_classes, require_both_classes, with_class_weights
 from visitodds.sources.workspace import enable_checkpoints
 
+_MIN_ROWS_PER_TASK = 12_000
+_MAX_ROWS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class Logistic:
@@ -29,12 +33,12 @@ class Logistic:
 
     penalty: float = 1.0
     max_iterations: int = 100
-    tolerance: float = 1e-5
+    tolerance: float = 1e-3
     min_category_share: float = 0.0
 
-    def pipeline(self, total_weight: int) -> Pipeline:
+    def learner(self, total_weight: int) -> LogisticRegression:
         # MLlib averages the loss where the objective sums it, so the penalty shrinks by the same factor.
-        classifier = LogisticRegression(
+        return LogisticRegression(
             labelCol="target",
             weightCol="weight",
             family="binomial",
@@ -43,7 +47,6 @@ class Logistic:
             maxIter=self.max_iterations,
             tol=self.tolerance,
         )
-        return Pipeline(stages=[DesignEncoder(min_weight=self.min_category_share * total_weight), classifier])
 
 
 @dataclass(frozen=True)
@@ -56,14 +59,18 @@ class BoostedTrees:
 
     name: ClassVar[str] = "boosted_trees"
 
-    trees: int = 25
+    trees: int = 20
     depth: int = 3
     learning_rate: float = 0.25
     min_leaf_share: float = 0.01
     seed: int = 1
 
-    def pipeline(self, total_weight: int) -> Pipeline:
-        classifier = GBTClassifier(
+    @property
+    def min_category_share(self) -> float:
+        return self.min_leaf_share
+
+    def learner(self, total_weight: int) -> GBTClassifier:
+        return GBTClassifier(
             labelCol="target",
             weightCol="weight",
             maxIter=self.trees,
@@ -72,7 +79,6 @@ class BoostedTrees:
             minWeightFractionPerNode=self.min_leaf_share,
             seed=self.seed,
         )
-        return Pipeline(stages=[DesignEncoder(min_weight=self.min_leaf_share * total_weight), classifier])
 
 
 Candidate = Logistic | BoostedTrees
@@ -88,7 +94,20 @@ def fit_model(rows: DataFrame, candidate: Candidate, counts: ClassCounts | None
     counts = counts or count_classes(rows)
     require_both_classes(counts, 1, "Fitting a classifier")
     enable_checkpoints(rows.sparkSession)
-    return candidate.pipeline(counts[0] + counts[1]).fit(with_class_weights(rows, counts))
+    total = counts[0] + counts[1]
+    weighted = with_class_weights(rows, counts)
+    encoder = DesignEncoder(min_weight=candidate.min_category_share * total).fit(weighted)
+    # The learners read their input several times and then cache it. After this shuffle, rows are encoded only
+    # once, and cached blocks have an even size however well the table happened to compress.
+    design = encoder.transform(weighted).select("target", "weight", "features")
+    classifier = candidate.learner(total).fit(design.repartition(_fit_partitions(rows.sparkSession, total)))
+    return PipelineModel([encoder, classifier])
+
+
+def _fit_partitions(spark: SparkSession, rows: int) -> int:
+    """One partition per core, as far as that keeps their size within bounds."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _MIN_ROWS_PER_TASK))
+    return max(worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK))
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

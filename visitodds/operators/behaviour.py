@@ -22,7 +22,7 @@ from visitodds.schema import NOT_SET
 # Packing both into one decimal, before and after the point, lets Spark aggregate by hashing; the maximum
 # of a struct would make it sort the whole log.
 _LAST_VIEW = "coalesce(CAST(hit_number AS decimal(20, 0)), 10000000000000000000BD) + length(brand) * 0.0000000001BD"
-_BRAND_LENGTH = "int(last_view % 1 * 10000000000BD)"
+_BRAND_LENGTH = "int((last_view - floor(last_view)) * 10000000000BD)"
 
 
 def with_cars(hits: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:

@@ -6,10 +6,17 @@ In a file, ``$name`` stands for the file of that name as a subquery. Shared file
 
 from __future__ import annotations
 
+import functools
 from pathlib import Path
 from string import Template
 
 
+@functools.cache
+def sql_files() -> dict[str, Path]:
+    """All SQL files by name."""
+    return {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
+
+
 def complete_sql(statement: str) -> str:
     """The statement with all the files that it builds on filled in."""
     template = Template(statement)
@@ -18,5 +25,4 @@ def complete_sql(statement: str) -> str:
 
 def definition(name: str) -> str:
     """The self-contained DuckDB SQL of a query, over tables named as in ``DataFolder``."""
-    [path] = Path(__file__).parent.glob(f"*/{name}.sql")
-    return complete_sql(path.read_text(encoding="utf-8"))
+    return complete_sql(sql_files()[name].read_text(encoding="utf-8"))
