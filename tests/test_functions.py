@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.made_up import CARS, frame
 from visitodds import FeatureRules
-from visitodds.functions.csv_fields import null_if_missing, split_fields, unquoted_sql, whole_number
+from visitodds.functions.csv_fields import count_fields, null_if_missing, split_fields, unquoted_sql, whole_number
 from visitodds.functions.dates import month_label, valid_date, valid_hour
 from visitodds.functions.devices import operating_system, screen_class, screen_pixels
 from visitodds.functions.hits import car_path, is_goal
@@ -107,12 +107,16 @@ def test_fields_agree_with_the_standard_csv_reader(spark):
     fields = rows.withColumn("fields", split_fields("line")).select(
         "line", F.expr(f"transform(fields, field -> {unquoted_sql('field')})")
     )
-    assert dict(fields.collect()) == {line: next(csv.reader([line], strict=True)) for line in lines}
+    expected = {line: next(csv.reader([line], strict=True)) for line in lines}
+    assert dict(fields.collect()) == expected
+    assert_maps(spark, "line", count_fields("line"), {line: len(fields) for line, fields in expected.items()})
 
 
 def test_invalid_quoting_gives_no_fields(spark):
     # Damaged on purpose, made up for the test.
-    assert_maps(spark, "line", split_fields("line"), dict.fromkeys(['a,"b', 'a"b,c', '"a"b,c', 'a, "b"', '"']))
+    invalid = dict.fromkeys(['a,"b', 'a"b,c', '"a"b,c', 'a, "b"', '"'])
+    assert_maps(spark, "line", split_fields("line"), invalid)
+    assert_maps(spark, "line", count_fields("line"), invalid)
 
 
 def test_counters_and_missing_markers(spark):

@@ -75,7 +75,7 @@ def test_encoder_on_a_hand_worked_case(spark):
         [-5.5 / 8.5, 0, 0, 0, 0, 0],
         [1, 0, 0, 0, 0, 1],
     ]
-    assert encoder.describe(encoder.transform(new), keep=[]).collect() == [
+    assert encoder.describe(new, keep=[]).collect() == [
         (6, 1, 1, 4, 4),
         (6, -5.5 / 8.5, 0, 0, None),
         (6, 1, 0, 0, 5),

@@ -2,7 +2,7 @@
 
 from visitodds.config import DEFAULT_RULES, FeatureRules
 from visitodds.errors import MissingColumnsError, MissingModelError, TooFewExamplesError
-from visitodds.session import build_session
+from visitodds.session import build_session, prepare_session
 
 __all__ = [
     "DEFAULT_RULES",
@@ -11,4 +11,5 @@ __all__ = [
     "MissingModelError",
     "TooFewExamplesError",
     "build_session",
+    "prepare_session",
 ]

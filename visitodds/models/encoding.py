@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -121,41 +121,35 @@ class DesignEncoderModel(Model, MLWritable, MLReadable):
         numeric = constant_table(one_hot.sparkSession, enumerate(self.scaling), "slot int, feature string")
         return numeric.unionByName(one_hot, allowMissingColumns=True)
 
-    def describe(self, encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Spell out ``features``: its ``width``, each ``<feature>_scaled`` and each ``<feature>_slot`` that is set."""
-        # The assembler stores a vector densely, without indices, whenever that is shorter.
-        unpacked = encoded.select(*keep, F.unwrap_udt("features").alias("vector")).selectExpr(
-            *keep,
-            "coalesce(vector.size, size(vector.values)) AS width",
-            "coalesce(vector.indices, sequence(0, size(vector.values) - 1)) AS slots",
-            "vector.values AS entries",
-        )
-        lit_slots = "filter(slots, (slot, index) -> slot >= {} AND entries[index] = 1)".format(len(self.scaling))
-        return unpacked.withColumn("ones", F.expr(lit_slots)).selectExpr(
-            *keep,
-            "width",
-            *(
-                f"coalesce(get(entries, int(array_position(slots, {slot})) - 1), 0D) AS {feature}_scaled"
-                for slot, feature in enumerate(self.scaling)
-            ),
-            *(
-                f"get(filter(ones, slot -> slot >= {slots.start} AND slot < {slots.stop}), 0) AS {feature}_slot"
-                for feature, slots in self.slots.items()
-            ),
-        )
+    def describe(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Encode rows and spell out each vector: its ``width``, ``<feature>_scaled`` and ``<feature>_slot``.
+
+        The slot is the one that holds the 1 of the row's category, and null if training never saw that.
+        """
+        # A vector that is stored densely has no size field.
+        width = "coalesce(_vector.size, size(_vector.values)) AS width"
+        slots = [
+            f"nullif({slots.start} + {feature}_place, {slots.stop}) AS {feature}_slot"
+            for feature, slots in self.slots.items()
+        ]
+        encoded = self._encode(rows).withColumn("_vector", F.unwrap_udt("features"))
+        return encoded.selectExpr(*keep, width, *(f"{feature}_scaled" for feature in self.scaling), *slots)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        encoded = [feature for feature, slots in self.slots.items() if slots]
-        places = [f"{feature}_place" for feature in encoded]
-        indicators = [f"{feature}_indicators" for feature in encoded]
-        scaled = {f"{feature}_scaled": _scaled(feature, scaling) for feature, scaling in self.scaling.items()}
-        numbered = {f"{feature}_place": _place_or_unseen(feature, len(self.slots[feature])) for feature in encoded}
-        rows = self.categories.attach(dataset, encoded, "place").withColumns(scaled)
-        rows = rows.select(F.expr(f"* EXCEPT ({', '.join(places)})") if places else "*", *numbered.values())
-        if encoded:
-            rows = OneHotEncoder(inputCols=places, outputCols=indicators, dropLast=True).fit(rows).transform(rows)
-        assembler = VectorAssembler(inputCols=[*scaled, *indicators], outputCol="features")
-        return assembler.transform(rows).drop(*scaled, *places, *indicators)
+        return self._encode(dataset).selectExpr(*dataset.columns, "features")
+
+    def _encode(self, rows: DataFrame) -> DataFrame:
+        scaled = [_scaled(feature, scaling) for feature, scaling in self.scaling.items()]
+        places = [_place_or_unseen(feature, len(slots)) for feature, slots in self.slots.items()]
+        numbered = self.categories.attach(rows, list(self.slots), "place").select(*rows.columns, *scaled, *places)
+
+        with_slots = [feature for feature, slots in self.slots.items() if slots]
+        indicators = [f"{feature}_indicators" for feature in with_slots]
+        if with_slots:
+            one_hot = OneHotEncoder(inputCols=[f"{feature}_place" for feature in with_slots], outputCols=indicators)
+            numbered = one_hot.fit(numbered).transform(numbered)
+        parts = [*(f"{feature}_scaled" for feature in self.scaling), *indicators]
+        return VectorAssembler(inputCols=parts, outputCol="features").transform(numbered)
 
     def write(self) -> MLWriter:
         return _EncoderWriter(self)
@@ -165,13 +159,13 @@ class DesignEncoderModel(Model, MLWritable, MLReadable):
         return _EncoderReader()
 
 
-def _scaled(feature: str, scaling: Scaling):
+def _scaled(feature: str, scaling: Scaling) -> Column:
     fill, median, scale = map(sql_literal, (scaling.fill_value, scaling.median, scaling.scale))
-    return F.expr(f"(coalesce({feature}, {fill}) - {median}) / {scale}")
+    return F.expr(f"(coalesce({feature}, {fill}) - {median}) / {scale} AS {feature}_scaled")
 
 
-def _place_or_unseen(feature: str, size: int):
-    """Unseen categories take one extra place, which the one-hot encoder drops.
+def _place_or_unseen(feature: str, size: int) -> Column:
+    """Unseen categories take one extra place, the last, which the one-hot encoder drops.
 
     The metadata tells that encoder the number of places, which saves it a pass over the rows.
     """

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from visitodds.config import DEFAULT_RULES, FeatureRules
 from visitodds.functions.hits import car_path, is_goal
 from visitodds.operators.ranking import running_totals, window_totals
-from visitodds.operators.skew import hot_keys, is_hot, skew_join
+from visitodds.operators.skew import hot_keys, is_hot, reusable, skew_join
 from visitodds.schema import NOT_SET
 
 # Hits of one tally share the text "brand model" and differ at most in where the brand ends. So the last
@@ -54,13 +54,16 @@ def ordered_car_views(hits: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> D
 
     Ordinary sessions take one window. Only oversized ones pay for being numbered piece by piece.
     """
-    views = car_hits(hits, rules).select("session_id", "hit_number", "brand", "model")
+
+    def views_of(sessions: Column) -> DataFrame:
+        return car_hits(hits.where(sessions), rules).select("session_id", "hit_number", "brand", "model")
+
     order = [F.asc_nulls_last("hit_number"), "brand", "model"]
-    hot = hot_keys(hits, "session_id")
-    oversized = is_hot("session_id", hot)
-    numbered = window_totals(views.where(~oversized), ["session_id"], order)
+    hot = hot_keys(hits.where("session_id IS NOT NULL"), "session_id")
+    numbered = window_totals(views_of(~is_hot("session_id", hot)), ["session_id"], order)
     if hot:
-        numbered = numbered.unionByName(running_totals(views.where(oversized), ["session_id"], order))
+        oversized = reusable(views_of(is_hot("session_id", hot)), "views")
+        numbered = numbered.unionByName(running_totals(oversized, ["session_id"], order))
     return numbered.selectExpr(
         "session_id", "position", "hit_number", "brand", "model", "concat(brand, ' ', model) AS full_model"
     )
@@ -155,7 +158,7 @@ def roll_up_hits_before_goal(hits: DataFrame, rules: FeatureRules = DEFAULT_RULE
     )
     # Only the car's part of the address travels through the join.
     log = hits.where("session_id IS NOT NULL").select("session_id", "hit_number", car_path(rules).alias("_car"))
-    judged = skew_join(log, first_goals, "session_id", "left").withColumn(
+    judged = skew_join(log, reusable(first_goals, "goals"), "session_id", "left").withColumn(
         "used", F.expr("target IS NULL OR coalesce(hit_number < first_goal, false)")
     )
     # Unused hits are blanked, not dropped, so that a session that uses none keeps its row.

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitodds.operators.skew import is_small
+from visitodds.operators.skew import is_small, row_salt
 from visitodds.sources.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -53,11 +53,11 @@ def window_totals(rows: DataFrame, groups: Sequence[str], order: Order, amounts:
 def _cut_into_pieces(rows: DataFrame, order: Order) -> DataFrame:
     """Tag rows with ascending ``_piece`` numbers of even size.
 
-    The source partition is a last sort key, so that even a mass of identical rows is divided. Spark
+    A salt is the last sort key, so that even a mass of identical rows is divided. Spark
     draws the boundaries from a sample; writing the result down makes every reader see the same ones.
     """
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
-    return materialize(ranged.withColumn("_piece", F.spark_partition_id()).drop("_origin"), "pieces")
+    ranged = rows.withColumn("_salt", row_salt(rows)).repartitionByRange(*order, "_salt")
+    return materialize(ranged.withColumn("_piece", F.spark_partition_id()).drop("_salt"), "pieces")
 
 
 def _carried_over(pieces: DataFrame, groups: Sequence[str], amounts: Sequence[str]) -> DataFrame:

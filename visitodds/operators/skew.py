@@ -7,6 +7,7 @@ the hot keys are found and salted here.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,9 @@ _SMALLEST_SAMPLE_FRACTION = 1e-5
 _MIN_SAMPLED_ROWS = 10
 _MAX_HOT_KEYS = 256
 
+# Lanes are hashed to partitions, so it takes several per partition to fill those evenly.
+_LANES_PER_PARTITION = 8
+
 
 def _source_bytes(rows: DataFrame) -> int:
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -68,12 +72,25 @@ def is_hot(key: str, hot: list[str | None]) -> Column:
     return listed | F.col(key).isNull() if None in hot else listed
 
 
+def row_salt(rows: DataFrame) -> Column:
+    """A number that tells even identical rows apart and, unlike a random one, is the same when a task is retried.
+
+    It comes from the row's partition and, where the row stems from a Parquet file, its position there.
+    """
+    try:
+        position = rows.metadataColumn("_metadata")["row_index"]
+        rows.select(position)
+    except AnalysisException:
+        return F.spark_partition_id()
+    return F.spark_partition_id() + F.coalesce(position, F.lit(0))
+
+
 def skew_join(left: DataFrame, right: DataFrame, key: str, how: str, sample: DataFrame | None = None) -> DataFrame:
     """Inner, left, semi or anti join on a text key that may be very frequent on the left.
 
-    A small right side is broadcast. Otherwise the left rows of a hot key are dealt into lanes by the
-    partition they come from, which a retried task reproduces, and the right rows of that key are copied
-    into every lane. Without hot keys this is a plain join that reuses any existing partitioning.
+    A small right side is broadcast. Otherwise the left rows of a hot key are dealt into lanes, and the
+    right rows of that key are copied into every lane. Without hot keys this is a plain join that reuses
+    any existing partitioning.
 
     If the left side is costly to compute, ``sample`` names cheaper rows in which to look for its hot keys.
     """
@@ -82,7 +99,7 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, how: str, sample: Dat
     hot = hot_keys(left if sample is None else sample, key)
     if not hot:
         return left.join(right, key, how)
-    lanes = F.when(is_hot(key, hot), shuffle_partitions(left.sparkSession)).otherwise(1)
-    dealt = left.withColumn("_lane", F.spark_partition_id() % lanes)
+    lanes = F.when(is_hot(key, hot), _LANES_PER_PARTITION * shuffle_partitions(left.sparkSession)).otherwise(1)
+    dealt = left.withColumn("_lane", row_salt(left) % lanes)
     copied = right.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copied, [key, "_lane"], how).drop("_lane")

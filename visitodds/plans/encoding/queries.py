@@ -30,16 +30,14 @@ def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row's feature vector, spelled out as scaled numbers and the slots of its categories."""
     rows = DataFolder(spark, data_dir).training_table().rows
-    encoder = DesignEncoder().fit(rows)
-    return encoder.describe(encoder.transform(rows), keep=["session_id", "target"])
+    return DesignEncoder().fit(rows).describe(rows, keep=["session_id", "target"])
 
 
 def scoring_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new session's feature vector in the training layout; a category never seen there has no slot."""
     data = DataFolder(spark, data_dir)
     training = data.training_table()
-    encoder = DesignEncoder().fit(training.rows)
-    return encoder.describe(encoder.transform(data.new_features(training.state)), keep=["session_id"])
+    return DesignEncoder().fit(training.rows).describe(data.new_features(training.state), keep=["session_id"])
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from visitodds.operators.feature_tables import (
     training_table,
 )
 from visitodds.schema import HIT_COLUMNS, SESSION_COLUMNS
+from visitodds.session import prepare_session
 from visitodds.sources.inputs import open_lines, select_columns
 from visitodds.sources.registry import SavedModel
 
@@ -35,6 +36,9 @@ class DataFolder:
     spark: SparkSession
     root: str
 
+    def __post_init__(self) -> None:
+        prepare_session(self.spark)
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 

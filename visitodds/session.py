@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 MAX_PARALLEL_JOBS = 8
 
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 _DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -22,7 +23,18 @@ _DEFAULT_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with adaptive execution on. Without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("visitodds").config(map={**_DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return prepare_session((builder.master(master) if master else builder).getOrCreate())
+
+
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Keep generated code small enough for the JVM to compile, unless the session sets its own limit.
+
+    Spark fuses the join, the features and the score into one Java method. The JVM only interprets methods
+    beyond 8000 bytes, which makes scoring about three times slower. No result depends on this setting.
+    """
+    if spark.conf.get(_METHOD_LIMIT, None) is None:
+        spark.conf.set(_METHOD_LIMIT, "8000")
+    return spark
 
 
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visitodds.functions.csv_fields import null_if_missing, split_fields, unquoted_sql, whole_number
+from visitodds.functions.csv_fields import count_fields, null_if_missing, split_fields, unquoted_sql, whole_number
 from visitodds.operators.skew import skew_join
 from visitodds.schema import Columns
 from visitodds.sources.workspace import materialize
@@ -82,18 +82,19 @@ def check_delivery(lines: DataFrame, columns: Columns, require_id: bool = False)
     or more fields than its header is rejected, and with ``require_id`` so is one without a ``session_id``.
     Missing trailing fields, missing markers and counters that aren't 64-bit integers become null.
     """
-    bound = skew_join(lines, _headers(lines, columns), "file_name", "left").withColumn("fields", split_fields("line"))
-    raw = bound.selectExpr(
+    bound = skew_join(lines, _headers(lines, columns), "file_name", "left")
+    raw = bound.withColumns({"fields": split_fields("line"), "line_size": count_fields("line")}).selectExpr(
         "file_name",
         "line_no",
         "line",
         "line_no != 1 AND line != '' AS is_data",
         "header_problem IS NOT NULL OR has_header IS NULL AS refused",
-        "array_size(fields) < header_size AS is_short",
+        "line_size < header_size AS is_short",
         """CASE WHEN has_header IS NULL THEN 'file has no header'
                 WHEN header_problem IS NOT NULL THEN header_problem
-                WHEN fields IS NULL THEN 'invalid quoting'
-                WHEN array_size(fields) > header_size THEN 'more fields than the header'
+                WHEN line_size <= header_size THEN NULL
+                WHEN line_size IS NULL THEN 'invalid quoting'
+                ELSE 'more fields than the header'
            END AS reason""",
         *(f"get(fields, places[{index}]) AS {name}" for index, name in enumerate(columns)),
     )
