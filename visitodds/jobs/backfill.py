@@ -42,7 +42,7 @@ def backfill_features(
     in scope are written again even if they were done. A session always uses all its hits, of any date.
     """
     spark = sessions.sparkSession
-    dated = sessions.withColumn("day", F.coalesce(valid_date("visit_date").cast("string"), F.lit(_UNDATED)))
+    dated = sessions.withColumn("day", _day_label(valid_date("visit_date")))
     first, last = (end.isoformat() for end in day_range) if day_range else ("", _UNDATED)
     present = {day for (day,) in dated.select("day").distinct().collect() if first <= day <= last}
 
@@ -58,8 +58,6 @@ def backfill_features(
         publish_commit(spark, output, progress)
 
     if replace:
-        for vanished in in_scope - present:
-            features.drop("visit_date").limit(0).write.parquet(_day_folder(output, vanished), mode="overwrite")
         done -= in_scope
     record(done)
 
@@ -79,18 +77,22 @@ def backfill_features(
 
 
 def read_backfill(spark: SparkSession, output: str) -> DataFrame:
-    """The table that ``backfill_features`` wrote; filters on ``visit_date`` skip whole days."""
+    """The days that ``backfill_features`` recorded as done; filters on ``visit_date`` skip whole days.
+
+    A day is left out while it is being replaced, and for good if its replacement had no rows.
+    """
     progress = latest_commit(spark, output)
     if progress is None:
         raise StoredTableError(f"Nothing has been backfilled into {output}.")
     schema = StructType.fromJson(progress["schema"])
     if not progress["days"]:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{output}/features")
+    written = spark.read.schema(schema).parquet(f"{output}/features").withColumn("day", _day_label(F.col("visit_date")))
+    return written.where(is_one_of("day", progress["days"])).drop("day")
 
 
-def _day_folder(output: str, day: str) -> str:
-    return f"{output}/features/visit_date={'__HIVE_DEFAULT_PARTITION__' if day == _UNDATED else day}"
+def _day_label(day: Column) -> Column:
+    return F.coalesce(day.cast("string"), F.lit(_UNDATED))
 
 
 def _between(first: str, last: str) -> Column:

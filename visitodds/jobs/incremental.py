@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from visitodds.config import DEFAULT_RULES, FeatureRules
 from visitodds.errors import StoredTableError
 from visitodds.operators.behaviour import merge_tallies, summarise_tallies, tally_hits
-from visitodds.operators.ranking import running_totals
+from visitodds.operators.ranking import running_counts
 from visitodds.operators.reshape import union_all
 from visitodds.operators.skew import reusable, skew_join
 from visitodds.schema import DELIVERY_COLUMNS, PREDICTION_COLUMNS, SESSION_COLUMNS
@@ -45,7 +45,7 @@ def split_backlog(lines: DataFrame, runs: int) -> list[DataFrame]:
     """
     if runs == 1:
         return [lines]
-    files = running_totals(lines.groupBy("file_name").agg(F.count("*").alias("n")), [], ["file_name"], ["n"])
+    files = running_counts(lines.groupBy("file_name").agg(F.count("*").alias("n")), [], ["file_name"], ["n"])
     spans = files.groupBy(F.expr(f"(running_n - n) * {runs} DIV total_n")).agg(F.min("file_name"), F.max("file_name"))
     return [lines.where(F.col("file_name").between(first, last)) for _, first, last in sorted(spans.collect())]
 

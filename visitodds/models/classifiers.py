@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -91,17 +92,29 @@ def fit_model(rows: DataFrame, candidate: Candidate, counts: ClassCounts | None
 
     Pass the rows' class ``counts`` if they are already known.
     """
+    return fit_models(rows, [candidate], counts)[0]
+
+
+def fit_models(
+    rows: DataFrame, candidates: Sequence[Candidate], counts: ClassCounts | None = None
+) -> list[PipelineModel]:
+    """``fit_model`` for several candidates, which share one encoder and one encoding of the rows."""
     counts = counts or count_classes(rows)
     require_both_classes(counts, 1, "Fitting a classifier")
     enable_checkpoints(rows.sparkSession)
     total = counts[0] + counts[1]
     weighted = with_class_weights(rows, counts)
-    encoder = DesignEncoder(min_weight=candidate.min_category_share * total).fit(weighted)
-    # The learners read their input several times and then cache it. After this shuffle, rows are encoded only
-    # once, and cached blocks have an even size however well the table happened to compress.
-    design = encoder.transform(weighted).select("target", "weight", "features")
-    classifier = candidate.learner(total).fit(design.repartition(_fit_partitions(rows.sparkSession, total)))
-    return PipelineModel([encoder, classifier])
+    min_share = min(candidate.min_category_share for candidate in candidates)
+    encoder = DesignEncoder(min_weight=min_share * total).fit(weighted)
+
+    # The shuffle gives the learners' cached blocks an even size, however well the table happened to compress.
+    # Each learner plans its input up to four times, and would repeat encoding and shuffle unless it is persisted.
+    encoded = encoder.transform(weighted).select("target", "weight", "features")
+    design = encoded.repartition(_fit_partitions(rows.sparkSession, total)).persist()
+    try:
+        return [PipelineModel([encoder, candidate.learner(total).fit(design)]) for candidate in candidates]
+    finally:
+        design.unpersist()
 
 
 def _fit_partitions(spark: SparkSession, rows: int) -> int:

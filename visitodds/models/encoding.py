@@ -16,7 +16,7 @@ from pyspark.sql.types import NumericType, StringType
 from visitodds.functions.literals import mapped, sql_literal
 from visitodds.operators.lookup import CategoryLookup
 from visitodds.operators.quantiles import exact_quantiles, histogram
-from visitodds.operators.ranking import running_totals
+from visitodds.operators.ranking import running_counts
 from visitodds.operators.reshape import constant_table, stack_features
 from visitodds.schema import FEATURES
 from visitodds.session import in_parallel
@@ -65,7 +65,7 @@ def learn_categories(rows: DataFrame, features: Sequence[str], min_weight: float
     counts = stacked.groupBy("feature", F.col("value").alias("category")).agg(
         F.count("*").alias("n"), F.expr(f"sum(weight) >= {sql_literal(min_weight)}" if min_weight else "true").alias("kept")
     )
-    placed = running_totals(counts.where("kept"), ["feature"], [F.asc_nulls_last("category")])
+    placed = running_counts(counts.where("kept"), ["feature"], [F.asc_nulls_last("category")])
     return placed.selectExpr("feature", "category", "int(position - 1) AS place", "n")
 
 

@@ -15,9 +15,10 @@ from itertools import product
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from visitodds.models.classifiers import BoostedTrees, Candidate, fit_model, predict
+from visitodds.models.classifiers import BoostedTrees, Candidate, fit_model, fit_models, predict
 from visitodds.models.trees import staged_log_odds
 from visitodds.operators.metrics import class_counts_by, roc_auc
+from visitodds.operators.reshape import union_all
 from visitodds.operators.splits import (
     DEFAULT_FOLDS,
     DEFAULT_HOLDOUT_SHARE,
@@ -114,12 +115,14 @@ def search_trees(rows: DataFrame, grid: TreeGrid = TreeGrid(), folds: int = DEFA
         for depth, rate in product(sorted(grid.depths), sorted(grid.learning_rates))
     ]
 
-    def run(index: int, fold: int) -> DataFrame:
-        model = fit_model(folded.where(f"fold != {fold}"), fitted[index])
-        staged = staged_log_odds(model, folded.where(f"fold = {fold}"), sizes, keep=["target", "fold"])
-        return staged.withColumn("candidate", F.lit(index))
+    def run(fold: int) -> DataFrame:
+        tested = folded.where(f"fold = {fold}")
+        return union_all(
+            staged_log_odds(model, tested, sizes, keep=["target", "fold"]).withColumn("candidate", F.lit(index))
+            for index, model in enumerate(fit_models(folded.where(f"fold != {fold}"), fitted))
+        )
 
-    runs = [partial(run, index, fold) for index, fold in product(reversed(range(len(fitted))), range(folds))]
+    runs = [partial(run, fold) for fold in range(folds)]
     results = sorted(roc_auc(_gather(rows.sparkSession, runs), "log_odds", ["candidate", "trees", "fold"]).collect())
     return [
         Rating(replace(candidate, trees=size), [row for row in results if (row.candidate, row.trees) == (index, size)])

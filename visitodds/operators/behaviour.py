@@ -41,7 +41,9 @@ def _split_car(hits: DataFrame) -> DataFrame:
 
 def car_hits(hits: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
     """The hits on car pages that belong to a session, with their car."""
-    return with_cars(hits, rules).where("session_id IS NOT NULL AND full_model IS NOT NULL")
+    # The explode keeps the filter from being pushed down, where it would match every address a second time.
+    matched = hits.where("session_id IS NOT NULL").withColumn("_car", F.explode(F.array(car_path(rules))))
+    return _split_car(matched.where("_car IS NOT NULL"))
 
 
 def goal_hits(hits: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitodds.operators.ranking import running_totals
+from visitodds.operators.ranking import running_counts
 from visitodds.operators.reshape import constant_table
 
 # Probabilities that agree to this many decimals rank as equal in reports meant for people.
@@ -35,7 +35,7 @@ def roc_auc_of_counts(levels: DataFrame, score: str, groups: Sequence[str]) -> D
     """``roc_auc`` of rows already reduced to ``positives`` and ``negatives`` per group and distinct score."""
     pairs_won = "sum(positives * (running_negatives - negatives / 2))"
     return (
-        running_totals(levels, groups, [score], ["negatives"])
+        running_counts(levels, groups, [score], ["negatives"])
         .groupBy(*groups)
         .agg(
             F.expr("coalesce(sum(positives + negatives), 0) AS n"),
@@ -80,7 +80,7 @@ def gains_by_decile(scored: DataFrame) -> DataFrame:
     rounded = scored.withColumn("level", F.round("probability_of_1", RANKING_DECIMALS))
     levels = class_counts_by(rounded, "level").selectExpr("level", "positives", "positives + negatives AS n")
     deciles = (
-        running_totals(levels, [], [F.desc("level")], ["n"])
+        running_counts(levels, [], [F.desc("level")], ["n"])
         .groupBy(F.expr("int(1 + 10 * (running_n - n) DIV total_n) AS decile"))
         .agg(F.expr("sum(n) AS n"), F.expr("sum(positives) AS positives"))
     )

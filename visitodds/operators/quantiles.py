@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitodds.operators.ranking import running_totals
+from visitodds.operators.ranking import running_counts
 from visitodds.operators.reshape import stack_features
 
 
@@ -25,7 +25,7 @@ def exact_quantiles(counts: DataFrame, probabilities: Mapping[str, float], inter
     move a limit across a whole number. Unlike Spark's ``percentile``, no task holds all distinct values.
     A feature without values gives no row.
     """
-    ranked = running_totals(counts.where("value IS NOT NULL"), ["feature"], ["value"], ["n"])
+    ranked = running_counts(counts.where("value IS NOT NULL"), ["feature"], ["value"], ["n"])
     return ranked.groupBy("feature").agg(
         F.sum("n").alias("n"),
         *(F.expr(_quantile_sql(p, interpolate)).alias(name) for name, p in probabilities.items()),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitodds.operators.skew import is_small, row_salt
+from visitodds.operators.skew import is_small, reusable, row_salt
 from visitodds.sources.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -38,6 +38,14 @@ def running_totals(rows: DataFrame, groups: Sequence[str], order: Order, amounts
     return joined.withColumns(corrected).drop("_piece", *carried.columns)
 
 
+def running_counts(counts: DataFrame, groups: Sequence[str], order: Order, amounts: Sequence[str] = ()) -> DataFrame:
+    """``running_totals`` of an aggregate, which may well be tiny although its source is huge.
+
+    It is written down first, so that the route is chosen by its own size.
+    """
+    return running_totals(reusable(counts, "counts"), groups, order, amounts)
+
+
 def window_totals(rows: DataFrame, groups: Sequence[str], order: Order, amounts: Sequence[str] = ()) -> DataFrame:
     """``running_totals`` by a plain window, for groups known to fit one task."""
     ordered = Window.partitionBy(*groups).orderBy(*order)

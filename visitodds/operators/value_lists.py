@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from visitodds.config import DEFAULT_RULES, FeatureRules
 from visitodds.functions.literals import is_one_of
-from visitodds.operators.ranking import running_totals
+from visitodds.operators.ranking import running_counts
 from visitodds.operators.reshape import constant_table, stack_features
 from visitodds.operators.skew import skew_join
 from visitodds.schema import AD_COLUMNS, LISTED_COLUMNS, NONE, NOT_SET, OTHER
@@ -67,7 +67,7 @@ def rank_values(sessions: DataFrame, columns: Sequence[str] = LISTED_COLUMNS) ->
     """
     values = stack_features(fill_ad_tags(sessions), columns, "string", name="column_name").where("value IS NOT NULL")
     counts = values.groupBy("column_name", "value").agg(F.count("*").alias("n"))
-    return running_totals(counts, ["column_name"], [F.desc("n"), "value"], ["n"])
+    return running_counts(counts, ["column_name"], [F.desc("n"), "value"], ["n"])
 
 
 def mark_kept_values(ranked: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from visitodds.config import DEFAULT_RULES, FeatureRules
 from visitodds.functions.dates import valid_date
+from visitodds.functions.hits import is_goal
 from visitodds.functions.literals import sql_literal
-from visitodds.operators.behaviour import car_hits, goal_hits
+from visitodds.operators.behaviour import goal_hits, with_cars
 from visitodds.operators.feature_tables import sessions_with_hits
 from visitodds.operators.metrics import RANKING_DECIMALS
 from visitodds.operators.reshape import constant_table, stack_features, union_all
@@ -49,30 +50,31 @@ def conversion_by_campaign(sessions: DataFrame, behaviour: DataFrame) -> DataFra
 
 def conversion_by_car(hits: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
     """Per brand and model: its views, the sessions that saw it or saw it last, and their conversions."""
+    # A session's other hits form a group without a brand, so one scan finds both its cars and its goals.
     seen = (
-        car_hits(hits, rules)
+        with_cars(hits.where("session_id IS NOT NULL"), rules)
         .groupBy("session_id", "brand", "model")
         .agg(
             F.expr("count(*) AS views"),
             F.expr("bool_or(hit_number IS NULL) AS unnumbered"),
             F.expr("max(hit_number) AS last_number"),
+            F.bool_or(is_goal(rules)).alias("has_goal"),
         )
     )
-    converting = goal_hits(hits, rules).selectExpr("session_id", "true AS converted").distinct()
-    seen = reusable(skew_join(seen, converting, "session_id", "left", sample=hits), "cars")
-    seen_last = (
-        seen.groupBy("session_id", "converted")
-        .agg(F.expr("max(struct(unnumbered, if(unnumbered, 0, last_number), brand, model)) AS car"))
-        .selectExpr("car.brand", "car.model", "converted", "true AS is_last")
+    seen = reusable(seen.where("brand IS NOT NULL OR has_goal"), "cars")
+    view = "struct(unnumbered, if(unnumbered, 0, last_number), brand, model)"
+    outcomes = seen.groupBy("session_id").agg(
+        F.expr("bool_or(has_goal) AS converted"), F.expr(f"max(if(brand IS NULL, NULL, {view})) AS last_car")
     )
     return (
-        union_all([seen.selectExpr("brand", "model", "converted", "false AS is_last", "views"), seen_last])
+        skew_join(seen.where("brand IS NOT NULL"), outcomes, "session_id", "inner")
+        .withColumn("is_last", F.expr("brand = last_car.brand AND model = last_car.model"))
         .groupBy("brand", "model")
         .agg(
             F.expr("sum(views) AS car_hits"),
-            F.expr("count_if(NOT is_last) AS sessions"),
-            F.expr("count_if(NOT is_last AND converted) AS conversions"),
-            F.expr("count_if(NOT is_last AND converted) / count_if(NOT is_last) AS conversion_rate"),
+            F.expr("count(*) AS sessions"),
+            F.expr("count_if(converted) AS conversions"),
+            F.expr("count_if(converted) / count(*) AS conversion_rate"),
             F.expr("count_if(is_last) AS last_sessions"),
             F.expr("count_if(is_last AND converted) AS last_conversions"),
         )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitodds.functions.csv_fields import count_fields, null_if_missing, split_fields, unquoted_sql, whole_number
-from visitodds.operators.skew import skew_join
+from visitodds.operators.skew import reusable, skew_join
 from visitodds.schema import Columns
 from visitodds.sources.workspace import materialize
 
@@ -20,21 +20,22 @@ from visitodds.sources.workspace import materialize
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of a CSV file, or of all ``*.csv`` files below a folder, compressed or not.
 
-    A large file is read in splits. Each split numbers its own lines and adds the length of those before it,
-    so no file has to pass through a single task.
+    A large file is read in splits. Each split counts its own lines, and is then shifted by the length of those
+    before it. So no file has to pass through a single task, and the lines are never sorted.
     """
     text = spark.read.text(path, pathGlobFilter="*.csv*", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file_name", "_metadata.file_block_start AS split", "value AS line"
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS counter",
+        "value AS line",
     )
-    earlier_splits = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = text.groupBy("file_name", "split").count().withColumn("before", F.sum("count").over(earlier_splits))
-    within_split = Window.partitionBy("file_name", "split").orderBy("read_order")
-    numbered = (
-        text.withColumn("read_order", F.monotonically_increasing_id())
-        .withColumn("place", F.row_number().over(within_split))
-        .join(offsets, ["file_name", "split"])
-    )
-    return materialize(numbered.selectExpr("file_name", "coalesce(before, 0) + place AS line_no", "line"), "lines")
+    # Another scan might cut the files differently, so splits and counters are fixed by writing them down.
+    counted = materialize(text, "lines")
+    splits = counted.groupBy("file_name", "split").agg(F.count("*").alias("n"), F.min("counter").alias("first"))
+    lines_before = F.sum("n").over(Window.partitionBy("file_name").orderBy("split")) - F.col("n")
+    shifts = splits.select("file_name", "split", (lines_before + 1 - F.col("first")).alias("shift"))
+    shifted = counted.join(reusable(shifts, "splits"), ["file_name", "split"])
+    return shifted.selectExpr("file_name", "counter + shift AS line_no", "line")
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,7 @@ def check_delivery(lines: DataFrame, columns: Columns, require_id: bool = False)
     or more fields than its header is rejected, and with ``require_id`` so is one without a ``session_id``.
     Missing trailing fields, missing markers and counters that aren't 64-bit integers become null.
     """
-    bound = skew_join(lines, _headers(lines, columns), "file_name", "left")
+    bound = skew_join(lines, reusable(_headers(lines, columns), "headers"), "file_name", "left")
     raw = bound.withColumns({"fields": split_fields("line"), "line_size": count_fields("line")}).selectExpr(
         "file_name",
         "line_no",

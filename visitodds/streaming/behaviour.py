@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from visitodds.config import DEFAULT_RULES, FeatureRules
 from visitodds.jobs.incremental import BEHAVIOUR
-from visitodds.operators.behaviour import single_hit_tallies, summarise_tallies
+from visitodds.operators.behaviour import car_hits, single_hit_tallies, summarise_tallies
 from visitodds.operators.reshape import union_all
-from visitodds.streaming.runner import start_into_tables
+from visitodds.streaming.runner import first_sightings, start_into_tables
 
 
 def track_session_behaviour(
@@ -21,9 +21,8 @@ def track_session_behaviour(
     first sighting of each through a de-duplication, so a session's own state has a fixed size and a robot's
     cars are spread over all state partitions. A batch writes only the sessions that it changed.
     """
-    tallies = single_hit_tallies(hits, rules)
-    first_sightings = tallies.where("full_model IS NOT NULL").select("session_id", "full_model").dropDuplicates()
-    events = union_all([tallies, first_sightings.selectExpr("session_id", "true AS is_new_car")])
+    new_cars = first_sightings(car_hits(hits, rules).select("session_id", "full_model"))
+    events = union_all([single_hit_tallies(hits, rules), new_cars.selectExpr("session_id", "true AS is_new_car")])
     behaviour = summarise_tallies(events, count_cars="count(is_new_car)")
     return start_into_tables(
         behaviour, "update", lambda tables, changed: tables.upsert(BEHAVIOUR, changed, "session_id"), output, interval

@@ -14,7 +14,7 @@ from visitodds.operators.reshape import union_all
 from visitodds.operators.value_lists import ValueLists, flag_listed_values
 from visitodds.schema import LISTED_COLUMNS
 from visitodds.sources.table_set import TableSet
-from visitodds.streaming.runner import start_into_tables
+from visitodds.streaming.runner import first_sightings, start_into_tables
 
 GOAL_COUNTS, FALLBACK_RATES = "goal_counts", "fallback_rates"
 
@@ -25,7 +25,7 @@ def track_daily_goals(
     """Maintain ``goal_counts``: hits, car views, goal hits and distinct converting sessions per ``hit_date``."""
     dated = hits.withColumn("hit_date", valid_date("hit_date"))
     flagged = dated.select("hit_date", is_car_page(rules).alias("is_car"), is_goal(rules).alias("is_goal"))
-    first_goals = goal_hits(dated, rules).select("hit_date", "session_id").dropDuplicates()
+    first_goals = first_sightings(goal_hits(dated, rules).select("hit_date", "session_id"))
     counts = (
         union_all([flagged, first_goals])
         .groupBy("hit_date")

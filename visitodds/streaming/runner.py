@@ -1,9 +1,10 @@
-"""What all streaming jobs share: their sources, their start, and an exactly-once sink."""
+"""What all streaming jobs share: their sources, de-duplication, their start, and an exactly-once sink."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -22,6 +23,21 @@ def interleave(sessions: DataFrame, hits: DataFrame) -> DataFrame:
     return union_all([sessions.selectExpr("false AS is_hit", *SESSION_COLUMNS), hits.selectExpr("true AS is_hit", "*")])
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, the first time it comes.
+
+    Streaming de-duplication doesn't combine before its shuffle, so all copies of a row would meet in one task.
+    Each task therefore first drops the repeats within its own Arrow batches.
+    """
+
+    def thin_out(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+        for batch in batches:
+            groups = pyarrow.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+
+
 def start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
     """Start a query that runs every ``interval``, such as ``"5 minutes"``, or else drains its input and stops."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
