@@ -69,7 +69,9 @@ def session(session_id: str | None, **fields) -> dict:
     return {"session_id": session_id, "client_id": "1.10", "visit_date": "2024-04-01", "visit_number": 1, **fields}
 
 
-def hit(session_id: str | None, number: int | None, car: str | None = None, action: str | None = None, **fields) -> dict:
+def hit(
+    session_id: str | None, number: int | None, car: str | None = None, action: str | None = None, **fields
+) -> dict:
     path = CARS + car if car else "rental.example/"
     return {"session_id": session_id, "hit_number": number, "hit_page_path": path, "event_action": action, **fields}
 
@@ -108,15 +110,16 @@ def numbered(file_name: str, lines: Iterable[str], first: int = 1) -> list[dict]
     return [{"file_name": file_name, "line_no": number, "line": line} for number, line in enumerate(lines, first)]
 
 
-_ODD_TEXTS = ["", " ", "a ", "A", "other", "(none)", "(not set)", "\u00e9", "e\u0301", "\uff5e", "\U0001f697", "it's", "a\\b"]
-_ODD_TEXTS += ['say "x"', "x,y", "${env:HOME}", "NA", "null", "tag" * 1200]
+_ODD_TEXTS = ["", " ", "a ", "A", "other", "(none)", "(not set)", "\u00e9", "e\u0301", "\uff5e", "\U0001f697"]
+_ODD_TEXTS += ["it's", "a\\b", 'say "x"', "x,y", "${env:HOME}", "NA", "null", "tag" * 1200]
 _ODD_IDS = ["", " 7 ", "#7", 'q"7', "7,8", "7\n8", "7\r\n8", "7\\", "NA", "7.10", "\ufeff7", "\U0001f697"]
 _ODD_DATES = ["2024-2-29", "2023-02-29", "2024-04", " 2024-04-01", "2024-04-01\n", "2024-04-01 10:00", "0000-01-01"]
 _ODD_DATES += ["1500-03-01", "1582-10-10", "9999-12-31", "01.04.2024", "\uff12024-04-01", ""]
 _ODD_TIMES = ["9:5:3", "24:00:00", "23:60:00", "23:59:60", "13:45", "07:00:00\n", "007:00:00", "0:0:0", ""]
 _ODD_SCREENS = ["480x800", "479x800", "1920x1080", " +8 x -6 ", "1920X1080", "1x2x3", "12x", "1.5x2", "1x1\n", "\t1x1"]
 _ODD_SCREENS += ["4294967296x4294967296", "99999999999999999999x1", "0" * 30 + "7x7"]
-_ODD_CARS = ["a b/c", "a/b c", "a/b", "a/b?x=1", "\uff5e/m", "\U0001f697/m", "(not set)/(not set)", "x/y\nz", "x//y", "x"]
+_ODD_CARS = ["a b/c", "a/b c", "a/b", "a/b?x=1", "\uff5e/m", "\U0001f697/m", "(not set)/(not set)"]
+_ODD_CARS += ["x/y\nz", "x//y", "x"]
 _ODD_NUMBERS = ["+5", " 6 ", "-0", "7.0", "1e3", "\t8", "9223372036854775808", "\u0663", "NaN", "x"]
 
 

@@ -71,7 +71,8 @@ def test_only_hits_before_the_first_goal_count(spark, either_route):
 def test_car_views_are_numbered_without_gaps(spark, either_route):
     hits = [hit("robot", 5, "a/a")] * 30 + [hit("robot", None, "a/a"), hit("robot", 1, "z/z"), hit("robot", 2)]
     views = ordered_car_views(frame(spark, [*hits, hit("visitor", 8, "k/r")], TRAINING_HIT_COLUMNS).repartition(5))
-    expected = [("robot", 1, 1), *(("robot", place, 5) for place in range(2, 32)), ("robot", 32, None), ("visitor", 1, 8)]
+    copies = [("robot", place, 5) for place in range(2, 32)]
+    expected = [("robot", 1, 1), *copies, ("robot", 32, None), ("visitor", 1, 8)]
     assert_same_rows(views.select("session_id", "position", "hit_number").collect(), expected)
 
 

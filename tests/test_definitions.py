@@ -7,7 +7,14 @@ from visitodds.plans.catalog import named_queries
 from visitodds.plans.definitions import definition, sql_files
 
 DEFINED = sorted(named_queries().keys() & sql_files().keys())
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "collect_list", "collect_set")
+UNSCALABLE_STEPS = (
+    "CartesianProduct",
+    "BroadcastNestedLoopJoin",
+    "EvalPython",
+    "InPandas",
+    "collect_list",
+    "collect_set",
+)
 
 
 @pytest.mark.parametrize("name", DEFINED)

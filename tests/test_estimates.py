@@ -6,7 +6,7 @@ import pytest
 
 from tests.brute_force import pairwise_auc
 from tests.comparison import connect
-from tests.made_up import frame
+from tests.made_up import CARS, frame
 from visitodds.plans.definitions import complete_sql
 from visitodds.plans.estimates import queries
 from visitodds.reports.estimates import (
@@ -40,7 +40,8 @@ def test_quantiles(spark, data_dir):
 
 def test_quantiles_beyond_the_precision_of_doubles_are_actual_values(spark):
     rows = frame(spark, [{"huge": 2**60 + step} for step in range(1, 6)], {"huge": "bigint", "empty": "bigint"})
-    assert estimate_quantiles(rows, rows.columns, [50]).collect() == [("huge", 50, 5, 2**60 + 3), ("empty", 50, 0, None)]
+    medians = estimate_quantiles(rows, rows.columns, [50]).collect()
+    assert medians == [("huge", 50, 5, 2**60 + 3), ("empty", 50, 0, None)]
 
 
 def test_top_values(spark, data_dir):
@@ -71,7 +72,9 @@ def test_car_audience(spark, data_dir):
     exact = """
         WITH hits AS (FROM train_hits)
         SELECT brand, period, count(DISTINCT session_id), count(DISTINCT client_id)
-        FROM (SELECT *, unnest(['all', coalesce(strftime(hit_date, '%Y-%m'), 'unknown')]) AS period FROM $described_hits)
+        FROM (
+            SELECT *, unnest(['all', coalesce(strftime(hit_date, '%Y-%m'), 'unknown')]) AS period FROM $described_hits
+        )
         LEFT JOIN train_sessions USING (session_id)
         WHERE brand NOT NULL AND session_id NOT NULL
         GROUP BY ALL"""
@@ -80,8 +83,9 @@ def test_car_audience(spark, data_dir):
 
 
 def test_audience_of_one_id_shared_by_many_visitors(spark):
-    sessions = spark.range(60_000).selectExpr("if(id % 3 = 0, 'shared', string(id)) AS session_id", "string(id) AS client_id")
-    hits = sessions.selectExpr("session_id", "'2024-01-05' AS hit_date", "'rental.example/cars/all/a/b' AS hit_page_path")
+    ids = "if(id % 3 = 0, 'shared', string(id)) AS session_id", "string(id) AS client_id"
+    sessions = spark.range(60_000).selectExpr(*ids)
+    hits = sessions.selectExpr("session_id", "'2024-01-05' AS hit_date", f"'{CARS}a/b' AS hit_page_path")
     found = {row.period: row[2:] for row in estimate_brand_audience(sessions, hits).collect()}
     assert found == dict.fromkeys(["2024-01", "all"], pytest.approx((40_001, 60_000), rel=0.03))
 
@@ -101,5 +105,7 @@ def test_monthly_auc(spark, data_dir):
 
 
 def test_scores_crowded_into_one_bin_are_ranked_exactly(spark):
-    rows = spark.range(100).selectExpr("'2024-01' AS month", "0.5D + id * 1e-9 AS probability_of_1", "int(id >= 50) AS target")
+    rows = spark.range(100).selectExpr(
+        "'2024-01' AS month", "0.5D + id * 1e-9 AS probability_of_1", "int(id >= 50) AS target"
+    )
     assert sorted(estimate_monthly_auc(rows).collect()) == [("2024-01", 100, 50, 1.0), ("all", 100, 50, 1.0)]

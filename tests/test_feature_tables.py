@@ -45,7 +45,11 @@ def test_unlisted_values_fall_back(spark):
     rows = frame(spark, [dict.fromkeys(columns, value) for value in ("a", "b", None)], columns)
     assert_same_rows(
         bucket_values(rows, lists).select("utm_source", "utm_medium", "device_brand_new", "geo_city_new").collect(),
-        [("a", "other", "a", "other"), ("other", "other", "(not set)", "other"), ("other", "(none)", "(not set)", "other")],
+        [
+            ("a", "other", "a", "other"),
+            ("other", "other", "(not set)", "other"),
+            ("other", "(none)", "(not set)", "other"),
+        ],
     )
 
 
@@ -77,7 +81,8 @@ def test_training_drops_outliers_and_scoring_caps_them(spark, limit, kept, cappe
 
 
 def test_scoring_rows_worked_out_by_hand(spark):
-    lists = dict.fromkeys(AD_COLUMNS, ["ad"]) | {"device_brand": ["Xiaomi"], "geo_country": ["Land"], "geo_city": ["Town"]}
+    lists = dict.fromkeys(AD_COLUMNS, ["ad"])
+    lists |= {"device_brand": ["Xiaomi"], "geo_country": ["Land"], "geo_city": ["Town"]}
     state = FeatureState(ValueLists(lists), {"visit_number": 30.0, "hit_range": 84.0})
     shared = {**dict.fromkeys(AD_COLUMNS, "ad"), "device_browser": "Browser", "geo_country": "Land", "geo_city": "Town"}
     desktop = {"visit_date": "2021-09-21", "visit_time": "11:00:00", "visit_number": 3, "device_category": "desktop"}
@@ -124,7 +129,8 @@ def test_state_survives_a_round_trip_and_a_rerun_replaces_it(spark, tmp_path):
     with pytest.raises(MissingModelError):
         load_state(spark, str(path))
     for values in (["first"], ["z", "Зен", "é", "\U0001f697", 'a"\n', "", "a"]):
-        state = FeatureState(ValueLists(dict.fromkeys(LISTED_COLUMNS, values)), {"visit_number": 0.1, "hit_range": None})
+        lists = ValueLists(dict.fromkeys(LISTED_COLUMNS, values))
+        state = FeatureState(lists, {"visit_number": 0.1, "hit_range": None})
         save_state(spark, state, str(path))
         assert load_state(spark, str(path)) == state
     assert list(json.loads(path.read_text(encoding="utf-8"))) == [

@@ -72,8 +72,9 @@ def test_latest_delivery_wins_whatever_the_order_of_runs(spark, tmp_path):
         incremental.upsert_sessions(delivery(spark, SESSION_COLUMNS, **files), store)
     incremental.start_session_store(frame(spark, stored, SESSION_COLUMNS), store)
 
+    merged = read_stored(spark, store, "sessions")
     assert_same_rows(
-        read_stored(spark, store, "sessions").select("session_id", "visit_number", "geo_city", "file_name", "line_no").collect(),
+        merged.select("session_id", "visit_number", "geo_city", "file_name", "line_no").collect(),
         [
             *[("kept", 1, None, None, None)] * 2,
             (None, 1, None, None, None),
@@ -107,7 +108,8 @@ def test_rescoring_equals_scoring_everything(spark, tmp_path):
     hits = [hit("untouched", 1), hit("untouched", 4), hit("deeper", 1)]
     late_hits = [hit("deeper", 9), hit("row comes later", 1), hit("row comes later", 3), hit("no row", 1)]
     late_rows = [session("row comes later")]
-    incremental.start_prediction_store(frame(spark, sessions, SESSION_COLUMNS), frame(spark, hits, HIT_COLUMNS), model, store)
+    known = frame(spark, sessions, SESSION_COLUMNS), frame(spark, hits, HIT_COLUMNS)
+    incremental.start_prediction_store(*known, model, store)
     hit_lines = delivery(spark, HIT_COLUMNS, monday=late_hits)
     for session_files in ({}, {"tuesday": late_rows}):
         incremental.rescore_deliveries(delivery(spark, SESSION_COLUMNS, **session_files), hit_lines, model, store)
@@ -141,8 +143,14 @@ def stored_days(spark, tmp_path):
 def test_backfill_resumes_where_it_stopped(spark, tmp_path, fill, monkeypatch):
     days = [1, 2, 2, 3, 4, "bad"]
     publish = backfill.publish_commit
+
+    def stop_in_the_second_step(spark, output, progress):
+        if len(progress["days"]) > 2:
+            stop()
+        publish(spark, output, progress)
+
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        patched.setattr(backfill, "publish_commit", lambda *given: (stop if len(given[2]["days"]) > 2 else publish)(*given))
+        patched.setattr(backfill, "publish_commit", stop_in_the_second_step)
         fill(days)
     assert fill(days, visit_number=2) == ["2024-04-03", "2024-04-04", "undated"]
     assert fill(days, visit_number=3) == []

@@ -15,7 +15,7 @@ from visitodds import MissingColumnsError, MissingModelError
 from visitodds.cli import main
 from visitodds.errors import VisitOddsError
 from visitodds.jobs.loading import load_delivery
-from visitodds.jobs.training import train_model, write_training_table
+from visitodds.jobs.training import register_model, train_model, write_training_table
 from visitodds.models.classifiers import BoostedTrees
 from visitodds.plans.definitions import complete_sql, definition
 from visitodds.schema import HIT_COLUMNS, LINE_COLUMNS, SESSION_COLUMNS
@@ -51,7 +51,8 @@ def delivered(small_dir, tmp_path_factory) -> dict:
     """The sample's delivered lines as the CSV files they stand for."""
     folder = tmp_path_factory.mktemp("delivered")
     lines = "FROM session_csv_lines UNION ALL FROM hit_csv_lines"
-    for name, texts in connect(small_dir).execute(f"SELECT file_name, list(line ORDER BY line_no) FROM ({lines}) GROUP BY 1").fetchall():
+    by_file = f"SELECT file_name, list(line ORDER BY line_no) FROM ({lines}) GROUP BY 1"
+    for name, texts in connect(small_dir).execute(by_file).fetchall():
         write_lines(folder / name, texts)
     return {"session_files": folder / "sessions", "hit_files": folder / "hits"}
 
@@ -99,7 +100,8 @@ def test_training_table_from_csv_files_and_scoring_with_its_state(spark, small_d
 
     assert run("scoring-table", **logs(small_dir, "new"), state=tmp_path / "feature_state.json", output=tmp_path) == 0
     features = spark.read.parquet(f"{tmp_path}/scoring_table")
-    assert_matches_sql(features, complete_sql(f"SELECT {', '.join(features.columns)} FROM $relearned_features"), small_dir)
+    expected = complete_sql(f"SELECT {', '.join(features.columns)} FROM $relearned_features")
+    assert_matches_sql(features, expected, small_dir)
 
 
 def test_missing_column_stops_a_job_and_is_named(spark, tmp_path, capsys):
@@ -123,7 +125,9 @@ def test_absent_state_or_weights_stop_scoring(spark):
         load_saved_model(states.limit(0), weights)
 
 
-def test_deliveries_are_scored_file_to_file_and_a_rerun_replaces_the_output(spark, small_dir, delivered, tmp_path, caplog):
+def test_deliveries_are_scored_file_to_file_and_a_rerun_replaces_the_output(
+    spark, small_dir, delivered, tmp_path, caplog
+):
     caplog.set_level(logging.INFO, "visitodds")
     assert run("score-saved", **logs(small_dir, "new"), **stored_model(small_dir), version=1, output=tmp_path) == 0
     assert run("score-deliveries", **delivered, **stored_model(small_dir), output=tmp_path) == 0
@@ -148,7 +152,8 @@ def test_tune_train_and_score(spark, small_dir, tmp_path, capsys):
     card = json.loads(capsys.readouterr().out)
     best = max(card["candidates"], key=lambda candidate: candidate["mean_auc"])
     assert [candidate["type"] for candidate in card["candidates"]] == ["logistic", "boosted_trees"]
-    assert (card["version"], card["author"], card["type"], card["roc_auc"]) == (1, "A Team", best["type"], best["mean_auc"])
+    assert (card["version"], card["author"]) == (1, "A Team")
+    assert (card["type"], card["roc_auc"]) == (best["type"], best["mean_auc"])
     counted = connect(small_dir).execute(complete_sql("SELECT count(*), sum(target) FROM $build_training_table"))
     assert [(card["training_rows"], card["positive_rows"])] == counted.fetchall()
     assert len(model_store.load_model(spark, str(models)).state.lists.by_column["geo_country"]) == 2
@@ -160,7 +165,8 @@ def test_tune_train_and_score(spark, small_dir, tmp_path, capsys):
 
 def test_stopped_training_leaves_the_previous_model_whole(spark, small_dir, tmp_path, monkeypatch):
     def train(period: str) -> dict:
-        return train_model(spark, *logs(small_dir, period).values(), str(tmp_path), candidates=[BoostedTrees(1)], folds=0)
+        history = logs(small_dir, period).values()
+        return train_model(spark, *history, str(tmp_path), candidates=[BoostedTrees(1)], folds=0)
 
     def stop(*_):
         raise KeyboardInterrupt
@@ -175,6 +181,22 @@ def test_stopped_training_leaves_the_previous_model_whole(spark, small_dir, tmp_
 
     assert train("new")["version"] == 2
     assert model_store.load_model(spark, str(tmp_path)).state != first.state
+    with pytest.raises(MissingModelError, match="not logistic"):
+        register_model(spark, str(tmp_path), str(tmp_path / "registry"))
+
+
+def test_registered_model_scores_as_the_trained_one_does(spark, awkward_dir, tmp_path):
+    models, registry, new = tmp_path / "models", tmp_path / "registry", logs(awkward_dir, "new")
+    left_by_a_stopped_run = frame(spark, [weight("intercept", 9.0)], WEIGHT_COLUMNS)
+    left_by_a_stopped_run.write.parquet(stored_model(registry)["saved_weights"])
+    assert run("train", **logs(awkward_dir, "train"), candidates=["logistic"], folds=0, output=models) == 0
+    assert run("register", models=models, output=registry) == 0
+    assert spark.read.parquet(stored_model(registry)["saved_state"]).select("version").collect() == [(2,)]
+
+    assert run("score", **new, models=models, output=tmp_path / "trained") == 0
+    assert run("score-saved", **new, **stored_model(registry), output=tmp_path / "stored") == 0
+    trained, stored = (read_predictions(spark, f"{tmp_path}/{name}/predictions") for name in ("trained", "stored"))
+    assert_same_rows(stored.collect(), trained.collect())
 
 
 def test_any_query_runs_by_name(spark, small_dir, tmp_path):

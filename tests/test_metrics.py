@@ -1,18 +1,20 @@
 """ROC AUC, cut-offs, class weights and stratified splits."""
 
+import math
 import random
 from collections import Counter
 
+import numpy
 import pytest
 
 from tests.brute_force import pairwise_auc
 from tests.comparison import assert_same_rows, connect
 from tests.made_up import STATE_COLUMNS, WEIGHT_COLUMNS, frame, version, weight
-from visitodds.operators.metrics import confusion_by_cutoff, gains_by_decile, roc_auc
+from visitodds.operators.metrics import confusion_by_cutoff, gains_by_decile, roc_auc, roc_auc_with_error
 from visitodds.operators.splits import assign_folds, assign_holdout, count_classes, with_class_weights
 from visitodds.plans.definitions import complete_sql
 from visitodds.plans.encoding.queries import stratified_folds
-from visitodds.plans.evaluation.queries import saved_model_roc_auc
+from visitodds.plans.evaluation.queries import saved_model_roc_auc, version_prediction_changes
 from visitodds.plans.folder import DataFolder
 from visitodds.reports.model_quality import auc_by_version
 
@@ -25,7 +27,8 @@ def scored(spark, triples):
 
 def test_auc_counts_ties_as_half_and_needs_both_classes(spark):
     rows = scored(spark, [("a", 0.8, 1), ("a", 0.4, 1), ("a", 0.4, 0), ("a", 0.1, 0), ("a", None, 0), ("b", 0.5, 1)])
-    assert {row.session_id: row.roc_auc for row in roc_auc(rows, groups=["session_id"]).collect()} == {"a": 0.875, "b": None}
+    by_session = roc_auc(rows, groups=["session_id"]).collect()
+    assert {row.session_id: row.roc_auc for row in by_session} == {"a": 0.875, "b": None}
     assert roc_auc(rows.limit(0)).select("n", "roc_auc").first() == (0, None)
 
 
@@ -38,6 +41,20 @@ def test_auc_equals_counting_pairs(spark, either_route):
     assert_same_rows(found.collect(), expected)
 
 
+def test_standard_error_equals_the_one_from_all_pairs(spark, either_route):
+    draw = random.Random(3)
+    positives, negatives = (numpy.round([draw.gauss(mean, 1) for _ in range(n)], 1) for mean, n in ((1, 40), (0, 160)))
+    won = (numpy.sign(positives[:, None] - negatives[None, :]) + 1) / 2
+    error = math.sqrt(won.mean(axis=1).var(ddof=1) / 40 + won.mean(axis=0).var(ddof=1) / 160)
+
+    triples = [("a", score, 1) for score in positives] + [("a", score, 0) for score in negatives]
+    triples += [("one positive", 0.9, 1), ("one positive", 0.1, 0), ("one positive", 0.2, 0), (None, 0.5, 0)]
+    assert_same_rows(
+        roc_auc_with_error(scored(spark, triples), ["session_id"]).collect(),
+        [("a", 200, 40, float(won.mean()), error), ("one positive", 3, 1, 1.0, None), (None, 1, 0, None, None)],
+    )
+
+
 def test_score_exactly_on_a_cut_is_not_flagged(spark):
     rows = scored(spark, [("a", percent / 100, 1) for percent in range(101)])
     assert {row.cut_percent: row.tp for row in confusion_by_cutoff(rows).collect()} == {
@@ -53,13 +70,34 @@ def test_tied_rows_share_a_decile(spark):
     assert_same_rows(gains_by_decile(rows).collect(), [(1, 1, 1, 2.0, 0.2), (2, 8, 4, 1.0, 1.0), (10, 1, 0, 0.0, 1.0)])
 
 
-def test_each_saved_version_is_rated_with_its_own_state_and_weights(spark, awkward_dir, either_route):
+@pytest.fixture(scope="module")
+def scores_by_version(awkward_dir) -> dict[int, list[tuple]]:
+    """Each saved version's (probability, target) of all new sessions, the rows in the same order for all."""
     database = connect(awkward_dir)
     database.execute("CREATE TABLE all_versions AS FROM saved_state")
-    expected = []
+    database.execute("CREATE TABLE numbered AS SELECT * REPLACE (row_number() OVER () AS client_id) FROM new_sessions")
+    database.execute("CREATE OR REPLACE VIEW new_sessions AS FROM numbered")
+    scores = {}
     for number in (1, 2, 3):
         database.execute(f"CREATE OR REPLACE VIEW saved_state AS FROM all_versions WHERE version = {number}")
-        pairs = database.execute(complete_sql("SELECT probability_of_1, target FROM $new_scores")).fetchall()
+        in_order = complete_sql("SELECT probability_of_1, target FROM $new_scores ORDER BY client_id")
+        scores[number] = database.execute(in_order).fetchall()
+    return scores
+
+
+def test_each_saved_version_is_compared_row_by_row(spark, awkward_dir, scores_by_version, either_route):
+    probabilities = {number: numpy.array([pair[0] for pair in pairs]) for number, pairs in scores_by_version.items()}
+    expected = []
+    for number, scores in probabilities.items():
+        flagged, was_flagged, change = scores > 0.5, probabilities[3] > 0.5, abs(scores - probabilities[3])
+        counts = [int(marked.sum()) for marked in (flagged, flagged & ~was_flagged, ~flagged & was_flagged)]
+        expected.append((number, len(scores), *counts, float(change.mean()), float(change.max())))
+    assert_same_rows(version_prediction_changes(spark, awkward_dir).collect(), expected)
+
+
+def test_each_saved_version_is_rated_with_its_own_state(spark, awkward_dir, scores_by_version, either_route):
+    expected = []
+    for number, pairs in scores_by_version.items():
         targets = Counter(target for _, target in pairs)
         expected.append((number, targets[0] + targets[1], targets[1], pairwise_auc(pairs), 0.8))
     best = max(expected, key=lambda row: row[3])
@@ -80,7 +118,8 @@ def test_lowest_version_wins_a_tie_and_none_wins_without_a_rating(spark, small_d
 
 def test_balanced_weights(spark):
     rows = scored(spark, [("a", 0.0, 0)] * 8 + [("a", 0.0, 1)] * 2)
-    assert dict(with_class_weights(rows, count_classes(rows)).select("target", "weight").collect()) == {0: 0.625, 1: 2.5}
+    weighted = with_class_weights(rows, count_classes(rows))
+    assert dict(weighted.select("target", "weight").collect()) == {0: 0.625, 1: 2.5}
 
 
 @pytest.fixture

@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.brute_force import auc_of, best_logistic_coefficients, logistic_objective
-from tests.comparison import assert_same_rows, connect
+from tests.comparison import connect
 from tests.made_up import frame
 from visitodds import TooFewExamplesError
 from visitodds.models.calibration import learn_calibration
@@ -47,7 +47,8 @@ def planted(spark):
         row |= {name: draw.choice([None, "a", "b"]) for name in CATEGORICAL_FEATURES}
         log_odds = -4 + 3.5 * ((row["hit_range"] or 0) > 4) + 2.5 * (row["brand"] == "a")
         target = int(draw.random() < 1 / (1 + math.exp(-log_odds)))
-        rows.append(row | {"session_id": str(index), "target": target, "model": f"rare{index % 300}", "month": index % 3})
+        row |= {"session_id": str(index), "target": target, "model": f"rare{index % 300}", "month": index % 3}
+        rows.append(row)
     columns = {name: "bigint" if name in NUMERIC_FEATURES else "string" for name in ("session_id", *FEATURES)}
     table = frame(spark, rows, columns | {"target": "bigint", "month": "bigint"})
     dated = table.withColumn("visit_date", F.expr("make_date(2024, int(month) + 1, 15)")).drop("month")
@@ -199,7 +200,8 @@ def calibrated(spark, outcomes: dict[float, tuple[int, int]], scores: list[float
         for target in [1] * positives + [0] * negatives
     ]
     new = frame(spark, [{"probability_of_1": score} for score in scores], columns)
-    return [row.calibrated_probability for row in learn_calibration(frame(spark, history, columns)).apply(new).collect()]
+    calibration = learn_calibration(frame(spark, history, columns))
+    return [row.calibrated_probability for row in calibration.apply(new).collect()]
 
 
 def test_calibration_undoes_class_balancing(spark):

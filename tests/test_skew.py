@@ -13,6 +13,7 @@ from tests.made_up import frame
 from visitodds.operators import lookup
 from visitodds.operators.quantiles import exact_quantiles, histogram
 from visitodds.operators.ranking import running_totals
+from visitodds.operators.reshape import constant_table
 from visitodds.operators.skew import hot_keys, is_small, skew_join
 
 
@@ -82,7 +83,8 @@ def test_quantiles_equal_numpy(spark, either_route):
     table = frame(spark, rows, {"wide": "bigint", "narrow": "bigint", "empty": "bigint"})
     probabilities = {"low": 0, "q1": 0.25, "median": 0.5, "p99": 0.99, "high": 1}
     expected = [
-        (name, 333, *map(float, numpy.quantile(column, list(probabilities.values())))) for name, column in values.items()
+        (name, 333, *map(float, numpy.quantile(column, list(probabilities.values()))))
+        for name, column in values.items()
     ]
     assert_same_rows(exact_quantiles(histogram(table, table.columns), probabilities).collect(), expected)
 
@@ -96,8 +98,8 @@ def test_quantile_on_a_whole_position_is_not_blurred(spark):
 def test_lookup_joins_the_features_too_long_to_inline(spark, either_route, monkeypatch):
     monkeypatch.setattr(lookup, "MAX_INLINE_CATEGORIES", 3)
     numbers = {"long": {"a": 1, "b": 2, "": 3, "=": 4, None: 5}, "short": {"a": 6, None: 7}, "absent": {}}
-    entries = [{"feature": name, "category": key, "n": n} for name, known in numbers.items() for key, n in known.items()]
-    categories = lookup.CategoryLookup(frame(spark, entries, {"feature": "string", "category": "string", "n": "bigint"}))
+    entries = [(name, key, n) for name, known in numbers.items() for key, n in known.items()]
+    categories = lookup.CategoryLookup(constant_table(spark, entries, "feature string, category string, n bigint"))
     assert categories.joined == {"long"}
     assert [categories.size(name) for name in numbers] == [5, 2, 0]
 

@@ -143,7 +143,8 @@ def test_sessions_are_scored_once_when_quiet_and_then_released(spark, site):
         return {row.session_id for row in site.table(table).collect()}
 
     misdated = hit("a", 4, hit_date="2099-01-01")
-    on_day(1, ["a", "robot", "no hits", None], [hit("a", 1), misdated, hit("slow row", 1), hit("no row", 1), hit(None, 1)])
+    first_hits = [hit("a", 1), misdated, hit("slow row", 1), hit("no row", 1), hit(None, 1)]
+    on_day(1, ["a", "robot", "no hits", None], first_hits)
     assert ids_in("predictions") == {None}
     on_day(3)
     assert ids_in("predictions") == {None, "a", "no hits"}
@@ -160,5 +161,11 @@ def test_sessions_are_scored_once_when_quiet_and_then_released(spark, site):
     finished = read_finished_sessions(spark, site.output).collect()
     assert_same_rows(
         [(row.session_id, depth_of(row), row.scored_hits, row.late_hits, row.finished_on.day) for row in finished],
-        [(None, 0, 0, 0, 1), ("a", 3, 2, 1, 3), ("no hits", 0, 0, 0, 3), ("slow row", 5, 2, 0, 20), ("robot", 19, 60, 0, 20)],
+        [
+            (None, 0, 0, 0, 1),
+            ("a", 3, 2, 1, 3),
+            ("no hits", 0, 0, 0, 3),
+            ("slow row", 5, 2, 0, 20),
+            ("robot", 19, 60, 0, 20),
+        ],
     )

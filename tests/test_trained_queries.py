@@ -8,9 +8,12 @@ import pytest
 
 from tests.brute_force import auc_of, pairwise_auc
 from tests.comparison import assert_same_rows, connect
+from visitodds.models.linear import LinearModel
 from visitodds.plans.definitions import complete_sql
+from visitodds.plans.folder import DataFolder
 from visitodds.plans.scoring.queries import calibrate_probabilities, score_new_sessions
 from visitodds.plans.training import queries
+from visitodds.schema import NUMERIC_FEATURES
 
 
 @pytest.fixture(scope="module")
@@ -46,11 +49,23 @@ def test_cross_validation_covers_all_rows_and_names_one_winner(spark, medium_dir
         assert [row.fold for row in folds] == [0, 1, 2, 3]
         assert sum(row.test_rows for row in folds) == len(training_rows)
         assert sum(row.test_positives for row in folds) == sum(target for _, target in training_rows)
-        assert (folds[0].mean_auc, folds[0].std_auc) == pytest.approx((statistics.fmean(scores), statistics.pstdev(scores)))
+        assert folds[0].mean_auc == pytest.approx(statistics.fmean(scores))
+        assert folds[0].std_auc == pytest.approx(statistics.pstdev(scores))
         assert 0.75 < folds[0].mean_auc < 0.95
         assert folds[0].is_best == (folds[0].mean_auc == max(row.mean_auc for row in rows))
 
 
+def test_registered_weights_rank_new_sessions(spark, medium_dir, ask, new_outcomes):
+    weights = queries.register_logistic_model(spark, medium_dir)
+    terms = [(name, None) for name in ("intercept", *NUMERIC_FEATURES)]
+    terms += ask("SELECT feature, category FROM $one_hot_categories")
+    assert_same_rows(weights.select("version", "feature", "category").collect(), [(1, *term) for term in terms])
+
+    data = DataFolder(spark, medium_dir)
+    rows = LinearModel(weights).score(data.new_features(data.training_table().state)).collect()
+    assert pairwise_auc((row.probability_of_1, new_outcomes.get(row.session_id)) for row in rows) > 0.75
+
+
 def test_out_of_fold_scores(spark, medium_dir, training_rows):
     rows = queries.out_of_fold_scores(spark, medium_dir).collect()
     assert_same_rows([row[:2] for row in rows], training_rows)
@@ -99,7 +114,8 @@ def test_calibrated_probabilities_beat_the_best_constant(spark, medium_dir, ask,
     in_score_order = [row.calibrated_probability for row in sorted(rows, key=lambda row: row.probability_of_1)]
     assert in_score_order == sorted(in_score_order)
 
-    judged = [(row.calibrated_probability, new_outcomes[row.session_id]) for row in rows if row.session_id in new_outcomes]
+    with_hits = [row for row in rows if row.session_id in new_outcomes]
+    judged = [(row.calibrated_probability, new_outcomes[row.session_id]) for row in with_hits]
     rate = statistics.fmean(target for _, target in judged)
     assert statistics.fmean(chance for chance, _ in judged) == pytest.approx(rate, abs=0.03)
     assert statistics.fmean((chance - target) ** 2 for chance, target in judged) < rate * (1 - rate)

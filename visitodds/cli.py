@@ -127,6 +127,12 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps(card, indent=2))
 
 
+@_command("register", "models")
+def _register(spark: SparkSession, args: Namespace) -> None:
+    """Add the newest logistic model that train saved to the tables of stored versions."""
+    training.register_model(spark, args.models, args.output)
+
+
 @_command("tune", "sessions", "hits", "depths", "learning-rates", "trees", "folds", "rules")
 def _tune(spark: SparkSession, args: Namespace) -> None:
     """Search boosted-tree settings and keep the best for train --tree-settings."""
@@ -213,7 +219,8 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 @_command("stream-behaviour", "hit-stream", "interval", "rules")
 def _stream_behaviour(spark: SparkSession, args: Namespace) -> None:
     """Keep each session's label and behaviour current."""
-    track_session_behaviour(_hit_stream(spark, args), args.output, _rules(spark, args), args.interval).awaitTermination()
+    hits = _hit_stream(spark, args)
+    track_session_behaviour(hits, args.output, _rules(spark, args), args.interval).awaitTermination()
 
 
 @_command("stream-goal-counts", "hit-stream", "interval", "rules")

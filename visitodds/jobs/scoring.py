@@ -64,7 +64,9 @@ def write_scoring_table(
     return write_table(rows, f"{output}/scoring_table", "overwrite")
 
 
-def score_with_trained_model(spark: SparkSession, sessions: Source, hits: Source, models: str, output: str) -> DataFrame:
+def score_with_trained_model(
+    spark: SparkSession, sessions: Source, hits: Source, models: str, output: str
+) -> DataFrame:
     """Score with the newest model that ``train_model`` saved in ``models``, into ``<output>/predictions``."""
     model = load_model(spark, models)
     log.info("Scoring with model version %d, ROC AUC on its card %s", model.card["version"], model.card["roc_auc"])
@@ -72,7 +74,9 @@ def score_with_trained_model(spark: SparkSession, sessions: Source, hits: Source
     return _publish(predict(model.pipeline, features), output)
 
 
-def score_with_weights(spark: SparkSession, sessions: Source, hits: Source, model: SavedModel, output: str) -> DataFrame:
+def score_with_weights(
+    spark: SparkSession, sessions: Source, hits: Source, model: SavedModel, output: str
+) -> DataFrame:
     """Score with a stored logistic model, into ``<output>/predictions``."""
     return _publish(model.score(*_open_visits(spark, sessions, hits, output, model.rules)), output)
 

@@ -10,7 +10,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from visitodds.config import DEFAULT_RULES, FeatureRules
-from visitodds.models.classifiers import DEFAULT_CANDIDATES, Candidate, fit_model
+from visitodds.errors import MissingModelError
+from visitodds.models.classifiers import DEFAULT_CANDIDATES, Candidate, Logistic, fit_model, linear_terms
 from visitodds.models.validation import Rating, TreeGrid, best_of, cross_validate, search_trees
 from visitodds.operators.behaviour import roll_up_hits
 from visitodds.operators.feature_tables import FeatureState, learn_state, training_table
@@ -18,7 +19,8 @@ from visitodds.operators.splits import DEFAULT_FOLDS, count_classes
 from visitodds.schema import SESSION_COLUMNS, TRAINING_HIT_COLUMNS
 from visitodds.sources import files
 from visitodds.sources.inputs import Source, open_log
-from visitodds.sources.model_store import TrainedModel, load_card, save_model
+from visitodds.sources.model_store import TrainedModel, load_card, load_model, save_model
+from visitodds.sources.registry import append_version
 from visitodds.sources.state_file import STATE_FILE, load_state, save_state
 from visitodds.sources.workspace import write_table
 
@@ -85,13 +87,29 @@ def train_model(
         "training_rows": counts[0] + counts[1],
         "positive_rows": counts[1],
         "candidates": [
-            {"type": rating.candidate.name, "mean_auc": rating.mean_auc, "std_auc": rating.std_auc} for rating in ratings
+            {"type": rating.candidate.name, "mean_auc": rating.mean_auc, "std_auc": rating.std_auc}
+            for rating in ratings
         ],
     }
     save_model(spark, TrainedModel(fit_model(table.rows, winner, counts), table.state, rules, card), output)
     return load_card(spark, output)
 
 
+def register_model(spark: SparkSession, models: str, output: str) -> int:
+    """Add the newest model in ``models``, which must be logistic, to the tables of stored versions.
+
+    These are ``<output>/saved_state.parquet`` and ``<output>/saved_weights.parquet``, which the incremental,
+    streaming and monitoring jobs score with. Returns the number of the new version.
+    """
+    model = load_model(spark, models)
+    if model.card["type"] != Logistic.name:
+        raise MissingModelError(f"The newest model under {models} is of type {model.card['type']}, not logistic.")
+    tables = f"{output}/saved_state.parquet", f"{output}/saved_weights.parquet"
+    number = append_version(model.state, linear_terms(model.pipeline), model.card["roc_auc"], *tables)
+    log.info("Stored as version %d in %s", number, output)
+    return number
+
+
 def tune_trees(
     spark: SparkSession,
     sessions: Source,

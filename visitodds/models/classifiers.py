@@ -10,10 +10,12 @@ from typing import ClassVar
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from visitodds.functions.literals import mapped
 from visitodds.models.encoding import DesignEncoder
-from visitodds.models.linear import INTERCEPT, with_prediction
+from visitodds.models.linear import INTERCEPT, TERM_COLUMNS, with_prediction
 from visitodds.operators.reshape import constant_table, union_all
 from visitodds.operators.splits import ClassCounts, count_classes, require_both_classes, with_class_weights
 from visitodds.sources.workspace import enable_checkpoints
@@ -137,3 +139,19 @@ def coefficients(model: PipelineModel) -> DataFrame:
     weights = enumerate([classifier.intercept, *classifier.coefficients.toArray().tolist()], start=-1)
     named = union_all([constant_table(spark, [(-1, INTERCEPT)], "slot int, feature string"), slots])
     return named.join(constant_table(spark, weights, "slot int, weight double"), "slot")
+
+
+def linear_terms(model: PipelineModel) -> DataFrame:
+    """A fitted logistic model as the table of weights from which a ``LinearModel`` gives the same scores."""
+    scaling = model.stages[0].scaling
+
+    def learned(figure: str, neutral: float) -> Column:
+        by_feature = {feature: getattr(figures, figure) for feature, figures in scaling.items()}
+        return F.coalesce(mapped("feature", by_feature, "double"), F.lit(neutral))
+
+    scaled_by = {
+        "fill_value": learned("fill_value", 0.0),
+        "center": learned("median", 0.0),
+        "scale": learned("scale", 1.0),
+    }
+    return coefficients(model).withColumns(scaled_by).select(*TERM_COLUMNS)

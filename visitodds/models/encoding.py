@@ -62,8 +62,9 @@ def learn_categories(rows: DataFrame, features: Sequence[str], min_weight: float
     With ``min_weight``, categories whose rows sum to less in the ``weight`` column get no place.
     """
     stacked = stack_features(rows, features, "string", keep=["weight"] if min_weight else [])
+    heavy_enough = F.sum("weight") >= min_weight if min_weight else F.lit(True)
     counts = stacked.groupBy("feature", F.col("value").alias("category")).agg(
-        F.count("*").alias("n"), F.expr(f"sum(weight) >= {sql_literal(min_weight)}" if min_weight else "true").alias("kept")
+        F.count("*").alias("n"), heavy_enough.alias("kept")
     )
     placed = running_counts(counts.where("kept"), ["feature"], [F.asc_nulls_last("category")])
     return placed.selectExpr("feature", "category", "int(position - 1) AS place", "n")

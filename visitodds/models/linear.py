@@ -29,7 +29,8 @@ class LinearModel:
     """
 
     def __init__(self, terms: DataFrame):
-        self._terms = CategoryLookup(terms.where(is_one_of("feature", (INTERCEPT, *FEATURES))).selectExpr(*TERM_COLUMNS))
+        known = terms.where(is_one_of("feature", (INTERCEPT, *FEATURES)))
+        self._terms = CategoryLookup(known.selectExpr(*TERM_COLUMNS))
         oversized = self._terms.joined.difference(CATEGORICAL_FEATURES)
         if oversized:
             raise ValueError(f"Too many weights for the non-categorical term(s) {', '.join(sorted(oversized))}.")
@@ -60,8 +61,8 @@ class LinearModel:
 
     def _numeric_sql(self, feature: str) -> str:
         def weighted(term: Row) -> str:
-            fill, center, scale, weight = map(sql_literal, (term.fill_value, term.center, term.scale or 1.0, term.weight))
-            return f"{weight} * ((coalesce({feature}, {fill}) - {center}) / {scale})"
+            fill, center, scale = map(sql_literal, (term.fill_value, term.center, term.scale or 1.0))
+            return f"{sql_literal(term.weight)} * ((coalesce({feature}, {fill}) - {center}) / {scale})"
 
         return " + ".join(["0D", *map(weighted, self._terms.inline.get(feature, ()))])
 

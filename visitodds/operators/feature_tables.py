@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from visitodds.config import DEFAULT_RULES, FeatureRules
 from visitodds.functions.dates import valid_date, valid_hour

@@ -47,6 +47,32 @@ def roc_auc_of_counts(levels: DataFrame, score: str, groups: Sequence[str]) -> D
     )
 
 
+def roc_auc_with_error(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """``n``, ``positives``, exact ``roc_auc`` and its ``standard_error`` per group, after DeLong et al. (1988).
+
+    Each row is placed by the share of the other class that scores lower, ties counting half. The AUC is the
+    positives' mean placement, and its variance is that of the two classes' means together. The error is null
+    unless both classes have two rows.
+    """
+    levels = class_counts_by(scored, *groups, "probability_of_1")
+    ranked = running_counts(levels, groups, ["probability_of_1"], ["positives", "negatives"])
+
+    def moment(own: str, other: str, power: int) -> str:
+        placement = f"try_divide(running_{other} - {other} / 2, total_{other})"
+        return f"try_divide(sum({own} * pow({placement}, {power})), sum({own}))"
+
+    variance = " + ".join(
+        f"try_divide({moment(own, other, 2)} - pow({moment(own, other, 1)}, 2), sum({own}) - 1)"
+        for own, other in (("positives", "negatives"), ("negatives", "positives"))
+    )
+    return ranked.groupBy(*groups).agg(
+        F.expr("sum(positives + negatives) AS n"),
+        F.expr("sum(positives) AS positives"),
+        F.expr(moment("positives", "negatives", 1)).alias("roc_auc"),
+        F.expr(f"sqrt(abs({variance})) AS standard_error"),
+    )
+
+
 def confusion_by_cutoff(scored: DataFrame) -> DataFrame:
     """Confusion counts, precision, recall and false-positive rate at every cut-off from 1% to 99%."""
     nearest = "int(rint(probability_of_1 * 100))"

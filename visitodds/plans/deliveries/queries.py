@@ -37,8 +37,8 @@ def validate_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """A prediction of the stored model for every session line that the delivered files yield."""
     data = DataFolder(spark, data_dir)
-    output = scratch_path(spark, "scoring")
-    return score_deliveries(spark, data.path("session_csv_lines"), data.path("hit_csv_lines"), data.saved_model(), output)
+    lines = data.path("session_csv_lines"), data.path("hit_csv_lines")
+    return score_deliveries(spark, *lines, data.saved_model(), scratch_path(spark, "scoring"))
 
 
 def upsert_session_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,19 @@
-"""How well the stored model does on new sessions that have hits, and how well single features would."""
+"""How well the stored model does on new sessions, how its versions differ, and how well single features would."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitodds.operators.feature_tables import all_sessions
 from visitodds.operators.metrics import calibration_bins, confusion_by_cutoff, gains_by_decile
 from visitodds.plans.folder import DataFolder
 from visitodds.reports.model_quality import (
+    auc_by_day,
     auc_by_numeric_feature,
     auc_by_segment,
     auc_by_version,
     auc_without_each_feature,
+    changes_by_version,
 )
 
 
@@ -20,6 +23,20 @@ def saved_model_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return auc_by_version(data.labelled("new"), data.table("saved_state"), data.table("saved_weights"))
 
 
+def version_prediction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many predictions would flip, and how far scores would move, on switching to each stored version."""
+    data = DataFolder(spark, data_dir)
+    joined = all_sessions(data.sessions("new"), data.behaviour("new"))
+    return changes_by_version(joined, data.table("saved_state"), data.table("saved_weights"))
+
+
+def daily_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's exact ROC AUC with its standard error, marking the days clearly below the model's card."""
+    data = DataFolder(spark, data_dir)
+    model = data.saved_model()
+    return auc_by_day(data.scored_outcomes("new", model), model.version.card_roc_auc)
+
+
 def threshold_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, precision and recall at every percent cut-off, which trace the ROC curve."""
     return confusion_by_cutoff(DataFolder(spark, data_dir).scored_outcomes("new"))

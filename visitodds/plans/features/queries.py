@@ -86,7 +86,7 @@ def outlier_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_feature_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value lists and outlier limits of the history, as read back from the JSON file they were saved to."""
     data = DataFolder(spark, data_dir)
-    state = write_feature_state(spark, data.path("train_sessions"), data.path("train_hits"), scratch_path(spark, "state"))
+    state = write_feature_state(spark, *data.log_paths("train"), scratch_path(spark, "state"))
     lists = state.lists.entries(spark).selectExpr("column_name AS entry", "int(position) AS position", "value")
     limits = [(feature, 1, limit) for feature, limit in state.limits.items()]
     return union_all([lists, constant_table(spark, limits, "entry string, position int, threshold double")])
@@ -96,11 +96,11 @@ def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled table of 21 features without outliers, written together with the state learned on the way."""
     data = DataFolder(spark, data_dir)
     output = scratch_path(spark, "training")
-    return write_training_table(spark, data.path("train_sessions"), data.path("train_hits"), output)
+    return write_training_table(spark, *data.log_paths("train"), output)
 
 
 def build_scoring_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 21 features of every new session, under the lists and limits of the stored version in use."""
     data = DataFolder(spark, data_dir)
     output = scratch_path(spark, "scoring")
-    return write_scoring_table(spark, data.path("new_sessions"), data.path("new_hits"), data.path("saved_state"), output)
+    return write_scoring_table(spark, *data.log_paths("new"), data.path("saved_state"), output)

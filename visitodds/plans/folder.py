@@ -42,6 +42,10 @@ class DataFolder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
+    def log_paths(self, period: str) -> tuple[str, str]:
+        """Where the sessions and the hits of a period lie."""
+        return self.path(f"{period}_sessions"), self.path(f"{period}_hits")
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
@@ -80,4 +84,5 @@ class DataFolder:
     def scored_outcomes(self, period: str, model: SavedModel | None = None) -> DataFrame:
         """The session rows of a period that have hits, scored by the stored model, beside what they did."""
         model = model or self.saved_model()
-        return model.weights.score(apply_state(self.labelled(period), model.version.state, keep=["target", "visit_date"]))
+        features = apply_state(self.labelled(period), model.version.state, keep=["target", "visit_date"])
+        return model.weights.score(features)

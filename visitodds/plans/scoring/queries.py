@@ -19,15 +19,15 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every new session scored by the stored model in use, as read back from the predictions file."""
     data = DataFolder(spark, data_dir)
     output = scratch_path(spark, "scoring")
-    return score_with_weights(spark, data.path("new_sessions"), data.path("new_hits"), data.saved_model(), output)
+    return score_with_weights(spark, *data.log_paths("new"), data.saved_model(), output)
 
 
 def score_new_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every new session scored by boosted trees that were fitted on the history, saved and loaded again."""
     data = DataFolder(spark, data_dir)
     models, output = scratch_path(spark, "model"), scratch_path(spark, "scoring")
-    train_model(spark, data.path("train_sessions"), data.path("train_hits"), models, candidates=[BoostedTrees()], folds=0)
-    return score_with_trained_model(spark, data.path("new_sessions"), data.path("new_hits"), models, output)
+    train_model(spark, *data.log_paths("train"), models, candidates=[BoostedTrees()], folds=0)
+    return score_with_trained_model(spark, *data.log_paths("new"), models, output)
 
 
 def prediction_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,8 @@ def prediction_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_top_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten highest-scoring visitors who have not converted, for follow-up advertising."""
     data = DataFolder(spark, data_dir)
-    return top_leads(data.saved_model().score(data.sessions("new"), data.behaviour("new"), keep=["visit_date", "target"]))
+    scored = data.saved_model().score(data.sessions("new"), data.behaviour("new"), keep=["visit_date", "target"])
+    return top_leads(scored)
 
 
 def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:

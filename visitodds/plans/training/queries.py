@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitodds.jobs.training import train_model, tune_trees
+from visitodds.jobs.training import register_model, train_model, tune_trees
 from visitodds.models.classifiers import DEFAULT_CANDIDATES, BoostedTrees, Logistic, coefficients, fit_model, predict
 from visitodds.models.trees import attribute_predictions
 from visitodds.models.validation import backtest_by_month, best_of, cross_validate, score_holdout, score_out_of_fold
@@ -29,7 +29,8 @@ def fit_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probabilities that class-balanced boosted trees give the rows they were fitted to."""
     rows = DataFolder(spark, data_dir).training_table().rows
-    return predict(fit_model(rows, BoostedTrees()), rows).select("session_id", "target", "prediction", "probability_of_1")
+    scored = predict(fit_model(rows, BoostedTrees()), rows)
+    return scored.select("session_id", "target", "prediction", "probability_of_1")
 
 
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card of a full training run: features, cross-validation, refit of the winner and saving."""
     data = DataFolder(spark, data_dir)
-    card = train_model(spark, data.path("train_sessions"), data.path("train_hits"), scratch_path(spark, "model"))
+    card = train_model(spark, *data.log_paths("train"), scratch_path(spark, "model"))
     return constant_table(
         spark,
         [[card[field] for field in ("version", "type", "roc_auc", "training_rows", "positive_rows")]],
@@ -60,6 +61,14 @@ def train_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def register_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights of a freshly trained logistic model, as read back from the tables of stored versions."""
+    models, registry = scratch_path(spark, "model"), scratch_path(spark, "registry")
+    train_model(spark, *DataFolder(spark, data_dir).log_paths("train"), models, candidates=[Logistic()])
+    register_model(spark, models, registry)
+    return DataFolder(spark, registry).table("saved_weights")
+
+
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A probability for every training row from a logistic model that was not fitted to it."""
     return score_out_of_fold(DataFolder(spark, data_dir).training_table().rows, Logistic())
@@ -100,7 +109,7 @@ def pre_goal_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated ROC AUC for a grid of tree depths, numbers of trees and learning rates, best marked."""
     data = DataFolder(spark, data_dir)
-    ratings = tune_trees(spark, data.path("train_sessions"), data.path("train_hits"), scratch_path(spark, "tuning"))
+    ratings = tune_trees(spark, *data.log_paths("train"), scratch_path(spark, "tuning"))
     best = best_of(ratings)
     return constant_table(
         spark,
@@ -117,4 +126,5 @@ def explain_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every new session and feature, what the feature adds to the trees' log-odds, and its overall rank."""
     data = DataFolder(spark, data_dir)
     training = data.training_table()
-    return attribute_predictions(fit_model(training.rows, BoostedTrees()), data.new_features(training.state), ID_COLUMNS)
+    model = fit_model(training.rows, BoostedTrees())
+    return attribute_predictions(model, data.new_features(training.state), ID_COLUMNS)

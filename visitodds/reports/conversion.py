@@ -96,7 +96,9 @@ def conversion_by_goal(hits: DataFrame, rules: FeatureRules = DEFAULT_RULES) ->
             "is_last": F.lead("event_action").over(in_order).isNull(),
         }
     )
-    every_goal = constant_table(hits.sparkSession, [(goal, 0) for goal in rules.goal_actions], "event_action string, hits bigint")
+    every_goal = constant_table(
+        hits.sparkSession, [(goal, 0) for goal in rules.goal_actions], "event_action string, hits bigint"
+    )
     return (
         union_all([ordered, every_goal])
         .groupBy("event_action")

@@ -28,7 +28,9 @@ def reconcile(sessions: DataFrame, hits: DataFrame) -> DataFrame:
                      WHEN session_rows = 0 THEN 'no_session'
                      ELSE 'matched' END"""
     every_status = constant_table(
-        sessions.sparkSession, [(name, 0, 0) for name in _STATUSES], "status string, session_rows bigint, hit_rows bigint"
+        sessions.sparkSession,
+        [(name, 0, 0) for name in _STATUSES],
+        "status string, session_rows bigint, hit_rows bigint",
     )
     return (
         union_all([counted.withColumn("status", F.expr(status)), every_status])

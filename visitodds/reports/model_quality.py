@@ -1,4 +1,4 @@
-"""Where a model ranks well and what it relies on, all by exact ROC AUC."""
+"""Where and when a model ranks well, what it relies on, and how its stored versions compare."""
 
 from __future__ import annotations
 
@@ -8,34 +8,68 @@ from pyspark.sql import functions as F
 from visitodds.config import DEFAULT_RULES, FeatureRules
 from visitodds.models.linear import LinearModel
 from visitodds.operators.feature_tables import apply_state
-from visitodds.operators.metrics import roc_auc
+from visitodds.operators.metrics import roc_auc, roc_auc_with_error
 from visitodds.operators.reshape import constant_table, stack_features, union_all
 from visitodds.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
-from visitodds.sources.registry import all_versions, load_weights
+from visitodds.sources.registry import all_versions, load_saved_model, load_weights
 from visitodds.sources.workspace import materialize
 
 _ALL_FEATURES = "all"
+_ERRORS_FOR_95_PERCENT = 1.96
+
+
+def _scored_by_every_version(
+    joined: DataFrame, saved_state: DataFrame, saved_weights: DataFrame, rules: FeatureRules, keep: str
+) -> DataFrame:
+    """The join with the hits is shared; each version applies its own lists, limits and weights to it."""
+    joined = materialize(joined, "joined")
+    scores = [joined.selectExpr("0L AS version", "0 AS prediction", "0D AS probability_of_1", keep).limit(0)]
+    for version in all_versions(saved_state):
+        scored = load_weights(saved_weights, version.number).score(apply_state(joined, version.state, rules, [keep]))
+        scores.append(scored.selectExpr(f"{version.number}L AS version", "prediction", "probability_of_1", keep))
+    return union_all(scores)
 
 
 def auc_by_version(
     labelled: DataFrame, saved_state: DataFrame, saved_weights: DataFrame, rules: FeatureRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Every saved version's ROC AUC on ``sessions_with_hits``, beside the figure on its card.
-
-    The join with the hits is shared; each version applies its own lists, limits and weights to it.
-    """
-    labelled = materialize(labelled, "labelled")
-    scores = [constant_table(labelled.sparkSession, [], "version bigint, target int, probability_of_1 double")]
-    for version in all_versions(saved_state):
-        scored = load_weights(saved_weights, version.number).score(apply_state(labelled, version.state, rules, ["target"]))
-        scores.append(scored.selectExpr(f"{version.number}L AS version", "target", "probability_of_1"))
-    rated = saved_state.join(roc_auc(union_all(scores), groups=["version"]), "version", "left")
+    """Every saved version's ROC AUC on ``sessions_with_hits``, beside the figure on its card."""
+    scores = _scored_by_every_version(labelled, saved_state, saved_weights, rules, keep="target")
+    rated = saved_state.join(roc_auc(scores, groups=["version"]), "version", "left")
     leader = F.row_number().over(Window.orderBy(F.desc_nulls_last("roc_auc"), "version")) == 1
     return rated.withColumn("is_best", leader & F.col("roc_auc").isNotNull()).selectExpr(
         "version", "coalesce(n, 0) AS n", "coalesce(positives, 0) AS positives", "roc_auc", "card_roc_auc", "is_best"
     )
 
 
+def changes_by_version(
+    joined: DataFrame, saved_state: DataFrame, saved_weights: DataFrame, rules: FeatureRules = DEFAULT_RULES
+) -> DataFrame:
+    """How the predictions for ``all_sessions`` would change if each saved version replaced the one in use.
+
+    A row carries its current score along, so repeated and null ids need no key to be compared by.
+    """
+    in_use = load_saved_model(saved_state, saved_weights, rules=rules)
+    features = apply_state(joined.withColumn("raw", F.struct("*")), in_use.version.state, rules, keep=["raw"])
+    current = in_use.weights.score(features).selectExpr("raw.*", "struct(prediction, probability_of_1) AS in_use")
+    scores = _scored_by_every_version(current, saved_state, saved_weights, rules, keep="in_use")
+    return scores.groupBy("version").agg(
+        F.expr("count(*) AS sessions"),
+        F.expr("count_if(prediction = 1) AS flagged"),
+        F.expr("count_if(prediction > in_use.prediction) AS newly_flagged"),
+        F.expr("count_if(prediction < in_use.prediction) AS no_longer_flagged"),
+        F.expr("avg(abs(probability_of_1 - in_use.probability_of_1)) AS mean_change"),
+        F.expr("max(abs(probability_of_1 - in_use.probability_of_1)) AS max_change"),
+    )
+
+
+def auc_by_day(scored: DataFrame, card_roc_auc: float | None) -> DataFrame:
+    """Each ``visit_date``'s ROC AUC, and whether it is ``below_card`` by more than chance explains."""
+    at_best = F.col("roc_auc") + _ERRORS_FOR_95_PERCENT * F.col("standard_error")
+    below_card = F.coalesce(at_best < F.lit(card_roc_auc), F.lit(False))
+    return roc_auc_with_error(scored, ["visit_date"]).withColumn("below_card", below_card)
+
+
 def auc_by_segment(scored: DataFrame) -> DataFrame:
     """ROC AUC and mean probability within every value of every categorical feature."""
     segments = stack_features(scored, CATEGORICAL_FEATURES, "string", keep=["target", "probability_of_1"])

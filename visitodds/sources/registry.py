@@ -9,11 +9,16 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from visitodds.config import DEFAULT_RULES, FeatureRules
-from visitodds.errors import MissingModelError
+from visitodds.errors import MissingModelError, StoredTableError
 from visitodds.models.linear import TERM_COLUMNS, LinearModel
 from visitodds.operators.feature_tables import FeatureState, scoring_table
+from visitodds.operators.reshape import constant_table
+from visitodds.schema import Columns, ddl
+from visitodds.sources import files
 from visitodds.sources.inputs import require_columns
-from visitodds.sources.state_file import STATE_FIELDS, state_from_record
+from visitodds.sources.state_file import STATE_FIELDS, state_from_record, state_to_record
+
+_STATE_COLUMNS: Columns = {"version": "bigint", **STATE_FIELDS, "card_roc_auc": "double"}
 
 
 @dataclass(frozen=True)
@@ -22,7 +27,7 @@ class SavedVersion:
 
     number: int
     state: FeatureState
-    card_roc_auc: float
+    card_roc_auc: float | None
 
 
 @dataclass(frozen=True)
@@ -39,7 +44,7 @@ class SavedModel:
 
 
 def _checked(saved_state: DataFrame) -> DataFrame:
-    require_columns(saved_state, ("version", *STATE_FIELDS, "card_roc_auc"), "saved state")
+    require_columns(saved_state, _STATE_COLUMNS, "saved state")
     return saved_state
 
 
@@ -59,7 +64,8 @@ def load_version(saved_state: DataFrame, number: int | None = None) -> SavedVers
         candidates = candidates.where(F.col("version") == number)
     row = candidates.orderBy(F.desc("version")).first()
     if row is None:
-        raise MissingModelError("There is no saved feature state" + ("." if number is None else f" of version {number}."))
+        which = "" if number is None else f" of version {number}"
+        raise MissingModelError(f"There is no saved feature state{which}.")
     return _as_version(row)
 
 
@@ -82,3 +88,25 @@ def load_saved_model(
     if weights.is_empty and _terms(saved_weights, version.number).isEmpty():
         raise MissingModelError(f"There are no saved weights of version {version.number}.")
     return SavedModel(version, weights, rules)
+
+
+def append_version(
+    state: FeatureState, terms: DataFrame, card_roc_auc: float | None, state_folder: str, weights_folder: str
+) -> int:
+    """Add a model to two folders of Parquet files as the version in use, and return its number.
+
+    The state row is written last, because readers go by it. Weights that a stopped run left without one
+    are never used, and their number is not given out again. Only one run at a time may add a version.
+    """
+    if state.lists.further_cities is not None:
+        raise StoredTableError("The list of major cities is too long for one row of the state table.")
+    spark = terms.sparkSession
+    existing = [folder for folder in (state_folder, weights_folder) if files.exists(spark, folder)]
+    taken = spark.read.schema("version bigint").parquet(*existing)
+    number = taken.selectExpr("coalesce(max(version), 0) + 1").first()[0]
+
+    terms.selectExpr(f"{number}L AS version", *TERM_COLUMNS).write.parquet(weights_folder, mode="append")
+    record = {"version": number, **state_to_record(state), "card_roc_auc": card_roc_auc}
+    state_row = constant_table(spark, [[record[name] for name in _STATE_COLUMNS]], ddl(_STATE_COLUMNS))
+    state_row.write.parquet(state_folder, mode="append")
+    return number

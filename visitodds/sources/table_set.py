@@ -1,4 +1,4 @@
-"""Parquet tables that an incremental job updates together, at the cost of the change and not of the table."""
+"""Parquet tables that an incremental job updates together, writing only the rows that change."""
 
 from __future__ import annotations
 

@@ -36,7 +36,9 @@ def track_daily_goals(
             F.expr("count(session_id) AS converting_sessions"),
         )
     )
-    return start_into_tables(counts, "complete", lambda tables, days: tables.replace(GOAL_COUNTS, days), output, interval)
+    return start_into_tables(
+        counts, "complete", lambda tables, days: tables.replace(GOAL_COUNTS, days), output, interval
+    )
 
 
 def track_fallback_rates(

@@ -105,7 +105,8 @@ def _with_verdict(tables: TableSet, batch: DataFrame) -> DataFrame:
         batch = skew_join(batch, scored_ids.distinct(), "session_id", "left")
     else:
         batch = batch.withColumn("is_scored", F.lit(False))
-    reason = "CASE WHEN is_scored THEN 'session already scored' WHEN is_hit AND session_id IS NULL THEN 'no session_id' END"
+    reason = """CASE WHEN is_scored THEN 'session already scored'
+                     WHEN is_hit AND session_id IS NULL THEN 'no session_id' END"""
     return batch.withColumn("reason", F.expr(reason)).drop("is_scored")
 
 
