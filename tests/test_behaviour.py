@@ -7,6 +7,7 @@ from tests.made_up import BIGGEST, GOAL, SMALLEST, frame, hit
 from visitodds.operators.behaviour import (
     merge_tallies,
     ordered_car_views,
+    outline_sessions,
     roll_up_hits,
     roll_up_hits_before_goal,
     summarise_tallies,
@@ -38,6 +39,11 @@ def test_roll_up(spark):
     assert_same_rows(roll_up_hits(frame(spark, HITS, TRAINING_HIT_COLUMNS)).collect(), EXPECTED)
 
 
+def test_outline_agrees_with_the_roll_up(spark):
+    expected = [(name, target, is_car_page, hit_range) for name, _, target, is_car_page, hit_range, *_ in EXPECTED]
+    assert_same_rows(outline_sessions(frame(spark, HITS, TRAINING_HIT_COLUMNS)).collect(), expected)
+
+
 @pytest.mark.parametrize("batches", [2, 3])
 def test_tallies_of_separate_batches_merge(spark, batches):
     tallies = [tally_hits(frame(spark, HITS[start::batches], TRAINING_HIT_COLUMNS)) for start in range(batches)]

@@ -53,9 +53,17 @@ def test_unlisted_values_fall_back(spark):
     )
 
 
+def test_long_list_with_repeats_and_nulls_multiplies_no_row(spark, either_route):
+    lists = ValueLists({"device_brand": [None, *map(str, range(400)), *map(str, range(400))]})
+    rows = frame(spark, [{"device_brand": value} for value in ("7", "7", "400", None)], {"device_brand": "string"})
+    found = bucket_values(rows, lists).select("device_brand_new").collect()
+    assert not lists.is_short("device_brand")
+    assert_same_rows(found, [("7",), ("7",), ("(not set)",), ("(not set)",)])
+
+
 @pytest.mark.parametrize("query", ["geo_features", "learn_feature_state"])
 def test_city_list_too_long_for_memory_gives_the_same_results(spark, small_dir, either_route, monkeypatch, query):
-    monkeypatch.setattr(value_lists, "MAX_INLINE_CITIES", 5)
+    monkeypatch.setattr(value_lists, "MAX_HELD_CITIES", 5)
     assert_matches_sql(named_queries()[query](spark, small_dir), definition(query), small_dir)
 
 

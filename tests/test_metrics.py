@@ -145,5 +145,7 @@ def test_both_routes_fold_the_training_table_alike(spark, small_dir, request):
     folds = stratified_folds(spark, small_dir).collect()
     training_rows = connect(small_dir).execute(complete_sql("SELECT session_id, target FROM $build_training_table"))
     assert_same_rows([row[:2] for row in folds], training_rows.fetchall())
+    with_features = assign_folds(DataFolder(spark, small_dir).training_table().rows)
+    assert_same_rows(with_features.select("session_id", "target", "fold").collect(), folds)
     request.getfixturevalue("as_if_large")
     assert_same_rows(stratified_folds(spark, small_dir).collect(), folds)

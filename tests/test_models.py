@@ -8,6 +8,7 @@ from datetime import date
 import numpy
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from tests.brute_force import auc_of, best_logistic_coefficients, logistic_objective
@@ -83,6 +84,13 @@ def test_encoder_on_a_hand_worked_case(spark):
     ]
 
 
+def test_very_many_categories_stay_out_of_the_schema(spark):
+    rows = spark.range(50_000).selectExpr("id", "lpad(string(id), 5, '0') AS model")
+    encoded = DesignEncoder(["model"]).fit(rows).transform(rows)
+    assert len(encoded.schema.json()) < 2000
+    assert encoded.where("id = 31234").first().features == SparseVector(50_000, {31_234: 1.0})
+
+
 def test_ids_and_label_never_become_features(planted):
     assert feature_roles(planted) == (list(NUMERIC_FEATURES), list(CATEGORICAL_FEATURES))
 

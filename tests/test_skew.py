@@ -38,9 +38,9 @@ def test_size_check_follows_the_broadcast_threshold(spark, small_dir, configure)
 
 
 def test_hot_keys_include_null(as_if_large, skewed):
-    assert hot_keys(skewed, "key") == ["hot", None]
-    assert hot_keys(skewed.where("id % 4 = 1"), "key") == []
-    assert hot_keys(skewed.limit(0), "key") == []
+    assert hot_keys(skewed, "key") == {"hot": 0.5, None: 0.25}
+    assert hot_keys(skewed.where("id % 4 = 1"), "key") == {}
+    assert hot_keys(skewed.limit(0), "key") == {}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])

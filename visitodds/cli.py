@@ -63,6 +63,7 @@ _OPTIONS = {
     "trees": {"nargs": "+", "type": int, "default": TreeGrid.trees},
     "runs": {"type": int, "default": 1, "help": "apply the files in this many commits"},
     "days": {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST"), "help": "only these visit days"},
+    "days-per-step": {"type": int, "default": backfill.DEFAULT_DAYS_PER_STEP, "help": "most days that a stop undoes"},
     "replace": {"action": "store_true", "help": "write days again that are already done"},
     "interval": {"help": "keep running with a batch this often, such as '5 minutes' (default: drain and stop)"},
     "final": {"action": "store_true", "help": "after draining, also score the sessions that are still open"},
@@ -208,12 +209,14 @@ def _rescore(spark: SparkSession, args: Namespace) -> None:
     incremental.rescore_deliveries(*lines, model, args.output)
 
 
-@_command("backfill", "sessions", "hits", "state", "days", "replace", "rules")
+@_command("backfill", "sessions", "hits", "state", "days", "days-per-step", "replace", "rules")
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Write scoring features into a table divided by visit day, completing the days it lacks."""
     hits = open_log(spark, args.hits, SCORING_HIT_COLUMNS, "hits", args.output)
     state, rules = scoring.open_state(spark, args.state), _rules(spark, args)
-    backfill.backfill_features(_sessions(spark, args), hits, state, args.output, rules, args.days, args.replace)
+    backfill.backfill_features(
+        _sessions(spark, args), hits, state, args.output, rules, args.days, args.replace, args.days_per_step
+    )
 
 
 @_command("stream-behaviour", "hit-stream", "interval", "rules")

@@ -1,25 +1,29 @@
 """Short lists and maps of learned values, written into a plan as constants.
 
-Each is handed to Spark as one SQL expression, which is far cheaper than a call per value. Text is
-spelled in hexadecimal, so quotes, backslashes and ``${...}`` in logged values need no escaping.
+Each is handed to Spark as one SQL expression, which is far cheaper than a call per value. All but plain text
+is spelled in hexadecimal, so quotes, backslashes and ``${...}`` in logged values need no escaping.
 """
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_PLAIN_TEXT = re.compile(r"[A-Za-z0-9 _().-]*")
+
 
 def sql_literal(value: str | float | None) -> str:
     """SQL for exactly this text, integer, double or null."""
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return f"string(X'{value.encode().hex()}')"
+        return f"'{value}'" if _PLAIN_TEXT.fullmatch(value) else f"string(X'{value.encode().hex()}')"
     if isinstance(value, float):
-        return f"double('{value!r}')"
+        return f"({value}D)" if math.isfinite(value) else f"double('{value}')"
     return str(value)
 
 

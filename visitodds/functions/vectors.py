@@ -1,0 +1,24 @@
+"""MLlib vectors from ordinary columns."""
+
+from __future__ import annotations
+
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+_SPARSE = 0
+
+
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """A vector from an array of ascending indices and an array of as many doubles.
+
+    ``OneHotEncoder`` and ``VectorAssembler`` describe every slot in the schema, which travels with each task
+    and outweighs the work itself once there are tens of thousands. Nothing here grows with ``size``. Spark
+    has no cast from a struct to a vector, but its JSON reader converts one without leaving the JVM.
+    """
+    fields = F.struct(
+        F.lit(_SPARSE).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
+    )
+    record = F.to_json(F.struct(fields.alias("vector")))
+    return F.from_json(record, StructType([StructField("vector", VectorUDT())]))["vector"]

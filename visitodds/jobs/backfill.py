@@ -20,6 +20,8 @@ from visitodds.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+DEFAULT_DAYS_PER_STEP = 92
+
 # Stands for the rows without a valid date among days written in ISO form, and sorts after them.
 _UNDATED = "undated"
 
@@ -32,7 +34,7 @@ def backfill_features(
     rules: FeatureRules = DEFAULT_RULES,
     day_range: tuple[date, date] | None = None,
     replace: bool = False,
-    days_per_step: int = 366,
+    days_per_step: int = DEFAULT_DAYS_PER_STEP,
 ) -> list[str]:
     """Write the days that ``<output>/features`` still lacks, and return which those were.
 

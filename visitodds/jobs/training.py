@@ -13,8 +13,8 @@ from visitodds.config import DEFAULT_RULES, FeatureRules
 from visitodds.errors import MissingModelError
 from visitodds.models.classifiers import DEFAULT_CANDIDATES, Candidate, Logistic, fit_model, linear_terms
 from visitodds.models.validation import Rating, TreeGrid, best_of, cross_validate, search_trees
-from visitodds.operators.behaviour import roll_up_hits
-from visitodds.operators.feature_tables import FeatureState, learn_state, training_table
+from visitodds.operators.behaviour import outline_sessions, roll_up_hits
+from visitodds.operators.feature_tables import FeatureState, TrainingTable, learn_state, training_table
 from visitodds.operators.splits import DEFAULT_FOLDS, count_classes
 from visitodds.schema import SESSION_COLUMNS, TRAINING_HIT_COLUMNS
 from visitodds.sources import files
@@ -29,11 +29,16 @@ log = logging.getLogger(__name__)
 TREE_SETTINGS_FILE = "tree_settings.json"
 
 
-def _open_history(
-    spark: SparkSession, sessions: Source, hits: Source, output: str, rules: FeatureRules
-) -> tuple[DataFrame, DataFrame]:
+def _open_history(spark: SparkSession, sessions: Source, hits: Source, output: str) -> tuple[DataFrame, DataFrame]:
     session_rows = open_log(spark, sessions, SESSION_COLUMNS, "sessions", output)
-    return session_rows, roll_up_hits(open_log(spark, hits, TRAINING_HIT_COLUMNS, "hits", output), rules)
+    return session_rows, open_log(spark, hits, TRAINING_HIT_COLUMNS, "hits", output)
+
+
+def _build_table(
+    spark: SparkSession, sessions: Source, hits: Source, output: str, rules: FeatureRules
+) -> TrainingTable:
+    session_rows, hit_rows = _open_history(spark, sessions, hits, output)
+    return training_table(session_rows, roll_up_hits(hit_rows, rules), rules)
 
 
 def write_feature_state(
@@ -41,7 +46,8 @@ def write_feature_state(
 ) -> FeatureState:
     """Learn the value lists and outlier limits into ``<output>/feature_state.json``; return them as read back."""
     path = f"{output}/{STATE_FILE}"
-    save_state(spark, learn_state(*_open_history(spark, sessions, hits, output, rules), rules), path)
+    session_rows, hit_rows = _open_history(spark, sessions, hits, output)
+    save_state(spark, learn_state(session_rows, outline_sessions(hit_rows, rules), rules), path)
     return load_state(spark, path)
 
 
@@ -49,7 +55,7 @@ def write_training_table(
     spark: SparkSession, sessions: Source, hits: Source, output: str, rules: FeatureRules = DEFAULT_RULES
 ) -> DataFrame:
     """Write ``<output>/training_table`` and ``<output>/feature_state.json``; a rerun replaces both."""
-    table = training_table(*_open_history(spark, sessions, hits, output, rules), rules)
+    table = _build_table(spark, sessions, hits, output, rules)
     rows = write_table(table.rows, f"{output}/training_table", "overwrite")
     save_state(spark, table.state, f"{output}/{STATE_FILE}")
     return rows
@@ -71,7 +77,7 @@ def train_model(
     Returns the saved card. Its ``roc_auc`` is the winner's cross-validated mean, never a score on fitted
     rows. With ``folds=0`` the first candidate is fitted without validation, and the card has no such figure.
     """
-    table = training_table(*_open_history(spark, sessions, hits, output, rules), rules)
+    table = _build_table(spark, sessions, hits, output, rules)
     ratings = cross_validate(table.rows, candidates, folds) if folds else []
     for rating in ratings:
         log.info("%s: ROC AUC mean %.4f, standard deviation %.4f", rating.candidate, rating.mean_auc, rating.std_auc)
@@ -120,7 +126,7 @@ def tune_trees(
     folds: int = DEFAULT_FOLDS,
 ) -> list[Rating]:
     """Rate a grid of tree settings and keep the best in ``<output>/tree_settings.json`` for later training."""
-    table = training_table(*_open_history(spark, sessions, hits, output, rules), rules)
+    table = _build_table(spark, sessions, hits, output, rules)
     ratings = search_trees(table.rows, grid, folds)
     best = best_of(ratings)
     log.info("Best of %d settings: %s, ROC AUC %.4f", len(ratings), best.candidate, best.mean_auc)

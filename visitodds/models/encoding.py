@@ -7,13 +7,13 @@ from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from visitodds.functions.literals import mapped, sql_literal
+from visitodds.functions.vectors import sparse_vector
 from visitodds.operators.lookup import CategoryLookup
 from visitodds.operators.quantiles import exact_quantiles, histogram
 from visitodds.operators.ranking import running_counts
@@ -38,6 +38,11 @@ class Scaling(NamedTuple):
         """The interquartile range, or 1 if that is 0, so that a rare flag survives scaling."""
         return self.q3 - self.q1 or 1.0
 
+    def scaled_sql(self, column: str) -> str:
+        """SQL for the column's value in units of ``scale`` from the median, null counting as ``fill_value``."""
+        fill, median, scale = map(sql_literal, (self.fill_value, self.median, self.scale))
+        return f"(coalesce({column}, {fill}) - {median}) / {scale}"
+
 
 def feature_roles(rows: DataFrame, features: Sequence[str] = FEATURES) -> tuple[list[str], list[str]]:
     """The features to scale (numbers) and to encode (text). Ids, labels and extra columns are neither."""
@@ -104,6 +109,8 @@ class DesignEncoderModel(Model, MLWritable, MLReadable):
         edges = list(accumulate(map(categories.size, categorical), initial=len(scaling)))
         self.slots = {feature: range(edges[index], edges[index + 1]) for index, feature in enumerate(categorical)}
         self.width = edges[-1]
+        self._scaled_columns = [f"{feature}_scaled" for feature in scaling]
+        self._slot_columns = [f"{feature}_slot" for feature in categorical]
 
     def feature_at(self, slot: int) -> str:
         """The feature that a slot belongs to."""
@@ -127,30 +134,23 @@ class DesignEncoderModel(Model, MLWritable, MLReadable):
 
         The slot is the one that holds the 1 of the row's category, and null if training never saw that.
         """
-        # A vector that is stored densely has no size field.
-        width = "coalesce(_vector.size, size(_vector.values)) AS width"
-        slots = [
-            f"nullif({slots.start} + {feature}_place, {slots.stop}) AS {feature}_slot"
-            for feature, slots in self.slots.items()
-        ]
-        encoded = self._encode(rows).withColumn("_vector", F.unwrap_udt("features"))
-        return encoded.selectExpr(*keep, width, *(f"{feature}_scaled" for feature in self.scaling), *slots)
+        encoded = self._encode(rows).withColumn("width", F.unwrap_udt("features")["size"])
+        return encoded.selectExpr(*keep, "width", *self._scaled_columns, *self._slot_columns)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self._encode(dataset).selectExpr(*dataset.columns, "features")
 
     def _encode(self, rows: DataFrame) -> DataFrame:
-        scaled = [_scaled(feature, scaling) for feature, scaling in self.scaling.items()]
-        places = [_place_or_unseen(feature, len(slots)) for feature, slots in self.slots.items()]
-        numbered = self.categories.attach(rows, list(self.slots), "place").select(*rows.columns, *scaled, *places)
-
-        with_slots = [feature for feature, slots in self.slots.items() if slots]
-        indicators = [f"{feature}_indicators" for feature in with_slots]
-        if with_slots:
-            one_hot = OneHotEncoder(inputCols=[f"{feature}_place" for feature in with_slots], outputCols=indicators)
-            numbered = one_hot.fit(numbered).transform(numbered)
-        parts = [*(f"{feature}_scaled" for feature in self.scaling), *indicators]
-        return VectorAssembler(inputCols=parts, outputCol="features").transform(numbered)
+        numbered = self.categories.attach(rows, list(self.slots), "place").selectExpr(
+            *rows.columns,
+            *(f"{scaling.scaled_sql(feature)} AS {feature}_scaled" for feature, scaling in self.scaling.items()),
+            *(f"{slots.start} + {feature}_place AS {feature}_slot" for feature, slots in self.slots.items()),
+        )
+        indices = F.array_compact(F.array(*map(F.lit, range(len(self.scaling))), *self._slot_columns))
+        values = F.array(*self._scaled_columns, *[F.lit(1.0)] * len(self.slots))
+        vector = sparse_vector(self.width, F.col("_indices"), F.slice(values, 1, F.size("_indices")))
+        sized = vector.alias("features", metadata={"ml_attr": {"num_attrs": self.width}})
+        return numbered.withColumn("_indices", indices).select("*", sized)
 
     def write(self) -> MLWriter:
         return _EncoderWriter(self)
@@ -160,20 +160,6 @@ class DesignEncoderModel(Model, MLWritable, MLReadable):
         return _EncoderReader()
 
 
-def _scaled(feature: str, scaling: Scaling) -> Column:
-    fill, median, scale = map(sql_literal, (scaling.fill_value, scaling.median, scaling.scale))
-    return F.expr(f"(coalesce({feature}, {fill}) - {median}) / {scale} AS {feature}_scaled")
-
-
-def _place_or_unseen(feature: str, size: int) -> Column:
-    """Unseen categories take one extra place, the last, which the one-hot encoder drops.
-
-    The metadata tells that encoder the number of places, which saves it a pass over the rows.
-    """
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
-    return F.expr(f"coalesce({feature}_place, {size})").alias(f"{feature}_place", metadata=nominal)
-
-
 class _EncoderWriter(MLWriter):
     def __init__(self, model: DesignEncoderModel):
         super().__init__()

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitodds.config import DEFAULT_RULES, FeatureRules
-from visitodds.functions.hits import car_path, is_goal
+from visitodds.functions.hits import car_path, is_car_page, is_goal
 from visitodds.operators.ranking import running_totals, window_totals
 from visitodds.operators.skew import hot_keys, is_hot, reusable, skew_join
 from visitodds.schema import NOT_SET
@@ -71,10 +71,20 @@ def ordered_car_views(hits: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> D
     )
 
 
-def label_sessions(hits: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
-    """(``session_id``, ``target``): 1 if any hit of the session is a goal, else 0."""
-    owned = hits.where("session_id IS NOT NULL")
-    return owned.groupBy("session_id").agg(F.max(is_goal(rules).cast("int")).alias("target"))
+def outline_sessions(hits: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
+    """``target``, ``is_car_page`` and ``hit_range`` of ``roll_up_hits``, for jobs that don't tell cars apart.
+
+    This takes one shuffle instead of two, and reads no address unless ``is_car_page`` is used.
+    """
+    return (
+        hits.where("session_id IS NOT NULL")
+        .groupBy("session_id")
+        .agg(
+            F.max(is_goal(rules).cast("int")).alias("target"),
+            F.max(is_car_page(rules).cast("int")).alias("is_car_page"),
+            F.expr("try_subtract(max(hit_number), min(hit_number)) AS hit_range"),
+        )
+    )
 
 
 def single_hit_tallies(hits: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:

@@ -16,8 +16,8 @@ from visitodds.functions.dates import valid_date, valid_hour
 from visitodds.functions.devices import operating_system, screen_class, screen_pixels
 from visitodds.operators.outliers import Limits, cap_outliers, drop_outliers, learn_limits
 from visitodds.operators.skew import skew_join
-from visitodds.operators.value_lists import ValueLists, bucket_values, learn_value_lists
-from visitodds.schema import FEATURES, ID_COLUMNS, LISTED_COLUMNS, NOT_SET
+from visitodds.operators.value_lists import ValueLists, bucket_values, learn_value_lists, listed_columns
+from visitodds.schema import FEATURES, ID_COLUMNS, NOT_SET, OUTLIER_FEATURES
 from visitodds.session import in_parallel
 from visitodds.sources.workspace import materialize
 
@@ -79,23 +79,24 @@ def learn_state(sessions: DataFrame, behaviour: DataFrame, rules: FeatureRules =
 
 
 def training_table(
-    sessions: DataFrame, behaviour: DataFrame, rules: FeatureRules = DEFAULT_RULES, keep: Sequence[str] = ()
+    sessions: DataFrame, behaviour: DataFrame, rules: FeatureRules = DEFAULT_RULES, columns: Sequence[str] = FEATURES
 ) -> TrainingTable:
     """Learn the feature state as ``learn_state`` does, and build the labelled rows without outliers.
 
     The joined rows are written down once, so the hit log is read a single time however many passes the
-    limits, encoders and classifiers make. ``keep`` names further columns to carry, such as ``visit_date``.
+    limits, encoders and classifiers make. ``columns`` names what to carry beside ids and label. With fewer
+    than all features, only what those need is read, and only their value lists are learned.
     """
-    wanted = [*ID_COLUMNS, *FEATURES, "target", *keep]
+    wanted, listed = [*ID_COLUMNS, *columns, "target"], listed_columns(columns)
 
     def join_and_find_limits() -> tuple[DataFrame, Limits]:
         joined = sessions_with_hits(with_calendar_features(with_device_features(sessions, rules)), behaviour)
-        needed = [column for column in joined.columns if column in wanted or column in LISTED_COLUMNS]
+        needed = [column for column in joined.columns if column in (*wanted, *listed, *OUTLIER_FEATURES)]
         stored = materialize(joined.selectExpr(*needed), "labelled")
         return stored, learn_limits(stored, rules)
 
     (labelled, limits), lists = in_parallel(
-        sessions.sparkSession, join_and_find_limits, lambda: learn_value_lists(sessions, rules)
+        sessions.sparkSession, join_and_find_limits, lambda: learn_value_lists(sessions, rules, listed)
     )
     rows = bucket_values(drop_outliers(labelled, limits), lists).selectExpr(*wanted)
     return TrainingTable(rows, FeatureState(lists, limits))

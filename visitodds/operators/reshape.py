@@ -15,6 +15,8 @@ def stack_features(
     rows: DataFrame, features: Sequence[str], value_type: str, keep: Sequence[str] = (), name: str = "feature"
 ) -> DataFrame:
     """One (``feature``, ``value``) row per input row and feature, so that one pass serves all features."""
+    if not features:
+        return rows.selectExpr(*keep, f"'' AS {name}", f"CAST(NULL AS {value_type}) AS value").limit(0)
     typed = rows.selectExpr(*keep, *(f"CAST(`{feature}` AS {value_type}) AS `{feature}`" for feature in features))
     return typed.unpivot(list(keep), None, name, "value")
 

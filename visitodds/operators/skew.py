@@ -7,11 +7,14 @@ the hot keys are found and salted here.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Collection
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitodds.functions.literals import is_one_of
+from visitodds.functions.literals import is_one_of, mapped
 from visitodds.sources.workspace import materialize
 
 _SAMPLED_BYTES = 16 << 20
@@ -48,25 +51,25 @@ def reusable(rows: DataFrame, purpose: str) -> DataFrame:
     return rows if is_small(rows) else materialize(rows, purpose)
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[str | None]:
+def hot_keys(rows: DataFrame, key: str) -> dict[str | None, float]:
     """The values of a text column, null included, that each would fill half a shuffle partition or more.
 
-    They are estimated from a sample of that one column. The answer only steers how work is spread;
-    no result depends on it.
+    They and their shares of the rows are estimated from a sample of that one column. The answer only steers
+    how work is spread; no result depends on it.
     """
     if is_small(rows):
-        return []
+        return {}
     fraction = min(1.0, max(_SMALLEST_SAMPLE_FRACTION, _SAMPLED_BYTES / max(_source_bytes(rows), 1)))
     counts = rows.select(key).sample(fraction, seed=0).rollup(key).agg(F.grouping(key), F.count("*"))
     largest = counts.toDF("key", "is_total", "n").orderBy(F.desc("is_total"), F.desc("n")).take(_MAX_HOT_KEYS + 1)
     if not largest:
-        return []
+        return {}
     total, *candidates = largest
     enough = max(_MIN_SAMPLED_ROWS, total.n / shuffle_partitions(rows.sparkSession) / 2)
-    return [candidate.key for candidate in candidates if candidate.n >= enough]
+    return {candidate.key: candidate.n / total.n for candidate in candidates if candidate.n >= enough}
 
 
-def is_hot(key: str, hot: list[str | None]) -> Column:
+def is_hot(key: str, hot: Collection[str | None]) -> Column:
     """Whether the key column holds one of ``hot_keys``; never null."""
     listed = is_one_of(key, hot)
     return listed | F.col(key).isNull() if None in hot else listed
@@ -88,9 +91,9 @@ def row_salt(rows: DataFrame) -> Column:
 def skew_join(left: DataFrame, right: DataFrame, key: str, how: str, sample: DataFrame | None = None) -> DataFrame:
     """Inner, left, semi or anti join on a text key that may be very frequent on the left.
 
-    A small right side is broadcast. Otherwise the left rows of a hot key are dealt into lanes, and the
-    right rows of that key are copied into every lane. Without hot keys this is a plain join that reuses
-    any existing partitioning.
+    A small right side is broadcast. Otherwise the left rows of a hot key are dealt into lanes, the more the
+    hotter it is, and the right rows of that key are copied into every lane. Without hot keys this is a plain
+    join that reuses any existing partitioning.
 
     If the left side is costly to compute, ``sample`` names cheaper rows in which to look for its hot keys.
     """
@@ -99,7 +102,9 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, how: str, sample: Dat
     hot = hot_keys(left if sample is None else sample, key)
     if not hot:
         return left.join(right, key, how)
-    lanes = F.when(is_hot(key, hot), _LANES_PER_PARTITION * shuffle_partitions(left.sparkSession)).otherwise(1)
+    all_lanes = _LANES_PER_PARTITION * shuffle_partitions(left.sparkSession)
+    lanes_by_key = {value: math.ceil(share * all_lanes) for value, share in hot.items()}
+    lanes = F.when(is_hot(key, hot), mapped(key, lanes_by_key, "int")).otherwise(1)
     dealt = left.withColumn("_lane", row_salt(left) % lanes)
     copied = right.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copied, [key, "_lane"], how).drop("_lane")

@@ -38,9 +38,12 @@ def with_class_weights(rows: DataFrame, counts: ClassCounts) -> DataFrame:
 
 
 def _shuffled_within_class(rows: DataFrame) -> DataFrame:
-    """Number each class's rows in an order that looks random but depends only on their content."""
-    drawn = rows.withColumn("_draw", F.expr("xxhash64(*)"))
-    return running_totals(drawn, ["target"], ["_draw", "session_id"]).drop("_draw")
+    """Number each class's rows in an order that looks random but depends only on their content.
+
+    The other columns merely order the rows of one id, so an id's numbers don't depend on which are present.
+    """
+    drawn = rows.withColumns({"_draw": F.xxhash64("session_id"), "_content": F.expr("xxhash64(*)")})
+    return running_totals(drawn, ["target"], ["_draw", "session_id", "_content"]).drop("_draw", "_content")
 
 
 def assign_folds(rows: DataFrame, folds: int = DEFAULT_FOLDS) -> DataFrame:

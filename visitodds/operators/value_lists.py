@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from visitodds.config import DEFAULT_RULES, FeatureRules
 from visitodds.functions.literals import is_one_of
+from visitodds.operators.lookup import MAX_INLINE_CATEGORIES
 from visitodds.operators.ranking import running_counts
 from visitodds.operators.reshape import constant_table, stack_features
 from visitodds.operators.skew import skew_join
@@ -18,7 +19,7 @@ from visitodds.schema import AD_COLUMNS, LISTED_COLUMNS, NONE, NOT_SET, OTHER
 from visitodds.sources.workspace import materialize
 
 # Cities are kept by coverage, so their list has no fixed length. This many are held in memory.
-MAX_INLINE_CITIES = 10_000
+MAX_HELD_CITIES = 10_000
 
 # For each listed column: the feature made from it, and the bucket for unlisted values.
 _BUCKETS = {
@@ -37,12 +38,17 @@ class ValueLists:
 
     Attributes:
         by_column: The values of each column, most frequent first.
-        further_cities: The entries of the city list beyond ``MAX_INLINE_CITIES``, if it is that long.
+        further_cities: The entries of the city list beyond ``MAX_HELD_CITIES``, if it is that long.
     """
 
     by_column: Mapping[str, Sequence[str]]
     further_cities: DataFrame | None = None
 
+    def is_short(self, column: str) -> bool:
+        """Whether the column's whole list can be written into a plan."""
+        is_continued = column == "geo_city" and self.further_cities is not None
+        return len(self.by_column[column]) <= MAX_INLINE_CATEGORIES and not is_continued
+
     def entries(self, spark: SparkSession) -> DataFrame:
         """All list members as (``column_name``, ``position``, ``value``)."""
         inline = [
@@ -54,6 +60,11 @@ class ValueLists:
         return table if self.further_cities is None else table.unionByName(self.further_cities)
 
 
+def listed_columns(features: Sequence[str]) -> list[str]:
+    """The raw columns whose value lists these features need."""
+    return [column for column, (feature, _) in _BUCKETS.items() if feature in features]
+
+
 def fill_ad_tags(sessions: DataFrame) -> DataFrame:
     """Write ``(none)`` for missing advertising tags, so that untagged traffic is a value of its own."""
     return sessions.fillna(NONE, [column for column in AD_COLUMNS if column in sessions.columns])
@@ -90,29 +101,37 @@ def learn_value_lists(
     sessions: DataFrame, rules: FeatureRules = DEFAULT_RULES, columns: Sequence[str] = LISTED_COLUMNS
 ) -> ValueLists:
     """The most frequent tags, device brands and countries, and the cities that cover most sessions."""
+    if not columns:
+        return ValueLists({})
     kept = mark_kept_values(rank_values(sessions, columns), rules).where("kept")
     entries = kept.select("column_name", "position", "value")
     by_column: dict[str, list[str]] = {column: [] for column in columns}
-    leading = entries.where(f"column_name != 'geo_city' OR position <= {MAX_INLINE_CITIES + 1}").collect()
+    leading = entries.where(f"column_name != 'geo_city' OR position <= {MAX_HELD_CITIES + 1}").collect()
     for column, _, value in sorted(leading):
         by_column[column].append(value)
 
-    if len(by_column.get("geo_city", ())) <= MAX_INLINE_CITIES:
+    if len(by_column.get("geo_city", ())) <= MAX_HELD_CITIES:
         return ValueLists(by_column)
     by_column["geo_city"].pop()
-    further = entries.where(f"column_name = 'geo_city' AND position > {MAX_INLINE_CITIES}")
+    further = entries.where(f"column_name = 'geo_city' AND position > {MAX_HELD_CITIES}")
     return ValueLists(by_column, materialize(further, "cities"))
 
 
 def flag_listed_values(sessions: DataFrame, lists: ValueLists) -> DataFrame:
-    """Fill the advertising tags and add ``<column>_listed`` for every column that has a list."""
-    filled = fill_ad_tags(sessions)
-    flags = {f"{column}_listed": is_one_of(column, values) for column, values in lists.by_column.items()}
-    if lists.further_cities is None:
-        return filled.withColumns(flags)
-    further = lists.further_cities.selectExpr("value AS geo_city", "true AS _further_city")
-    flags["geo_city_listed"] |= F.col("_further_city").isNotNull()
-    return skew_join(filled, further, "geo_city", "left").withColumns(flags).drop("_further_city")
+    """Fill the advertising tags and add ``<column>_listed`` for every column that has a list.
+
+    A short list is a constant in the plan; a long one is joined.
+    """
+    rows, flags = fill_ad_tags(sessions), {}
+    for column, values in lists.by_column.items():
+        flag = f"{column}_listed"
+        if lists.is_short(column):
+            flags[flag] = is_one_of(column, values)
+        else:
+            members = lists.entries(sessions.sparkSession).where(F.col("column_name") == column)
+            marked = members.selectExpr(f"value AS {column}", f"true AS {flag}").distinct()
+            rows, flags[flag] = skew_join(rows, marked, column, "left"), F.col(flag).isNotNull()
+    return rows.withColumns(flags)
 
 
 def bucket_values(sessions: DataFrame, lists: ValueLists) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitodds.operators.behaviour import outline_sessions
 from visitodds.plans.folder import DataFolder
 from visitodds.reports.conversion import (
     conversion_by_campaign,
@@ -21,7 +22,7 @@ def conversion_by_feature_value(spark: SparkSession, data_dir: str) -> DataFrame
 def campaign_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly traffic, visitors, car interest and conversions of each source, medium and campaign."""
     data = DataFolder(spark, data_dir)
-    return conversion_by_campaign(data.sessions("train"), data.behaviour("train"))
+    return conversion_by_campaign(data.sessions("train"), outline_sessions(data.hits("train")))
 
 
 def car_interest_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

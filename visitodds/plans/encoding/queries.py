@@ -14,7 +14,7 @@ from visitodds.schema import NUMERIC_FEATURES
 
 def robust_scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartiles, the scale and the stand-in for null of each numeric feature."""
-    learned = learn_scaling(DataFolder(spark, data_dir).training_table().rows, NUMERIC_FEATURES)
+    learned = learn_scaling(DataFolder(spark, data_dir).training_table(NUMERIC_FEATURES).rows, NUMERIC_FEATURES)
     return constant_table(
         spark,
         [(feature, *scaling, scaling.scale) for feature, scaling in learned.items()],
@@ -42,11 +42,11 @@ def scoring_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight that each class's training rows carry, inversely to how many they are."""
-    rows = DataFolder(spark, data_dir).training_table().rows
+    rows = DataFolder(spark, data_dir).training_labels()
     weighted = with_class_weights(rows, count_classes(rows))
     return weighted.groupBy("target", "weight").agg(F.count("*").alias("n")).select("target", "n", "weight")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows in four repeatable folds with equal class ratios."""
-    return assign_folds(DataFolder(spark, data_dir).training_table().rows).select("session_id", "target", "fold")
+    return assign_folds(DataFolder(spark, data_dir).training_labels()).select("session_id", "target", "fold")

@@ -15,6 +15,7 @@ from visitodds.reports.model_quality import (
     auc_without_each_feature,
     changes_by_version,
 )
+from visitodds.schema import NUMERIC_FEATURES
 
 
 def saved_model_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,4 +67,4 @@ def feature_ablation_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each numeric feature alone separates the converting training rows from the others."""
-    return auc_by_numeric_feature(DataFolder(spark, data_dir).training_table().rows)
+    return auc_by_numeric_feature(DataFolder(spark, data_dir).training_table(NUMERIC_FEATURES).rows)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitodds.jobs.scoring import write_scoring_table
 from visitodds.jobs.training import write_feature_state, write_training_table
-from visitodds.operators.behaviour import label_sessions, ordered_car_views, roll_up_hits_before_goal
-from visitodds.operators.feature_tables import with_calendar_features, with_device_features
+from visitodds.operators.behaviour import ordered_car_views, outline_sessions, roll_up_hits_before_goal
+from visitodds.operators.feature_tables import sessions_with_hits, with_calendar_features, with_device_features
 from visitodds.operators.outliers import outlier_impact
 from visitodds.operators.reshape import constant_table, union_all
 from visitodds.operators.value_lists import bucket_values, learn_value_lists, rank_values
@@ -23,7 +23,7 @@ def _bucketed_history(spark: SparkSession, data_dir: str, *columns: str) -> Data
 
 def session_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session of the history with whether any of its hits is a goal action."""
-    return label_sessions(DataFolder(spark, data_dir).hits("train"))
+    return outline_sessions(DataFolder(spark, data_dir).hits("train")).select("session_id", "target")
 
 
 def car_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,8 @@ def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The limits of visit number and session depth, and how many rows dropping or capping would affect."""
-    return outlier_impact(DataFolder(spark, data_dir).labelled("train"))
+    data = DataFolder(spark, data_dir)
+    return outlier_impact(sessions_with_hits(data.sessions("train"), outline_sessions(data.hits("train"))))
 
 
 def learn_feature_state(spark: SparkSession, data_dir: str) -> DataFrame:

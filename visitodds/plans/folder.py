@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from visitodds.jobs.scoring import open_saved_model, open_state
-from visitodds.operators.behaviour import roll_up_hits
+from visitodds.operators.behaviour import outline_sessions, roll_up_hits
 from visitodds.operators.feature_tables import (
     FeatureState,
     TrainingTable,
@@ -17,7 +17,7 @@ from visitodds.operators.feature_tables import (
     sessions_with_hits,
     training_table,
 )
-from visitodds.schema import HIT_COLUMNS, SESSION_COLUMNS
+from visitodds.schema import FEATURES, HIT_COLUMNS, SESSION_COLUMNS
 from visitodds.session import prepare_session
 from visitodds.sources.inputs import open_lines, select_columns
 from visitodds.sources.registry import SavedModel
@@ -66,8 +66,13 @@ class DataFolder:
         """The raw session rows of a period that have hits, with label and behaviour."""
         return sessions_with_hits(self.sessions(period), self.behaviour(period))
 
-    def training_table(self, keep: Sequence[str] = ()) -> TrainingTable:
-        return training_table(self.sessions("train"), self.behaviour("train"), keep=keep)
+    def training_table(self, columns: Sequence[str] = FEATURES) -> TrainingTable:
+        """The training rows of the history with these columns, and the state learned on the way."""
+        return training_table(self.sessions("train"), self.behaviour("train"), columns=columns)
+
+    def training_labels(self) -> DataFrame:
+        """Only the ids and ``target`` of the training rows."""
+        return training_table(self.sessions("train"), outline_sessions(self.hits("train")), columns=()).rows
 
     def new_features(self, state: FeatureState) -> DataFrame:
         """The features of all new sessions under the given state."""

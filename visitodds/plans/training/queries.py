@@ -15,7 +15,7 @@ from visitodds.operators.feature_tables import apply_state, sessions_with_hits,
 from visitodds.operators.metrics import roc_auc
 from visitodds.operators.reshape import constant_table
 from visitodds.plans.folder import DataFolder
-from visitodds.schema import ID_COLUMNS
+from visitodds.schema import FEATURES, ID_COLUMNS
 from visitodds.sources.workspace import scratch_path
 
 log = logging.getLogger(__name__)
@@ -83,7 +83,8 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's sessions scored by a logistic model fitted on earlier months. Monthly ROC AUC is logged."""
-    scored = backtest_by_month(DataFolder(spark, data_dir).training_table(keep=["visit_date"]).rows, Logistic())
+    rows = DataFolder(spark, data_dir).training_table([*FEATURES, "visit_date"]).rows
+    scored = backtest_by_month(rows, Logistic())
     for month in sorted(roc_auc(scored, groups=["visit_month"]).collect()):
         log.info("ROC AUC in the month of %s: %s over %d sessions", month.visit_month, month.roc_auc, month.n)
     return scored
