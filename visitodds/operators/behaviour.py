@@ -17,12 +17,15 @@ from visitodds.operators.ranking import running_totals, window_totals
 from visitodds.operators.skew import hot_keys, is_hot, reusable, skew_join
 from visitodds.schema import NOT_SET
 
-# Hits of one tally share the text "brand model" and differ at most in where the brand ends. So the last
-# of them is decided by hit number (a missing one counts as highest), then by the length of the brand.
-# Packing both into one decimal, before and after the point, lets Spark aggregate by hashing; the maximum
-# of a struct would make it sort the whole log.
-_LAST_VIEW = "coalesce(CAST(hit_number AS decimal(20, 0)), 10000000000000000000BD) + length(brand) * 0.0000000001BD"
-_BRAND_LENGTH = "int((last_view - floor(last_view)) * 10000000000BD)"
+_FULL_MODEL = "replace(_car, '/', ' ')"
+
+# The addresses "a b/c" and "a/b c" give the same car text and so share a tally, which must remember where the
+# brand of its last hit ends. Hit number (a missing one counts as highest) and the place of the slash are packed
+# into one decimal, before and after the point. Spark can aggregate that by hashing; the maximum of a struct would
+# make it sort the whole log. An address without a space needs none of this: its brand ends at the only space.
+_NUMBER_OR_HIGHEST = "coalesce(CAST(hit_number AS decimal(20, 0)), 10000000000000000000BD)"
+_LAST_SLASH = f"if(contains(_car, ' '), {_NUMBER_OR_HIGHEST} + instr(_car, '/') * 0.0000000001BD, NULL)"
+_BRAND_END = "coalesce(int((last_slash - floor(last_slash)) * 10000000000BD), instr(full_model, ' '))"
 
 
 def with_cars(hits: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
@@ -34,7 +37,7 @@ def _split_car(hits: DataFrame) -> DataFrame:
     parts = {
         "brand": F.expr("substring_index(_car, '/', 1)"),
         "model": F.expr("substring_index(_car, '/', -1)"),
-        "full_model": F.expr("replace(_car, '/', ' ')"),
+        "full_model": F.expr(_FULL_MODEL),
     }
     return hits.withColumns(parts).drop("_car")
 
@@ -90,19 +93,20 @@ def outline_sessions(hits: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> Da
 def single_hit_tallies(hits: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
     """Each hit of a session as a tally of its own. A log without ``event_action`` gives null labels."""
     goal = is_goal(rules) if "event_action" in hits.columns else F.lit(None)
-    described = with_cars(hits.where("session_id IS NOT NULL"), rules).withColumn("_goal", goal)
+    described = hits.where("session_id IS NOT NULL").withColumns({"_car": car_path(rules), "_goal": goal})
     return _as_tallies(described, n_hits="1", target="_goal")
 
 
-def _as_tallies(hits_with_cars: DataFrame, n_hits: str, target: str) -> DataFrame:
-    return hits_with_cars.selectExpr(
+def _as_tallies(hits: DataFrame, n_hits: str, target: str) -> DataFrame:
+    return hits.selectExpr(
         "session_id",
-        "full_model",
+        f"{_FULL_MODEL} AS full_model",
         f"bigint({n_hits}) AS n_hits",
         f"int({target}) AS target",
         "hit_number AS first_number",
         "hit_number AS last_number",
-        f"if(full_model IS NULL, NULL, {_LAST_VIEW}) AS last_view",
+        "hit_number IS NULL AS unnumbered",
+        f"{_LAST_SLASH} AS last_slash",
     )
 
 
@@ -117,7 +121,9 @@ def _mergeable_figures() -> list[Column]:
 
 def merge_tallies(tallies: DataFrame) -> DataFrame:
     """One tally per session and car; a session's other hits share the tally with a null ``full_model``."""
-    return tallies.groupBy("session_id", "full_model").agg(*_mergeable_figures(), F.expr("max(last_view) AS last_view"))
+    return tallies.groupBy("session_id", "full_model").agg(
+        *_mergeable_figures(), F.expr("bool_or(unnumbered) AS unnumbered"), F.expr("max(last_slash) AS last_slash")
+    )
 
 
 def tally_hits(hits: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
@@ -130,10 +136,11 @@ def summarise_tallies(tallies: DataFrame, count_cars: str = "count(full_model)")
 
     ``count_cars`` is the aggregate that counts distinct cars; the default is right for merged tallies.
     """
-    car = "left(full_model, _brand_length) AS brand, substr(full_model, _brand_length + 2) AS model"
+    car = "left(full_model, _brand_end - 1) AS brand, substr(full_model, _brand_end + 1) AS model"
+    view = f"struct(unnumbered, if(unnumbered, 0, last_number) AS number, {car})"
     sessions = (
-        tallies.withColumn("_brand_length", F.expr(_BRAND_LENGTH))
-        .withColumn("_view", F.expr(f"if(full_model IS NULL, NULL, struct(floor(last_view) AS number, {car}))"))
+        tallies.withColumn("_brand_end", F.expr(_BRAND_END))
+        .withColumn("_view", F.expr(f"if(full_model IS NULL, NULL, {view})"))
         .groupBy("session_id")
         .agg(*_mergeable_figures(), F.expr("max(_view) AS last_car"), F.expr(f"{count_cars} AS n_unique_cars"))
     )
@@ -175,5 +182,5 @@ def roll_up_hits_before_goal(hits: DataFrame, rules: FeatureRules = DEFAULT_RULE
     )
     # Unused hits are blanked, not dropped, so that a session that uses none keeps its row.
     blanked = judged.withColumns({name: F.expr(f"if(used, {name}, NULL)") for name in ("hit_number", "_car")})
-    tallies = _as_tallies(_split_car(blanked), n_hits="used", target="coalesce(target, 0)")
+    tallies = _as_tallies(blanked, n_hits="used", target="coalesce(target, 0)")
     return summarise_tallies(merge_tallies(tallies))

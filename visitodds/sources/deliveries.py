@@ -83,7 +83,9 @@ def check_delivery(lines: DataFrame, columns: Columns, require_id: bool = False)
     or more fields than its header is rejected, and with ``require_id`` so is one without a ``session_id``.
     Missing trailing fields, missing markers and counters that aren't 64-bit integers become null.
     """
-    bound = skew_join(lines, reusable(_headers(lines, columns), "headers"), "file_name", "left")
+    # Written down in a few files, the headers usually prove small enough to broadcast, and no line is shuffled.
+    headers = reusable(_headers(lines, columns).hint("rebalance"), "headers")
+    bound = skew_join(lines, headers, "file_name", "left")
     raw = bound.withColumns({"fields": split_fields("line"), "line_size": count_fields("line")}).selectExpr(
         "file_name",
         "line_no",
