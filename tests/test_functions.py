@@ -44,8 +44,9 @@ def test_car_addresses(spark):
         None: None,
     }
     assert_maps(spark, "hit_page_path", car_path(), expected)
-    other_site = FeatureRules(car_page_prefix="/autos/|/vans/")
-    assert_maps(spark, "hit_page_path", car_path(other_site), {"x/autos/a/b": "a/b", CARS + "a/b": None})
+    other_site = FeatureRules(car_page_pattern="/(?:autos|vans)/([^/]+/[^/?]+)")
+    expected = {"x/autos/a/b": "a/b", "x/vans/a/b?c=1": "a/b", CARS + "a/b": None}
+    assert_maps(spark, "hit_page_path", car_path(other_site), expected)
 
 
 def test_dates(spark):

@@ -9,10 +9,10 @@ from pathlib import Path
 import pyarrow.parquet
 import pytest
 
+from tests.command_line import logs, run, stored_model, write_lines
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
 from tests.made_up import STATE_COLUMNS, WEIGHT_COLUMNS, csv_text, frame, hit, numbered, session, version, weight
 from visitodds import MissingColumnsError, MissingModelError
-from visitodds.cli import main
 from visitodds.errors import VisitOddsError
 from visitodds.jobs.loading import load_delivery
 from visitodds.jobs.training import register_model, train_model, write_training_table
@@ -25,38 +25,6 @@ from visitodds.sources.predictions import read_predictions
 from visitodds.sources.registry import load_saved_model
 
 
-def run(command: str, **options) -> int:
-    arguments = [command]
-    for name, value in options.items():
-        arguments += [f"--{name.replace('_', '-')}", *map(str, value if isinstance(value, list) else [value])]
-    return main(arguments)
-
-
-def write_lines(path: Path, lines) -> Path:
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text("".join(line + "\n" for line in lines), encoding="utf-8")
-    return path
-
-
-def stored_model(data_dir) -> dict:
-    return {name: f"{data_dir}/{name}.parquet" for name in ("saved_state", "saved_weights")}
-
-
-def logs(data_dir, period: str) -> dict:
-    return {name: f"{data_dir}/{period}_{name}.parquet" for name in ("sessions", "hits")}
-
-
-@pytest.fixture(scope="module")
-def delivered(small_dir, tmp_path_factory) -> dict:
-    """The sample's delivered lines as the CSV files they stand for."""
-    folder = tmp_path_factory.mktemp("delivered")
-    lines = "FROM session_csv_lines UNION ALL FROM hit_csv_lines"
-    by_file = f"SELECT file_name, list(line ORDER BY line_no) FROM ({lines}) GROUP BY 1"
-    for name, texts in connect(small_dir).execute(by_file).fetchall():
-        write_lines(folder / name, texts)
-    return {"session_files": folder / "sessions", "hit_files": folder / "hits"}
-
-
 def test_lines_are_numbered_across_splits_line_ends_and_compression(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "4096")
     texts = ["" if index % 50 == 7 else f"line {index}" for index in range(3000)]

@@ -70,7 +70,7 @@ _OPTIONS = {
     "name": {"required": True, "choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "data": {"required": True, "help": "folder with one <table>.parquet per table"},
     "output": {"required": True, "help": "folder to write to"},
-    "rules": {"help": "JSON file that overrides feature rules, such as goal_actions or car_page_prefix"},
+    "rules": {"help": "JSON file that overrides feature rules, such as goal_actions or car_page_pattern"},
 }
 _STORED_MODEL = ("saved-state", "saved-weights", "version", "rules")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}

@@ -18,6 +18,9 @@ GOAL_ACTIONS = (
     "sub_car_request_submit_click",
 )
 
+# Address of a car page. A query string directly after the model counts as part of it.
+CAR_PAGE_PATTERN = "rental.example/cars/all/([^/]+/[^/]+)"
+
 # Makers whose phones and tablets are taken to run Android when the log names no system.
 ANDROID_BRANDS = (
     "Samsung",
@@ -42,8 +45,8 @@ class FeatureRules:
 
     Attributes:
         goal_actions: Values of ``event_action`` that make a session a conversion.
-        car_page_prefix: Regular expression, without capturing groups, for what precedes
-            ``brand/model`` in the address of a car page.
+        car_page_pattern: Regular expression found in the address of a car page. Its one group
+            captures ``brand/model``.
         top_ad_values: How many values of each advertising tag stay out of the fallback bucket.
         top_device_brands: The same for device brands.
         top_countries: The same for countries.
@@ -55,7 +58,7 @@ class FeatureRules:
     """
 
     goal_actions: tuple[str, ...] = GOAL_ACTIONS
-    car_page_prefix: str = "rental.example/cars/all/"
+    car_page_pattern: str = CAR_PAGE_PATTERN
     top_ad_values: int = 15
     top_device_brands: int = 15
     top_countries: int = 10

@@ -17,10 +17,9 @@ def is_goal(rules: FeatureRules = DEFAULT_RULES) -> Column:
 def car_path(rules: FeatureRules = DEFAULT_RULES) -> Column:
     """The ``brand/model`` part of ``hit_page_path``; null unless it is the address of a car page.
 
-    Both segments come from one pass of the pattern. They are neither trimmed nor decoded, so a query
-    string directly after the model stays part of it.
+    Both segments come from one pass of the pattern, and are neither trimmed nor decoded.
     """
-    found = F.regexp_extract("hit_page_path", f"(?s)(?:{rules.car_page_prefix})([^/]+/[^/]+)", 1)
+    found = F.regexp_extract("hit_page_path", f"(?s){rules.car_page_pattern}", 1)
     return F.nullif(found, F.lit(""))
 
 

@@ -78,11 +78,11 @@ def estimate_brand_audience(sessions: DataFrame, hits: DataFrame, rules: Feature
 
     A session brings its visitors along as one sketch, so an id shared by many visitors multiplies no rows.
     """
-    month = month_label(valid_date("hit_date")).alias("month")
-    viewed = car_hits(hits, rules).groupBy("session_id", "brand", month).count()
+    viewed = car_hits(hits, rules).groupBy("session_id", "brand", "hit_date").count()
     visitors = sessions.groupBy("session_id").agg(F.hll_sketch_agg("client_id", _HLL_LOG_REGISTERS).alias("clients"))
     return (
         skew_join(viewed, visitors, "session_id", "left", sample=hits)
+        .withColumn("month", month_label(valid_date("hit_date")))
         .selectExpr("*", f"explode(array(month, '{_WHOLE_HISTORY}')) AS period")
         .groupBy("brand", "period")
         .agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def open_table(spark: SparkSession, source: Source) -> DataFrame:
 
 def open_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Delivered lines, from CSV files or from a table that already holds them line by line."""
-    if _is_csv(spark, source):
+    if _form_of(spark, source) in ("csv", "empty folder"):
         return read_lines(spark, source)
     return select_columns(open_table(spark, source), LINE_COLUMNS, "delivery")
 
@@ -55,7 +57,7 @@ def open_log(spark: SparkSession, source: Source, columns: Columns, what: str, o
     A table or CSV file that lacks one stops the job. Damaged CSV lines don't: they are left out and
     written to ``<output>/quarantine/<what>``.
     """
-    if not _is_csv(spark, source):
+    if _form_of(spark, source) != "csv":
         return select_columns(open_table(spark, source), columns, what)
     delivery = check_delivery(read_lines(spark, source), columns).stored()
     refused = delivery.refused_files().select(F.min(F.struct("file_name", "reason"))).first()[0]
@@ -65,10 +67,17 @@ def open_log(spark: SparkSession, source: Source, columns: Columns, what: str, o
     return delivery.rows()
 
 
-def _is_csv(spark: SparkSession, source: Source) -> bool:
-    if isinstance(source, DataFrame) or source.startswith(_CATALOG_PREFIX) or not files.exists(spark, source):
-        return False
-    for name in files.file_names(spark, source):
-        if not name.startswith((".", "_")) and (".csv" in name or ".parquet" in name):
-            return ".parquet" not in name
-    return False
+def _form_of(spark: SparkSession, source: Source) -> Literal["csv", "table", "empty folder"]:
+    """Told by the first file with a known ending, or by the source itself if it is a pattern such as ``*.csv``."""
+    if isinstance(source, DataFrame) or source.startswith(_CATALOG_PREFIX):
+        return "table"
+    form = "empty folder"
+    for name in files.file_names(spark, source) if files.exists(spark, source) else [source.rpartition("/")[2]]:
+        if name.startswith((".", "_")):
+            continue
+        if ".parquet" in name:
+            return "table"
+        if ".csv" in name:
+            return "csv"
+        form = "table"
+    return form

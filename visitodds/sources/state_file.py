@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from visitodds.errors import MissingModelError
 from visitodds.operators.feature_tables import FeatureState
 from visitodds.operators.value_lists import LIST_ENTRY_SCHEMA, ValueLists
-from visitodds.schema import AD_COLUMNS, OUTLIER_FEATURES, Columns, ddl
+from visitodds.schema import AD_COLUMNS, Columns, ddl
 from visitodds.sources import files
 
 STATE_FILE = "feature_state.json"
@@ -19,7 +19,7 @@ STATE_FILE = "feature_state.json"
 # Field names of the stored state.
 _AD_LISTS = "top_15_ad_features"
 _OTHER_LISTS = {"device_brand": "device_brand_top", "geo_country": "top_country", "geo_city": "major_cities"}
-_LIMITS = {feature: f"{feature}_threshold" for feature in OUTLIER_FEATURES}
+_LIMITS = {"visit_number": "visit_number_threshold", "hit_range": "hit_range_threshold"}
 STATE_FIELDS: Columns = {
     _AD_LISTS: f"struct<{ddl(dict.fromkeys(AD_COLUMNS, 'array<string>'))}>",
     **dict.fromkeys(_OTHER_LISTS.values(), "array<string>"),
