@@ -20,7 +20,7 @@ from visitodds.models.classifiers import BoostedTrees
 from visitodds.plans.definitions import complete_sql, definition
 from visitodds.schema import HIT_COLUMNS, LINE_COLUMNS, SESSION_COLUMNS
 from visitodds.sources import model_store, workspace
-from visitodds.sources.deliveries import read_lines
+from visitodds.sources.deliveries import check_delivery, read_lines
 from visitodds.sources.predictions import read_predictions
 from visitodds.sources.registry import load_saved_model
 
@@ -56,6 +56,14 @@ def test_rejected_lines_are_quarantined_with_their_reason(spark, tmp_path):
     )
 
 
+def test_lines_are_split_once_and_not_shuffled_whatever_is_filtered(spark, small_dir, capsys):
+    lines = spark.read.parquet(f"{small_dir}/hit_csv_lines.parquet")
+    check_delivery(lines, HIT_COLUMNS).rows().where("session_id IS NOT NULL").explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("regexp_extract_all(") == 2, "once for the headers and once for the lines"
+    assert "hashpartitioning" not in plan
+
+
 def test_training_table_from_csv_files_and_scoring_with_its_state(spark, small_dir, tmp_path):
     files = {}
     for name, path in logs(small_dir, "train").items():

@@ -20,7 +20,7 @@ from visitodds.streaming.behaviour import track_session_behaviour
 from visitodds.streaming.daily_counts import track_daily_goals, track_fallback_rates
 from visitodds.streaming.finished_sessions import finish_open_sessions, read_finished_sessions, score_finished_sessions
 from visitodds.streaming.live_scores import score_live_sessions
-from visitodds.streaming.runner import read_log_stream
+from visitodds.streaming.runner import first_sightings, read_log_stream, start
 
 
 class Site:
@@ -78,6 +78,16 @@ def test_behaviour_survives_a_failure(spark, site, monkeypatch, committed):
     assert_same_rows(site.table("behaviour").collect(), expected.collect())
 
 
+def test_copies_are_thinned_out_before_they_reach_the_state(spark, site):
+    site.land(hits=[hit("robot", 1)] * 5000 + [hit(None, None)] * 2)
+    seen = []
+    distinct = first_sightings(site.stream("hits").select("session_id", "hit_number"))
+    query = start(distinct.writeStream.foreachBatch(lambda batch, _: seen.extend(batch.collect())), site.output, None)
+    query.awaitTermination()
+    assert_same_rows(seen, [("robot", 1), (None, None)])
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_daily_counts_take_late_hits_and_count_a_session_once_per_day(site):
     def on(day, *fields):
         return hit(*fields, hit_date=f"2024-4-{day}")

@@ -39,23 +39,12 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
 
 
-def _by_quoting(line: Column, without_quotes: Column, with_valid_quotes: Column) -> Column:
-    is_valid = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    return F.when(~line.contains('"'), without_quotes).when(is_valid, with_valid_quotes)
-
-
 def split_fields(column: str) -> Column:
     """The fields of a line, still in their quotes; null if the quoting is invalid."""
     line = F.col(column)
+    is_valid = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return _by_quoting(line, F.split(line, ","), quoted)
-
-
-def count_fields(column: str) -> Column:
-    """The length of ``split_fields``, for a fraction of its cost."""
-    line = F.col(column)
-    commas = F.expr(f"octet_length(`{column}`) - octet_length(replace(`{column}`, ',', ''))")
-    return _by_quoting(line, commas, F.length(F.regexp_replace(line, r'"[^"]*+"|[^",]++', ""))) + 1
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_valid, quoted)
 
 
 def unquoted_sql(field: str) -> str:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -48,16 +46,16 @@ class LinearModel:
             *(f"{self._numeric_sql(feature)} AS {feature}_contribution" for feature in NUMERIC_FEATURES),
             *(f"coalesce({feature}_weight, 0D) AS {feature}_contribution" for feature in CATEGORICAL_FEATURES),
         )
-        return with_prediction(explained.withColumn("probability_of_1", F.expr(self.probability_sql(FEATURES))))
+        return self.add_up(explained)
 
-    def probability_sql(self, features: Iterable[str]) -> str:
-        """SQL for the probability from the intercept and these features' contribution columns.
+    def add_up(self, explained: DataFrame) -> DataFrame:
+        """Set ``probability_of_1`` and ``prediction`` from the intercept and the contribution columns.
 
-        The sum always runs in the given order, so rows with equal contributions tie exactly.
+        The sum always runs in the same order, so rows with equal contributions tie exactly.
         """
         intercept = float(sum(term.weight for term in self._terms.inline.get(INTERCEPT, ())))
-        log_odds = " + ".join([sql_literal(intercept), *(f"{feature}_contribution" for feature in features)])
-        return f"1 / (1 + exp(-({log_odds})))"
+        log_odds = " + ".join([sql_literal(intercept), *(f"{feature}_contribution" for feature in FEATURES)])
+        return with_prediction(explained.withColumn("probability_of_1", F.expr(f"1 / (1 + exp(-({log_odds})))")))
 
     def _numeric_sql(self, feature: str) -> str:
         def weighted(term: Row) -> str:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from visitodds.config import DEFAULT_RULES, FeatureRules
 from visitodds.functions.hits import car_path, is_car_page, is_goal
 from visitodds.operators.ranking import running_totals, window_totals
+from visitodds.operators.reshape import with_costly_column
 from visitodds.operators.skew import hot_keys, is_hot, reusable, skew_join
 from visitodds.schema import NOT_SET
 
@@ -44,8 +45,7 @@ def _split_car(hits: DataFrame) -> DataFrame:
 
 def car_hits(hits: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
     """The hits on car pages that belong to a session, with their car."""
-    # The explode keeps the filter from being pushed down, where it would match every address a second time.
-    matched = hits.where("session_id IS NOT NULL").withColumn("_car", F.explode(F.array(car_path(rules))))
+    matched = with_costly_column(hits.where("session_id IS NOT NULL"), "_car", car_path(rules))
     return _split_car(matched.where("_car IS NOT NULL"))
 
 

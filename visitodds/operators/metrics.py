@@ -26,13 +26,16 @@ def roc_auc(rows: DataFrame, score: str = "probability_of_1", groups: Sequence[s
 
     It is the share of positive-negative pairs in which the positive scores higher, ties counting half,
     and null if a class is absent. No pairs are formed: each distinct score is credited with the negatives
-    below it. Rows without a score are left out.
+    below it. Rows without a score don't count.
     """
-    return roc_auc_of_counts(class_counts_by(rows.where(F.col(score).isNotNull()), *groups, score), score, groups)
+    # A filter would be pushed down and compute every score a second time.
+    judged = rows.withColumn("target", F.when(F.col(score).isNotNull(), F.col("target")))
+    return roc_auc_of_counts(class_counts_by(judged, *groups, score), score, groups)
 
 
 def roc_auc_of_counts(levels: DataFrame, score: str, groups: Sequence[str]) -> DataFrame:
     """``roc_auc`` of rows already reduced to ``positives`` and ``negatives`` per group and distinct score."""
+    score_sum = f"sum(double({score}) * (positives + negatives))"
     pairs_won = "sum(positives * (running_negatives - negatives / 2))"
     return (
         running_counts(levels, groups, [score], ["negatives"])
@@ -41,7 +44,7 @@ def roc_auc_of_counts(levels: DataFrame, score: str, groups: Sequence[str]) -> D
             F.expr("coalesce(sum(positives + negatives), 0) AS n"),
             F.expr("coalesce(sum(positives), 0) AS positives"),
             F.expr("coalesce(sum(negatives), 0) AS negatives"),
-            F.expr(f"sum(double({score}) * (positives + negatives)) / sum(positives + negatives) AS mean_score"),
+            F.expr(f"try_divide({score_sum}, sum(positives + negatives)) AS mean_score"),
             F.expr(f"try_divide({pairs_won}, double(sum(positives)) * sum(negatives)) AS roc_auc"),
         )
     )

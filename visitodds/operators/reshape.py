@@ -6,7 +6,8 @@ import functools
 from collections.abc import Iterable, Sequence
 
 import pyarrow
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,15 @@ def stack_features(
     return typed.unpivot(list(keep), None, name, "value")
 
 
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a value that must be computed only once per row.
+
+    Spark pushes a later filter below a projection by copying the expression into it, once for every mention.
+    It cannot push one below the explosion of a one-element array.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of the parts, matched by column name; a column that a part lacks is null in its rows."""
     return functools.reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)

@@ -93,11 +93,9 @@ def auc_without_each_feature(scored: DataFrame, model: LinearModel) -> DataFrame
     Each reduced score is summed afresh. Subtracting a contribution from the full score would break ties
     between rows that differ only in that feature.
     """
-    variants = {left_out: [name for name in FEATURES if name != left_out] for left_out in (_ALL_FEATURES, *FEATURES)}
-    rescored = scored.selectExpr(
-        "target", *(f"{model.probability_sql(kept)} AS `{left_out}`" for left_out, kept in variants.items())
-    )
-    by_variant = roc_auc(stack_features(rescored, list(variants), "double", keep=["target"]), "value", ["feature"])
+    variants = scored.withColumn("feature", F.explode(F.lit([_ALL_FEATURES, *FEATURES])))
+    blanked = {f"{name}_contribution": F.expr(f"if(feature = '{name}', 0D, {name}_contribution)") for name in FEATURES}
+    by_variant = roc_auc(model.add_up(variants.withColumns(blanked)), groups=["feature"])
     found = dict(by_variant.select("feature", "roc_auc").collect())
     return constant_table(
         scored.sparkSession,

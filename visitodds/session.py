@@ -9,8 +9,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_PARALLEL_JOBS = 8
-
+_PARALLEL_JOBS = "spark.visitodds.parallelJobs"
 _METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 _DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -30,7 +29,7 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     """Keep generated code small enough for the JVM to compile, unless the session sets its own limit.
 
     Spark fuses the join, the features and the score into one Java method. The JVM only interprets methods
-    beyond 8000 bytes, which makes scoring about three times slower. No result depends on this setting.
+    beyond 8000 bytes, which slows scoring and parsing down. No result depends on this setting.
     """
     if spark.conf.get(_METHOD_LIMIT, None) is None:
         spark.conf.set(_METHOD_LIMIT, "8000")
@@ -41,8 +40,9 @@ def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run functions that each launch Spark jobs at the same time; return their results in order.
 
     The tail of one job then overlaps with the start of another instead of leaving executors idle.
-    Job groups and tags are inherited, so cancelling the caller cancels these too.
+    Job groups and tags are inherited, so cancelling the caller cancels these too. The setting
+    ``spark.visitodds.parallelJobs`` says how many run at once.
     """
-    with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
+    with ThreadPoolExecutor(int(spark.conf.get(_PARALLEL_JOBS, "8"))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

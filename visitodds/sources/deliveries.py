@@ -11,7 +11,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visitodds.functions.csv_fields import count_fields, null_if_missing, split_fields, unquoted_sql, whole_number
+from visitodds.functions.csv_fields import null_if_missing, split_fields, unquoted_sql, whole_number
+from visitodds.operators.reshape import with_costly_column
 from visitodds.operators.skew import reusable, skew_join
 from visitodds.schema import Columns
 from visitodds.sources.workspace import materialize
@@ -86,7 +87,8 @@ def check_delivery(lines: DataFrame, columns: Columns, require_id: bool = False)
     # Written down in a few files, the headers usually prove small enough to broadcast, and no line is shuffled.
     headers = reusable(_headers(lines, columns).hint("rebalance"), "headers")
     bound = skew_join(lines, headers, "file_name", "left")
-    raw = bound.withColumns({"fields": split_fields("line"), "line_size": count_fields("line")}).selectExpr(
+    split = with_costly_column(bound, "fields", split_fields("line")).withColumn("line_size", F.array_size("fields"))
+    raw = split.selectExpr(
         "file_name",
         "line_no",
         "line",

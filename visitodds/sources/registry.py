@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -52,9 +52,9 @@ def _as_version(row: Row) -> SavedVersion:
     return SavedVersion(row.version, state_from_record(row.asDict(recursive=True)), row.card_roc_auc)
 
 
-def all_versions(saved_state: DataFrame) -> Iterator[SavedVersion]:
+def all_versions(saved_state: DataFrame) -> list[SavedVersion]:
     """Every stored version, in no particular order."""
-    return map(_as_version, _checked(saved_state).toLocalIterator())
+    return [_as_version(row) for row in _checked(saved_state).collect()]
 
 
 def load_version(saved_state: DataFrame, number: int | None = None) -> SavedVersion:
