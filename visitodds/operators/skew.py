@@ -7,28 +7,61 @@ the hot keys are found and salted here.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Collection
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from visitodds.functions.literals import is_one_of, mapped
 from visitodds.sources.workspace import materialize
 
+Key = str | int | None
+
 _SAMPLED_BYTES = 16 << 20
 _SMALLEST_SAMPLE_FRACTION = 1e-5
 _MIN_SAMPLED_ROWS = 10
-_MAX_HOT_KEYS = 256
+_LEAST_BYTES_PER_ROW = 16
+_REMEMBERED_SOURCES = 256
 
 # Lanes are hashed to partitions, so it takes several per partition to fill those evenly.
 _LANES_PER_PARTITION = 8
 
 
+@dataclass(frozen=True)
+class _Source:
+    """A table or other input of a plan. Two that have the same files and size count as the same."""
+
+    identity: tuple
+    rows: DataFrame = field(compare=False)
+
+
+def _leaves(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(index) for index in range(leaves.size())]
+
+
+def _leaf_bytes(leaf) -> int:
+    return int(str(leaf.stats().sizeInBytes()))
+
+
 def _source_bytes(rows: DataFrame) -> int:
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+    return sum(map(_leaf_bytes, _leaves(rows)))
+
+
+def _source(spark: SparkSession, leaf) -> _Source:
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    rows = DataFrame(datasets.ofRows(spark._jsparkSession, leaf), spark)
+    return _Source((_leaf_bytes(leaf), *(rows.inputFiles() or [leaf.semanticHash()])), rows)
+
+
+@functools.lru_cache(_REMEMBERED_SOURCES)
+def _row_count(source: _Source) -> int:
+    return source.rows.count()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -37,13 +70,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all files behind these rows together fit ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether all sources behind these rows together fit ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Data that Spark would copy to every executor needs no protection against skew. A source of unknown
-    size is never small, and a threshold of -1 makes everything take the large-data route.
+    Data that Spark would copy to every executor needs no protection against skew. Millions of like rows compress
+    to next to nothing, so sources whose files fit are counted too, and must fit at 16 bytes a row. A source of
+    unknown size is never small, and a threshold of -1 makes everything take the large-data route.
     """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _source_bytes(rows) <= threshold
+    spark, leaves = rows.sparkSession, _leaves(rows)
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if sum(map(_leaf_bytes, leaves)) > threshold:
+        return False
+    return _LEAST_BYTES_PER_ROW * sum(_row_count(_source(spark, leaf)) for leaf in leaves) <= threshold
 
 
 def reusable(rows: DataFrame, purpose: str) -> DataFrame:
@@ -51,8 +88,8 @@ def reusable(rows: DataFrame, purpose: str) -> DataFrame:
     return rows if is_small(rows) else materialize(rows, purpose)
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[str | None, float]:
-    """The values of a text column, null included, that each would fill half a shuffle partition or more.
+def hot_keys(rows: DataFrame, key: str) -> dict[Key, float]:
+    """The values of a text or integer column, null included, that each would fill half a shuffle partition or more.
 
     They and their shares of the rows are estimated from a sample of that one column. The answer only steers
     how work is spread; no result depends on it.
@@ -61,15 +98,16 @@ def hot_keys(rows: DataFrame, key: str) -> dict[str | None, float]:
         return {}
     fraction = min(1.0, max(_SMALLEST_SAMPLE_FRACTION, _SAMPLED_BYTES / max(_source_bytes(rows), 1)))
     counts = rows.select(key).sample(fraction, seed=0).rollup(key).agg(F.grouping(key), F.count("*"))
-    largest = counts.toDF("key", "is_total", "n").orderBy(F.desc("is_total"), F.desc("n")).take(_MAX_HOT_KEYS + 1)
+    half_partitions = 2 * shuffle_partitions(rows.sparkSession)
+    largest = counts.toDF("key", "is_total", "n").orderBy(F.desc("is_total"), F.desc("n")).take(half_partitions + 1)
     if not largest:
         return {}
     total, *candidates = largest
-    enough = max(_MIN_SAMPLED_ROWS, total.n / shuffle_partitions(rows.sparkSession) / 2)
+    enough = max(_MIN_SAMPLED_ROWS, total.n / half_partitions)
     return {candidate.key: candidate.n / total.n for candidate in candidates if candidate.n >= enough}
 
 
-def is_hot(key: str, hot: Collection[str | None]) -> Column:
+def is_hot(key: str, hot: Collection[Key]) -> Column:
     """Whether the key column holds one of ``hot_keys``; never null."""
     listed = is_one_of(key, hot)
     return listed | F.col(key).isNull() if None in hot else listed
@@ -78,18 +116,20 @@ def is_hot(key: str, hot: Collection[str | None]) -> Column:
 def row_salt(rows: DataFrame) -> Column:
     """A number that tells even identical rows apart and, unlike a random one, is the same when a task is retried.
 
-    It comes from the row's partition and, where the row stems from a Parquet file, its position there.
+    It comes from the row's partition and its position in a Parquet file. For other rows their values stand in for
+    the position, so that only identical rows of one partition stay together.
     """
     try:
         position = rows.metadataColumn("_metadata")["row_index"]
         rows.select(position)
     except AnalysisException:
-        return F.spark_partition_id()
+        plain = [rows[index] for index, column in enumerate(rows.schema) if isinstance(column.dataType, AtomicType)]
+        position = F.abs(F.hash(F.lit(0), *plain).cast("bigint"))
     return F.spark_partition_id() + F.coalesce(position, F.lit(0))
 
 
 def skew_join(left: DataFrame, right: DataFrame, key: str, how: str, sample: DataFrame | None = None) -> DataFrame:
-    """Inner, left, semi or anti join on a text key that may be very frequent on the left.
+    """Inner, left, semi or anti join on a text or integer key that may be very frequent on the left.
 
     A small right side is broadcast. Otherwise the left rows of a hot key are dealt into lanes, the more the
     hotter it is, and the right rows of that key are copied into every lane. Without hot keys this is a plain

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -56,20 +56,30 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write a UTF-8 JSON file, replacing an earlier one."""
+def write_bytes(spark: SparkSession, path: str, parts: Iterable[bytes]) -> None:
+    """Write a file part by part, replacing an earlier one."""
     system, location = _locate(spark, path)
-    content = json.dumps(document, ensure_ascii=False).encode()
     stream = system.create(location, True)
     try:
-        stream.write(bytearray(content))
+        for part in parts:
+            stream.write(bytearray(part))
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write a UTF-8 JSON file, replacing an earlier one."""
+    write_bytes(spark, path, [json.dumps(document, ensure_ascii=False).encode()])
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> bool:
+    """Give a file another name. Returns false, and replaces nothing, if that name is taken."""
+    system, location = _locate(spark, new_path)
+    return not system.exists(location) and system.rename(_locate(spark, path)[1], location)
+
+
 def publish_json(spark: SparkSession, path: str, document: Any) -> bool:
     """Make a new JSON file appear whole or not at all. Returns false if the name is already taken."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     write_json(spark, draft, document)
-    system, location = _locate(spark, path)
-    return not system.exists(location) and system.rename(_locate(spark, draft)[1], location)
+    return rename(spark, draft, path)
