@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.made_up import frame
+from tests.made_up import frame, hit, write_parquet
 from visitodds.operators import lookup
+from visitodds.operators.behaviour import ordered_car_views
 from visitodds.operators.quantiles import exact_quantiles, histogram
 from visitodds.operators.ranking import running_totals
 from visitodds.operators.reshape import constant_table
 from visitodds.operators.skew import hot_keys, is_small, skew_join
+from visitodds.schema import HIT_COLUMNS
 
 
 def largest_task_share(rows) -> float:
@@ -37,6 +39,26 @@ def test_size_check_follows_the_broadcast_threshold(spark, small_dir, configure)
     assert not is_small(hits.limit(1))
 
 
+def test_a_robot_that_compresses_to_nothing_is_still_split_over_tasks(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "100kb")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    write_parquet(tmp_path / "hits.parquet", [hit("robot", 1, "kia/rio")] * 40_000, HIT_COLUMNS)
+    assert (tmp_path / "hits.parquet").stat().st_size < 10_000
+    views = ordered_car_views(spark.read.parquet(f"{tmp_path}/hits.parquet"))
+    assert views.select("position").distinct().count() == 40_000
+    assert largest_task_share(views) < 0.5
+
+
+def test_every_key_that_fills_half_a_partition_is_hot(spark, as_if_large, configure):
+    configure("spark.sql.shuffle.partitions", "200")
+    assert len(hot_keys(spark.range(6000).selectExpr("id % 300 AS key"), "key")) == 300
+
+
+def test_a_hot_key_within_one_partition_is_dealt_out(spark, as_if_large):
+    rows = spark.range(0, 4000, numPartitions=1).selectExpr("id", "'hot' AS key")
+    assert largest_task_share(skew_join(rows, frame(spark, [{"key": "hot"}], {"key": "string"}), "key", "inner")) < 0.35
+
+
 def test_hot_keys_include_null(as_if_large, skewed):
     assert hot_keys(skewed, "key") == {"hot": 0.5, None: 0.25}
     assert hot_keys(skewed.where("id % 4 = 1"), "key") == {}

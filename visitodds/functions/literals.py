@@ -27,6 +27,11 @@ def sql_literal(value: str | float | None) -> str:
     return str(value)
 
 
+def array_sql(numbers: Iterable[float]) -> str:
+    """SQL for an array of finite doubles that is parsed as one literal, however long it is."""
+    return f"from_json('{[float(number) for number in numbers]}', 'array<double>')"
+
+
 def is_one_of(column: str, values: Iterable[str | None]) -> Column:
     """Whether the column equals one of the non-null values; false, not null, where it is null."""
     listed = ", ".join(sql_literal(value) for value in values if value is not None)

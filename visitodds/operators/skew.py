@@ -61,7 +61,8 @@ def _source(spark: SparkSession, leaf) -> _Source:
 
 @functools.lru_cache(_REMEMBERED_SOURCES)
 def _row_count(source: _Source) -> int:
-    return source.rows.count()
+    """Counted in a single stage that reads no column; for Parquet, that means only the footers."""
+    return source.rows.select()._jdf.queryExecution().toRdd().count()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

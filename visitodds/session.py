@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -31,11 +32,16 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     Spark fuses the join, the features and the score into one Java method. The JVM only interprets methods
     beyond 8000 bytes, which slows scoring and parsing down. No result depends on this setting.
     """
-    if spark.conf.get(_METHOD_LIMIT, None) is None:
-        spark.conf.set(_METHOD_LIMIT, "8000")
+    set_default(spark, _METHOD_LIMIT, "8000")
     return spark
 
 
+def set_default(spark: SparkSession, setting: str, value: str) -> None:
+    """Choose a setting, unless the session has chosen it itself."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, value)
+
+
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run functions that each launch Spark jobs at the same time; return their results in order.
 
@@ -44,5 +50,5 @@ def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     ``spark.visitodds.parallelJobs`` says how many run at once.
     """
     with ThreadPoolExecutor(int(spark.conf.get(_PARALLEL_JOBS, "8"))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

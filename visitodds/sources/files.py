@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,12 @@ def file_names(spark: SparkSession, path: str) -> Iterator[str]:
         yield listing.next().getPath().getName()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below a path."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a fresh name that is removed again when the application ends."""
     folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
@@ -46,6 +53,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create a folder with a fresh name that is removed again when the block ends."""
+    folder = make_temporary_folder(spark, parent, prefix)
+    try:
+        yield folder
+    finally:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Parse a UTF-8 JSON file."""
     system, location = _locate(spark, path)
@@ -56,20 +75,19 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def write_bytes(spark: SparkSession, path: str, parts: Iterable[bytes]) -> None:
-    """Write a file part by part, replacing an earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a file, replacing an earlier one."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        for part in parts:
-            stream.write(bytearray(part))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a UTF-8 JSON file, replacing an earlier one."""
-    write_bytes(spark, path, [json.dumps(document, ensure_ascii=False).encode()])
+    write_bytes(spark, path, json.dumps(document, ensure_ascii=False).encode())
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> bool:

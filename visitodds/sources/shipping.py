@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from visitodds.sources import files
-from visitodds.sources.workspace import scratch_path
+from visitodds.sources.workspace import application_path
 
 _PACKAGE = Path(__file__).resolve().parent.parent
 
@@ -31,6 +31,6 @@ def _ship(application_id: str) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.write(module, module.relative_to(_PACKAGE.parent))
-    path = f"{scratch_path(spark, f'code-{application_id}')}.zip"
-    files.write_bytes(spark, path, [content.getvalue()])
+    path = f"{application_path(spark, f'code-{application_id}')}.zip"
+    files.write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)

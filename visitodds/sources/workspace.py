@@ -5,6 +5,9 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,7 @@ from visitodds.errors import VisitOddsError
 from visitodds.sources import files
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCOPE: ContextVar[str | None] = ContextVar("scratch folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -29,19 +33,42 @@ def _application_folder(application_id: str, shared_folder: str) -> str:
     return files.make_temporary_folder(SparkSession.active(), shared_folder, f"visitodds-{application_id}")
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
+def _own_folder(spark: SparkSession) -> str:
+    return _application_folder(spark.sparkContext.applicationId, _shared_folder(spark))
+
+
+def _unused_path(folder: str, purpose: str) -> str:
+    return f"{folder}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def application_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in this application's own folder under ``spark.checkpoint.dir``.
 
     The folder is removed when the application ends. Only in local mode may the setting be unset.
     """
-    folder = _application_folder(spark.sparkContext.applicationId, _shared_folder(spark))
-    return f"{folder}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return _unused_path(_own_folder(spark), purpose)
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path that lasts until the enclosing ``scratch_scope`` ends, or else the application."""
+    return _unused_path(_SCOPE.get() or _own_folder(spark), purpose)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made within the block when it ends, so that a long-running job piles none up."""
+    with files.temporary_folder(spark, _own_folder(spark), "scope") as folder:
+        outer = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
     """Let iterative MLlib learners cut their lineage, unless the cluster has already arranged it."""
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+        spark.sparkContext.setCheckpointDir(application_path(spark, "checkpoints"))
 
 
 def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
