@@ -12,7 +12,7 @@ from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from tests.brute_force import auc_of, best_logistic_coefficients, logistic_objective
-from tests.comparison import connect
+from tests.comparison import assert_matches_sql, connect
 from tests.made_up import frame
 from visitodds import TooFewExamplesError
 from visitodds.models.calibration import learn_calibration
@@ -31,6 +31,7 @@ from visitodds.models.validation import (
 from visitodds.operators import lookup
 from visitodds.operators.splits import assign_folds
 from visitodds.plans.definitions import definition
+from visitodds.plans.folder import DataFolder
 from visitodds.plans.training.queries import fit_logistic_model
 from visitodds.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from visitodds.sources.workspace import materialize
@@ -113,13 +114,25 @@ def test_logistic_coefficients_minimise_the_objective(spark, small_dir):
     assert reached == pytest.approx(logistic_objective(best_logistic_coefficients(*problem), *problem), rel=0.002)
 
 
-def test_trees_give_no_slot_to_categories_lighter_than_a_leaf(planted, trees):
-    encoder, classifier = trees.stages
-    assert len(encoder.slots["model"]) == 0
-    assert len(encoder.slots["brand"]) == 3
+def test_trees_get_a_slot_for_every_category(spark, small_dir):
+    encoder, classifier = fit_model(DataFolder(spark, small_dir).training_table().rows, BoostedTrees(trees=1)).stages
+    assert_matches_sql(encoder.category_slots(), definition("one_hot_categories"), small_dir)
     assert classifier.numFeatures == encoder.width
 
 
+def test_trees_learn_a_category_of_one_row_in_a_thousand(spark):
+    plain = [f"{'0' if name in NUMERIC_FEATURES else 'string(NULL)'} AS {name}" for name in FEATURES if name != "model"]
+    model = "if(id % 1000 = 0, 'rare', string(id % 7)) AS model"
+    rows = spark.range(30_000).selectExpr(*plain, model, "int(id % 1000 = 0 OR pmod(hash(id), 10) = 0) AS target")
+    scored = predict(fit_model(rows, BoostedTrees(trees=3)), rows)
+    chances = dict(scored.groupBy("model").avg("probability_of_1").collect())
+    assert chances.pop("rare") > 0.85 and max(chances.values()) < 0.6
+
+
+def test_trees_look_for_thresholds_in_all_rows(spark):
+    assert BoostedTrees().learner(10**9).getMaxBins() ** 2 >= 10**9
+
+
 @pytest.mark.parametrize("candidate", [Logistic(max_iterations=5), FEW_TREES], ids=lambda candidate: candidate.name)
 def test_saving_and_loading_changes_no_probability(planted, candidate, tmp_path, monkeypatch):
     monkeypatch.setattr(lookup, "MAX_INLINE_CATEGORIES", 100)
@@ -160,10 +173,13 @@ def test_out_of_fold_scores_come_from_the_other_folds_alone(planted):
     assert auc_of(scores.collect()) > 0.8
 
 
-def test_labels_without_signal_validate_near_one_half(planted):
+def test_labels_without_signal_validate_near_one_half_with_one_encoder_per_fold(planted, monkeypatch):
+    fits, fit = [], DesignEncoder._fit
+    monkeypatch.setattr(DesignEncoder, "_fit", lambda encoder, rows: fits.append(encoder) or fit(encoder, rows))
     noise = planted.withColumn("target", F.expr("int(pmod(xxhash64(session_id), 3) = 0)"))
     for rating in cross_validate(noise, [Logistic(), FEW_TREES], folds=2):
         assert 0.4 < rating.mean_auc < 0.6
+    assert len(fits) == 2
 
 
 def test_search_prefers_the_settings_that_can_see_both_features(planted):

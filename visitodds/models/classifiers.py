@@ -5,8 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
+import numpy
+import pyarrow
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
@@ -18,26 +21,26 @@ from visitodds.models.encoding import DesignEncoder
 from visitodds.models.linear import INTERCEPT, TERM_COLUMNS, with_prediction
 from visitodds.operators.reshape import constant_table, union_all
 from visitodds.operators.splits import ClassCounts, count_classes, require_both_classes, with_class_weights
+from visitodds.session import in_parallel
 from visitodds.sources.workspace import enable_checkpoints
 
 _MIN_ROWS_PER_TASK = 12_000
 _MAX_ROWS_PER_TASK = 500_000
+_LEAST_BINS = 32
+
+# MLlib's trees keep four bytes for every slot of every row, zero or not.
+_MAX_TREE_CELLS_PER_TASK = 64_000_000
 
 
 @dataclass(frozen=True)
 class Logistic:
-    """Logistic regression that minimises the weighted log loss plus ``penalty`` times half the squared weights.
-
-    Every category gets a weight unless ``min_category_share`` is raised. MLlib holds the weights in one
-    vector, so raise it once there are millions of categories.
-    """
+    """Logistic regression that minimises the weighted log loss plus ``penalty`` times half the squared weights."""
 
     name: ClassVar[str] = "logistic"
 
     penalty: float = 1.0
     max_iterations: int = 100
     tolerance: float = 1e-3
-    min_category_share: float = 0.0
 
     def learner(self, total_weight: int) -> LogisticRegression:
         # MLlib averages the loss where the objective sums it, so the penalty shrinks by the same factor.
@@ -54,10 +57,9 @@ class Logistic:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient-boosted trees in which every leaf holds at least ``min_leaf_share`` of the weight.
+    """Gradient-boosted trees over every slot of the design matrix.
 
-    No tree can split on a category that is lighter than a leaf, so such categories get no slot. That
-    loses nothing, and bounds the vector by 1 / ``min_leaf_share`` slots per feature on data of any size.
+    A leaf needs ``min_leaf_rows`` rows. That is a count and not a share, so more data makes rarer categories usable.
     """
 
     name: ClassVar[str] = "boosted_trees"
@@ -65,21 +67,20 @@ class BoostedTrees:
     trees: int = 20
     depth: int = 3
     learning_rate: float = 0.25
-    min_leaf_share: float = 0.01
+    min_leaf_rows: int = 20
     seed: int = 1
 
-    @property
-    def min_category_share(self) -> float:
-        return self.min_leaf_share
-
     def learner(self, total_weight: int) -> GBTClassifier:
+        # MLlib looks for thresholds in a sample of maxBins squared rows, and cannot split on a category that the
+        # sample misses. This many bins make it look at all rows; a feature still gets only one per distinct value.
         return GBTClassifier(
             labelCol="target",
             weightCol="weight",
             maxIter=self.trees,
             maxDepth=self.depth,
+            maxBins=max(_LEAST_BINS, math.isqrt(total_weight) + 1),
             stepSize=self.learning_rate,
-            minWeightFractionPerNode=self.min_leaf_share,
+            minInstancesPerNode=self.min_leaf_rows,
             seed=self.seed,
         )
 
@@ -106,23 +107,26 @@ def fit_models(
     enable_checkpoints(rows.sparkSession)
     total = counts[0] + counts[1]
     weighted = with_class_weights(rows, counts)
-    min_share = min(candidate.min_category_share for candidate in candidates)
-    encoder = DesignEncoder(min_weight=min_share * total).fit(weighted)
+    encoder = DesignEncoder().fit(weighted)
+    has_trees = any(isinstance(candidate, BoostedTrees) for candidate in candidates)
+    partitions = _fit_partitions(rows.sparkSession, total, encoder.width if has_trees else 0)
+
+    def fit(candidate: Candidate) -> PipelineModel:
+        return PipelineModel([encoder, candidate.learner(total).fit(design)])
 
     # The shuffle gives the learners' cached blocks an even size, however well the table happened to compress.
     # Each learner plans its input up to four times, and would repeat encoding and shuffle unless it is persisted.
-    encoded = encoder.transform(weighted).select("target", "weight", "features")
-    design = encoded.repartition(_fit_partitions(rows.sparkSession, total)).persist()
+    design = encoder.transform(weighted).select("target", "weight", "features").repartition(partitions).persist()
     try:
-        return [PipelineModel([encoder, candidate.learner(total).fit(design)]) for candidate in candidates]
+        return in_parallel(rows.sparkSession, *(partial(fit, candidate) for candidate in candidates))
     finally:
         design.unpersist()
 
 
-def _fit_partitions(spark: SparkSession, rows: int) -> int:
+def _fit_partitions(spark: SparkSession, rows: int, tree_slots: int) -> int:
     """One partition per core, as far as that keeps their size within bounds."""
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _MIN_ROWS_PER_TASK))
-    return max(worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK))
+    return max(worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK), math.ceil(rows * tree_slots / _MAX_TREE_CELLS_PER_TASK))
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -131,14 +135,24 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return with_prediction(scored.selectExpr(*rows.columns, "probability_of_1"))
 
 
+def predict_each(models: Sequence[PipelineModel], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Per row and model of one ``fit_models`` call: its position as ``candidate``, and its ``probability_of_1``."""
+    scored = models[0].stages[0].transform(rows).select(*keep, "features")
+    names = [f"probability_{index}" for index in range(len(models))]
+    for model, name in zip(models, names, strict=True):
+        scored = model.stages[1].transform(scored).select(*scored.columns, vector_to_array("probability")[1].alias(name))
+    return scored.select(*keep, F.posexplode(F.array(*names)).alias("candidate", "probability_of_1"))
+
+
 def coefficients(model: PipelineModel) -> DataFrame:
     """(``slot``, ``feature``, ``category``, ``weight``) of a fitted logistic model; slot -1 is the intercept."""
     encoder, classifier = model.stages
     slots = encoder.all_slots()
     spark = slots.sparkSession
-    weights = enumerate([classifier.intercept, *classifier.coefficients.toArray().tolist()], start=-1)
+    weights = numpy.append(classifier.intercept, classifier.coefficients.toArray())
+    by_slot = pyarrow.table({"slot": numpy.arange(-1, encoder.width, dtype=numpy.int32), "weight": weights})
     named = union_all([constant_table(spark, [(-1, INTERCEPT)], "slot int, feature string"), slots])
-    return named.join(constant_table(spark, weights, "slot int, weight double"), "slot")
+    return named.join(spark.createDataFrame(by_slot), "slot")
 
 
 def linear_terms(model: PipelineModel) -> DataFrame:

@@ -17,7 +17,7 @@ from visitodds.functions.vectors import sparse_vector
 from visitodds.operators.lookup import CategoryLookup
 from visitodds.operators.quantiles import exact_quantiles, histogram
 from visitodds.operators.ranking import running_counts
-from visitodds.operators.reshape import constant_table, stack_features
+from visitodds.operators.reshape import constant_table
 from visitodds.schema import FEATURES
 from visitodds.session import in_parallel
 
@@ -61,34 +61,26 @@ def learn_scaling(rows: DataFrame, features: Sequence[str]) -> dict[str, Scaling
     return dict.fromkeys(features, Scaling()) | {feature: Scaling(*found) for feature, *found in quantiles.collect()}
 
 
-def learn_categories(rows: DataFrame, features: Sequence[str], min_weight: float = 0.0) -> DataFrame:
-    """Each feature's categories with their row count ``n`` and ``place`` from 0: ascending, null last.
-
-    With ``min_weight``, categories whose rows sum to less in the ``weight`` column get no place.
-    """
-    stacked = stack_features(rows, features, "string", keep=["weight"] if min_weight else [])
-    heavy_enough = F.sum("weight") >= min_weight if min_weight else F.lit(True)
-    counts = stacked.groupBy("feature", F.col("value").alias("category")).agg(
-        F.count("*").alias("n"), heavy_enough.alias("kept")
-    )
-    placed = running_counts(counts.where("kept"), ["feature"], [F.asc_nulls_last("category")])
+def learn_categories(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each feature's categories, however rare, with their row count ``n`` and ``place`` from 0: ascending, null last."""
+    counts = histogram(rows, features, "string").withColumnRenamed("value", "category")
+    placed = running_counts(counts, ["feature"], [F.asc_nulls_last("category")])
     return placed.selectExpr("feature", "category", "int(position - 1) AS place", "n")
 
 
 class DesignEncoder(Estimator):
-    """Learns scaling and one-hot layout from training rows; see ``learn_categories`` for ``min_weight``."""
+    """Learns scaling and one-hot layout from training rows."""
 
-    def __init__(self, features: Sequence[str] = FEATURES, min_weight: float = 0.0):
+    def __init__(self, features: Sequence[str] = FEATURES):
         super().__init__()
         self.features = features
-        self.min_weight = min_weight
 
     def _fit(self, dataset: DataFrame) -> DesignEncoderModel:
         numeric, categorical = feature_roles(dataset, self.features)
         scaling, categories = in_parallel(
             dataset.sparkSession,
             lambda: learn_scaling(dataset, numeric),
-            lambda: CategoryLookup(learn_categories(dataset, categorical, self.min_weight)),
+            lambda: CategoryLookup(learn_categories(dataset, categorical)),
         )
         return DesignEncoderModel(scaling, categorical, categories)
 
@@ -134,23 +126,20 @@ class DesignEncoderModel(Model, MLWritable, MLReadable):
 
         The slot is the one that holds the 1 of the row's category, and null if training never saw that.
         """
-        encoded = self._encode(rows).withColumn("width", F.unwrap_udt("features")["size"])
-        return encoded.selectExpr(*keep, "width", *self._scaled_columns, *self._slot_columns)
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self._encode(dataset).selectExpr(*dataset.columns, "features")
-
-    def _encode(self, rows: DataFrame) -> DataFrame:
-        numbered = self.categories.attach(rows, list(self.slots), "place").selectExpr(
-            *rows.columns,
+        return self.categories.attach(rows, list(self.slots), "place").selectExpr(
+            *keep,
+            f"{self.width} AS width",
             *(f"{scaling.scaled_sql(feature)} AS {feature}_scaled" for feature, scaling in self.scaling.items()),
             *(f"{slots.start} + {feature}_place AS {feature}_slot" for feature, slots in self.slots.items()),
         )
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        numbered = self.describe(dataset, dataset.columns)
         indices = F.array_compact(F.array(*map(F.lit, range(len(self.scaling))), *self._slot_columns))
         values = F.array(*self._scaled_columns, *[F.lit(1.0)] * len(self.slots))
         vector = sparse_vector(self.width, F.col("_indices"), F.slice(values, 1, F.size("_indices")))
         sized = vector.alias("features", metadata={"ml_attr": {"num_attrs": self.width}})
-        return numbered.withColumn("_indices", indices).select("*", sized)
+        return numbered.withColumn("_indices", indices).select(*dataset.columns, sized)
 
     def write(self) -> MLWriter:
         return _EncoderWriter(self)

@@ -7,22 +7,35 @@ model and written into the plan as constants, so rows never leave the JVM.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitodds.functions.literals import mapped
+from visitodds.functions.literals import array_sql, mapped
 from visitodds.schema import FEATURES
-from visitodds.sources.workspace import materialize
+from visitodds.sources.workspace import materialize, scratch_path
 
 # MLlib's trees add up to half the log-odds.
 _LOG_ODDS_PER_MARGIN = 2.0
 
 
+@dataclass(frozen=True)
+class Node:
+    """What a tree would add if it ended here, and the training rows that get here.
+
+    Unless it is a leaf, it sends a row to its first child if the vector's ``slot`` is at most ``threshold``.
+    """
+
+    log_odds: float
+    training_rows: int
+    slot: int | None = None
+    threshold: float | None = None
+
+
 @dataclass(frozen=True)
 class _Tree:
     """In log-odds: a tree's mean output, and per leaf how each feature on the way there moved it."""
@@ -31,26 +44,42 @@ class _Tree:
     leaves: list[Counter]
 
 
-def _read_trees(model: PipelineModel) -> list[_Tree]:
-    encoder, classifier = model.stages
+def tree_nodes(model: PipelineModel) -> list[dict[int, Node]]:
+    """Each tree's nodes by number: 1 is the root, and the children of node k are 2k and 2k + 1.
 
-    def descend(node, output: float, factor: float, moves: Counter) -> Iterator[Counter]:
-        if node.numDescendants() == 0:
+    They are read from the table that MLlib saves, which is far quicker than asking the JVM for each.
+    """
+    classifier, spark = model.stages[1], SparkSession.active()
+    path = scratch_path(spark, "trees")
+    classifier.save(path)
+    saved = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{path}/data").collect()}
+
+    def descend(tree: int, factor: float, saved_id: int, number: int) -> Iterator[tuple[int, Node]]:
+        node = saved[tree, saved_id]
+        if node.leftChild < 0:
+            yield number, Node(node.prediction * factor, node.rawCount)
+            return
+        [threshold] = node.split.leftCategoriesOrThreshold
+        yield number, Node(node.prediction * factor, node.rawCount, node.split.featureIndex, threshold)
+        yield from descend(tree, factor, node.leftChild, 2 * number)
+        yield from descend(tree, factor, node.rightChild, 2 * number + 1)
+
+    factors = [weight * _LOG_ODDS_PER_MARGIN for weight in classifier.treeWeights]
+    return [dict(descend(tree, factor, 0, 1)) for tree, factor in enumerate(factors)]
+
+
+def _read_trees(model: PipelineModel) -> list[_Tree]:
+    def descend(nodes: dict[int, Node], number: int, moves: Counter) -> Iterator[Counter]:
+        node = nodes[number]
+        if node.slot is None:
             yield moves
             return
-        feature = encoder.feature_at(node.split().featureIndex())
-        for child in (node.leftChild(), node.rightChild()):
-            child_output = child.prediction() * factor
+        for child in (2 * number, 2 * number + 1):
             child_moves = moves.copy()
-            child_moves[feature] += child_output - output
-            yield from descend(child, child_output, factor, child_moves)
+            child_moves[model.stages[0].feature_at(node.slot)] += nodes[child].log_odds - node.log_odds
+            yield from descend(nodes, child, child_moves)
 
-    trees = []
-    for tree, weight in zip(classifier._java_obj.trees(), classifier.treeWeights, strict=True):
-        root, factor = tree.rootNode(), weight * _LOG_ODDS_PER_MARGIN
-        base = root.prediction() * factor
-        trees.append(_Tree(base, list(descend(root, base, factor, Counter()))))
-    return trees
+    return [_Tree(nodes[1].log_odds, list(descend(nodes, 1, Counter()))) for nodes in tree_nodes(model)]
 
 
 def _with_leaves(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -62,17 +91,13 @@ def _with_leaves(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def _array_sql(numbers: Iterable[float]) -> str:
-    return f"from_json('{[float(number) for number in numbers]}', 'array<double>')"
-
-
 def staged_log_odds(model: PipelineModel, rows: DataFrame, sizes: Sequence[int], keep: Sequence[str]) -> DataFrame:
     """One row per input row and size: the ``log_odds`` of the model cut down to its first ``trees`` trees.
 
     Boosting only ever adds trees, so one long fit answers for all shorter ones.
     """
     outputs = [
-        f"{_array_sql(tree.base + moves.total() for moves in tree.leaves)}[leaves[{index}]]"
+        f"{array_sql(tree.base + moves.total() for moves in tree.leaves)}[leaves[{index}]]"
         for index, tree in enumerate(_read_trees(model))
     ]
     by_tree = _with_leaves(model, rows).selectExpr(*keep, f"array({', '.join(outputs)}) AS outputs")
@@ -91,7 +116,7 @@ def attribute_predictions(model: PipelineModel, rows: DataFrame, keep: Sequence[
     """
     trees = _read_trees(model)
     moves = ", ".join(
-        f"{_array_sql(moves[feature] for moves in tree.leaves for feature in FEATURES)}"
+        f"{array_sql(moves[feature] for moves in tree.leaves for feature in FEATURES)}"
         f"[leaves[{index}] * {len(FEATURES)} + feature_index]"
         for index, tree in enumerate(trees)
     )

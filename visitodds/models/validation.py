@@ -15,7 +15,7 @@ from itertools import product
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from visitodds.models.classifiers import BoostedTrees, Candidate, fit_model, fit_models, predict
+from visitodds.models.classifiers import BoostedTrees, Candidate, fit_model, fit_models, predict, predict_each
 from visitodds.models.trees import staged_log_odds
 from visitodds.operators.metrics import class_counts_by, roc_auc
 from visitodds.operators.reshape import union_all
@@ -51,9 +51,9 @@ class Rating:
 class TreeGrid:
     """The settings that a search tries in every combination."""
 
-    depths: Sequence[int] = (2, 4)
+    depths: Sequence[int] = (2, 6)
     learning_rates: Sequence[float] = (0.1, 0.3)
-    trees: Sequence[int] = (5, 10, 20)
+    trees: Sequence[int] = (20, 40, 60)
 
 
 def best_of(ratings: Sequence[Rating]) -> Rating:
@@ -77,26 +77,25 @@ def _folded(rows: DataFrame, folds: int) -> DataFrame:
     return materialize(assign_folds(rows, folds), "folds")
 
 
-def _score_fold(folded: DataFrame, candidate: Candidate, fold: int) -> DataFrame:
-    model = fit_model(folded.where(f"fold != {fold}"), candidate)
-    return predict(model, folded.where(f"fold = {fold}")).select("session_id", "target", "fold", "probability_of_1")
+def _score_folds(rows: DataFrame, candidates: Sequence[Candidate], folds: int, keep: Sequence[str] = ()) -> DataFrame:
+    """Every candidate's scores of every fold. Per fold, one encoder is fitted and each row is encoded once."""
+    folded = _folded(rows, folds)
+
+    def run(fold: int) -> DataFrame:
+        models = fit_models(folded.where(f"fold != {fold}"), candidates)
+        return predict_each(models, folded.where(f"fold = {fold}"), [*keep, "target", "fold"])
+
+    return _gather(rows.sparkSession, [partial(run, fold) for fold in range(folds)])
 
 
 def score_out_of_fold(rows: DataFrame, candidate: Candidate, folds: int = DEFAULT_FOLDS) -> DataFrame:
     """Each row's ``fold``, and its ``probability_of_1`` from a model fitted on the other folds."""
-    folded = _folded(rows, folds)
-    return _gather(rows.sparkSession, [partial(_score_fold, folded, candidate, fold) for fold in range(folds)])
+    return _score_folds(rows, [candidate], folds, keep=["session_id"]).drop("candidate")
 
 
 def cross_validate(rows: DataFrame, candidates: Sequence[Candidate], folds: int = DEFAULT_FOLDS) -> list[Rating]:
     """Rate each candidate by ROC AUC on the same stratified folds."""
-    folded = _folded(rows, folds)
-
-    def run(index: int, fold: int) -> DataFrame:
-        return _score_fold(folded, candidates[index], fold).drop("session_id").withColumn("candidate", F.lit(index))
-
-    runs = [partial(run, index, fold) for index, fold in product(range(len(candidates)), range(folds))]
-    results = sorted(roc_auc(_gather(rows.sparkSession, runs), groups=["candidate", "fold"]).collect())
+    results = sorted(roc_auc(_score_folds(rows, candidates, folds), groups=["candidate", "fold"]).collect())
     return [
         Rating(candidate, [result for result in results if result.candidate == index])
         for index, candidate in enumerate(candidates)
