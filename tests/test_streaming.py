@@ -14,13 +14,14 @@ from visitodds.jobs.incremental import read_stored
 from visitodds.operators.behaviour import roll_up_hits
 from visitodds.operators.value_lists import ValueLists
 from visitodds.schema import DELIVERY_COLUMNS, HIT_COLUMNS, LISTED_COLUMNS
-from visitodds.sources import table_set
+from visitodds.sources import files, table_set
+from visitodds.sources.workspace import scratch_path
 from visitodds.streaming.attribution import attribute_goals, read_attributions
 from visitodds.streaming.behaviour import track_session_behaviour
 from visitodds.streaming.daily_counts import track_daily_goals, track_fallback_rates
 from visitodds.streaming.finished_sessions import finish_open_sessions, read_finished_sessions, score_finished_sessions
 from visitodds.streaming.live_scores import score_live_sessions
-from visitodds.streaming.runner import first_sightings, read_log_stream, start
+from visitodds.streaming.runner import read_log_stream
 
 
 class Site:
@@ -42,6 +43,12 @@ class Site:
     def table(self, name):
         return read_stored(self.spark, self.output, name)
 
+    def ids_in(self, name):
+        return {row.session_id for row in self.table(name).collect()}
+
+    def finish_quiet_sessions(self, model):
+        score_finished_sessions(self.stream("sessions"), self.stream("hits"), model, self.output).awaitTermination()
+
 
 @pytest.fixture
 def site(spark, tmp_path, configure):
@@ -78,14 +85,14 @@ def test_behaviour_survives_a_failure(spark, site, monkeypatch, committed):
     assert_same_rows(site.table("behaviour").collect(), expected.collect())
 
 
-def test_copies_are_thinned_out_before_they_reach_the_state(spark, site):
-    site.land(hits=[hit("robot", 1)] * 5000 + [hit(None, None)] * 2)
-    seen = []
-    distinct = first_sightings(site.stream("hits").select("session_id", "hit_number"))
-    query = start(distinct.writeStream.foreachBatch(lambda batch, _: seen.extend(batch.collect())), site.output, None)
-    query.awaitTermination()
-    assert_same_rows(seen, [("robot", 1), (None, None)])
-    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+def test_no_scratch_table_outlives_its_batch(spark, site, as_if_large):
+    own_folder = scratch_path(spark, "any").rpartition("/")[0]
+    before = files.child_names(spark, own_folder)
+    for number in range(2):
+        site.land(sessions=[session("a")], hits=[hit("a", number)])
+    site.finish_quiet_sessions(depth_model(spark))
+    assert files.child_names(spark, own_folder) == before
+    assert site.table("open_tallies").first().n_hits == 2
 
 
 def test_daily_counts_take_late_hits_and_count_a_session_once_per_day(site):
@@ -95,10 +102,11 @@ def test_daily_counts_take_late_hits_and_count_a_session_once_per_day(site):
     for hits in (
         [on(1, "a", 1, "k/r", GOAL), on(20, "a", 2, None, GOAL), on("x", "b", 1)],
         [on(1, "a", 3, None, GOAL), on(1, None, 1, "k/r", GOAL), on(1, "b", 1, None, GOAL), hit("c", 1, None, GOAL)],
+        [hit("c", 2, None, GOAL)],
     ):
         site.land(hits=hits)
         track_daily_goals(site.stream("hits"), site.output).awaitTermination()
-    expected = [(date(2024, 4, 1), 4, 2, 4, 2), (date(2024, 4, 20), 1, 0, 1, 1), (None, 2, 0, 1, 1)]
+    expected = [(date(2024, 4, 1), 4, 2, 4, 2), (date(2024, 4, 20), 1, 0, 1, 1), (None, 3, 0, 2, 1)]
     assert_same_rows(site.table("goal_counts").collect(), expected)
 
 
@@ -124,6 +132,22 @@ def test_every_pair_is_attributed_once_whichever_side_comes_first(spark, site):
     assert_same_rows(read_attributions(spark, site.output).collect(), expected * 2)
 
 
+def test_only_hot_sessions_are_copied_into_lanes_and_a_resumed_stream_keeps_them(spark, site):
+    def attribute(**spread):
+        query = attribute_goals(site.stream("sessions"), site.stream("hits"), site.output, **spread)
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0]
+
+    site.land(sessions=[session(one) for one in ("robot", "a", "b")])
+    state = attribute(hot_ids=["robot"], lanes=7)
+    assert state.numRowsTotal == 7 + 2 and any(name.startswith("rocksdb") for name in state.customMetrics)
+    site.land(hits=[hit("robot", number, None, GOAL) for number in range(50)])
+    attribute()
+    assert sorted(row.hit_number for row in read_attributions(spark, site.output).collect()) == list(range(50))
+    with pytest.raises(StoredTableError, match="other hot ids or lanes"):
+        attribute(lanes=3)
+
+
 def test_live_scores_are_revised_and_none_is_left_behind(spark, site):
     model = depth_model(spark)
 
@@ -140,42 +164,62 @@ def test_live_scores_are_revised_and_none_is_left_behind(spark, site):
         score_live_sessions(site.stream("sessions"), site.stream("hits"), depth_model(spark, 2), site.output)
 
 
-def test_sessions_are_scored_once_when_quiet_and_then_released(spark, site):
-    model = depth_model(spark)
+@pytest.fixture
+def days(spark, site):
+    """A function that lands a batch for each given day, with a robot's hits and any other rows, and works them off."""
+
+    def land(*numbers, sessions=(), hits=()):
+        for day in (f"2024-04-{number}" for number in numbers):
+            robot = [hit("robot", number, hit_date=day) for number in range(20)]
+            site.land(sessions=[session(one, visit_date=day) for one in sessions], hits=[*robot, *hits])
+            site.finish_quiet_sessions(model)
 
-    def on_day(day, sessions=(), hits=()):
-        day = f"2024-04-{day}"
-        robot = [hit("robot", number, hit_date=day) for number in range(20)]
-        site.land(sessions=[session(one, visit_date=day) for one in sessions], hits=[*robot, *hits])
-        score_finished_sessions(site.stream("sessions"), site.stream("hits"), model, site.output).awaitTermination()
+    model = depth_model(spark)
+    return land
 
-    def ids_in(table):
-        return {row.session_id for row in site.table(table).collect()}
 
+def test_sessions_are_scored_once_when_quiet_and_then_released(spark, site, days):
     misdated = hit("a", 4, hit_date="2099-01-01")
     first_hits = [hit("a", 1), misdated, hit("slow row", 1), hit("no row", 1), hit(None, 1)]
-    on_day(1, ["a", "robot", "no hits", None], first_hits)
-    assert ids_in("predictions") == {None}
-    on_day(3)
-    assert ids_in("predictions") == {None, "a", "no hits"}
-    assert ids_in("open_ids") == ids_in("open_tallies") == {"robot", "slow row", "no row"}
-    on_day(20, ["slow row", "a"], [hit("a", 9), hit("slow row", 6)])
+    days(1, sessions=["a", "robot", "no hits", None], hits=first_hits)
+    days(3)
+    assert site.ids_in("predictions") == {None}
+    days(20)
+    assert site.ids_in("predictions") == {None, "a", "no hits"}
+    assert site.ids_in("open_ids") == site.ids_in("open_tallies") == {"robot", "slow row", "no row"}
+    days(20, sessions=["slow row", "a"], hits=[hit("a", 9), hit("slow row", 6)])
     assert site.table("unclaimed").collect() == [("no row", 1)]
     assert_same_rows(
         site.table("set_aside").select("session_id", "is_hit", "reason").collect(),
         [("a", True, "session already scored"), ("a", False, "session already scored"), (None, True, "no session_id")],
     )
 
-    finish_open_sessions(spark, model, site.output)
-    assert ids_in("open_ids") == ids_in("open_sessions") == ids_in("open_tallies") == set()
+    finish_open_sessions(spark, depth_model(spark), site.output)
+    assert site.ids_in("open_ids") == site.ids_in("open_sessions") == site.ids_in("open_tallies") == set()
     finished = read_finished_sessions(spark, site.output).collect()
     assert_same_rows(
-        [(row.session_id, depth_of(row), row.scored_hits, row.late_hits, row.finished_on.day) for row in finished],
+        [(row.session_id, depth_of(row), row.scored_hits, row.late_hits, row.finished_on) for row in finished],
         [
-            (None, 0, 0, 0, 1),
-            ("a", 3, 2, 1, 3),
-            ("no hits", 0, 0, 0, 3),
-            ("slow row", 5, 2, 0, 20),
-            ("robot", 19, 60, 0, 20),
+            (None, 0, 0, 0, None),
+            ("a", 3, 2, 1, date(2024, 4, 3)),
+            ("no hits", 0, 0, 0, date(2024, 4, 3)),
+            ("slow row", 5, 2, 0, date(2024, 4, 20)),
+            ("robot", 19, 80, 0, date(2024, 4, 20)),
         ],
     )
+
+
+@pytest.mark.parametrize("wrong_day", ["2099-01-01", "2024-12-24"])
+def test_a_wholly_misdated_batch_neither_finishes_sessions_nor_stops_the_clock(spark, site, days, wrong_day):
+    def misdated_batch():
+        site.land(hits=[hit("stray", 1, hit_date=wrong_day)])
+        site.finish_quiet_sessions(depth_model(spark))
+
+    misdated_batch()
+    days(1, sessions=["a"], hits=[hit("a", 1)])
+    misdated_batch()
+    days(1, hits=[hit("a", 5)])
+    assert site.ids_in("predictions") == site.ids_in("set_aside") == set()
+    days(2, 3, 4)
+    assert [(row.session_id, row.scored_hits) for row in site.table("predictions").collect()] == [("a", 2)]
+    assert "a" not in site.ids_in("open_ids")

@@ -2,7 +2,7 @@
 
 Each store is a ``TableSet``. A run commits its changes together with the names of the files it applied
 (``<kind>_files``) and their rejected lines (``<kind>_quarantine``). So a file that is offered again is
-skipped, and a run that stopped has changed nothing.
+skipped, and a run that stopped has changed nothing. A refused file wasn't applied, and is judged afresh each time.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from visitodds.session import in_parallel
 from visitodds.sources.deliveries import check_delivery
 from visitodds.sources.inputs import select_columns
 from visitodds.sources.registry import SavedModel
-from visitodds.sources.table_set import TableSet
+from visitodds.sources.table_set import TableSet, updating
 
 SESSIONS, TALLIES, BEHAVIOUR, PREDICTIONS = "sessions", "tallies", "behaviour", "predictions"
 
@@ -61,6 +61,11 @@ def current_behaviour(tables: TableSet, ids: DataFrame) -> DataFrame:
     return summarise_tallies(merge_tallies(tables.read(TALLIES, only=ids)))
 
 
+def refresh_behaviour(tables: TableSet, added_tallies: DataFrame) -> None:
+    """Write the label and behaviour of the sessions that have just got more tallies."""
+    tables.upsert(BEHAVIOUR, current_behaviour(tables, touched_ids(added_tallies)), "session_id")
+
+
 def require_same_model(tables: TableSet, model: SavedModel) -> None:
     """Stop rather than mix the scores of two model versions in one table."""
     stored = tables.notes.get("model_version", model.version.number)
@@ -81,9 +86,8 @@ def start_session_store(sessions: DataFrame, store: str) -> None:
 
 def upsert_sessions(lines: DataFrame, store: str) -> None:
     """Apply session files. An id's last line in delivery order replaces all stored rows with that id."""
-    tables = TableSet(lines.sparkSession, store)
-    _apply_session_files(tables, lines)
-    tables.commit()
+    with updating(lines.sparkSession, store) as tables:
+        _apply_session_files(tables, lines)
 
 
 def start_behaviour_store(hits: DataFrame, store: str, rules: FeatureRules = DEFAULT_RULES) -> None:
@@ -96,10 +100,8 @@ def start_behaviour_store(hits: DataFrame, store: str, rules: FeatureRules = DEF
 
 def merge_hits(lines: DataFrame, store: str, rules: FeatureRules = DEFAULT_RULES) -> None:
     """Apply hit files, rewriting the label and behaviour of only the sessions that they touch."""
-    tables = TableSet(lines.sparkSession, store)
-    touched = touched_ids(_apply_hit_files(tables, lines, rules))
-    tables.upsert(BEHAVIOUR, current_behaviour(tables, touched), "session_id")
-    tables.commit()
+    with updating(lines.sparkSession, store) as tables:
+        refresh_behaviour(tables, _apply_hit_files(tables, lines, rules))
 
 
 def start_prediction_store(sessions: DataFrame, hits: DataFrame, model: SavedModel, store: str) -> None:
@@ -119,17 +121,17 @@ def start_prediction_store(sessions: DataFrame, hits: DataFrame, model: SavedMod
 
 def rescore_deliveries(session_lines: DataFrame, hit_lines: DataFrame, model: SavedModel, store: str) -> None:
     """Apply session and hit files, and score again only the sessions that are new, corrected or have new hits."""
-    tables = TableSet(session_lines.sparkSession, store)
-    require_same_model(tables, model)
-    changes = in_parallel(
-        tables.spark,
-        lambda: _apply_session_files(tables, session_lines),
-        lambda: _apply_hit_files(tables, hit_lines, model.rules),
-    )
-    touched = touched_ids(*changes)
-    scored = model.score(tables.read(SESSIONS, only=touched), current_behaviour(tables, touched))
-    tables.upsert(PREDICTIONS, scored.selectExpr(*PREDICTION_COLUMNS, "true AS rescored"), "session_id")
-    tables.commit(model_version=model.version.number)
+    with updating(session_lines.sparkSession, store) as tables:
+        require_same_model(tables, model)
+        changes = in_parallel(
+            tables.spark,
+            lambda: _apply_session_files(tables, session_lines),
+            lambda: _apply_hit_files(tables, hit_lines, model.rules),
+        )
+        touched = touched_ids(*changes)
+        scored = model.score(tables.read(SESSIONS, only=touched), current_behaviour(tables, touched))
+        tables.upsert(PREDICTIONS, scored.selectExpr(*PREDICTION_COLUMNS, "true AS rescored"), "session_id")
+        tables.notes["model_version"] = model.version.number
 
 
 def _start_sessions(tables: TableSet, sessions: DataFrame) -> DataFrame:
@@ -140,16 +142,20 @@ def _start_sessions(tables: TableSet, sessions: DataFrame) -> DataFrame:
 def _apply_new_files(
     tables: TableSet, lines: DataFrame, kind: str, apply: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Hand the rows of the files not yet applied to ``apply``, and record those files and their rejects."""
+    """Hand the rows of the files not yet applied to ``apply``, and record those files and their rejects.
+
+    The ledger keeps each file's latest report. The quarantine keeps its latest rejects, so a file that is refused
+    run after run is in there once.
+    """
     ledger = f"{kind}_files"
     if ledger in tables:
-        lines = skew_join(lines, tables.read(ledger).select("file_name"), "file_name", "anti")
+        lines = skew_join(lines, tables.read(ledger).where("NOT refused").select("file_name"), "file_name", "anti")
     delivery = check_delivery(lines, DELIVERY_COLUMNS[kind], require_id=True).stored()
     return in_parallel(
         tables.spark,
         lambda: apply(delivery.rows()),
-        lambda: tables.append(ledger, delivery.file_report()),
-        lambda: tables.append(f"{kind}_quarantine", delivery.quarantine()),
+        lambda: tables.upsert(ledger, delivery.file_report(), "file_name"),
+        lambda: tables.upsert(f"{kind}_quarantine", delivery.quarantine(), "file_name"),
     )[0]
 
 

@@ -1,20 +1,43 @@
-"""Parquet tables that an incremental job updates together, writing only the rows that change."""
+"""Parquet tables that an incremental job updates together, reading and writing only what a change touches."""
 
 from __future__ import annotations
 
+import functools
+import operator
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from visitodds.errors import StoredTableError
-from visitodds.operators.skew import skew_join
+from visitodds.functions.literals import is_one_of
+from visitodds.operators.skew import is_small, row_salt, skew_join
+from visitodds.session import set_default
+from visitodds.sources import files
 from visitodds.sources.commits import fresh_folder, latest_commit, publish_commit
+from visitodds.sources.workspace import scratch_scope
 
-# A table that has gathered more folders than this is rewritten as one.
+# When a table has gathered more folders than this, its newest and smallest are merged.
 MAX_FOLDERS = 64
 
+# Up to this many ids are looked up through Parquet's indexes. A larger change is joined with a scan instead.
+MAX_LOOKUP_IDS = 32_768
+
+# Tables with this column are sorted by it and written in small pages, so that an id costs about a page per folder.
+_SORT_COLUMN = "session_id"
+_LOOKUP_LAYOUT = {
+    "parquet.page.row.count.limit": 500,
+    f"parquet.enable.dictionary#{_SORT_COLUMN}": False,
+    f"parquet.bloom.filter.enabled#{_SORT_COLUMN}": True,
+    "parquet.bloom.filter.adaptive.enabled": True,
+}
+
+# Spark checks an IN list against the page index value by value only up to this length.
+_IDS_PER_LIST_SETTING, _IDS_PER_LIST = "spark.sql.parquet.pushdown.inFilterThreshold", 256
+
 
 class TableSet:
     """The tables under one root, as of the newest commit.
@@ -43,13 +66,7 @@ class TableSet:
         """The current rows of a table, or just those whose key occurs in the one-column table ``only``."""
         if name not in self:
             raise StoredTableError(f"There is no table '{name}' under {self.root}.")
-        table = self._tables[name]
-        key, folders = table["key"], table["folders"]
-        rows = self._scan(name, folders, only)
-        if key and len(folders) > 1:
-            revised = self._scan(name, folders[1:], only).groupBy(key).agg(F.max("_version").alias("_newest"))
-            rows = skew_join(rows, revised, key, "left").where("_newest IS NULL OR _version = _newest")
-        return rows.selectExpr(*(column for column in StructType.fromJson(table["schema"]).names[:-1]))
+        return self._current(name, self._tables[name]["folders"], only)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make these the only rows of a table. Like all changes, returns them as read back."""
@@ -67,20 +84,72 @@ class TableSet:
         """Publish all changes made through this object, or none."""
         for name, table in list(self._tables.items()):
             if len(table["folders"]) > MAX_FOLDERS:
-                self._write(name, self.read(name), table["key"], keep_folders=False)
+                self._merge_newest(name)
         record = {"version": self.version + 1, "notes": self.notes | notes, "tables": self._tables}
         publish_commit(self.spark, self.root, record)
         self.version, self.notes = record["version"], record["notes"]
 
+    def _merge_newest(self, name: str) -> None:
+        """Merge from the oldest folder that all later ones outweigh. A large one waits until as much has been added."""
+        key, folders = self._tables[name]["key"], self._tables[name]["folders"]
+        sizes = [files.size(self.spark, f"{self.root}/{folder}") for folder in folders]
+        first = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), len(sizes) - 2)
+        merged = self._current(name, folders[first:])
+        self._tables[name]["folders"] = folders[:first]
+        self._write(name, merged, key, keep_folders=True)
+
     def _write(self, name: str, rows: DataFrame, key: str | None, keep_folders: bool) -> DataFrame:
         folder = fresh_folder(name, self.version + 1)
-        stamped = rows.withColumn("_version", F.lit(self.version + 1))
-        stamped.write.parquet(f"{self.root}/{folder}")
+        stamped = _in_lookup_order(rows).withColumn("_version", F.lit(self.version + 1))
+        stamped.write.options(**_LOOKUP_LAYOUT).parquet(f"{self.root}/{folder}")
         earlier = self._tables[name]["folders"] if keep_folders and name in self else []
         self._tables[name] = {"schema": stamped.schema.jsonValue(), "key": key, "folders": [*earlier, folder]}
         return self._scan(name, [folder]).drop("_version")
 
-    def _scan(self, name: str, folders: list[str], only: DataFrame | None = None) -> DataFrame:
+    def _current(self, name: str, folders: list[str], only: DataFrame | None = None) -> DataFrame:
+        """The rows of some folders that no later one of them supersedes."""
+        rows, key = self._scan(name, folders), self._tables[name]["key"]
+        lookup = None if only is None or is_small(rows) else _lookup(only)
+
+        def wanted(stored: DataFrame) -> DataFrame:
+            if lookup is not None:
+                return stored.where(lookup)
+            return stored if only is None else skew_join(stored, only, only.columns[0], "semi")
+
+        rows = wanted(rows)
+        if key and len(folders) > 1:
+            revised = wanted(self._scan(name, folders[1:])).groupBy(key).agg(F.max("_version").alias("_newest"))
+            rows = skew_join(rows, revised, key, "left").where("_newest IS NULL OR _version = _newest")
+        return rows.selectExpr(*StructType.fromJson(self._tables[name]["schema"]).names[:-1])
+
+    def _scan(self, name: str, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
-        rows = self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
-        return rows if only is None else skew_join(rows, only, only.columns[0], "semi")
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
+
+
+@contextmanager
+def updating(spark: SparkSession, root: str) -> Iterator[TableSet]:
+    """The tables under a root for one run. Its changes are committed if it ends well; its scratch tables go anyway."""
+    with scratch_scope(spark):
+        tables = TableSet(spark, root)
+        yield tables
+        tables.commit()
+
+
+def _in_lookup_order(rows: DataFrame) -> DataFrame:
+    """Files that hold disjoint ranges of ids, except that the salt lets a much-repeated id fill several."""
+    if _SORT_COLUMN not in rows.columns:
+        return rows
+    if not is_small(rows):
+        rows = rows.withColumn("_salt", row_salt(rows)).repartitionByRange(_SORT_COLUMN, "_salt").drop("_salt")
+    return rows.sortWithinPartitions(_SORT_COLUMN)
+
+
+def _lookup(only: DataFrame) -> Column | None:
+    """A filter for the ids that Parquet answers from statistics, Bloom filters and page index; none for too many."""
+    ids = sorted(row[0] for row in only.dropna().take(MAX_LOOKUP_IDS + 1))
+    if len(ids) > MAX_LOOKUP_IDS:
+        return None
+    set_default(only.sparkSession, _IDS_PER_LIST_SETTING, str(_IDS_PER_LIST))
+    lists = (ids[start : start + _IDS_PER_LIST] for start in range(0, len(ids), _IDS_PER_LIST))
+    return functools.reduce(operator.or_, (is_one_of(only.columns[0], some) for some in lists), F.lit(False))

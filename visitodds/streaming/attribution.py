@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from visitodds.config import DEFAULT_RULES, FeatureRules
+from visitodds.errors import StoredTableError
+from visitodds.functions.literals import is_one_of
 from visitodds.operators.behaviour import goal_hits
+from visitodds.operators.skew import hot_keys, shuffle_partitions
 from visitodds.operators.value_lists import fill_ad_tags
 from visitodds.schema import HIT_COLUMNS, SESSION_COLUMNS, ddl
+from visitodds.session import set_default
+from visitodds.sources import files
 from visitodds.streaming.runner import start
 
 _FROM_HIT = ("hit_number", "event_action")
 _TAGS = ("utm_source", "utm_medium", "utm_campaign")
 _OUTPUT = {name: {**SESSION_COLUMNS, **HIT_COLUMNS}[name] for name in ("session_id", "client_id", *_FROM_HIT, *_TAGS)}
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def attribute_goals(
@@ -23,22 +36,48 @@ def attribute_goals(
     output: str,
     rules: FeatureRules = DEFAULT_RULES,
     interval: str | None = None,
-    lanes: int = 4,
+    hot_ids: Collection[str] | None = None,
+    lanes: int | None = None,
 ) -> StreamingQuery:
     """Append every pair of a goal hit and a row of its session to ``<output>/attributions``, exactly once.
 
-    Either side may come first, by any delay, so the join has no watermark. Its state holds only goal hits
-    and five columns per session. A session's goal hits are dealt over ``lanes`` state keys, each with a copy
-    of the session row, so that a robot doesn't fill one partition. Keep ``lanes`` fixed for an output.
+    Either side may come first, by any delay, so the join has no watermark. Its state holds only goal hits and five
+    columns per session, in RocksDB unless the session names another store.
+
+    The goal hits of ``hot_ids``, such as robots, are dealt over ``lanes`` state keys, by default one per shuffle
+    partition, and only their session rows are copied into each. Both are fixed when an output is first started.
     """
+    spark = sessions.sparkSession
+    for setting, value in _STATE_SETTINGS.items():
+        set_default(spark, setting, value)
+    spread = _recorded_spread(spark, output, hot_ids, lanes)
+    own_lanes = F.when(is_one_of("session_id", spread["hot_ids"]), spread["lanes"]).otherwise(1)
+
     goals = goal_hits(hits, rules).select("session_id", *_FROM_HIT)
-    dealt = goals.withColumn("lane", F.pmod(F.hash(*_FROM_HIT, F.spark_partition_id()), F.lit(lanes)))
+    dealt = goals.withColumn("lane", F.pmod(F.hash(*_FROM_HIT, F.spark_partition_id()), own_lanes))
     tagged = fill_ad_tags(sessions.where("session_id IS NOT NULL").select("session_id", "client_id", *_TAGS))
-    copied = tagged.withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
+    copied = tagged.withColumn("lane", F.explode(F.sequence(F.lit(0), own_lanes - 1)))
     pairs = dealt.join(copied, ["session_id", "lane"]).select(*_OUTPUT)
     return start(pairs.writeStream.format("parquet").option("path", f"{output}/attributions"), output, interval)
 
 
+def busy_sessions(earlier_hits: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> list[str]:
+    """The ids whose goal hits in a batch log would fill half a shuffle partition: good ``hot_ids`` for a stream."""
+    return sorted(hot_keys(goal_hits(earlier_hits, rules), "session_id"))
+
+
+def _recorded_spread(spark: SparkSession, output: str, hot_ids: Collection[str] | None, lanes: int | None) -> dict:
+    """The state's keys depend on the lanes, so a resumed stream must use those that it started with."""
+    path = f"{output}/lanes.json"
+    asked = {"hot_ids": None if hot_ids is None else sorted(hot_ids), "lanes": lanes}
+    if not files.exists(spark, path):
+        files.publish_json(spark, path, {"hot_ids": asked["hot_ids"] or [], "lanes": lanes or shuffle_partitions(spark)})
+    recorded = files.read_json(spark, path)
+    if any(value not in (None, recorded[name]) for name, value in asked.items()):
+        raise StoredTableError(f"{output} was started with other hot ids or lanes. Leave them out to resume it.")
+    return recorded
+
+
 def read_attributions(spark: SparkSession, output: str) -> DataFrame:
     """The pairs of all committed batches."""
     return spark.read.schema(ddl(_OUTPUT)).parquet(f"{output}/attributions")

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from visitodds.config import DEFAULT_RULES, FeatureRules
-from visitodds.jobs.incremental import BEHAVIOUR
-from visitodds.operators.behaviour import car_hits, single_hit_tallies, summarise_tallies
-from visitodds.operators.reshape import union_all
-from visitodds.streaming.runner import first_sightings, start_into_tables
+from visitodds.jobs.incremental import TALLIES, refresh_behaviour
+from visitodds.operators.behaviour import tally_hits
+from visitodds.schema import TRAINING_HIT_COLUMNS
+from visitodds.sources.table_set import TableSet
+from visitodds.streaming.runner import start_into_tables
 
 
 def track_session_behaviour(
@@ -17,13 +18,11 @@ def track_session_behaviour(
 ) -> StreamingQuery:
     """Maintain the table ``behaviour``, equal to ``roll_up_hits`` over all hits so far.
 
-    There is no watermark: a hit counts however late it comes. Distinct cars are counted by letting only the
-    first sighting of each through a de-duplication, so a session's own state has a fixed size and a robot's
-    cars are spread over all state partitions. A batch writes only the sessions that it changed.
+    There is no watermark: a hit counts however late it comes. A batch is scanned once and reduced to tallies, which
+    join the stored ones. Then only the sessions that it touched are looked up and written again.
     """
-    new_cars = first_sightings(car_hits(hits, rules).select("session_id", "full_model"))
-    events = union_all([single_hit_tallies(hits, rules), new_cars.selectExpr("session_id", "true AS is_new_car")])
-    behaviour = summarise_tallies(events, count_cars="count(is_new_car)")
-    return start_into_tables(
-        behaviour, "update", lambda tables, changed: tables.upsert(BEHAVIOUR, changed, "session_id"), output, interval
-    )
+
+    def merge(tables: TableSet, batch: DataFrame) -> None:
+        refresh_behaviour(tables, tables.append(TALLIES, tally_hits(batch, rules)))
+
+    return start_into_tables(hits.select(*TRAINING_HIT_COLUMNS), merge, output, interval)

@@ -9,36 +9,45 @@ from pyspark.sql.streaming import StreamingQuery
 from visitodds.config import DEFAULT_RULES, FeatureRules
 from visitodds.functions.dates import valid_date
 from visitodds.functions.hits import is_car_page, is_goal
-from visitodds.operators.behaviour import goal_hits
+from visitodds.jobs.incremental import touched_ids
 from visitodds.operators.reshape import union_all
 from visitodds.operators.value_lists import ValueLists, flag_listed_values
 from visitodds.schema import LISTED_COLUMNS
 from visitodds.sources.table_set import TableSet
-from visitodds.streaming.runner import first_sightings, start_into_tables
+from visitodds.sources.workspace import materialize
+from visitodds.streaming.runner import start_into_tables
 
-GOAL_COUNTS, FALLBACK_RATES = "goal_counts", "fallback_rates"
+GOAL_COUNTS, CONVERSIONS, FALLBACK_RATES = "goal_counts", "conversions", "fallback_rates"
 
 
 def track_daily_goals(
     hits: DataFrame, output: str, rules: FeatureRules = DEFAULT_RULES, interval: str | None = None
 ) -> StreamingQuery:
-    """Maintain ``goal_counts``: hits, car views, goal hits and distinct converting sessions per ``hit_date``."""
-    dated = hits.withColumn("hit_date", valid_date("hit_date"))
-    flagged = dated.select("hit_date", is_car_page(rules).alias("is_car"), is_goal(rules).alias("is_goal"))
-    first_goals = first_sightings(goal_hits(dated, rules).select("hit_date", "session_id"))
-    counts = (
-        union_all([flagged, first_goals])
-        .groupBy("hit_date")
-        .agg(
-            F.expr("count(is_goal) AS hits"),
-            F.expr("count_if(is_car) AS car_hits"),
-            F.expr("count_if(is_goal) AS goal_hits"),
-            F.expr("count(session_id) AS converting_sessions"),
+    """Maintain ``goal_counts``: hits, car views, goal hits and distinct converting sessions per ``hit_date``.
+
+    The table ``conversions`` remembers which session has converted on which day, so that it counts there once.
+    """
+
+    def add_batch(tables: TableSet, batch: DataFrame) -> None:
+        counted = batch.groupBy("hit_date", "session_id").agg(
+            F.expr("count(*) AS hits"), F.expr("count_if(is_car) AS car_hits"), F.expr("count_if(is_goal) AS goal_hits")
         )
+        counted = materialize(counted, "counts")
+        fresh = counted.where("session_id IS NOT NULL").select("hit_date", "session_id")
+        if CONVERSIONS in tables:
+            fresh = fresh.subtract(tables.read(CONVERSIONS, only=touched_ids(fresh)))
+        firsts = tables.append(CONVERSIONS, fresh).selectExpr("hit_date", "1L AS converting_sessions")
+        added = union_all([counted.drop("session_id").withColumn("converting_sessions", F.lit(0)), firsts])
+        tables.replace(GOAL_COUNTS, _add_up(tables, GOAL_COUNTS, added, ["hit_date"]))
+
+    # Only goal hits keep their id, so all other hits of a day are combined on the map side.
+    flagged = hits.select(
+        valid_date("hit_date").alias("hit_date"),
+        F.when(is_goal(rules), F.col("session_id")).alias("session_id"),
+        is_car_page(rules).alias("is_car"),
+        is_goal(rules).alias("is_goal"),
     )
-    return start_into_tables(
-        counts, "complete", lambda tables, days: tables.replace(GOAL_COUNTS, days), output, interval
-    )
+    return start_into_tables(flagged, add_batch, output, interval)
 
 
 def track_fallback_rates(
@@ -51,15 +60,16 @@ def track_fallback_rates(
     """
 
     def add_batch(tables: TableSet, batch: DataFrame) -> None:
-        parts = [_count_fallbacks(batch, lists), *([tables.read(FALLBACK_RATES)] if FALLBACK_RATES in tables else [])]
-        totals = (
-            union_all(parts)
-            .groupBy("visit_date", "column_name")
-            .agg(*(F.sum(name).alias(name) for name in ("sessions", "null_rows", "fallback_rows")))
-        )
+        totals = _add_up(tables, FALLBACK_RATES, _count_fallbacks(batch, lists), ["visit_date", "column_name"])
         tables.replace(FALLBACK_RATES, totals.withColumn("fallback_share", F.expr("fallback_rows / sessions")))
 
-    return start_into_tables(sessions.select("visit_date", *LISTED_COLUMNS), "append", add_batch, output, interval)
+    return start_into_tables(sessions.select("visit_date", *LISTED_COLUMNS), add_batch, output, interval)
+
+
+def _add_up(tables: TableSet, name: str, counts: DataFrame, keys: list[str]) -> DataFrame:
+    """The sums of all other columns of a batch's counts, and of the stored table if there is one yet."""
+    both = union_all([counts, *([tables.read(name)] if name in tables else [])])
+    return both.groupBy(*keys).agg(*(F.sum(column).alias(column) for column in counts.columns if column not in keys))
 
 
 def _count_fallbacks(sessions: DataFrame, lists: ValueLists) -> DataFrame:

@@ -1,7 +1,8 @@
 """One final score per session, given when it has gone quiet, with state for open sessions only.
 
-Time is told by a *clock* that follows the dates in the data. A session is finished once the clock has moved
-on by ``quiet_days`` since anything last arrived for it. Spark's own watermark doesn't serve here: one hit
+Time is told by a *clock* that follows the dates in the data. Dates later than a batch's arrival are ignored, and the
+clock moves only as far as two batches in a row agree, so no single batch can move it. A session's silence is counted
+from the clock's first move after anything last arrived for it. Spark's own watermark doesn't serve here: one hit
 misdated into the future would finish every session at once, and late hits would be dropped, not kept.
 
 Tables under the output folder:
@@ -14,6 +15,8 @@ Tables under the output folder:
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,7 +36,7 @@ from visitodds.streaming.runner import interleave, start_into_tables
 SET_ASIDE, UNCLAIMED = "set_aside", "unclaimed"
 OPEN_IDS, OPEN_SESSIONS, OPEN_TALLIES = "open_ids", "open_sessions", "open_tallies"
 
-# The clock follows this quantile of a batch's dates, which a few misdated rows cannot move.
+# A batch claims this quantile of its dates, which a few misdated rows cannot move.
 _CLOCK_QUANTILE = 0.9
 
 
@@ -43,29 +46,32 @@ def score_finished_sessions(
     model: SavedModel,
     output: str,
     interval: str | None = None,
-    quiet_days: int = 2,
+    quiet_days: int = 1,
     wait_days: int = 14,
 ) -> StreamingQuery:
-    """Score sessions after ``quiet_days`` of silence. Hits wait ``wait_days`` for a missing session row.
-
-    The logs date hits by the day, so two days is the least that guarantees a full day of silence.
-    """
+    """Score sessions after ``quiet_days`` full days of silence. Hits wait ``wait_days`` for a missing session row."""
     require_same_model(TableSet(sessions.sparkSession, output), model)
 
     def advance(tables: TableSet, batch: DataFrame) -> None:
         arrivals = materialize(_with_verdict(tables, batch), "arrivals")
-        tables.notes.update(model_version=model.version.number, clock=_read_clock(tables, arrivals))
+        tables.notes["model_version"] = model.version.number
+        has_moved = _advance_clock(tables.notes, _batch_day(arrivals))
         clock = f"int({sql_literal(tables.notes['clock'])})"
 
         admitted = arrivals.where("reason IS NULL")
         heard = admitted.where("session_id IS NOT NULL").selectExpr(
-            "session_id", f"{clock} AS heard_on", "NOT is_hit AS has_row"
+            "session_id", "int(NULL) AS silent_since", "NOT is_hit AS has_row"
         )
+        if OPEN_IDS in tables:
+            since = F.expr(f"coalesce(silent_since, {clock if has_moved else 'NULL'})")
+            heard = heard.unionByName(tables.read(OPEN_IDS).withColumn("silent_since", since))
         still_open = (
-            _with_stored(tables, OPEN_IDS, heard)
-            .groupBy("session_id")
-            .agg(F.expr(f"max(coalesce(heard_on, {clock})) AS heard_on"), F.expr("bool_or(has_row) AS has_row"))
-            .where(f"heard_on IS NULL OR {clock} - heard_on < if(has_row, {quiet_days}, {wait_days})")
+            heard.groupBy("session_id")
+            .agg(
+                F.expr("if(bool_or(silent_since IS NULL), NULL, max(silent_since)) AS silent_since"),
+                F.expr("bool_or(has_row) AS has_row"),
+            )
+            .where(f"silent_since IS NULL OR {clock} - silent_since < if(has_row, {quiet_days}, {wait_days})")
         )
         rows = _with_stored(tables, OPEN_SESSIONS, admitted.where("NOT is_hit").selectExpr(*SESSION_COLUMNS))
         tallies = _with_stored(tables, OPEN_TALLIES, single_hit_tallies(admitted.where("is_hit"), model.rules))
@@ -76,7 +82,7 @@ def score_finished_sessions(
         )
 
     kept_of_hits = [name for name in hits.columns if name in (*SCORING_HIT_COLUMNS, "hit_date", "event_action")]
-    return start_into_tables(interleave(sessions, hits.select(*kept_of_hits)), "append", advance, output, interval)
+    return start_into_tables(interleave(sessions, hits.select(*kept_of_hits)), advance, output, interval)
 
 
 def finish_open_sessions(spark: SparkSession, model: SavedModel, output: str) -> None:
@@ -110,11 +116,23 @@ def _with_verdict(tables: TableSet, batch: DataFrame) -> DataFrame:
     return batch.withColumn("reason", F.expr(reason)).drop("is_scored")
 
 
-def _read_clock(tables: TableSet, arrivals: DataFrame) -> int | None:
-    """The clock in days since 1970. It never runs backwards, and is unset until a valid date has been seen."""
+def _batch_day(arrivals: DataFrame) -> int | None:
+    """The day since 1970 that a batch claims it is, if any. A site's time zone may put it one day ahead of ours."""
     day = F.unix_date(F.coalesce(valid_date("hit_date"), valid_date("visit_date")))
-    readings = [tables.notes.get("clock"), arrivals.select(F.percentile_approx(day, _CLOCK_QUANTILE, 100)).first()[0]]
-    return max((reading for reading in readings if reading is not None), default=None)
+    possible = F.when(day <= F.unix_date(F.current_date()) + 1, day)
+    return arrivals.select(F.percentile_approx(possible, _CLOCK_QUANTILE, 100)).first()[0]
+
+
+def _advance_clock(notes: dict[str, Any], claimed: int | None) -> bool:
+    """Move the noted clock up to the earlier of the last two claims, never back, and tell whether it moved."""
+    clock, previous = notes.setdefault("clock", None), notes.get("claimed_day")
+    if claimed is None:
+        return False
+    notes["claimed_day"] = claimed
+    if previous is None or (clock is not None and min(previous, claimed) <= clock):
+        return False
+    notes["clock"] = min(previous, claimed)
+    return True
 
 
 def _finish(tables: TableSet, model: SavedModel, rows: DataFrame, tallies: DataFrame, still_open: DataFrame) -> None:

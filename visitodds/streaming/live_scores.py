@@ -45,4 +45,4 @@ def score_live_sessions(
         tables.notes["model_version"] = model.version.number
 
     arrivals = interleave(sessions, hits.select(*SCORING_HIT_COLUMNS))
-    return start_into_tables(arrivals, "append", revise, output, interval)
+    return start_into_tables(arrivals, revise, output, interval)

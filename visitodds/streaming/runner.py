@@ -1,16 +1,15 @@
-"""What all streaming jobs share: their sources, de-duplication, their start, and an exactly-once sink."""
+"""What all streaming jobs share: their sources, their start, and an exactly-once sink."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from visitodds.operators.reshape import union_all
 from visitodds.schema import SESSION_COLUMNS, Columns, ddl
-from visitodds.sources.table_set import TableSet
+from visitodds.sources.table_set import TableSet, updating
 
 
 def read_log_stream(spark: SparkSession, folder: str, columns: Columns, files_per_batch: int = 1000) -> DataFrame:
@@ -23,21 +22,6 @@ def interleave(sessions: DataFrame, hits: DataFrame) -> DataFrame:
     return union_all([sessions.selectExpr("false AS is_hit", *SESSION_COLUMNS), hits.selectExpr("true AS is_hit", "*")])
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, the first time it comes.
-
-    Streaming de-duplication doesn't combine before its shuffle, so all copies of a row would meet in one task.
-    Each task therefore first drops the repeats within its own Arrow batches.
-    """
-
-    def thin_out(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
-        for batch in batches:
-            groups = pyarrow.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
-
-
 def start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
     """Start a query that runs every ``interval``, such as ``"5 minutes"``, or else drains its input and stops."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -45,20 +29,18 @@ def start(writer: DataStreamWriter, output: str, interval: str | None) -> Stream
 
 
 def start_into_tables(
-    stream: DataFrame, mode: str, apply: Callable[[TableSet, DataFrame], object], output: str, interval: str | None
+    stream: DataFrame, apply: Callable[[TableSet, DataFrame], object], output: str, interval: str | None
 ) -> StreamingQuery:
     """Run ``apply`` on every micro-batch, and commit what it changed in the tables under ``output``.
 
     After a stop, Spark may offer its last batch again. Each commit notes its batch, so that one is skipped.
+    No scratch table outlives its batch.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        tables = TableSet(batch.sparkSession, output)
-        if batch_id > tables.notes.get("batch_id", -1):
-            apply(tables, batch)
-            tables.commit(batch_id=batch_id)
-        else:
-            # Stateful operators save their state only when the batch is computed.
-            batch.write.format("noop").mode("overwrite").save()
+        with updating(batch.sparkSession, output) as tables:
+            if batch_id > tables.notes.get("batch_id", -1):
+                apply(tables, batch)
+                tables.notes["batch_id"] = batch_id
 
-    return start(stream.writeStream.outputMode(mode).foreachBatch(on_batch), output, interval)
+    return start(stream.writeStream.foreachBatch(on_batch), output, interval)
