@@ -9,6 +9,7 @@ from tests.comparison import assert_matches_sql
 from visitodds.jobs.backfill import read_backfill
 from visitodds.jobs.incremental import read_stored
 from visitodds.plans.definitions import complete_sql
+from visitodds.schema import HIT_COLUMNS
 from visitodds.streaming.attribution import read_attributions
 
 
@@ -33,7 +34,8 @@ def test_validate_and_load(spark, delivered, tmp_path, check):
     check(report.drop("file_name"), "SELECT * EXCLUDE file_name FROM $validate_csv_deliveries")
 
     assert run("load", kind="hits", files=delivered["hit_files"] / "*" / "*.csv", output=tmp_path) == 0
-    check(spark.read.parquet(f"{tmp_path}/hits").drop("file_name"), "SELECT * EXCLUDE file_name FROM $load_hits_csv")
+    loaded = spark.read.parquet(f"{tmp_path}/hits_lines/verdict=loaded").select("line_no", *HIT_COLUMNS)
+    check(loaded, "SELECT * EXCLUDE file_name FROM $load_hits_csv")
 
 
 def test_upsert_sessions_also_on_a_day_without_files(spark, small_dir, delivered, tmp_path, check):

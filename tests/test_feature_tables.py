@@ -62,8 +62,8 @@ def test_long_list_with_repeats_and_nulls_multiplies_no_row(spark, either_route)
 
 
 @pytest.mark.parametrize("query", ["geo_features", "learn_feature_state"])
-def test_city_list_too_long_for_memory_gives_the_same_results(spark, small_dir, either_route, monkeypatch, query):
-    monkeypatch.setattr(value_lists, "MAX_HELD_CITIES", 5)
+def test_city_list_too_long_for_a_plan_gives_the_same_results(spark, small_dir, either_route, monkeypatch, query):
+    monkeypatch.setattr(value_lists, "MAX_INLINE_CATEGORIES", 15)
     assert_matches_sql(named_queries()[query](spark, small_dir), definition(query), small_dir)
 
 

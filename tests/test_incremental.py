@@ -1,18 +1,20 @@
 """Stored tables end up the same however deliveries are grouped, repeated or interrupted."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from tests.comparison import assert_same_rows
 from tests.made_up import GOAL, csv_text, depth_model, frame, hit, numbered, session
+from visitodds import FeatureRules
 from visitodds.errors import StoredTableError
 from visitodds.jobs import backfill, incremental
 from visitodds.jobs.incremental import read_stored
 from visitodds.operators.behaviour import roll_up_hits
 from visitodds.schema import HIT_COLUMNS, LINE_COLUMNS, PREDICTION_COLUMNS, SESSION_COLUMNS
 from visitodds.sources import table_set
-from visitodds.sources.table_set import TableSet
+from visitodds.sources.table_set import TableSet, updating
 
 
 def delivery(spark, columns, **files):
@@ -43,6 +45,41 @@ def test_upserts_supersede_by_key_and_survive_compaction(spark, tmp_path, either
         assert_same_rows(read_stored(spark, str(tmp_path), "rows").collect(), expected)
 
 
+def test_merging_folders_leaves_a_large_one_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_set, "MAX_FOLDERS", 3)
+    with updating(spark, str(tmp_path)) as tables:
+        large = tables.replace("rows", spark.range(50_000).selectExpr("string(id) AS key", "id AS n")).inputFiles()
+    for n in range(5):
+        with updating(spark, str(tmp_path)) as tables:
+            tables.upsert("rows", keyed(spark, ("7", -n)), "key")
+    rows = read_stored(spark, str(tmp_path), "rows")
+    assert set(large) < set(rows.inputFiles()) and len({Path(file).parent for file in rows.inputFiles()}) <= 3
+    assert (rows.count(), rows.where("key = '7'").collect()) == (50_000, [("7", -4)])
+
+
+def scanned_rows(rows) -> int:
+    """How many rows the file scans of a finished plan without shuffles have read."""
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(index).metrics().apply("numOutputRows").value() for index in range(scans.size()))
+
+
+def test_a_lookup_reads_no_more_from_a_table_ten_times_as_large(spark, as_if_large, tmp_path, monkeypatch):
+    def table(size: int):
+        return spark.range(size).selectExpr("md5(string(id)) AS session_id", "id")
+
+    tables, wanted, read = TableSet(spark, str(tmp_path)), table(20).select("session_id"), []
+    for size in (60_000, 600_000):
+        tables.replace("rows", table(size))
+        found = tables.read("rows", only=wanted)
+        assert sorted(row.id for row in found.collect()) == list(range(20))
+        read.append(scanned_rows(found))
+    assert read[1] < 1.25 * read[0] < 15_000
+
+    assert tables.read("rows", only=wanted.limit(0)).isEmpty()
+    monkeypatch.setattr(table_set, "MAX_LOOKUP_IDS", 19)
+    assert sorted(row.id for row in tables.read("rows", only=wanted).collect()) == list(range(20))
+
+
 def test_changes_show_only_after_a_commit_and_a_second_writer_fails(spark, tmp_path):
     first, second = TableSet(spark, str(tmp_path)), TableSet(spark, str(tmp_path))
     first.append("rows", keyed(spark, ("first", 1)))
@@ -102,6 +139,15 @@ def test_late_hits_count_once_despite_a_stop_and_a_repeated_file(spark, tmp_path
     assert_same_rows(merged, roll_up_hits(frame(spark, known + late, HIT_COLUMNS)).collect())
 
 
+def test_a_refused_file_is_applied_once_after_it_has_been_mended(spark, tmp_path):
+    store, late = str(tmp_path), [hit("a", 1)]
+    for columns in [list(HIT_COLUMNS)[1:]] * 2 + [HIT_COLUMNS] * 2:
+        incremental.merge_hits(delivery(spark, columns, late=late), store)
+    assert read_stored(spark, store, "behaviour").select("session_id", "n_hits").collect() == [("a", 1)]
+    assert read_stored(spark, store, "hits_files").select("file_name", "refused").collect() == [("late", False)]
+    assert read_stored(spark, store, "hits_quarantine").count() == 2
+
+
 def test_rescoring_equals_scoring_everything(spark, tmp_path):
     store, model = str(tmp_path), depth_model(spark)
     sessions = [session("untouched"), session("deeper"), session("deeper"), session(None)]
@@ -128,10 +174,10 @@ def fill(spark, tmp_path):
     state = depth_model(spark).version.state
     hits = frame(spark, [hit("a", 1)], HIT_COLUMNS)
 
-    def run(days, visit_number=1, **options):
+    def run(days, visit_number=1, rules=None, **options):
         rows = [session("a", visit_date=f"2024-04-{day}", visit_number=visit_number) for day in days]
         sessions = frame(spark, rows, SESSION_COLUMNS)
-        return backfill.backfill_features(sessions, hits, state, str(tmp_path), days_per_step=2, **options)
+        return backfill.backfill_features(sessions, hits, state.under(rules), str(tmp_path), days_per_step=2, **options)
 
     return run
 
@@ -157,6 +203,16 @@ def test_backfill_resumes_where_it_stopped(spark, tmp_path, fill, monkeypatch):
     assert_same_rows(stored_days(spark, tmp_path), [(1, 1), (2, 1), (2, 1), (3, 2), (4, 2), (None, 2)])
 
 
+def test_backfill_never_mixes_two_states(spark, tmp_path, fill):
+    other = FeatureRules(high_screen_pixels=10**7)
+    fill([1, 2])
+    for options in ({}, {"replace": True, "day_range": (date(2024, 4, 2), date(2024, 4, 3))}):
+        with pytest.raises(StoredTableError, match="another feature state"):
+            fill([1, 2, 3], rules=other, **options)
+    assert len(fill([1, 2, 3], rules=other, replace=True)) == 3
+    assert fill([1, 2, 3, 4], rules=other) == ["2024-04-04"]
+
+
 def test_backfill_replaces_a_range_and_no_other_day(spark, tmp_path, fill):
     assert fill([]) == stored_days(spark, tmp_path) == []
     fill([1, 2, 3, 4, "bad"])

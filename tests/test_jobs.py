@@ -5,6 +5,7 @@ import gzip
 import json
 import logging
 from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow.parquet
 import pytest
@@ -13,16 +14,18 @@ from tests.command_line import logs, run, stored_model, write_lines
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
 from tests.made_up import STATE_COLUMNS, WEIGHT_COLUMNS, csv_text, frame, hit, numbered, session, version, weight
 from visitodds import MissingColumnsError, MissingModelError
-from visitodds.errors import VisitOddsError
-from visitodds.jobs.loading import load_delivery
-from visitodds.jobs.training import register_model, train_model, write_training_table
+from visitodds.errors import StoredTableError, VisitOddsError
+from visitodds.jobs.loading import load_delivery, validate_deliveries
+from visitodds.jobs.scoring import open_saved_model, score_with_weights
+from visitodds.jobs.training import export_trees, register_model, train_model, write_feature_state, write_training_table
 from visitodds.models.classifiers import BoostedTrees
 from visitodds.plans.definitions import complete_sql, definition
 from visitodds.schema import HIT_COLUMNS, LINE_COLUMNS, SESSION_COLUMNS
-from visitodds.sources import model_store, workspace
-from visitodds.sources.deliveries import check_delivery, read_lines
+from visitodds.sources import model_store, tree_export, workspace
+from visitodds.sources.deliveries import EMPTY_FILE, NOT_CSV, check_delivery, read_lines
+from visitodds.sources.inputs import open_log
 from visitodds.sources.predictions import read_predictions
-from visitodds.sources.registry import load_saved_model
+from visitodds.sources.registry import append_version, load_saved_model
 
 
 def test_lines_are_numbered_across_splits_line_ends_and_compression(spark, tmp_path, configure):
@@ -31,12 +34,34 @@ def test_lines_are_numbered_across_splits_line_ends_and_compression(spark, tmp_p
     write_lines(tmp_path / "day" / "plain.csv", texts)
     (tmp_path / "windows.csv").write_bytes(("﻿" + "\r\n".join(texts)).encode())
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress("\n".join(texts).encode()))
-    write_lines(tmp_path / "notes.txt", ["not a delivery"])
     found = [(Path(row.file_name).name, *row[1:]) for row in read_lines(spark, str(tmp_path)).collect()]
     names = ("plain.csv", "windows.csv", "packed.csv.gz")
     assert_same_rows(found, [(name, number, text) for name in names for number, text in enumerate(texts, 1)])
 
 
+def test_every_delivered_file_is_loaded_or_reported(spark, tmp_path):
+    lines, folder = csv_text([hit("a", 1)], HIT_COLUMNS), tmp_path / "in coming"
+    for name in ("a.csv", "b.CSV", "a.csv.bak", "c.csv.tmp", "notes é.txt", "_SUCCESS"):
+        write_lines(folder / name, lines)
+    write_lines(folder / "zero %.csv", [])
+    (folder / "hollow.csv.gz").write_bytes(gzip.compress(b""))
+    refused = dict.fromkeys(["a.csv.bak", "c.csv.tmp", "notes é.txt"], NOT_CSV)
+    refused |= dict.fromkeys(["zero %.csv", "hollow.csv.gz"], EMPTY_FILE)
+
+    def by_name(rows, column: str) -> dict:
+        return {Path(unquote(row.file_name)).name: row[column] for row in rows.collect()}
+
+    loaded = load_delivery(spark, "hits", str(folder), str(tmp_path))
+    assert by_name(loaded, "session_id") == {"a.csv": "a", "b.CSV": "a"}
+    assert by_name(spark.read.parquet(f"{tmp_path}/quarantine/hits"), "reason") == refused
+    assert open_log(spark, str(folder), HIT_COLUMNS, "hits", str(tmp_path)).count() == 2
+
+    strays = write_lines(tmp_path / "strays" / "sessions.csv.part", lines).parent
+    report = validate_deliveries(spark, str(strays), str(folder))
+    expected = {"a.csv": False, "b.CSV": False, **dict.fromkeys([*refused, "sessions.csv.part"], True)}
+    assert report.count() == len(expected) and by_name(report, "refused") == expected
+
+
 def test_rejected_lines_are_quarantined_with_their_reason(spark, tmp_path):
     header = ",".join(HIT_COLUMNS)
     lines = numbered("good", [header, "1.10,,+7", "", 'a,"cut off', "1,2,3,4,5,6,7,8"])
@@ -161,18 +186,55 @@ def test_stopped_training_leaves_the_previous_model_whole(spark, small_dir, tmp_
         register_model(spark, str(tmp_path), str(tmp_path / "registry"))
 
 
-def test_registered_model_scores_as_the_trained_one_does(spark, awkward_dir, tmp_path):
+def test_registered_model_scores_as_the_trained_one_does_under_its_own_rules(spark, awkward_dir, tmp_path, capsys):
     models, registry, new = tmp_path / "models", tmp_path / "registry", logs(awkward_dir, "new")
-    left_by_a_stopped_run = frame(spark, [weight("intercept", 9.0)], WEIGHT_COLUMNS)
+    frame(spark, [version(1)], STATE_COLUMNS).write.parquet(stored_model(registry)["saved_state"])
+    left_by_a_stopped_run = frame(spark, [weight("intercept", 9.0, version=2)], WEIGHT_COLUMNS)
     left_by_a_stopped_run.write.parquet(stored_model(registry)["saved_weights"])
-    assert run("train", **logs(awkward_dir, "train"), candidates=["logistic"], folds=0, output=models) == 0
-    assert run("register", models=models, output=registry) == 0
-    assert spark.read.parquet(stored_model(registry)["saved_state"]).select("version").collect() == [(2,)]
+    rules = {"medium_screen_pixels": 100, "car_page_pattern": "/cars/(all/[^/]+)"}
+    options = {"candidates": ["logistic"], "rules": write_lines(tmp_path / "rules.json", [json.dumps(rules)])}
+    for folds, status in ((0, 1), (2, 0)):
+        assert run("train", **logs(awkward_dir, "train"), **options, folds=folds, output=models) == 0
+        assert run("register", models=models, output=registry) == status
+    assert "was not validated" in capsys.readouterr().err
+    assert sorted(spark.read.parquet(stored_model(registry)["saved_state"]).select("version").collect()) == [(1,), (3,)]
 
     assert run("score", **new, models=models, output=tmp_path / "trained") == 0
     assert run("score-saved", **new, **stored_model(registry), output=tmp_path / "stored") == 0
     trained, stored = (read_predictions(spark, f"{tmp_path}/{name}/predictions") for name in ("trained", "stored"))
     assert_same_rows(stored.collect(), trained.collect())
+    other_rules = write_lines(tmp_path / "other.json", ["{}"])
+    assert run("score-saved", **new, **stored_model(registry), rules=other_rules, output=tmp_path / "stored") == 1
+
+
+def test_very_many_major_cities_are_saved_whole_and_score(spark, tmp_path):
+    cities = [f"city {number:05}" for number in range(12_000)]
+    sessions = frame(spark, [session(city, geo_city=city) for city in cities], SESSION_COLUMNS)
+    hits = frame(spark, [hit(cities[0], 1)], HIT_COLUMNS)
+    state = write_feature_state(spark, sessions, hits, f"{tmp_path}/state")
+    [file] = (tmp_path / "state").glob("[!.]*")
+    assert json.loads(file.read_text(encoding="utf-8"))["major_cities"] == cities[:10_800]
+
+    tables = stored_model(tmp_path).values()
+    assert append_version(state, frame(spark, [weight("geo_city_new", 1.0, "other")], WEIGHT_COLUMNS), 0.8, *tables) == 1
+    scored = score_with_weights(spark, sessions, hits, open_saved_model(spark, *tables), str(tmp_path))
+    assert sorted(row.session_id for row in scored.where("prediction = 1").collect()) == cities[10_800:]
+
+
+def test_an_export_replaces_the_last_only_if_it_gives_the_fitted_probabilities(spark, awkward_dir, tmp_path, monkeypatch):
+    def export(period: str) -> tree_export.TreeExport:
+        return export_trees(spark, *logs(awkward_dir, period).values(), str(tmp_path), settings=BoostedTrees(trees=2))
+
+    settings = write_lines(tmp_path / "settings.json", ['{"trees": 3, "min_leaf_rows": 1}'])
+    assert run("export-trees", **logs(awkward_dir, "train"), tree_settings=settings, output=tmp_path) == 0
+    first, nodes = tree_export.latest_export(spark, str(tmp_path)), tree_export.tree_nodes
+    with monkeypatch.context() as patched, pytest.raises(StoredTableError, match="not published"):
+        patched.setattr(tree_export, "tree_nodes", lambda model: nodes(model)[:1])
+        export("new")
+    assert tree_export.latest_export(spark, str(tmp_path)) == first
+
+    second = export("new")
+    assert second.state() != first.state() and {row.tree for row in second.nodes().collect()} == {0, 1}
 
 
 def test_any_query_runs_by_name(spark, small_dir, tmp_path):

@@ -1,8 +1,9 @@
 """The queries that fit a model: their rows against SQL, and their accuracy on sessions they did not see."""
 
 import logging
+import math
 import statistics
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -13,7 +14,7 @@ from visitodds.plans.definitions import complete_sql
 from visitodds.plans.folder import DataFolder
 from visitodds.plans.scoring.queries import calibrate_probabilities, score_new_sessions
 from visitodds.plans.training import queries
-from visitodds.schema import NUMERIC_FEATURES
+from visitodds.schema import FEATURES, NUMERIC_FEATURES
 
 
 @pytest.fixture(scope="module")
@@ -59,13 +60,66 @@ def test_registered_weights_rank_new_sessions(spark, medium_dir, ask, new_outcom
     weights = queries.register_logistic_model(spark, medium_dir)
     terms = [(name, None) for name in ("intercept", *NUMERIC_FEATURES)]
     terms += ask("SELECT feature, category FROM $one_hot_categories")
-    assert_same_rows(weights.select("version", "feature", "category").collect(), [(1, *term) for term in terms])
+    [(number,)] = ask("SELECT max(version) + 1 FROM saved_state")
+    assert_same_rows(weights.select("version", "feature", "category").collect(), [(number, *term) for term in terms])
 
     data = DataFolder(spark, medium_dir)
     rows = LinearModel(weights).score(data.new_features(data.training_table().state)).collect()
     assert pairwise_auc((row.probability_of_1, new_outcomes.get(row.session_id)) for row in rows) > 0.75
 
 
+def test_training_run_returns_its_card(spark, medium_dir, training_rows):
+    [card] = queries.train_conversion_model(spark, medium_dir).collect()
+    assert list(card.asDict()) == ["version", "type", "roc_auc", "training_rows", "positive_rows"]
+    assert card.version == 1 and card.type in ("logistic", "boosted_trees") and 0.75 < card.roc_auc < 0.95
+    assert (card.training_rows, card.positive_rows) == (len(training_rows), sum(target for _, target in training_rows))
+
+
+def test_search_reaches_full_depth_and_marks_one_best(spark, small_dir):
+    rows = queries.tune_boosted_trees(spark, small_dir).collect()
+    assert list(rows[0].asDict()) == ["depth", "trees", "learning_rate", "mean_auc", "std_auc", "is_best"]
+    assert len({row[:3] for row in rows}) == len(rows) and (6, 60) in {row[:2] for row in rows}
+    assert [row.mean_auc for row in rows if row.is_best] == [max(row.mean_auc for row in rows)]
+    assert all(0.5 < row.mean_auc < 1 and 0 <= row.std_auc < 0.3 for row in rows)
+
+
+def test_explanations_add_up_to_every_prediction(spark, medium_dir, ask):
+    rows = queries.explain_tree_predictions(spark, medium_dir).collect()
+    ids = ask("SELECT session_id, client_id FROM new_sessions")
+    assert_same_rows([(*row[:2], row.feature) for row in rows], [(*pair, name) for pair in ids for name in FEATURES])
+    by_prediction = defaultdict(list)
+    for row in rows:
+        by_prediction[row[:4]].append(row.contribution)
+    for (_, _, probability, base), parts in by_prediction.items():
+        assert 1 / (1 + math.exp(-base - len(FEATURES) * statistics.fmean(parts))) == pytest.approx(probability)
+    influences = [influence for _, influence in sorted({(row.influence_rank, row.influence) for row in rows})]
+    assert len(influences) == len(FEATURES) and influences == sorted(influences, reverse=True)
+
+
+def test_exported_nodes_route_the_training_rows_as_they_say(spark, medium_dir, ask):
+    nodes = {row[:2]: row for row in queries.export_tree_model(spark, medium_dir).collect()}
+    reached, scores, encoded = Counter(), [], ask("FROM $training_design_matrix")
+    for row in encoded:
+        vector, log_odds = dict(enumerate(row[3:11])) | dict.fromkeys(row[11:], 1), 0
+        for tree in range(60):
+            node = nodes[tree, 1]
+            reached[node[:2]] += 1
+            while node.leaf_value is None:
+                node = nodes[tree, 2 * node.node + (vector.get(node.slot, 0) > node.threshold)]
+                reached[node[:2]] += 1
+            log_odds += node.leaf_value
+        scores.append((1 / (1 + math.exp(-log_odds)), row[1]))
+    assert reached == {key: node.training_rows for key, node in nodes.items()}
+    assert pairwise_auc(scores) > 0.9 and 63 < max(number for _, number in nodes) < 128
+    class_means = [statistics.fmean(chance for chance, target in scores if target == one) for one in (0, 1)]
+    assert 0.4 < statistics.fmean(class_means) < 0.6
+
+    layout = {row[0]: row for row in ask("FROM $one_hot_categories")}
+    tested = [node for node in nodes.values() if node.slot in layout]
+    assert all(node[2:5] == layout[node.slot][:3] for node in tested)
+    assert min(layout[node.slot][3] for node in tested) < 0.01 * len(encoded)
+
+
 def test_out_of_fold_scores(spark, medium_dir, training_rows):
     rows = queries.out_of_fold_scores(spark, medium_dir).collect()
     assert_same_rows([row[:2] for row in rows], training_rows)

@@ -8,6 +8,7 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,8 @@ _OPTIONS = {
     "days-per-step": {"type": int, "default": backfill.DEFAULT_DAYS_PER_STEP, "help": "most days that a stop undoes"},
     "replace": {"action": "store_true", "help": "write days again that are already done"},
     "interval": {"help": "keep running with a batch this often, such as '5 minutes' (default: drain and stop)"},
+    "hot-ids": {"nargs": "+", "metavar": "ID", "help": "sessions, such as robots, whose goal hits are spread out"},
+    "lanes": {"type": int, "help": "over how many keys to spread each (default: the shuffle partitions)"},
     "final": {"action": "store_true", "help": "after draining, also score the sessions that are still open"},
     "name": {"required": True, "choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "data": {"required": True, "help": "folder with one <table>.parquet per table"},
@@ -88,12 +91,17 @@ def _settings(spark: SparkSession, path: str | None) -> dict:
     return files.read_json(spark, path) if path else {}
 
 
+def _given_rules(spark: SparkSession, args: Namespace) -> FeatureRules | None:
+    return FeatureRules.from_json(_settings(spark, args.rules)) if args.rules else None
+
+
 def _rules(spark: SparkSession, args: Namespace) -> FeatureRules:
-    return FeatureRules.from_json(_settings(spark, args.rules)) if args.rules else DEFAULT_RULES
+    return _given_rules(spark, args) or DEFAULT_RULES
 
 
 def _model(spark: SparkSession, args: Namespace) -> SavedModel:
-    return scoring.open_saved_model(spark, args.saved_state, args.saved_weights, args.version, _rules(spark, args))
+    rules = _given_rules(spark, args)
+    return scoring.open_saved_model(spark, args.saved_state, args.saved_weights, args.version, rules)
 
 
 def _sessions(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -141,10 +149,17 @@ def _tune(spark: SparkSession, args: Namespace) -> None:
     training.tune_trees(spark, args.sessions, args.hits, args.output, _rules(spark, args), grid, args.folds)
 
 
+@_command("export-trees", "sessions", "hits", "tree-settings", "rules")
+def _export_trees(spark: SparkSession, args: Namespace) -> None:
+    """Fit boosted trees, by default 60 of depth 6, and publish them as plain tables with their feature state."""
+    settings = replace(training.FULL_DEPTH_TREES, **_settings(spark, args.tree_settings))
+    training.export_trees(spark, args.sessions, args.hits, args.output, _rules(spark, args), settings)
+
+
 @_command("scoring-table", "sessions", "hits", "state", "rules")
 def _scoring_table(spark: SparkSession, args: Namespace) -> None:
     """Build the features of new sessions under frozen lists and limits."""
-    scoring.write_scoring_table(spark, args.sessions, args.hits, args.state, args.output, _rules(spark, args))
+    scoring.write_scoring_table(spark, args.sessions, args.hits, args.state, args.output, _given_rules(spark, args))
 
 
 @_command("score", "sessions", "hits", "models")
@@ -213,10 +228,8 @@ def _rescore(spark: SparkSession, args: Namespace) -> None:
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Write scoring features into a table divided by visit day, completing the days it lacks."""
     hits = open_log(spark, args.hits, SCORING_HIT_COLUMNS, "hits", args.output)
-    state, rules = scoring.open_state(spark, args.state), _rules(spark, args)
-    backfill.backfill_features(
-        _sessions(spark, args), hits, state, args.output, rules, args.days, args.replace, args.days_per_step
-    )
+    sessions, state = _sessions(spark, args), scoring.open_state(spark, args.state, _given_rules(spark, args))
+    backfill.backfill_features(sessions, hits, state, args.output, args.days, args.replace, args.days_per_step)
 
 
 @_command("stream-behaviour", "hit-stream", "interval", "rules")
@@ -239,11 +252,12 @@ def _stream_fallback_rates(spark: SparkSession, args: Namespace) -> None:
     track_fallback_rates(_session_stream(spark, args), lists, args.output, args.interval).awaitTermination()
 
 
-@_command("stream-attribution", "session-stream", "hit-stream", "interval", "rules")
+@_command("stream-attribution", "session-stream", "hit-stream", "interval", "hot-ids", "lanes", "rules")
 def _stream_attribution(spark: SparkSession, args: Namespace) -> None:
     """Attach each goal hit to the visitor and advertising tags of its session."""
     streams = _session_stream(spark, args), _hit_stream(spark, args)
-    attribute_goals(*streams, args.output, _rules(spark, args), args.interval).awaitTermination()
+    query = attribute_goals(*streams, args.output, _rules(spark, args), args.interval, args.hot_ids, args.lanes)
+    query.awaitTermination()
 
 
 @_command("stream-scores", "session-stream", "hit-stream", "interval", *_STORED_MODEL)

@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from visitodds.config import DEFAULT_RULES, FeatureRules
 from visitodds.errors import StoredTableError
 from visitodds.functions.dates import valid_date
 from visitodds.functions.literals import is_one_of
 from visitodds.operators.behaviour import roll_up_hits
 from visitodds.operators.feature_tables import FeatureState, scoring_table
 from visitodds.sources.commits import latest_commit, publish_commit
+from visitodds.sources.state_file import fingerprint
 from visitodds.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -31,7 +31,6 @@ def backfill_features(
     hits: DataFrame,
     state: FeatureState,
     output: str,
-    rules: FeatureRules = DEFAULT_RULES,
     day_range: tuple[date, date] | None = None,
     replace: bool = False,
     days_per_step: int = DEFAULT_DAYS_PER_STEP,
@@ -42,6 +41,7 @@ def backfill_features(
     After a stop, running again completes the rest without repeating rows. ``day_range`` limits the run to
     those days, both included; without it, rows with no valid date are written too. With ``replace``, days
     in scope are written again even if they were done. A session always uses all its hits, of any date.
+    The table never mixes two states: a run under another one is refused unless it replaces every day.
     """
     spark = sessions.sparkSession
     dated = sessions.withColumn("day", _day_label(valid_date("visit_date")))
@@ -51,16 +51,21 @@ def backfill_features(
     progress = latest_commit(spark, output) or {"version": 0, "days": []}
     done = set(progress["days"])
     in_scope = {day for day in done if first <= day <= last}
+    staying = done - in_scope if replace else done
+    if staying and progress.get("state") != fingerprint(state):
+        raise StoredTableError(
+            f"{output} holds days written under another feature state. Use that state, or replace all days."
+        )
+    progress["state"] = fingerprint(state)
     pending = sorted(present if replace else present - done)
     due = dated.where(is_one_of("day", pending))
-    features = scoring_table(due, roll_up_hits(hits, rules), state, rules, keep=["visit_date"])
+    features = scoring_table(due, roll_up_hits(hits, state.rules), state, keep=["visit_date"])
 
     def record(days: set[str]) -> None:
         progress.update(version=progress["version"] + 1, days=sorted(days), schema=features.schema.jsonValue())
         publish_commit(spark, output, progress)
 
-    if replace:
-        done -= in_scope
+    done = staying
     record(done)
 
     # Rebalancing gathers each day's rows into few files, yet spreads an oversized day over several tasks.

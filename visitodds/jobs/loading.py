@@ -6,23 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitodds.operators.reshape import union_all
 from visitodds.schema import DELIVERY_COLUMNS
-from visitodds.session import in_parallel
 from visitodds.sources.deliveries import check_delivery
 from visitodds.sources.inputs import Source, open_lines
-from visitodds.sources.workspace import write_table
 
 
 def load_delivery(spark: SparkSession, kind: str, source: Source, output: str) -> DataFrame:
-    """Load ``sessions`` or ``hits`` files into ``<output>/<kind>``, and the rest into ``<output>/quarantine/<kind>``.
+    """Load ``sessions`` or ``hits`` files as the typed table ``<output>/<kind>_lines/verdict=loaded``.
 
-    A rerun replaces both.
+    Every line is parsed once and written once, under its verdict. The rejected ones are also copied to
+    ``<output>/quarantine/<kind>``, where the other jobs put theirs. A rerun replaces both.
     """
-    delivery = check_delivery(open_lines(spark, source), DELIVERY_COLUMNS[kind])
-    return in_parallel(
-        spark,
-        lambda: write_table(delivery.rows(), f"{output}/{kind}", "overwrite"),
-        lambda: write_table(delivery.quarantine(), f"{output}/quarantine/{kind}", "overwrite"),
-    )[0]
+    delivery = check_delivery(open_lines(spark, source), DELIVERY_COLUMNS[kind]).stored(f"{output}/{kind}_lines")
+    delivery.quarantine().write.parquet(f"{output}/quarantine/{kind}", mode="overwrite")
+    return delivery.rows()
 
 
 def validate_deliveries(spark: SparkSession, sessions: Source, hits: Source) -> DataFrame:

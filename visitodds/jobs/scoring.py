@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitodds.config import DEFAULT_RULES, FeatureRules
+from visitodds.config import FeatureRules
 from visitodds.models.classifiers import predict
 from visitodds.operators.behaviour import roll_up_hits
 from visitodds.operators.feature_tables import FeatureState, scoring_table
@@ -23,11 +23,16 @@ from visitodds.sources.workspace import materialize, write_table
 log = logging.getLogger(__name__)
 
 
-def open_state(spark: SparkSession, state: Source) -> FeatureState:
+def open_versions(spark: SparkSession, saved_state: Source) -> DataFrame:
+    """The table of saved versions. Older files in it may lack the column of the rules."""
+    return open_table(spark, saved_state, mergeSchema=True)
+
+
+def open_state(spark: SparkSession, state: Source, rules: FeatureRules | None = None) -> FeatureState:
     """The state in a ``.json`` file, or the one in use in a table of saved versions."""
     if isinstance(state, str) and state.endswith(".json"):
-        return load_state(spark, state)
-    return load_version(open_table(spark, state)).state
+        return load_state(spark, state).under(rules)
+    return load_version(open_versions(spark, state)).state.under(rules)
 
 
 def open_saved_model(
@@ -35,10 +40,10 @@ def open_saved_model(
     saved_state: Source,
     saved_weights: Source,
     version: int | None = None,
-    rules: FeatureRules = DEFAULT_RULES,
+    rules: FeatureRules | None = None,
 ) -> SavedModel:
     """Load one stored version, by default the one in use, and report the quality noted on its card."""
-    model = load_saved_model(open_table(spark, saved_state), open_table(spark, saved_weights), version, rules)
+    model = load_saved_model(open_versions(spark, saved_state), open_table(spark, saved_weights), version, rules)
     log.info("Scoring with saved version %d, ROC AUC on its card %s", model.version.number, model.version.card_roc_auc)
     return model
 
@@ -57,10 +62,11 @@ def _publish(scored: DataFrame, output: str) -> DataFrame:
 
 
 def write_scoring_table(
-    spark: SparkSession, sessions: Source, hits: Source, state: Source, output: str, rules: FeatureRules = DEFAULT_RULES
+    spark: SparkSession, sessions: Source, hits: Source, state: Source, output: str, rules: FeatureRules | None = None
 ) -> DataFrame:
     """Write the features of every session, under frozen lists and limits, to ``<output>/scoring_table``."""
-    rows = scoring_table(*_open_visits(spark, sessions, hits, output, rules), open_state(spark, state), rules)
+    frozen = open_state(spark, state, rules)
+    rows = scoring_table(*_open_visits(spark, sessions, hits, output, frozen.rules), frozen)
     return write_table(rows, f"{output}/scoring_table", "overwrite")
 
 
@@ -70,7 +76,7 @@ def score_with_trained_model(
     """Score with the newest model that ``train_model`` saved in ``models``, into ``<output>/predictions``."""
     model = load_model(spark, models)
     log.info("Scoring with model version %d, ROC AUC on its card %s", model.card["version"], model.card["roc_auc"])
-    features = scoring_table(*_open_visits(spark, sessions, hits, output, model.rules), model.state, model.rules)
+    features = scoring_table(*_open_visits(spark, sessions, hits, output, model.state.rules), model.state)
     return _publish(predict(model.pipeline, features), output)
 
 
@@ -87,8 +93,11 @@ def score_deliveries(spark: SparkSession, sessions: Source, hits: Source, model:
     Unlike the other jobs, this one doesn't stop for a file with an unusable header. Such files go to
     ``<output>/quarantine`` with the damaged lines. Returns each prediction with the file and line it is for.
     """
-    session_files = check_delivery(open_lines(spark, sessions), SESSION_COLUMNS)
-    hit_files = check_delivery(open_lines(spark, hits), HIT_COLUMNS)
+    session_files, hit_files = in_parallel(
+        spark,
+        lambda: check_delivery(open_lines(spark, sessions), SESSION_COLUMNS).stored(),
+        lambda: check_delivery(open_lines(spark, hits), HIT_COLUMNS).stored(),
+    )
     origin = ["file_name", "line_no"]
 
     def score() -> DataFrame:

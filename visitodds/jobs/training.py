@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitodds.config import DEFAULT_RULES, FeatureRules
 from visitodds.errors import MissingModelError
-from visitodds.models.classifiers import DEFAULT_CANDIDATES, Candidate, Logistic, fit_model, linear_terms
+from visitodds.models.classifiers import DEFAULT_CANDIDATES, BoostedTrees, Candidate, Logistic, fit_model, linear_terms
 from visitodds.models.validation import Rating, TreeGrid, best_of, cross_validate, search_trees
 from visitodds.operators.behaviour import outline_sessions, roll_up_hits
 from visitodds.operators.feature_tables import FeatureState, TrainingTable, learn_state, training_table
@@ -22,11 +22,13 @@ from visitodds.sources.inputs import Source, open_log
 from visitodds.sources.model_store import TrainedModel, load_card, load_model, save_model
 from visitodds.sources.registry import append_version
 from visitodds.sources.state_file import STATE_FILE, load_state, save_state
+from visitodds.sources.tree_export import TreeExport, latest_export, publish_export
 from visitodds.sources.workspace import write_table
 
 log = logging.getLogger(__name__)
 
 TREE_SETTINGS_FILE = "tree_settings.json"
+FULL_DEPTH_TREES = BoostedTrees(trees=60, depth=6, learning_rate=0.1)
 
 
 def _open_history(spark: SparkSession, sessions: Source, hits: Source, output: str) -> tuple[DataFrame, DataFrame]:
@@ -97,25 +99,41 @@ def train_model(
             for rating in ratings
         ],
     }
-    save_model(spark, TrainedModel(fit_model(table.rows, winner, counts), table.state, rules, card), output)
+    save_model(spark, TrainedModel(fit_model(table.rows, winner, counts), table.state, card), output)
     return load_card(spark, output)
 
 
 def register_model(spark: SparkSession, models: str, output: str) -> int:
-    """Add the newest model in ``models``, which must be logistic, to the tables of stored versions.
+    """Add the newest model in ``models``, which must be logistic and validated, to the tables of stored versions.
 
     These are ``<output>/saved_state.parquet`` and ``<output>/saved_weights.parquet``, which the incremental,
-    streaming and monitoring jobs score with. Returns the number of the new version.
+    streaming and monitoring jobs score with. Its feature rules are stored with it. Returns the new version's number.
     """
     model = load_model(spark, models)
     if model.card["type"] != Logistic.name:
         raise MissingModelError(f"The newest model under {models} is of type {model.card['type']}, not logistic.")
+    if model.card["roc_auc"] is None:
+        raise MissingModelError(f"The newest model under {models} was not validated. Train it with at least 2 folds.")
     tables = f"{output}/saved_state.parquet", f"{output}/saved_weights.parquet"
     number = append_version(model.state, linear_terms(model.pipeline), model.card["roc_auc"], *tables)
     log.info("Stored as version %d in %s", number, output)
     return number
 
 
+def export_trees(
+    spark: SparkSession,
+    sessions: Source,
+    hits: Source,
+    output: str,
+    rules: FeatureRules = DEFAULT_RULES,
+    settings: BoostedTrees = FULL_DEPTH_TREES,
+) -> TreeExport:
+    """Fit boosted trees on the history and publish them as the newest export in ``output``; return it as read back."""
+    table = _build_table(spark, sessions, hits, output, rules)
+    publish_export(fit_model(table.rows, settings), table, output)
+    return latest_export(spark, output)
+
+
 def tune_trees(
     spark: SparkSession,
     sessions: Source,

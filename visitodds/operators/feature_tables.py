@@ -7,11 +7,12 @@ and drops outliers, while scoring applies a frozen state, keeps every session an
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from visitodds.config import DEFAULT_RULES, FeatureRules
+from visitodds.errors import StoredTableError
 from visitodds.functions.dates import valid_date, valid_hour
 from visitodds.functions.devices import operating_system, screen_class, screen_pixels
 from visitodds.operators.outliers import Limits, cap_outliers, drop_outliers, learn_limits
@@ -24,10 +25,17 @@ from visitodds.sources.workspace import materialize
 
 @dataclass(frozen=True)
 class FeatureState:
-    """What training learned about the raw data and scoring must reuse unchanged."""
+    """What training learned about the raw data, and under which rules. Scoring must reuse all of it unchanged."""
 
     lists: ValueLists
     limits: Limits
+    rules: FeatureRules = DEFAULT_RULES
+
+    def under(self, rules: FeatureRules | None) -> FeatureState:
+        """The state with the rules, if any, that a user supplies for one that was stored without its own."""
+        if rules and self.rules not in (rules, DEFAULT_RULES):
+            raise StoredTableError("The feature state was learned under other rules. Leave the rules out to use those.")
+        return replace(self, rules=rules or self.rules)
 
 
 @dataclass(frozen=True)
@@ -75,7 +83,7 @@ def learn_state(sessions: DataFrame, behaviour: DataFrame, rules: FeatureRules =
         lambda: learn_value_lists(sessions, rules),
         lambda: learn_limits(sessions_with_hits(sessions, behaviour), rules),
     )
-    return FeatureState(lists, limits)
+    return FeatureState(lists, limits, rules)
 
 
 def training_table(
@@ -99,23 +107,17 @@ def training_table(
         sessions.sparkSession, join_and_find_limits, lambda: learn_value_lists(sessions, rules, listed)
     )
     rows = bucket_values(drop_outliers(labelled, limits), lists).selectExpr(*wanted)
-    return TrainingTable(rows, FeatureState(lists, limits))
+    return TrainingTable(rows, FeatureState(lists, limits, rules))
 
 
-def apply_state(
-    joined: DataFrame, state: FeatureState, rules: FeatureRules = DEFAULT_RULES, keep: Sequence[str] = ()
-) -> DataFrame:
+def apply_state(joined: DataFrame, state: FeatureState, keep: Sequence[str] = ()) -> DataFrame:
     """Ids, features and ``keep`` of sessions already joined with their behaviour, under a frozen state."""
-    described = with_calendar_features(with_device_features(joined, rules))
+    described = with_calendar_features(with_device_features(joined, state.rules))
     return cap_outliers(bucket_values(described, state.lists), state.limits).selectExpr(*ID_COLUMNS, *FEATURES, *keep)
 
 
 def scoring_table(
-    sessions: DataFrame,
-    behaviour: DataFrame,
-    state: FeatureState,
-    rules: FeatureRules = DEFAULT_RULES,
-    keep: Sequence[str] = (),
+    sessions: DataFrame, behaviour: DataFrame, state: FeatureState, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row of features per session row. Nothing is learned, so no row depends on other sessions."""
-    return apply_state(all_sessions(sessions, behaviour), state, rules, keep)
+    return apply_state(all_sessions(sessions, behaviour), state, keep)

@@ -16,10 +16,6 @@ from visitodds.operators.ranking import running_counts
 from visitodds.operators.reshape import constant_table, stack_features
 from visitodds.operators.skew import skew_join
 from visitodds.schema import AD_COLUMNS, LISTED_COLUMNS, NONE, NOT_SET, OTHER
-from visitodds.sources.workspace import materialize
-
-# Cities are kept by coverage, so their list has no fixed length. This many are held in memory.
-MAX_HELD_CITIES = 10_000
 
 # For each listed column: the feature made from it, and the bucket for unlisted values.
 _BUCKETS = {
@@ -29,35 +25,25 @@ _BUCKETS = {
     "geo_city": ("geo_city_new", OTHER),
 }
 
-LIST_ENTRY_SCHEMA = "column_name string, position bigint, value string"
-
 
 @dataclass(frozen=True)
 class ValueLists:
-    """The values that each listed column keeps.
-
-    Attributes:
-        by_column: The values of each column, most frequent first.
-        further_cities: The entries of the city list beyond ``MAX_HELD_CITIES``, if it is that long.
-    """
+    """The values that each listed column keeps, most frequent first. The list of cities has no fixed length."""
 
     by_column: Mapping[str, Sequence[str]]
-    further_cities: DataFrame | None = None
 
     def is_short(self, column: str) -> bool:
         """Whether the column's whole list can be written into a plan."""
-        is_continued = column == "geo_city" and self.further_cities is not None
-        return len(self.by_column[column]) <= MAX_INLINE_CATEGORIES and not is_continued
+        return len(self.by_column[column]) <= MAX_INLINE_CATEGORIES
 
     def entries(self, spark: SparkSession) -> DataFrame:
         """All list members as (``column_name``, ``position``, ``value``)."""
-        inline = [
+        members = [
             (column, position, value)
             for column, values in self.by_column.items()
             for position, value in enumerate(values, start=1)
         ]
-        table = constant_table(spark, inline, LIST_ENTRY_SCHEMA)
-        return table if self.further_cities is None else table.unionByName(self.further_cities)
+        return constant_table(spark, members, "column_name string, position bigint, value string")
 
 
 def listed_columns(features: Sequence[str]) -> list[str]:
@@ -104,17 +90,10 @@ def learn_value_lists(
     if not columns:
         return ValueLists({})
     kept = mark_kept_values(rank_values(sessions, columns), rules).where("kept")
-    entries = kept.select("column_name", "position", "value")
     by_column: dict[str, list[str]] = {column: [] for column in columns}
-    leading = entries.where(f"column_name != 'geo_city' OR position <= {MAX_HELD_CITIES + 1}").collect()
-    for column, _, value in sorted(leading):
+    for column, _, value in sorted(kept.select("column_name", "position", "value").collect()):
         by_column[column].append(value)
-
-    if len(by_column.get("geo_city", ())) <= MAX_HELD_CITIES:
-        return ValueLists(by_column)
-    by_column["geo_city"].pop()
-    further = entries.where(f"column_name = 'geo_city' AND position > {MAX_HELD_CITIES}")
-    return ValueLists(by_column, materialize(further, "cities"))
+    return ValueLists(by_column)
 
 
 def flag_listed_values(sessions: DataFrame, lists: ValueLists) -> DataFrame:

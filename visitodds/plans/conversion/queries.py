@@ -11,6 +11,7 @@ from visitodds.reports.conversion import (
     conversion_by_car,
     conversion_by_goal,
     conversion_by_value,
+    journeys,
 )
 
 
@@ -33,3 +34,9 @@ def car_interest_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 def goal_action_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each goal action contributes to the label."""
     return conversion_by_goal(DataFolder(spark, data_dir).hits("train"))
+
+
+def visitor_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor's visits and days until their first conversion, and the sources that brought and converted them."""
+    data = DataFolder(spark, data_dir)
+    return journeys(data.sessions("train"), data.hits("train"))

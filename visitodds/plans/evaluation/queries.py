@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitodds.operators.feature_tables import all_sessions
 from visitodds.operators.metrics import calibration_bins, confusion_by_cutoff, gains_by_decile
 from visitodds.plans.folder import DataFolder
 from visitodds.reports.model_quality import (
@@ -21,14 +20,14 @@ from visitodds.schema import NUMERIC_FEATURES
 def saved_model_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored version's exact ROC AUC beside the figure on its card, with the best one marked."""
     data = DataFolder(spark, data_dir)
-    return auc_by_version(data.labelled("new"), data.table("saved_state"), data.table("saved_weights"))
+    return auc_by_version(data.sessions("new"), data.hits("new"), data.saved_versions(), data.table("saved_weights"))
 
 
 def version_prediction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many predictions would flip, and how far scores would move, on switching to each stored version."""
     data = DataFolder(spark, data_dir)
-    joined = all_sessions(data.sessions("new"), data.behaviour("new"))
-    return changes_by_version(joined, data.table("saved_state"), data.table("saved_weights"))
+    stored = data.saved_versions(), data.table("saved_weights")
+    return changes_by_version(data.sessions("new"), data.hits("new"), *stored)
 
 
 def daily_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitodds.jobs.scoring import open_saved_model, open_state
+from visitodds.config import DEFAULT_RULES, FeatureRules
+from visitodds.jobs.scoring import open_saved_model, open_state, open_versions
 from visitodds.operators.behaviour import outline_sessions, roll_up_hits
 from visitodds.operators.feature_tables import (
     FeatureState,
@@ -58,13 +59,13 @@ class DataFolder:
     def lines(self, name: str) -> DataFrame:
         return open_lines(self.spark, self.table(name))
 
-    def behaviour(self, period: str) -> DataFrame:
+    def behaviour(self, period: str, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
         """Label and behaviour of each session of a period that has hits."""
-        return roll_up_hits(self.hits(period))
+        return roll_up_hits(self.hits(period), rules)
 
-    def labelled(self, period: str) -> DataFrame:
+    def labelled(self, period: str, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
         """The raw session rows of a period that have hits, with label and behaviour."""
-        return sessions_with_hits(self.sessions(period), self.behaviour(period))
+        return sessions_with_hits(self.sessions(period), self.behaviour(period, rules))
 
     def training_table(self, columns: Sequence[str] = FEATURES) -> TrainingTable:
         """The training rows of the history with these columns, and the state learned on the way."""
@@ -76,7 +77,11 @@ class DataFolder:
 
     def new_features(self, state: FeatureState) -> DataFrame:
         """The features of all new sessions under the given state."""
-        return scoring_table(self.sessions("new"), self.behaviour("new"), state)
+        return scoring_table(self.sessions("new"), self.behaviour("new", state.rules), state)
+
+    def saved_versions(self) -> DataFrame:
+        """The feature state of every stored version."""
+        return open_versions(self.spark, self.path("saved_state"))
 
     def saved_state(self) -> FeatureState:
         """The feature state of the stored version in use."""
@@ -86,8 +91,13 @@ class DataFolder:
         """The stored version in use."""
         return open_saved_model(self.spark, self.path("saved_state"), self.path("saved_weights"))
 
+    def new_scores(self, model: SavedModel | None = None, keep: Sequence[str] = ()) -> DataFrame:
+        """All new sessions, scored by the stored model."""
+        model = model or self.saved_model()
+        return model.score(self.sessions("new"), self.behaviour("new", model.rules), keep)
+
     def scored_outcomes(self, period: str, model: SavedModel | None = None) -> DataFrame:
         """The session rows of a period that have hits, scored by the stored model, beside what they did."""
         model = model or self.saved_model()
-        features = apply_state(self.labelled(period), model.version.state, keep=["target", "visit_date"])
+        features = apply_state(self.labelled(period, model.rules), model.version.state, keep=["target", "visit_date"])
         return model.weights.score(features)

@@ -32,17 +32,14 @@ def score_new_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prediction of the stored model with the features that raise and lower it most."""
-    data = DataFolder(spark, data_dir)
-    return strongest_reasons(data.saved_model().score(data.sessions("new"), data.behaviour("new"))).select(
+    return strongest_reasons(DataFolder(spark, data_dir).new_scores()).select(
         "session_id", "probability_of_1", "top_feature", "top_contribution", "bottom_feature", "bottom_contribution"
     )
 
 
 def daily_top_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten highest-scoring visitors who have not converted, for follow-up advertising."""
-    data = DataFolder(spark, data_dir)
-    scored = data.saved_model().score(data.sessions("new"), data.behaviour("new"), keep=["visit_date", "target"])
-    return top_leads(scored)
+    return top_leads(DataFolder(spark, data_dir).new_scores(keep=["visit_date", "target"]))
 
 
 def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,5 +47,5 @@ def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     model = data.saved_model()
     calibration = learn_calibration(data.scored_outcomes("train", model))
-    calibrated = calibration.apply(model.score(data.sessions("new"), data.behaviour("new")))
+    calibrated = calibration.apply(data.new_scores(model))
     return calibrated.select(*ID_COLUMNS, "probability_of_1", "calibrated_probability")

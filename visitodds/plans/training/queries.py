@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitodds.jobs.training import register_model, train_model, tune_trees
+from visitodds.jobs.training import export_trees, register_model, train_model, tune_trees
 from visitodds.models.classifiers import DEFAULT_CANDIDATES, BoostedTrees, Logistic, coefficients, fit_model, predict
 from visitodds.models.trees import attribute_predictions
 from visitodds.models.validation import backtest_by_month, best_of, cross_validate, score_holdout, score_out_of_fold
@@ -62,11 +62,22 @@ def train_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weights of a freshly trained logistic model, as read back from the tables of stored versions."""
-    models, registry = scratch_path(spark, "model"), scratch_path(spark, "registry")
-    train_model(spark, *DataFolder(spark, data_dir).log_paths("train"), models, candidates=[Logistic()])
-    register_model(spark, models, registry)
-    return DataFolder(spark, registry).table("saved_weights")
+    """The weights of a freshly trained logistic model, as read back after it has joined the stored versions.
+
+    The data folder stays as it is; the version is added to a copy of its two tables.
+    """
+    data, registry = DataFolder(spark, data_dir), DataFolder(spark, scratch_path(spark, "registry"))
+    data.saved_versions().write.parquet(registry.path("saved_state"))
+    data.table("saved_weights").write.parquet(registry.path("saved_weights"))
+    models = scratch_path(spark, "model")
+    train_model(spark, *data.log_paths("train"), models, candidates=[Logistic()])
+    number = register_model(spark, models, registry.root)
+    return registry.table("saved_weights").where(f"version = {number}")
+
+
+def export_tree_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes of 60 boosted trees of depth 6, as read back from an export that any SQL engine can score with."""
+    return export_trees(spark, *DataFolder(spark, data_dir).log_paths("train"), scratch_path(spark, "export")).nodes()
 
 
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,6 +111,43 @@ def conversion_by_goal(hits: DataFrame, rules: FeatureRules = DEFAULT_RULES) ->
     )
 
 
+def journeys(sessions: DataFrame, hits: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
+    """Per visitor: visits and conversions, the source that brought them, and the way to their first conversion.
+
+    Visits go by date and visit number, unknown ones last, then by id; of a repeated id, the first row counts. Both
+    firsts are minima and the position is a count, so no visitor's rows are ever gathered or sorted in one task.
+    """
+    known = fill_ad_tags(sessions.where("client_id IS NOT NULL AND session_id IS NOT NULL"))
+    place = "struct(day IS NULL, day, visit_number IS NULL, visit_number, session_id, utm_source)"
+    visits = known.withColumn("day", valid_date("visit_date")).groupBy("client_id", "session_id")
+    converting = goal_hits(hits, rules).selectExpr("session_id", "true AS converted").distinct()
+    visits = skew_join(visits.agg(F.expr(f"min({place}) AS place")), converting, "session_id", "left", sample=known)
+    visits = materialize(visits.drop("session_id"), "visits")
+
+    first_conversions = visits.where("converted").groupBy("client_id").agg(F.min("place").alias("goal"))
+    visitors = (
+        skew_join(visits, first_conversions, "client_id", "left")
+        .groupBy("client_id")
+        .agg(
+            F.expr("count(*) AS visits"),
+            F.expr("count(converted) AS conversions"),
+            F.expr("min(place) AS first"),
+            F.expr("min(goal) AS goal"),
+            F.expr("nullif(count_if(place <= goal), 0) AS visits_to_convert"),
+        )
+    )
+    return visitors.selectExpr(
+        "client_id",
+        "visits",
+        "conversions",
+        "first.day AS first_date",
+        "first.utm_source AS first_source",
+        "goal.utm_source AS converting_source",
+        "visits_to_convert",
+        "datediff(goal.day, first.day) AS days_to_convert",
+    )
+
+
 def top_leads(scored: DataFrame, per_day: int = 10) -> DataFrame:
     """Each day's highest-scoring visitors among those who have not converted on any day.
 

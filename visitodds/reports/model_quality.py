@@ -2,40 +2,66 @@
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitodds.config import DEFAULT_RULES, FeatureRules
 from visitodds.models.linear import LinearModel
-from visitodds.operators.feature_tables import apply_state
+from visitodds.operators.behaviour import roll_up_hits
+from visitodds.operators.feature_tables import all_sessions, apply_state, sessions_with_hits
 from visitodds.operators.metrics import roc_auc, roc_auc_with_error
 from visitodds.operators.reshape import constant_table, stack_features, union_all
 from visitodds.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
-from visitodds.sources.registry import all_versions, load_saved_model, load_weights
+from visitodds.sources.registry import SavedVersion, load_saved_model, load_weights, versions_in_groups
 from visitodds.sources.workspace import materialize
 
 _ALL_FEATURES = "all"
 _ERRORS_FOR_95_PERCENT = 1.96
+_VERSIONS_AT_ONCE = 4
 
 
-def _scored_by_every_version(
-    joined: DataFrame, saved_state: DataFrame, saved_weights: DataFrame, rules: FeatureRules, keep: str
+def _summarise_every_version(
+    joined_under: Callable[[FeatureRules], DataFrame],
+    saved_state: DataFrame,
+    saved_weights: DataFrame,
+    keep: str,
+    summarise: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """The join with the hits is shared; each version applies its own lists, limits and weights to it."""
-    joined = materialize(joined, "joined")
-    scores = [joined.selectExpr("0L AS version", "0 AS prediction", "0D AS probability_of_1", keep).limit(0)]
-    for version in all_versions(saved_state):
-        scored = load_weights(saved_weights, version.number).score(apply_state(joined, version.state, rules, [keep]))
-        scores.append(scored.selectExpr(f"{version.number}L AS version", "prediction", "probability_of_1", keep))
-    return union_all(scores)
+    """Let each version apply its own rules, lists, limits and weights, and reduce the scores to a row per version.
 
+    Versions with equal rules share one join with the hits. They are scored a few at a time, so that no plan grows
+    with their number.
+    """
+    joined = functools.cache(lambda rules: materialize(joined_under(rules), "joined"))
 
-def auc_by_version(
-    labelled: DataFrame, saved_state: DataFrame, saved_weights: DataFrame, rules: FeatureRules = DEFAULT_RULES
-) -> DataFrame:
-    """Every saved version's ROC AUC on ``sessions_with_hits``, beside the figure on its card."""
-    scores = _scored_by_every_version(labelled, saved_state, saved_weights, rules, keep="target")
-    rated = saved_state.join(roc_auc(scores, groups=["version"]), "version", "left")
+    def scores(version: SavedVersion) -> DataFrame:
+        features = apply_state(joined(version.state.rules), version.state, [keep])
+        scored = load_weights(saved_weights, version.number).score(features)
+        return scored.selectExpr(f"{version.number}L AS version", "prediction", "probability_of_1", keep)
+
+    summaries: list[DataFrame] = []
+    for versions in versions_in_groups(saved_state, _VERSIONS_AT_ONCE):
+        if summaries:
+            summaries = [materialize(union_all(summaries), "versions")]
+        summaries.append(summarise(union_all(map(scores, versions))))
+    if summaries:
+        return union_all(summaries)
+    nothing = joined_under(DEFAULT_RULES).limit(0)
+    return summarise(nothing.selectExpr("0L AS version", "0 AS prediction", "0D AS probability_of_1", keep))
+
+
+def auc_by_version(sessions: DataFrame, hits: DataFrame, saved_state: DataFrame, saved_weights: DataFrame) -> DataFrame:
+    """Every saved version's ROC AUC on the sessions with hits, beside the figure on its card."""
+
+    def labelled(rules: FeatureRules) -> DataFrame:
+        return sessions_with_hits(sessions, roll_up_hits(hits, rules))
+
+    rate = functools.partial(roc_auc, groups=["version"])
+    measured = _summarise_every_version(labelled, saved_state, saved_weights, "target", rate)
+    rated = saved_state.select("version", "card_roc_auc").join(measured, "version", "left")
     leader = F.row_number().over(Window.orderBy(F.desc_nulls_last("roc_auc"), "version")) == 1
     return rated.withColumn("is_best", leader & F.col("roc_auc").isNotNull()).selectExpr(
         "version", "coalesce(n, 0) AS n", "coalesce(positives, 0) AS positives", "roc_auc", "card_roc_auc", "is_best"
@@ -43,16 +69,24 @@ def auc_by_version(
 
 
 def changes_by_version(
-    joined: DataFrame, saved_state: DataFrame, saved_weights: DataFrame, rules: FeatureRules = DEFAULT_RULES
+    sessions: DataFrame, hits: DataFrame, saved_state: DataFrame, saved_weights: DataFrame
 ) -> DataFrame:
-    """How the predictions for ``all_sessions`` would change if each saved version replaced the one in use.
+    """How the predictions for all sessions would change if each saved version replaced the one in use.
 
     A row carries its current score along, so repeated and null ids need no key to be compared by.
     """
-    in_use = load_saved_model(saved_state, saved_weights, rules=rules)
-    features = apply_state(joined.withColumn("raw", F.struct("*")), in_use.version.state, rules, keep=["raw"])
-    current = in_use.weights.score(features).selectExpr("raw.*", "struct(prediction, probability_of_1) AS in_use")
-    scores = _scored_by_every_version(current, saved_state, saved_weights, rules, keep="in_use")
+    in_use = load_saved_model(saved_state, saved_weights)
+    behaviour = functools.cache(lambda rules: materialize(roll_up_hits(hits, rules), "behaviour"))
+    scored = in_use.score(sessions.withColumn("raw", F.struct("*")), behaviour(in_use.rules), keep=["raw"])
+    current = materialize(scored.selectExpr("raw.*", "struct(prediction, probability_of_1) AS in_use"), "current")
+
+    def joined(rules: FeatureRules) -> DataFrame:
+        return all_sessions(current, behaviour(rules))
+
+    return _summarise_every_version(joined, saved_state, saved_weights, "in_use", _count_changes)
+
+
+def _count_changes(scores: DataFrame) -> DataFrame:
     return scores.groupBy("version").agg(
         F.expr("count(*) AS sessions"),
         F.expr("count_if(prediction = 1) AS flagged"),

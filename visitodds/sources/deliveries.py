@@ -8,23 +8,36 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitodds.functions.csv_fields import null_if_missing, split_fields, unquoted_sql, whole_number
-from visitodds.operators.reshape import with_costly_column
+from visitodds.operators.reshape import constant_table, union_all, with_costly_column
 from visitodds.operators.skew import reusable, skew_join
 from visitodds.schema import Columns
-from visitodds.sources.workspace import materialize
+from visitodds.sources.workspace import materialize, scratch_path
+
+EMPTY_FILE, NOT_CSV = "file is empty", "file name doesn't end in .csv"
+_PACKINGS = ("", ".gz", ".bz2", ".deflate", ".lz4", ".snappy", ".zst")
+
+
+def is_csv_name(name: str) -> bool:
+    """Whether a file name ends in ``.csv``, in any case, perhaps followed by the ending of a compression."""
+    return any(name.endswith(ending) and name.removesuffix(ending).lower().endswith(".csv") for ending in _PACKINGS)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of a CSV file, or of all ``*.csv`` files below a folder, compressed or not.
+    """The numbered lines of a CSV file, or of all CSV files below a folder, compressed or not.
+
+    Any other file, and any without a line, is not read but gets one empty line with a ``file_problem``. Only names
+    that start with a dot or an underscore are passed over, as everywhere in Spark.
 
     A large file is read in splits. Each split counts its own lines, and is then shifted by the length of those
     before it. So no file has to pass through a single task, and the lines are never sorted.
     """
-    text = spark.read.text(path, pathGlobFilter="*.csv*", recursiveFileLookup=True).selectExpr(
+    listed = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    endings = f"*.[cC][sS][vV]{{{','.join(_PACKINGS)}}}"
+    text = spark.read.text(path, pathGlobFilter=endings, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS counter",
@@ -35,8 +48,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = counted.groupBy("file_name", "split").agg(F.count("*").alias("n"), F.min("counter").alias("first"))
     lines_before = F.sum("n").over(Window.partitionBy("file_name").orderBy("split")) - F.col("n")
     shifts = splits.select("file_name", "split", (lines_before + 1 - F.col("first")).alias("shift"))
-    shifted = counted.join(reusable(shifts, "splits"), ["file_name", "split"])
-    return shifted.selectExpr("file_name", "counter + shift AS line_no", "line")
+    shifts = materialize(shifts, "splits")
+    lines = counted.join(shifts, ["file_name", "split"]).selectExpr("file_name", "counter + shift AS line_no", "line")
+
+    problems = [(name, EMPTY_FILE if is_csv_name(name) else NOT_CSV) for name in listed]
+    files = constant_table(spark, problems, "file_name string, file_problem string")
+    unread = files.join(shifts, _comparable(files.file_name) == _comparable(shifts.file_name), "anti")
+    if unread.isEmpty():
+        return lines
+    return union_all([lines, unread.selectExpr("*", "1L AS line_no", "'' AS line")])
+
+
+def _comparable(address: Column) -> Column:
+    """Spark writes the slashes after a scheme now with an empty host between them, now without."""
+    return F.regexp_replace(address, "^([^/]*:)/+", "$1/")
 
 
 @dataclass(frozen=True)
@@ -46,26 +71,32 @@ class Delivery:
     checked: DataFrame
     columns: Columns
 
-    def stored(self) -> Delivery:
-        """The same delivery parsed once and written down, for jobs that read it several times."""
-        return replace(self, checked=materialize(self.checked, "delivery"))
+    def stored(self, path: str | None = None) -> Delivery:
+        """The same delivery parsed once, in one write that is divided by ``verdict`` and replaces what was at the path.
+
+        Without a path, it goes to a scratch table.
+        """
+        spark = self.checked.sparkSession
+        path = path or scratch_path(spark, "delivery")
+        self.checked.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partitionBy="verdict")
+        return replace(self, checked=spark.read.schema(self.checked.schema).parquet(path))
 
     def rows(self) -> DataFrame:
         """The typed rows, each with the file and line it came from."""
-        return self.checked.where("is_data AND reason IS NULL").selectExpr("file_name", "line_no", *self.columns)
+        return self.checked.where("verdict = 'loaded'").selectExpr("file_name", "line_no", *self.columns)
 
     def quarantine(self) -> DataFrame:
         """Bad lines, and all lines of refused files with their headers, each with the reason."""
-        rejected = self.checked.where("reason IS NOT NULL AND (is_data OR line_no = 1)")
-        return rejected.select("file_name", "line_no", "line", "reason")
+        return self.checked.where("verdict = 'quarantined'").select("file_name", "line_no", "line", "reason")
 
-    def refused_files(self) -> DataFrame:
-        """(``file_name``, ``reason``) of the files whose header is unusable."""
-        return self.checked.where("refused").select("file_name", "reason").distinct()
+    def unusable_headers(self) -> DataFrame:
+        """(``file_name``, ``reason``) of the CSV files that have lines but were refused."""
+        refused = self.checked.where("refused AND verdict != 'loaded'").select("file_name", "reason").distinct()
+        return refused.where(~F.col("reason").isin(EMPTY_FILE, NOT_CSV))
 
     def file_report(self) -> DataFrame:
         """Per file: whether it was refused, and what became of its data lines."""
-        loaded = "is_data AND reason IS NULL"
+        loaded = "verdict = 'loaded'"
         return self.checked.groupBy("file_name").agg(
             F.expr("bool_or(refused) AS refused"),
             F.expr("count_if(is_data) AS data_lines"),
@@ -88,6 +119,7 @@ def check_delivery(lines: DataFrame, columns: Columns, require_id: bool = False)
     headers = reusable(_headers(lines, columns).hint("rebalance"), "headers")
     bound = skew_join(lines, headers, "file_name", "left")
     split = with_costly_column(bound, "fields", split_fields("line")).withColumn("line_size", F.array_size("fields"))
+    file_problem = "file_problem" if "file_problem" in lines.columns else "NULL"
     raw = split.selectExpr(
         "file_name",
         "line_no",
@@ -95,7 +127,7 @@ def check_delivery(lines: DataFrame, columns: Columns, require_id: bool = False)
         "line_no != 1 AND line != '' AS is_data",
         "header_problem IS NOT NULL OR has_header IS NULL AS refused",
         "line_size < header_size AS is_short",
-        """CASE WHEN has_header IS NULL THEN 'file has no header'
+        f"""CASE WHEN has_header IS NULL THEN coalesce({file_problem}, 'file has no header')
                 WHEN header_problem IS NOT NULL THEN header_problem
                 WHEN line_size <= header_size THEN NULL
                 WHEN line_size IS NULL THEN 'invalid quoting'
@@ -114,7 +146,11 @@ def check_delivery(lines: DataFrame, columns: Columns, require_id: bool = False)
     for name, number in counters.items():
         unreadable |= F.col(name).isNotNull() & number.isNull()
     rejected_text = F.expr("if(reason IS NULL, NULL, line)")
-    return Delivery(text.withColumns({"has_bad_number": unreadable, "line": rejected_text, **counters}), columns)
+    verdict = """CASE WHEN is_data AND reason IS NULL THEN 'loaded'
+                      WHEN reason IS NOT NULL AND (is_data OR line_no = 1) THEN 'quarantined'
+                      ELSE 'skipped' END"""
+    judged = {"has_bad_number": unreadable, "line": rejected_text, **counters, "verdict": F.expr(verdict)}
+    return Delivery(text.withColumns(judged), columns)
 
 
 def _headers(lines: DataFrame, columns: Columns) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from visitodds.errors import MissingColumnsError
 from visitodds.schema import LINE_COLUMNS, Columns
 from visitodds.sources import files
-from visitodds.sources.deliveries import check_delivery, read_lines
+from visitodds.sources.deliveries import check_delivery, is_csv_name, read_lines
 
 # A DataFrame, "table:<name>" for a catalog table, or the path of Parquet or headed CSV files.
 Source = DataFrame | str
@@ -35,18 +35,18 @@ def select_columns(table: DataFrame, columns: Columns, what: str) -> DataFrame:
     )
 
 
-def open_table(spark: SparkSession, source: Source) -> DataFrame:
+def open_table(spark: SparkSession, source: Source, **parquet_options: bool) -> DataFrame:
     """A DataFrame as it is, a catalog table, or Parquet files."""
     if isinstance(source, DataFrame):
         return source
     if source.startswith(_CATALOG_PREFIX):
         return spark.table(source.removeprefix(_CATALOG_PREFIX))
-    return spark.read.parquet(source)
+    return spark.read.parquet(source, **parquet_options)
 
 
 def open_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Delivered lines, from CSV files or from a table that already holds them line by line."""
-    if _form_of(spark, source) in ("csv", "empty folder"):
+    if _form_of(spark, source) != "table":
         return read_lines(spark, source)
     return select_columns(open_table(spark, source), LINE_COLUMNS, "delivery")
 
@@ -54,30 +54,28 @@ def open_lines(spark: SparkSession, source: Source) -> DataFrame:
 def open_log(spark: SparkSession, source: Source, columns: Columns, what: str, output: str) -> DataFrame:
     """The declared columns of a session or hit log.
 
-    A table or CSV file that lacks one stops the job. Damaged CSV lines don't: they are left out and
-    written to ``<output>/quarantine/<what>``.
+    A table or CSV file that lacks one stops the job. Damaged CSV lines don't, nor do empty files and those with
+    another ending: they are left out and written to ``<output>/quarantine/<what>``.
     """
     if _form_of(spark, source) != "csv":
         return select_columns(open_table(spark, source), columns, what)
     delivery = check_delivery(read_lines(spark, source), columns).stored()
-    refused = delivery.refused_files().select(F.min(F.struct("file_name", "reason"))).first()[0]
+    refused = delivery.unusable_headers().select(F.min(F.struct("file_name", "reason"))).first()[0]
     if refused:
         raise MissingColumnsError(f"The {what} file {refused.file_name} cannot be read: {refused.reason}.")
     delivery.quarantine().write.mode("overwrite").parquet(f"{output}/quarantine/{what}")
     return delivery.rows()
 
 
-def _form_of(spark: SparkSession, source: Source) -> Literal["csv", "table", "empty folder"]:
+def _form_of(spark: SparkSession, source: Source) -> Literal["csv", "table", "unknown"]:
     """Told by the first file with a known ending, or by the source itself if it is a pattern such as ``*.csv``."""
     if isinstance(source, DataFrame) or source.startswith(_CATALOG_PREFIX):
         return "table"
-    form = "empty folder"
     for name in files.file_names(spark, source) if files.exists(spark, source) else [source.rpartition("/")[2]]:
         if name.startswith((".", "_")):
             continue
-        if ".parquet" in name:
+        if name.endswith(".parquet"):
             return "table"
-        if ".csv" in name:
+        if is_csv_name(name):
             return "csv"
-        form = "table"
-    return form
+    return "unknown"

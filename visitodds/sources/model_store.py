@@ -18,11 +18,10 @@ from visitodds.sources.state_file import STATE_FILE, load_state, save_state
 
 @dataclass(frozen=True)
 class TrainedModel:
-    """A fitted pipeline, the state and rules of the features it was fitted on, and its card."""
+    """A fitted pipeline, the state of the features it was fitted on, and its card."""
 
     pipeline: PipelineModel
     state: FeatureState
-    rules: FeatureRules
     card: Mapping[str, Any]
 
 
@@ -37,7 +36,8 @@ def save_model(spark: SparkSession, model: TrainedModel, root: str) -> None:
     folder = fresh_folder("models", version)
     model.pipeline.save(f"{root}/{folder}/pipeline")
     save_state(spark, model.state, f"{root}/{folder}/{STATE_FILE}")
-    publish_commit(spark, root, {**model.card, "version": version, "folder": folder, "rules": asdict(model.rules)})
+    card = {**model.card, "version": version, "folder": folder, "rules": asdict(model.state.rules)}
+    publish_commit(spark, root, card)
 
 
 def load_card(spark: SparkSession, root: str) -> dict[str, Any]:
@@ -52,5 +52,5 @@ def load_model(spark: SparkSession, root: str) -> TrainedModel:
     """The newest version."""
     card = load_card(spark, root)
     folder = f"{root}/{card['folder']}"
-    state = load_state(spark, f"{folder}/{STATE_FILE}")
-    return TrainedModel(PipelineModel.load(f"{folder}/pipeline"), state, FeatureRules.from_json(card["rules"]), card)
+    state = load_state(spark, f"{folder}/{STATE_FILE}").under(FeatureRules.from_json(card["rules"]))
+    return TrainedModel(PipelineModel.load(f"{folder}/pipeline"), state, card)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from visitodds.config import DEFAULT_RULES, FeatureRules
+from visitodds.config import FeatureRules
 from visitodds.errors import MissingModelError, StoredTableError
 from visitodds.models.linear import TERM_COLUMNS, LinearModel
 from visitodds.operators.feature_tables import FeatureState, scoring_table
@@ -16,7 +16,7 @@ from visitodds.operators.reshape import constant_table
 from visitodds.schema import Columns, ddl
 from visitodds.sources import files
 from visitodds.sources.inputs import require_columns
-from visitodds.sources.state_file import STATE_FIELDS, state_from_record, state_to_record
+from visitodds.sources.state_file import RULES_FIELD, STATE_FIELDS, state_from_record, state_to_record
 
 _STATE_COLUMNS: Columns = {"version": "bigint", **STATE_FIELDS, "card_roc_auc": "double"}
 
@@ -36,11 +36,15 @@ class SavedModel:
 
     version: SavedVersion
     weights: LinearModel
-    rules: FeatureRules = DEFAULT_RULES
+
+    @property
+    def rules(self) -> FeatureRules:
+        """The rules that the version was trained under; roll its hits up by these."""
+        return self.version.state.rules
 
     def score(self, sessions: DataFrame, behaviour: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Every session row with its features, their contributions, ``probability_of_1`` and ``prediction``."""
-        return self.weights.score(scoring_table(sessions, behaviour, self.version.state, self.rules, keep))
+        return self.weights.score(scoring_table(sessions, behaviour, self.version.state, keep))
 
 
 def _checked(saved_state: DataFrame) -> DataFrame:
@@ -52,9 +56,12 @@ def _as_version(row: Row) -> SavedVersion:
     return SavedVersion(row.version, state_from_record(row.asDict(recursive=True)), row.card_roc_auc)
 
 
-def all_versions(saved_state: DataFrame) -> list[SavedVersion]:
-    """Every stored version, in no particular order."""
-    return [_as_version(row) for row in _checked(saved_state).collect()]
+def versions_in_groups(saved_state: DataFrame, size: int) -> Iterator[list[SavedVersion]]:
+    """Every stored version in ascending order, with the lists of only ``size`` of them loaded at a time."""
+    remaining = _checked(saved_state)
+    while rows := remaining.orderBy("version").take(size):
+        yield list(map(_as_version, rows))
+        remaining = saved_state.where(F.col("version") > rows[-1].version)
 
 
 def load_version(saved_state: DataFrame, number: int | None = None) -> SavedVersion:
@@ -80,26 +87,27 @@ def load_weights(saved_weights: DataFrame, number: int) -> LinearModel:
 
 
 def load_saved_model(
-    saved_state: DataFrame, saved_weights: DataFrame, number: int | None = None, rules: FeatureRules = DEFAULT_RULES
+    saved_state: DataFrame, saved_weights: DataFrame, number: int | None = None, rules: FeatureRules | None = None
 ) -> SavedModel:
-    """State and weights of one and the same version, by default the one in use. Both must exist."""
+    """State and weights of one and the same version, by default the one in use. Both must exist.
+
+    A version brings its own rules; ``rules`` is for those that another program stored without any.
+    """
     version = load_version(saved_state, number)
     weights = load_weights(saved_weights, version.number)
     if weights.is_empty and _terms(saved_weights, version.number).isEmpty():
         raise MissingModelError(f"There are no saved weights of version {version.number}.")
-    return SavedModel(version, weights, rules)
+    return SavedModel(replace(version, state=version.state.under(rules)), weights)
 
 
 def append_version(
-    state: FeatureState, terms: DataFrame, card_roc_auc: float | None, state_folder: str, weights_folder: str
+    state: FeatureState, terms: DataFrame, card_roc_auc: float, state_folder: str, weights_folder: str
 ) -> int:
     """Add a model to two folders of Parquet files as the version in use, and return its number.
 
     The state row is written last, because readers go by it. Weights that a stopped run left without one
     are never used, and their number is not given out again. Only one run at a time may add a version.
     """
-    if state.lists.further_cities is not None:
-        raise StoredTableError("The list of major cities is too long for one row of the state table.")
     spark = terms.sparkSession
     existing = [folder for folder in (state_folder, weights_folder) if files.exists(spark, folder)]
     taken = spark.read.schema("version bigint").parquet(*existing)
@@ -107,6 +115,6 @@ def append_version(
 
     terms.selectExpr(f"{number}L AS version", *TERM_COLUMNS).write.parquet(weights_folder, mode="append")
     record = {"version": number, **state_to_record(state), "card_roc_auc": card_roc_auc}
-    state_row = constant_table(spark, [[record[name] for name in _STATE_COLUMNS]], ddl(_STATE_COLUMNS))
-    state_row.write.parquet(state_folder, mode="append")
+    columns = {**_STATE_COLUMNS, RULES_FIELD: "string"}
+    constant_table(spark, [list(map(record.get, columns))], ddl(columns)).write.parquet(state_folder, mode="append")
     return number

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-import uuid
+import hashlib
+import json
 from collections.abc import Mapping
+from dataclasses import asdict
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from visitodds.config import DEFAULT_RULES, FeatureRules
 from visitodds.errors import MissingModelError
 from visitodds.operators.feature_tables import FeatureState
-from visitodds.operators.value_lists import LIST_ENTRY_SCHEMA, ValueLists
+from visitodds.operators.value_lists import ValueLists
 from visitodds.schema import AD_COLUMNS, Columns, ddl
 from visitodds.sources import files
 
@@ -26,43 +29,43 @@ STATE_FIELDS: Columns = {
     **dict.fromkeys(_LIMITS.values(), "double"),
 }
 
-# Present only if the city list is too long for memory: the suffix of the table that continues it.
-_FURTHER_CITIES = "further_cities"
+# Present only where the rules aren't the default ones: those rules, as JSON text.
+RULES_FIELD = "feature_rules"
 
 
 def state_to_record(state: FeatureState) -> dict[str, Any]:
-    """The lists and limits under their stored names."""
+    """The lists, limits and rules under their stored names. Every list is whole, however long."""
     lists = state.lists.by_column
     return {
         _AD_LISTS: {column: list(lists[column]) for column in AD_COLUMNS},
         **{field: list(lists[column]) for column, field in _OTHER_LISTS.items()},
         **{field: state.limits[feature] for feature, field in _LIMITS.items()},
+        **({} if state.rules == DEFAULT_RULES else {RULES_FIELD: json.dumps(asdict(state.rules))}),
     }
 
 
-def state_from_record(record: Mapping[str, Any], further_cities: DataFrame | None = None) -> FeatureState:
+def state_from_record(record: Mapping[str, Any]) -> FeatureState:
     """The inverse of ``state_to_record``. A null list counts as an empty one."""
     ad_lists = record[_AD_LISTS] or {}
     lists = {column: ad_lists.get(column) or [] for column in AD_COLUMNS}
     lists |= {column: record[field] or [] for column, field in _OTHER_LISTS.items()}
     limits = {feature: record[field] for feature, field in _LIMITS.items()}
-    return FeatureState(ValueLists(lists, further_cities), limits)
+    rules = FeatureRules.from_json(json.loads(record.get(RULES_FIELD) or "{}"))
+    return FeatureState(ValueLists(lists), limits, rules)
+
+
+def fingerprint(state: FeatureState) -> str:
+    """A digest that two states share only if they give the same features."""
+    return hashlib.sha256(json.dumps([state_to_record(state), asdict(state.rules)]).encode()).hexdigest()
 
 
 def save_state(spark: SparkSession, state: FeatureState, path: str) -> None:
-    """Write the state to a JSON file, replacing an earlier one."""
-    record = state_to_record(state)
-    if state.lists.further_cities is not None:
-        record[_FURTHER_CITIES] = f".cities-{uuid.uuid4().hex[:12]}"
-        state.lists.further_cities.write.parquet(path + record[_FURTHER_CITIES])
-    files.write_json(spark, path, record)
+    """Write the state to one self-contained JSON file, replacing an earlier one."""
+    files.write_json(spark, path, state_to_record(state))
 
 
 def load_state(spark: SparkSession, path: str) -> FeatureState:
     """Read a state written by ``save_state``."""
     if not files.exists(spark, path):
         raise MissingModelError(f"There is no saved feature state at {path}.")
-    record = files.read_json(spark, path)
-    if _FURTHER_CITIES not in record:
-        return state_from_record(record)
-    return state_from_record(record, spark.read.schema(LIST_ENTRY_SCHEMA).parquet(path + record[_FURTHER_CITIES]))
+    return state_from_record(files.read_json(spark, path))
