@@ -94,7 +94,7 @@ ARCHIVED_PAGES = """
 WITH payloads AS (
     SELECT page_id, coalesce(html, '') AS payload,
         if(strlen(payload) >= 1000, nullif(max(page_id) OVER (PARTITION BY html), page_id), NULL) AS refers_to
-    FROM pages)
+    FROM (SELECT page_id, html FROM pages))
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
     if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to, NULL::VARCHAR AS error
 FROM payloads

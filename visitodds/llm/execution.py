@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitodds.llm.arrays import portions, runs
+from visitodds.session import set_default
 from visitodds.sources.shipping import ship_package
 from visitodds.sources.workspace import materialize
 
@@ -23,8 +24,7 @@ Batches = Iterable[pa.RecordBatch]
 def prepare_workers(spark: SparkSession) -> None:
     """Give Python workers this package and, unless the session has its own size for them, small batches."""
     ship_package(spark)
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    set_default(spark, _BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
 def checkpoint(rows: DataFrame, purpose: str) -> DataFrame:

@@ -7,7 +7,14 @@ from collections.abc import Iterator
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # The ways in which a one-line notice names a licence.
-_PHRASES = ("{}", "Licensed under the {}", "Released under the {}", "This work is licensed under the {}")
+_PHRASES = (
+    "{}",
+    "Licensed under {}",
+    "Licensed under the {}",
+    "Released under the {}",
+    "Distributed under the terms of the {}",
+    "This work is licensed under the {}",
+)
 
 # The usual names and titles of each licence.
 _NAMES = {
@@ -69,6 +76,7 @@ def _templates() -> Iterator[tuple[str, str]]:
         names[identifier] = (f"{name}, version {version}", f"{name} v{float(version)}", f"{short}v{version}")
         yield identifier, f"{name} Version {version}, {date}"
         yield identifier, _GNU_GRANT.format(name, version)
+        yield from ((identifier, f"SPDX-License-Identifier: {identifier}-{scope}") for scope in ("only", "or-later"))
     for elements in _COMMONS:
         spelled = "-".join(_ELEMENTS[element] for element in elements.split("-"))
         names[f"CC-{elements}-4.0"] = (f"CC {elements} 4.0", f"Creative Commons {spelled} 4.0 International License")

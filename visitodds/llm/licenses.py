@@ -84,12 +84,20 @@ class TemplateIndex:
         return cosines.round(9)
 
     def match(self, text: str) -> tuple[str, float] | None:
-        """The licence and cosine of the text's best notice. A grant beats reserved rights, and ties go by name."""
-        best = np.zeros(len(self.licenses))
+        """The licence that a text states, and the highest cosine of any of its notices to that licence.
+
+        Each notice goes to its nearest template, if that is near enough. The longest such notice decides, since one
+        licence may be part of another, but any grant beats reserved rights. Ties go by name.
+        """
+        found = []
         for passage in set(notices(text)):
-            np.maximum(best, self.cosines(passage), out=best)
-        found = [(self.licenses[number], best[number]) for number in np.flatnonzero(best >= self._min_similarity)]
-        return min(found, key=lambda match: (match[0] == RIGHTS_RESERVED, -match[1]), default=None)
+            cosines = self.cosines(passage)
+            if cosines.max(initial=-1) >= self._min_similarity:
+                found.append((self.licenses[cosines.argmax()], len(passage), cosines.max()))
+        if not found:
+            return None
+        stated, _, _ = min(found, key=lambda match: (match[0] == RIGHTS_RESERVED, -match[1], match[0]))
+        return stated, max(cosine for name, _, cosine in found if name == stated)
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """``match`` for a batch."""

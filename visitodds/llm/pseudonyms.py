@@ -137,7 +137,7 @@ DEFAULT_FORMATS = (
     Format("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     Format("social_security_number", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Format("phone", r"(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}", _phone),
-    Format("phone", r"\+[1-9](?:[ .-]?\(?\d\)?){7,14}", _phone),
+    Format("phone", r"\+[1-9](?:\d{7,14}|(?:[ .-]?\(?\d\)?){6,13}[ .-]?\d(?![-/]\d))", _phone),
     Format("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     *map(date_format, ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy")),
 )

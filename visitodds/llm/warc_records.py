@@ -110,7 +110,7 @@ def parse_archive(content: bytes) -> Iterator[Record]:
     """The records of a plain or gzipped archive. At the first broken one, ``DamagedRecord`` is raised."""
     stream = io.BytesIO(content)
     if content.startswith(_GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+        stream = gzip.GzipFile(fileobj=stream)
     try:
         while line := stream.readline(_LONGEST_HEADER_LINE):
             if line.startswith(b"WARC/"):
