@@ -64,9 +64,9 @@ class BoostedTrees:
 
     name: ClassVar[str] = "boosted_trees"
 
-    trees: int = 20
-    depth: int = 3
-    learning_rate: float = 0.25
+    trees: int = 40
+    depth: int = 2
+    learning_rate: float = 0.3
     min_leaf_rows: int = 20
     seed: int = 1
 

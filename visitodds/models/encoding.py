@@ -7,13 +7,13 @@ from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from visitodds.functions.literals import mapped, sql_literal
-from visitodds.functions.vectors import sparse_vector
 from visitodds.operators.lookup import CategoryLookup
 from visitodds.operators.quantiles import exact_quantiles, histogram
 from visitodds.operators.ranking import running_counts
@@ -134,12 +134,21 @@ class DesignEncoderModel(Model, MLWritable, MLReadable):
         )
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        numbered = self.describe(dataset, dataset.columns)
-        indices = F.array_compact(F.array(*map(F.lit, range(len(self.scaling))), *self._slot_columns))
-        values = F.array(*self._scaled_columns, *[F.lit(1.0)] * len(self.slots))
-        vector = sparse_vector(self.width, F.col("_indices"), F.slice(values, 1, F.size("_indices")))
-        sized = vector.alias("features", metadata={"ml_attr": {"num_attrs": self.width}})
-        return numbered.withColumn("_indices", indices).select(*dataset.columns, sized)
+        """MLlib builds the vector. Its description of every slot is left off, or it would travel with each task."""
+        encoded, blocks = self.describe(dataset, dataset.columns), [f"{feature}_block" for feature in self.slots]
+        # An unseen category takes one more place than there are, which the encoder drops as the last.
+        places = [
+            F.expr(f"coalesce({column} - {slots.start}, {len(slots)})").alias(
+                column, metadata={"ml_attr": {"type": "nominal", "num_vals": len(slots) + 1}}
+            )
+            for column, slots in zip(self._slot_columns, self.slots.values(), strict=True)
+        ]
+        if places:
+            encoded = encoded.select(*dataset.columns, *self._scaled_columns, *places)
+            encoded = OneHotEncoder(inputCols=self._slot_columns, outputCols=blocks).fit(encoded).transform(encoded)
+        assembled = VectorAssembler(inputCols=[*self._scaled_columns, *blocks], outputCol="features").transform(encoded)
+        sized = F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": self.width}})
+        return assembled.select(*dataset.columns, sized)
 
     def write(self) -> MLWriter:
         return _EncoderWriter(self)
