@@ -51,10 +51,29 @@ def test_groups_around_the_threshold_in_many_small_tiles(spark, as_if_large):
     assert_same_rows(find_near_duplicates(docs, block_documents=8).collect(), by_brute_force(texts))
 
 
-def test_null_and_repeated_ids(spark):
+def test_documents_that_only_share_boilerplate_are_never_compared_in_pairs(spark, monkeypatch):
+    probes, tiles = [], near_duplicates._tiles
+
+    def counted(groups, size):
+        probes.append(groups.where("is_probe").count())
+        return tiles(groups, size)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counted)
+    texts = [" ".join(prose(0, 100) + prose(seed, 20 + seed % 9)) for seed in range(1, 2000)]
+    assert find_near_duplicates(documents(spark, [*texts, texts[7] + " more"])).where("NOT kept").collect() == [
+        (1999, 125, 7, False)
+    ]
+    pivots, remaining = probes
+    assert pivots < 200 and remaining == 0
+
+
+def test_null_and_repeated_ids(spark, monkeypatch):
     docs = documents(spark, ["same"] * 5, [None, 7, 7, 9, 9])
     expected = [(None, 1, None, True), *[(7, 1, 7, True), (9, 1, 7, False)] * 2]
-    assert_same_rows(find_near_duplicates(docs).collect(), expected)
+    found = find_near_duplicates(docs)
+    assert_same_rows(found.collect(), expected)
+    monkeypatch.setattr(near_duplicates, "find_near_duplicates", lambda *_: found)
+    assert_same_rows(drop_near_duplicates(docs).collect(), [(None, "same"), (7, "same")])
 
 
 def test_no_documents(spark):
@@ -64,8 +83,8 @@ def test_no_documents(spark):
 
 
 def test_a_crowded_bucket_is_spread_over_bounded_tiles_without_listing_its_pairs(spark):
-    loads = "3000 AS probe_load", "20000000 AS other_load"
-    bucket = spark.range(20_003).selectExpr("id doc_id", "id component_id", "id < 3 is_probe", "1 group", "0 band", *loads)
+    shared = "1 AS group", "0 AS band", "3000 AS probe_load", "20000000 AS other_load"
+    bucket = spark.range(20_003).selectExpr("id AS doc_id", "id AS component_id", "id < 3 AS is_probe", *shared)
     tiles = near_duplicates._tiles(bucket, block_documents=256).groupBy("tile").count()
     rows, largest = tiles.select(F.sum("count"), F.max("count")).first()
     assert rows < 21_000 and largest < 2 * 256

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column
 
 from visitodds.llm.arrays import cut_bytes, offsets_of, ranges, sorted_distinct
 from visitodds.llm.words import split_words, window_hashes
@@ -72,10 +73,7 @@ class MinHash:
 
     def fingerprints(self, texts: pa.Array) -> pa.Array:
         """Per text the size of its set, 128 bits that equal sets share, and its signature."""
-        words = split_words(pc.ascii_lower(texts))
-        padded, starts, offsets = self._shingle_layout(words.hashes(), words.offsets)
-        shingles = window_hashes(padded, self.shingle_words)[starts]
-        sets = [sorted_distinct(own) for own in np.split(shingles, offsets[1:-1])]
+        sets = self._hashed_sets(texts)
         columns = {
             "n_shingles": pa.array(map(len, sets), pa.int64()),
             "digest": pa.array(map(xxhash.xxh3_128_hexdigest, sets), pa.string()),
@@ -83,6 +81,11 @@ class MinHash:
         }
         return pa.record_batch(columns).to_struct_array()
 
+    def shingle_hashes(self, texts: pa.Array) -> pa.Array:
+        """Each text's set as a list of 64-bit hashes."""
+        sets = self._hashed_sets(texts)
+        return pa.ListArray.from_arrays(offsets_of(list(map(len, sets))), np.concatenate(sets).view(np.int64))
+
     def exact_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's set as small numbers that are equal within this call exactly if the shingles are."""
         words = split_words(pc.ascii_lower(texts))
@@ -92,8 +95,8 @@ class MinHash:
         numbers = cut_bytes(spelled.ravel(), edges).dictionary_encode().indices.to_numpy()
         return [sorted_distinct(own) for own in np.split(numbers, offsets[1:-1])]
 
-    def is_similar(self, shared: int, one_size: int, other_size: int) -> bool:
-        """The exact test, in integers."""
+    def is_similar(self, shared: int | Column, one_size: int | Column, other_size: int | Column) -> bool | Column:
+        """The exact test, on integers or on columns of them."""
         return 100 * shared >= self.similarity_percent * (one_size + other_size - shared)
 
     def survivors(self, signatures: np.ndarray, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,6 +113,12 @@ class MinHash:
         banded = signatures[:, : self.bands * self.band_values]
         return (banded[one] == banded[other]).reshape(-1, self.bands, self.band_values).all(axis=2).argmax(axis=1)
 
+    def _hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        words = split_words(pc.ascii_lower(texts))
+        padded, starts, offsets = self._shingle_layout(words.hashes(), words.offsets)
+        shingles = window_hashes(padded, self.shingle_words)[starts]
+        return [sorted_distinct(own) for own in np.split(shingles, offsets[1:-1])]
+
     def _shingle_layout(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The words with zeros after each text, where shingles start in them, and each text's share of those starts.
 

@@ -3,10 +3,12 @@
 A bucket may hold a third of the corpus, so its pairs are never listed. Instead:
 
 1. Documents with equal shingle sets are reduced to one representative.
-2. Every bucket member is tested against the bucket's smallest id. That costs one test per member, and already
-   joins most of any group of near copies.
-3. Where a bucket still holds several components, the members outside the largest are tested against all others.
-   Only pairs already known to be connected are skipped, so the components are those of all candidate pairs.
+2. Every bucket member is tested against the bucket's pivot, its member with the fewest shingles. That costs one test
+   per member, and already joins most of any group of near copies.
+3. Where a bucket still holds several components, the members outside the largest are *probes*. A probe is ruled out if
+   too few of its shingles occur in any other component, as with documents that have only boilerplate in common.
+4. The remaining probes are tested against all other members. So only pairs known to be connected or to be dissimilar
+   are skipped, and the components are those of all candidate pairs.
 
 Both tests run in tiles: two blocks of bounded size from one bucket, spread over the cluster. A tile first gets
 signatures, and texts only for the pairs that survive.
@@ -34,6 +36,8 @@ BLOCK_DOCUMENTS = 256
 
 # A document with more shingles than this takes the room of several in a block.
 _USUAL_SHINGLES = 1000
+_TOTAL_LOAD = f"sum(greatest(n_shingles, {_USUAL_SHINGLES}))"
+
 _PAIRS_AT_ONCE = 16_384
 _ANY_BAND = -1
 _ASKING, _BOTH, _ASKED = -1, 0, 1
@@ -62,7 +66,8 @@ def find_near_duplicates(
     confirm = partial(_confirmed_links, suspects=suspects, minhash=minhash, block_documents=block_documents)
 
     around_pivots = connected_components(confirm(_pivot_groups(members)))
-    remaining = confirm(_divided_buckets(members, around_pivots))
+    divided = _divided(_with_component(members.drop("pivot").withColumnRenamed("bucket", "group"), around_pivots))
+    remaining = checkpoint(confirm(_divided(_without_hopeless_probes(divided, suspects, minhash))), "links")
     components = connected_components(remaining.union(around_pivots))
 
     by_digest = _with_component(distinct, components).select("digest", "component_id")
@@ -73,9 +78,15 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = DEFAULT_MINHASH) -> DataFrame:
-    """The rows that ``find_near_duplicates`` keeps, with all their columns."""
-    dropped = find_near_duplicates(docs, minhash).where("NOT kept").select("doc_id")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "anti")
+    """The rows that ``find_near_duplicates`` keeps, with all their columns. Of repeats of an id and text, one stays."""
+    verdicts = find_near_duplicates(docs, minhash).where("doc_id IS NOT NULL").groupBy("doc_id")
+    special = verdicts.agg(F.expr("bool_or(kept) AS kept"), F.expr("count(*) AS rows")).where("NOT kept OR rows > 1")
+    special = checkpoint(special, "duplicates")
+    same_id = docs["doc_id"] == special["doc_id"]
+    single, repeated = docs.join(special, same_id, "anti"), special.where("kept")
+    if repeated.isEmpty():
+        return single
+    return single.union(docs.join(repeated, same_id, "semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -84,37 +95,59 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(distinct: DataFrame, minhash: MinHash) -> DataFrame:
-    """A row for each member of each bucket with two or more, beside the bucket's smallest id as ``pivot``."""
+    """A row for each member of each bucket with two or more, beside the id of the bucket's ``pivot``."""
     size = minhash.band_values * VALUE.itemsize
     banded = distinct.withColumn("band", F.expr(f"explode(sequence(0, {minhash.bands - 1}))")).selectExpr(
         f"xxhash64(band, substring(signature, band * {size} + 1, {size})) AS bucket",
         "band",
         "doc_id",
-        f"greatest(n_shingles, {_USUAL_SHINGLES}) AS load",
+        "n_shingles",
     )
-    sizes = banded.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
+    # Size and tie-break are packed into one number, because Spark would sort to find the minimum of a struct.
+    pivot = F.expr("min_by(doc_id, shiftleft(n_shingles, 32) + hash(doc_id)) AS pivot")
+    sizes = banded.groupBy("bucket").agg(pivot, F.count("*").alias("size"))
     return skew_join(banded, sizes.where("size > 1").drop("size"), "bucket", "inner")
 
 
 def _pivot_groups(members: DataFrame) -> DataFrame:
     """Per pivot, the documents that share any bucket with it. The pivot is the group's only probe."""
-    followers = checkpoint(members.select(F.col("pivot").alias("group"), "doc_id", "load").distinct(), "followers")
-    loads = followers.groupBy("group").agg(F.lit(1).alias("probe_load"), F.sum("load").alias("other_load"))
+    followers = checkpoint(members.selectExpr("pivot AS group", "doc_id", "n_shingles").distinct(), "followers")
+    loads = followers.groupBy("group").agg(F.lit(1).alias("probe_load"), F.expr(f"{_TOTAL_LOAD} AS other_load"))
     return skew_join(followers, loads, "group", "inner").withColumns(
         {"band": F.lit(_ANY_BAND), "component_id": F.col("doc_id"), "is_probe": F.col("doc_id") == F.col("group")}
     )
 
 
-def _divided_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The buckets that hold several components. All members outside the largest are probes."""
-    labelled = _with_component(members.drop("pivot").withColumnRenamed("bucket", "group"), components)
-    labelled = checkpoint(labelled, "labelled-buckets")
-    parts = labelled.groupBy("group", "component_id").agg(F.sum("load").alias("load"))
-    sums = parts.groupBy("group").agg(F.sum("load").alias("total"), F.expr("max(struct(load, component_id)) AS main"))
+def _divided(members: DataFrame) -> DataFrame:
+    """The members of the groups that hold several components. All those outside the largest are probes."""
+    members = checkpoint(members.select("group", "band", "doc_id", "n_shingles", "component_id"), "members")
+    parts = members.groupBy("group", "component_id").agg(
+        F.expr(f"{_TOTAL_LOAD} AS load"), F.expr("min(n_shingles) AS fewest")
+    )
+    sums = parts.groupBy("group").agg(
+        F.expr("sum(load) AS total"), F.expr("min(fewest) AS fewest"), F.expr("max(struct(load, component_id)) AS main")
+    )
     divided = sums.where("total > main.load").selectExpr(
-        "group", "main.component_id AS main", "total - main.load AS probe_load", "main.load AS other_load"
+        "group", "fewest", "main.component_id AS main", "total - main.load AS probe_load", "main.load AS other_load"
     )
-    return skew_join(labelled, divided, "group", "inner").withColumn("is_probe", F.expr("component_id != main"))
+    return skew_join(members, divided, "group", "inner").withColumn("is_probe", F.expr("component_id != main"))
+
+
+def _without_hopeless_probes(divided: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
+    """Drop the probes that would fail even against the best partner that their group could hold.
+
+    That partner has all of the probe's shingles that occur in any other component, and as few others as the smallest
+    set in the group allows. Counting those shingles takes time in proportion to the texts, not to their pairs.
+    """
+    divided = checkpoint(divided, "divided-buckets")
+    involved = divided.select("doc_id", "component_id").distinct().join(suspects, "doc_id")
+    hashes = map_texts(divided.sparkSession, F.col("text"), minhash.shingle_hashes, "array<long>")
+    shingles = checkpoint(involved.select("doc_id", "component_id", F.explode(hashes).alias("shingle")), "shingles")
+    spread = shingles.groupBy("shingle").agg(F.expr("min(component_id) != max(component_id) AS is_common"))
+    common = skew_join(shingles, spread.where("is_common"), "shingle", "semi").groupBy("doc_id").count()
+    shared = F.col("count")
+    could_link = minhash.is_similar(shared, F.col("n_shingles"), F.greatest(shared, "fewest"))
+    return divided.join(common, "doc_id").where(~F.col("is_probe") | could_link)
 
 
 def _tiles(groups: DataFrame, block_documents: int) -> DataFrame:
