@@ -18,7 +18,7 @@ def data_dir(spark, medium_dir, tmp_path) -> str:
     docs = read_table(spark, medium_dir, "documents")
     text = ". ".join(" ".join(prose(seed, 12)) for seed in range(20)) + f" {ADDRESS}."
     stutter = " ".join(word for word in prose(50, 16) for _ in range(3))
-    planted = {ORIGINAL: text, COPY: text, NEAR_COPY: f"New {text}", SHORT: "Too short.", MISSING: None, STUTTER: stutter}
+    planted = {ORIGINAL: text, COPY: text, NEAR_COPY: f"New {text}", SHORT: "Short.", MISSING: None, STUTTER: stutter}
     rows = spark.createDataFrame(list(planted.items()), "doc_id long, text string")
     extended = with_clashes(docs.unionByName(rows, allowMissingColumns=True), "kept", "score", "n_pseudonyms", "ids")
     extended.write.parquet(f"{tmp_path}/documents.parquet")
@@ -28,7 +28,11 @@ def data_dir(spark, medium_dir, tmp_path) -> str:
 
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, data_dir, tokenizer, monkeypatch):
     written, checkpoint = {}, corpus_pipeline.checkpoint
-    monkeypatch.setattr(corpus_pipeline, "checkpoint", lambda rows, name: written.setdefault(name, checkpoint(rows, name)))
+
+    def recorded(rows, name):
+        return written.setdefault(name, checkpoint(rows, name))
+
+    monkeypatch.setattr(corpus_pipeline, "checkpoint", recorded)
     pieces = corpus_pipeline.run(spark, data_dir).orderBy("doc_id", "piece").collect()
 
     *stages, _ = written.values()

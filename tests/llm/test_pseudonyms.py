@@ -71,7 +71,8 @@ def pseudonyms(spark) -> dict[str, str]:
 def test_the_network_is_a_permutation(spark, radices):
     numbers = [list(symbols) for symbols in product(*map(range, radices))]
     rows = spark.createDataFrame([(symbols,) for symbols in numbers], "symbols array<int>")
-    moved = [row[0] for row in rows.select(Feistel(SECRET, "any").permute(rows.symbols, F.lit(list(radices)))).collect()]
+    permuted = Feistel(SECRET, "any").permute(rows.symbols, F.lit(list(radices)))
+    moved = [row[0] for row in rows.select(permuted).collect()]
     assert sorted(moved) == numbers
     assert sum(old == new for old, new in zip(numbers, moved, strict=True)) < 6
 

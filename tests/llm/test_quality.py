@@ -124,7 +124,8 @@ def test_sharded_training_with_odd_rows_and_a_saved_model(spark, tmp_path):
     assert np.array_equal(loaded.weights, model.weights)
 
     unseen = with_clashes(documents(spark, texts[120:] * 2, [None] * 40), "score", "predicted")
-    assert_same_rows(keep_by_score(unseen, loaded).collect(), [(None, text, "extra", "extra") for text in texts[121::2]] * 2)
+    clean = [(None, text, "extra", "extra") for text in texts[121::2]]
+    assert_same_rows(keep_by_score(unseen, loaded).collect(), clean * 2)
     odd = score_quality(documents(spark, [*ODD_TEXTS, " ".join(prose(1, 100_000))]), model).collect()
     assert all(0 <= row.score <= 1 for row in odd) and odd[-1].predicted == 1
     assert odd[0].score == odd[1].score == pytest.approx(1 / (1 + np.exp(-model.weights[-1])))

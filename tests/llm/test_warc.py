@@ -15,7 +15,8 @@ from visitodds.llm.warc_records import DamagedRecord, decode_chunks, encode_chun
 
 PAGES = "page_id long, url string, html string"
 HTTP = "Content-Type: application/http; msgtype=response"
-CHUNKED = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n4;note\r\nWiki\r\nA\r\n0\r\n\r\npedia\r\n0\r\nA: b\r\n\r\n"
+CHUNKED = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n"
+CHUNKED += b"4;note\r\nWiki\r\nA\r\n0\r\n\r\npedia\r\n0\r\nA: b\r\n\r\n"
 
 
 def record(block: bytes, *fields: str) -> bytes:
@@ -54,7 +55,8 @@ def test_pages_come_back_from_segments_in_many_files(spark, tmp_path):
     folder = tmp_path / "archives"
     write_archives(spark.createDataFrame([*pages, (5, "a b\r\nWARC-Type: x", "")], PAGES), str(folder), layout)
 
-    found = resolve_revisits(read_archives(spark, str(folder))).select("page_id", "url", "payload", "refers_to", "error")
+    records = read_archives(spark, str(folder))
+    found = resolve_revisits(records).select("page_id", "url", "payload", "refers_to", "error")
     expected = [(number, url, (html or "").encode(), 2 if number == 1 else None, None) for number, url, html in pages]
     assert_same_rows(found.collect(), [*expected, (5, "a%20b%0D%0AWARC-Type:%20x", b"", None, None)])
 

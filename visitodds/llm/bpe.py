@@ -177,7 +177,8 @@ class BytePairCodec:
 def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Every row with ``ids``, the tokens of its whole ``text``, in place of any column of that name.
 
-    A null or empty text has no tokens. No other column is read, so nulls there and repeated rows pass through.
+    A null or empty text has no tokens. No other column is read, so nulls there and repeated rows pass through, and no
+    rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
     ids = map_texts(docs.sparkSession, text_or_empty(), lambda texts: shared.value.encode(texts), "array<int>")

@@ -56,7 +56,9 @@ class TemplateIndex:
     passage lower its similarity to all of them.
     """
 
-    def __init__(self, templates: Iterable[tuple[str, str]] = TEMPLATES, min_similarity: float = MIN_SIMILARITY) -> None:
+    def __init__(
+        self, templates: Iterable[tuple[str, str]] = TEMPLATES, min_similarity: float = MIN_SIMILARITY
+    ) -> None:
         counted = [(name, _terms(text)) for name, text in sorted(templates)]
         self.licenses = [name for name, _ in counted]
         self._min_similarity = min_similarity

@@ -24,7 +24,7 @@ _SEQUENCE_BITS = 36
 
 
 class OpenBins:
-    """At most ``most_open`` bins that still take pieces. Bit ``n`` of a bitset says whether one has ``n`` tokens free."""
+    """At most ``most_open`` bins that still take pieces. Bit ``n`` of a bitset is set if one has ``n`` tokens free."""
 
     def __init__(self, capacity: int, most_open: int) -> None:
         self.opened = 0
@@ -34,7 +34,7 @@ class OpenBins:
         self._by_free_space: dict[int, list[int]] = defaultdict(list)
 
     def place(self, length: int) -> tuple[int, int]:
-        """The bin and offset for a piece: the open bin it fills best, else a new one. The fullest makes way for that."""
+        """The bin and offset for a piece: the open bin it fills best, else a new one. The fullest closes first."""
         if not 0 < length <= self._capacity:
             raise ValueError(f"A piece must have 1 to {self._capacity} tokens, not {length}.")
         if fitting := self._bitset >> length:
@@ -66,7 +66,9 @@ def _lowest_bit(bits: int) -> int:
     return (bits & -bits).bit_length() - 1
 
 
-def cut_into_pieces(docs: DataFrame, codec: BytePairCodec, capacity: int = SEQUENCE_TOKENS, end_id: int = 0) -> DataFrame:
+def cut_into_pieces(
+    docs: DataFrame, codec: BytePairCodec, capacity: int = SEQUENCE_TOKENS, end_id: int = 0
+) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian, 32 bits each) of every piece.
 
     A document is its tokens followed by ``end_id``, so a null or empty text is that id alone. Only a document longer

@@ -148,7 +148,8 @@ def pseudonymise(docs: DataFrame, secret: str, formats: Sequence[Format] = DEFAU
 
     The text keeps its length. Invalid candidates, and those that are part of a longer word or dotted number, stay as
     they are. A null text stays null and has no pseudonyms. No other column is read, so nulls there and repeated rows
-    pass through. Keys derived from the secret are part of the query plan, so guard event logs as you guard the secret.
+    pass through, and no rows give no rows. Keys derived from the secret are part of the query plan, so guard event logs
+    as you guard the secret.
     """
     return with_fields(docs, pseudonymised_text(F.col("text"), secret, formats))
 

@@ -60,8 +60,8 @@ class Training:
     """How a model is fitted.
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their ids; that bounds the broadcast of
-    their labels. They are dealt into shards of about ``shard_examples``. ``alpha`` and ``beta`` set each slot's learning
-    rate, and ``l1`` and ``l2`` are the penalties.
+    their labels. They are dealt into shards of about ``shard_examples``. ``alpha`` and ``beta`` set each slot's
+    learning rate, and ``l1`` and ``l2`` are the penalties.
     """
 
     features: HashedNgrams = HashedNgrams()
@@ -172,7 +172,7 @@ def score_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_S
     """Every row with the ``score`` of its whole ``text`` and ``predicted``, which is 1 from ``min_score`` on.
 
     A null or wordless text gets the score of the bias alone. Columns with these names are replaced. No other column is
-    read, so nulls there and repeated rows pass through.
+    read, so nulls there and repeated rows pass through, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     score = map_texts(docs.sparkSession, text_or_empty(), lambda texts: shared.value.scores(texts), "double")

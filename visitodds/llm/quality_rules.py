@@ -72,10 +72,11 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Every row with the ``COUNTS`` of its whole ``text``, ``base_failed``, ``kept`` and the names in ``failed_rules``.
 
-    ``BASE_RULES`` always apply, and a text is kept if it fails no rule at all. Words are split at ASCII white space, and
-    only lines with a word count. ``n_repeat_words`` counts the words inside any five-word window that occurs twice.
-    Stop words count as given or capitalised; pass those of your languages. A null text counts as empty and is too short.
-    Columns with these names are replaced. No other column is read, so nulls there and repeated rows pass through.
+    ``BASE_RULES`` always apply, and a text is kept if it fails no rule at all. Words are split at ASCII white space,
+    and only lines with a word count. ``n_repeat_words`` counts the words inside any five-word window that occurs twice.
+    Stop words count as given or capitalised; pass those of your languages. A null text counts as empty and is too
+    short. Columns with these names are replaced. No other column is read, so nulls there and repeated rows pass
+    through, and no rows give no rows.
     """
     unknown = {name for rule in rules for name in (rule.count, rule.per)} - {None, *COUNTS}
     if unknown:

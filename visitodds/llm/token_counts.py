@@ -148,7 +148,8 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """Every row with ``n_tokens``, the count for its whole ``text``, in place of any column of that name.
 
     As in SentencePiece, a blank is put before the text, and the word mark U+2581 counts as a blank. A null or empty
-    text has no tokens. No other column is read, so nulls there and repeated rows pass through.
+    text has no tokens. No other column is read, so nulls there and repeated rows pass through, and no rows give no
+    rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     leading_blank = F.when(F.col("text") != "", " ").otherwise("")

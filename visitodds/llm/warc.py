@@ -67,10 +67,10 @@ DEFAULT_LAYOUT = ArchiveLayout()
 def write_archives(pages: DataFrame, folder: str, layout: ArchiveLayout = DEFAULT_LAYOUT) -> None:
     """Write a record per row of (``page_id``, ``url``, ``html``) to ``*.warc.gz`` files in a folder that is new.
 
-    The payload is the html in UTF-8, and empty for null. Among equal payloads of at least ``revisit_bytes``, the largest
-    id is the response and the others revisit it. A row without an id is always a response, and a repeated row is written
-    each time. Blanks and control characters in an address are percent-encoded. Other columns are ignored, and no rows
-    give an empty archive.
+    The payload is the html in UTF-8, and empty for null. Among equal payloads of at least ``revisit_bytes``, the
+    largest id is the response and the others revisit it. A row without an id is always a response, and a repeated row
+    is written each time. Blanks and control characters in an address are percent-encoded. Other columns are ignored,
+    and no rows give an empty archive.
     """
     rows = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", "binary(nvl(html, '')) AS payload")
     eligible = (F.length("payload") >= layout.revisit_bytes) & F.col("page_id").isNotNull()
@@ -96,9 +96,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     The columns are ``file``, ``record_id``, ``record_type``, ``page_id`` (if ``write_archives`` stored one), ``url``,
     ``refers_to_record``, ``error`` and ``payload``. Segments may lie in any files and any order: they are grouped by
-    origin, ordered by number and checked against their total length before the transfer coding is removed. A revisit has
-    a null payload; see ``resolve_revisits``. So has a damaged record, which says why in ``error``. A broken file gives
-    its records up to the break, and one such row. Repeated records are all returned.
+    origin, ordered by number and checked against their total length before the transfer coding is removed. A revisit
+    has a null payload; see ``resolve_revisits``. So has a damaged record, which says why in ``error``. A broken file
+    gives its records up to the break, and one such row. Repeated records are all returned.
     """
     archives = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "content")
     records_type, segments_type = (from_arrow_schema(schema).toDDL() for schema in (_RECORDS, _SEGMENTS))
@@ -155,7 +155,8 @@ def _page_record(
 def _without_final_zero(members: bytes) -> bytes:
     """Spark's text writer ends every row with a separator, so a zero byte serves as one and is left off here.
 
-    A gzip member ends with the highest byte of its size, which is zero below 16 MiB. After a larger one comes an empty one.
+    A gzip member ends with the highest byte of its size, which is zero below 16 MiB. After a larger one comes an empty
+    one.
     """
     return (members if members.endswith(b"\0") else members + gzip.compress(b"", mtime=0))[:-1]
 

@@ -13,7 +13,7 @@ from visitodds.llm.arrays import cut_bytes, flat_bytes
 
 _SPACE, _WORD, _PUNCTUATION = range(3)
 _KINDS = bytes(_SPACE if chr(byte) in string.whitespace else _WORD for byte in range(256))
-_KINDS_WITH_PUNCTUATION = bytes(_PUNCTUATION if chr(byte) in string.punctuation else _KINDS[byte] for byte in range(256))
+_FINER_KINDS = bytes(_PUNCTUATION if chr(byte) in string.punctuation else _KINDS[byte] for byte in range(256))
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -34,7 +34,7 @@ class Words:
 def split_words(texts: pa.Array, punctuation_apart: bool = False) -> Words:
     """Split at ASCII white space. With ``punctuation_apart``, each run of ASCII punctuation is a word of its own."""
     data, offsets = flat_bytes(texts)
-    kinds = np.frombuffer(data.translate(_KINDS_WITH_PUNCTUATION if punctuation_apart else _KINDS), np.uint8)
+    kinds = np.frombuffer(data.translate(_FINER_KINDS if punctuation_apart else _KINDS), np.uint8)
     is_edge = np.ones(len(data) + 1, bool)
     is_edge[1:-1] = kinds[1:] != kinds[:-1]
     is_edge[offsets] = True
