@@ -216,12 +216,13 @@ def test_very_many_major_cities_are_saved_whole_and_score(spark, tmp_path):
     assert json.loads(file.read_text(encoding="utf-8"))["major_cities"] == cities[:10_800]
 
     tables = stored_model(tmp_path).values()
-    assert append_version(state, frame(spark, [weight("geo_city_new", 1.0, "other")], WEIGHT_COLUMNS), 0.8, *tables) == 1
+    terms = frame(spark, [weight("geo_city_new", 1.0, "other")], WEIGHT_COLUMNS)
+    assert append_version(state, terms, 0.8, *tables) == 1
     scored = score_with_weights(spark, sessions, hits, open_saved_model(spark, *tables), str(tmp_path))
     assert sorted(row.session_id for row in scored.where("prediction = 1").collect()) == cities[10_800:]
 
 
-def test_an_export_replaces_the_last_only_if_it_gives_the_fitted_probabilities(spark, awkward_dir, tmp_path, monkeypatch):
+def test_an_export_replaces_the_last_only_if_it_scores_as_fitted(spark, awkward_dir, tmp_path, monkeypatch):
     def export(period: str) -> tree_export.TreeExport:
         return export_trees(spark, *logs(awkward_dir, period).values(), str(tmp_path), settings=BoostedTrees(trees=2))
 

@@ -126,7 +126,8 @@ def fit_models(
 def _fit_partitions(spark: SparkSession, rows: int, tree_slots: int) -> int:
     """One partition per core, as far as that keeps their size within bounds."""
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _MIN_ROWS_PER_TASK))
-    return max(worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK), math.ceil(rows * tree_slots / _MAX_TREE_CELLS_PER_TASK))
+    needed = max(rows / _MAX_ROWS_PER_TASK, rows * tree_slots / _MAX_TREE_CELLS_PER_TASK)
+    return max(worthwhile, math.ceil(needed))
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -140,7 +141,8 @@ def predict_each(models: Sequence[PipelineModel], rows: DataFrame, keep: Sequenc
     scored = models[0].stages[0].transform(rows).select(*keep, "features")
     names = [f"probability_{index}" for index in range(len(models))]
     for model, name in zip(models, names, strict=True):
-        scored = model.stages[1].transform(scored).select(*scored.columns, vector_to_array("probability")[1].alias(name))
+        probability = vector_to_array("probability")[1].alias(name)
+        scored = model.stages[1].transform(scored).select(*scored.columns, probability)
     return scored.select(*keep, F.posexplode(F.array(*names)).alias("candidate", "probability_of_1"))
 
 

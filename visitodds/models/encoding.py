@@ -62,7 +62,7 @@ def learn_scaling(rows: DataFrame, features: Sequence[str]) -> dict[str, Scaling
 
 
 def learn_categories(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each feature's categories, however rare, with their row count ``n`` and ``place`` from 0: ascending, null last."""
+    """Each feature's categories, however rare, with their count ``n`` and ``place`` from 0: ascending, null last."""
     counts = histogram(rows, features, "string").withColumnRenamed("value", "category")
     placed = running_counts(counts, ["feature"], [F.asc_nulls_last("category")])
     return placed.selectExpr("feature", "category", "int(position - 1) AS place", "n")

@@ -33,4 +33,4 @@ def _ship(application_id: str) -> None:
             archive.write(module, module.relative_to(_PACKAGE.parent))
     path = f"{application_path(spark, f'code-{application_id}')}.zip"
     files.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    spark.sparkContext.addPyFile(files.qualified(spark, path))

@@ -37,7 +37,7 @@ class TreeExport:
     folder: str
 
     def nodes(self) -> DataFrame:
-        """A row per node. Node k sends a row on to 2k if its vector at ``slot`` is at most ``threshold``, else to 2k + 1.
+        """Node k sends a row on to 2k if its vector at ``slot`` is at most ``threshold``, else to 2k + 1.
 
         The root is node 1. The ``leaf_value`` that a row reaches in each tree adds up to its log-odds.
         """
@@ -85,8 +85,8 @@ def publish_export(model: PipelineModel, fitted_on: TrainingTable, root: str) ->
 
     _node_table(spark, model).write.parquet(f"{export.folder}/nodes")
     scaling = [(slot, name, *figures, figures.scale) for slot, (name, figures) in enumerate(encoder.scaling.items())]
-    figure_types = "n bigint, fill_value double, q1 double, median double, q3 double, scale double"
-    constant_table(spark, scaling, f"slot int, feature string, {figure_types}").write.parquet(f"{export.folder}/scaling")
+    schema = "slot int, feature string, n bigint, fill_value double, q1 double, median double, q3 double, scale double"
+    constant_table(spark, scaling, schema).write.parquet(f"{export.folder}/scaling")
     encoder.category_slots().write.parquet(f"{export.folder}/categories")
     save_state(spark, fitted_on.state, f"{export.folder}/{STATE_FILE}")
 

@@ -71,7 +71,8 @@ def _recorded_spread(spark: SparkSession, output: str, hot_ids: Collection[str]
     path = f"{output}/lanes.json"
     asked = {"hot_ids": None if hot_ids is None else sorted(hot_ids), "lanes": lanes}
     if not files.exists(spark, path):
-        files.publish_json(spark, path, {"hot_ids": asked["hot_ids"] or [], "lanes": lanes or shuffle_partitions(spark)})
+        chosen = {"hot_ids": asked["hot_ids"] or [], "lanes": lanes or shuffle_partitions(spark)}
+        files.publish_json(spark, path, chosen)
     recorded = files.read_json(spark, path)
     if any(value not in (None, recorded[name]) for name, value in asked.items()):
         raise StoredTableError(f"{output} was started with other hot ids or lanes. Leave them out to resume it.")
