@@ -23,7 +23,7 @@ from visitodds.llm.expressions import bind
 from visitodds.operators.skew import skew_join
 
 MIN_COSINE = 0.93
-CELL_VECTORS = 2048
+CELL_VECTORS = 4096
 _MOST_CHILD_CELLS = 16
 
 
