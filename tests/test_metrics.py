@@ -16,6 +16,7 @@ from visitodds.plans.definitions import complete_sql
 from visitodds.plans.encoding.queries import stratified_folds
 from visitodds.plans.evaluation.queries import saved_model_roc_auc, version_prediction_changes
 from visitodds.plans.folder import DataFolder
+from visitodds.reports import model_quality
 from visitodds.reports.model_quality import auc_by_version
 
 SCORED = {"session_id": "string", "probability_of_1": "double", "target": "bigint"}
@@ -104,16 +105,18 @@ def test_each_saved_version_is_rated_with_its_own_state(spark, awkward_dir, scor
     assert_same_rows(saved_model_roc_auc(spark, awkward_dir).collect(), [(*row, row is best) for row in expected])
 
 
-def test_lowest_version_wins_a_tie_and_none_wins_without_a_rating(spark, small_dir):
+def test_lowest_version_wins_a_tie_and_none_wins_without_a_rating(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(model_quality, "_VERSIONS_AT_ONCE", 2)
     states = frame(spark, [version(number) for number in (3, 2, 1)], STATE_COLUMNS)
     weights = frame(spark, [weight("hit_range", 0.1, version=number) for number in (2, 3)], WEIGHT_COLUMNS)
-    labelled = DataFolder(spark, small_dir).labelled("train")
-    rated = sorted(auc_by_version(labelled, states, weights).collect())
+    sessions, hits = DataFolder(spark, small_dir).sessions("train"), DataFolder(spark, small_dir).hits("train")
+    rated = sorted(auc_by_version(sessions, hits, states, weights).collect())
     assert [row.is_best for row in rated] == [False, True, False]
     assert rated[0].roc_auc == 0.5 < rated[1].roc_auc == rated[2].roc_auc
 
-    unrated = auc_by_version(labelled.limit(0), states, weights).collect()
+    unrated = auc_by_version(sessions.limit(0), hits, states, weights).collect()
     assert_same_rows(unrated, [(number, 0, 0, None, 0.8, False) for number in (1, 2, 3)])
+    assert auc_by_version(sessions, hits, states.limit(0), weights).collect() == []
 
 
 def test_balanced_weights(spark):
