@@ -148,7 +148,9 @@ def test_a_refused_file_is_applied_once_after_it_has_been_mended(spark, tmp_path
     assert read_stored(spark, store, "hits_quarantine").count() == 2
 
 
-def test_rescoring_equals_scoring_everything(spark, tmp_path):
+def test_rescoring_by_lookups_equals_scoring_everything(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_set, "is_small", lambda rows: False)
+    monkeypatch.setattr(table_set, "BYTES_PER_LOOKUP", 1)
     store, model = str(tmp_path), depth_model(spark)
     sessions = [session("untouched"), session("deeper"), session("deeper"), session(None)]
     hits = [hit("untouched", 1), hit("untouched", 4), hit("deeper", 1)]

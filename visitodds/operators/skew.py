@@ -49,7 +49,8 @@ def _leaf_bytes(leaf) -> int:
     return int(str(leaf.stats().sizeInBytes()))
 
 
-def _source_bytes(rows: DataFrame) -> int:
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all files and other inputs behind these rows."""
     return sum(map(_leaf_bytes, _leaves(rows)))
 
 
@@ -97,7 +98,7 @@ def hot_keys(rows: DataFrame, key: str) -> dict[Key, float]:
     """
     if is_small(rows):
         return {}
-    fraction = min(1.0, max(_SMALLEST_SAMPLE_FRACTION, _SAMPLED_BYTES / max(_source_bytes(rows), 1)))
+    fraction = min(1.0, max(_SMALLEST_SAMPLE_FRACTION, _SAMPLED_BYTES / max(source_bytes(rows), 1)))
     counts = rows.select(key).sample(fraction, seed=0).rollup(key).agg(F.grouping(key), F.count("*"))
     half_partitions = 2 * shuffle_partitions(rows.sparkSession)
     largest = counts.toDF("key", "is_total", "n").orderBy(F.desc("is_total"), F.desc("n")).take(half_partitions + 1)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from visitodds.errors import StoredTableError
 from visitodds.functions.literals import is_one_of
-from visitodds.operators.skew import is_small, row_salt, skew_join
+from visitodds.operators.skew import is_small, row_salt, skew_join, source_bytes
 from visitodds.session import set_default
 from visitodds.sources import files
 from visitodds.sources.commits import fresh_folder, latest_commit, publish_commit
@@ -23,8 +23,10 @@ from visitodds.sources.workspace import scratch_scope
 # When a table has gathered more folders than this, its newest and smallest are merged.
 MAX_FOLDERS = 64
 
-# Up to this many ids are looked up through Parquet's indexes. A larger change is joined with a scan instead.
+# Up to this many ids are looked up through Parquet's indexes, if the table has this many bytes for each. A larger
+# change is joined with a scan instead.
 MAX_LOOKUP_IDS = 32_768
+BYTES_PER_LOOKUP = 64 << 10
 
 # Tables with this column are sorted by it and written in small pages, so that an id costs about a page per folder.
 _SORT_COLUMN = "session_id"
@@ -109,7 +111,7 @@ class TableSet:
     def _current(self, name: str, folders: list[str], only: DataFrame | None = None) -> DataFrame:
         """The rows of some folders that no later one of them supersedes."""
         rows, key = self._scan(name, folders), self._tables[name]["key"]
-        lookup = None if only is None or is_small(rows) else _lookup(only)
+        lookup = None if only is None or is_small(rows) else _lookup(only, source_bytes(rows))
 
         def wanted(stored: DataFrame) -> DataFrame:
             if lookup is not None:
@@ -145,10 +147,11 @@ def _in_lookup_order(rows: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions(_SORT_COLUMN)
 
 
-def _lookup(only: DataFrame) -> Column | None:
+def _lookup(only: DataFrame, table_bytes: int) -> Column | None:
     """A filter for the ids that Parquet answers from statistics, Bloom filters and page index; none for too many."""
-    ids = sorted(row[0] for row in only.dropna().take(MAX_LOOKUP_IDS + 1))
-    if len(ids) > MAX_LOOKUP_IDS:
+    most = min(MAX_LOOKUP_IDS, table_bytes // BYTES_PER_LOOKUP)
+    ids = sorted(row[0] for row in only.dropna().take(most + 1))
+    if len(ids) > most:
         return None
     set_default(only.sparkSession, _IDS_PER_LIST_SETTING, str(_IDS_PER_LIST))
     lists = (ids[start : start + _IDS_PER_LIST] for start in range(0, len(ids), _IDS_PER_LIST))
