@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,21 +12,24 @@ from pyspark.sql import functions as F
 from visitodds.llm.execution import Batches, checkpoint, map_batches
 from visitodds.operators.skew import skew_join
 
+LINKS_PER_TASK = 250_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``node`` and ``component_id``, the smallest id it can reach, for all linked ids but those smallest ones.
 
-    The links are two columns of integer ids, in either order; repeats, loops and nulls are ignored. Each pass
-    contracts what lies together in a batch, hooks every node to its smallest neighbour and halves the paths. The
-    table never grows, is written down after every pass, and no step gathers a node's neighbours in one place.
+    The links are two columns of integer ids, in either order; repeats, loops and nulls are ignored. Each pass deals
+    them to tasks of bounded size and contracts them there. Then it hooks every node to its smallest neighbour and
+    halves the paths. The table never grows, is written down after every pass, and no step gathers a node's neighbours.
     """
+    edges = checkpoint(_downward(links), "links")
+    tasks = max(1, math.ceil(edges.count() / links_per_task))
     while True:
-        downward = links.select(F.greatest(*links).alias("node"), F.least(*links).alias("parent"))
-        edges = downward.where("node != parent").distinct()
-        edges = checkpoint(map_batches(edges, _contract, "node long, parent long"), "links")
+        dealt = edges.distinct().repartitionById(tasks, F.pmod(F.hash("node", "parent"), tasks))
+        edges = checkpoint(map_batches(dealt, _contract, "node long, parent long"), "links")
         if _are_stars(edges):
-            return edges.distinct().toDF("node", "component_id")
-        links = _hook_and_halve(edges)
+            return edges.toDF("node", "component_id")
+        edges = _downward(_hook_and_halve(edges))
 
 
 def merge_roots(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -38,18 +43,22 @@ def merge_roots(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.nda
     return roots
 
 
+def _downward(links: DataFrame) -> DataFrame:
+    return links.select(F.greatest(*links).alias("node"), F.least(*links).alias("parent")).where("node != parent")
+
+
 def _contract(batches: Batches) -> Batches:
-    for batch in batches:
-        ids, ends = np.unique(np.concatenate(batch.columns, dtype=np.int64), return_inverse=True)
+    if held := list(batches):
+        ids, ends = np.unique(np.concatenate(pa.concat_batches(held).columns, dtype=np.int64), return_inverse=True)
         smallest = ids[merge_roots(np.arange(len(ids)), *np.split(ends, 2))]
         moved = ids != smallest
         yield pa.record_batch({"node": ids[moved], "parent": smallest[moved]})
 
 
 def _are_stars(edges: DataFrame) -> bool:
-    """Whether no node has two parents, if every parent counts as a parent of itself."""
-    claims = edges.selectExpr("explode(array(node, parent)) AS node", "parent")
-    return claims.groupBy("node").agg(F.expr("min(parent) != max(parent) AS torn")).where("torn").isEmpty()
+    """Whether every id is either a parent, or a node with a single edge."""
+    roles = edges.selectExpr("posexplode(array(node, parent)) AS (is_parent, id)").groupBy("id")
+    return roles.agg(F.expr("count_if(is_parent = 0) + max(is_parent) AS roles")).where("roles > 1").isEmpty()
 
 
 def _hook_and_halve(edges: DataFrame) -> DataFrame:

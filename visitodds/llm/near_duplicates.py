@@ -67,7 +67,7 @@ def find_near_duplicates(
 
     around_pivots = connected_components(confirm(_pivot_groups(members)))
     divided = _divided(_with_component(members.drop("pivot").withColumnRenamed("bucket", "group"), around_pivots))
-    remaining = checkpoint(confirm(_divided(_without_hopeless_probes(divided, suspects, minhash))), "links")
+    remaining = confirm(_divided(_without_hopeless_probes(divided, suspects, minhash)))
     components = connected_components(remaining.union(around_pivots))
 
     by_digest = _with_component(distinct, components).select("digest", "component_id")
