@@ -1,6 +1,7 @@
 """Cover trees and near-duplicate embeddings against comparing all pairs."""
 
 import math
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm.made_up import smallest_reachable, with_clashes
 from visitodds.llm import cover_tree, embedding_duplicates
-from visitodds.llm.cover_tree import CoverTree, chord, linked_nodes, summarise_links
+from visitodds.llm.cover_tree import CoverTree, chord, linked_nodes, summarise_links, summarise_pairs
 from visitodds.llm.definitions import NEAR_DUPLICATE_EMBEDDINGS
 from visitodds.llm.embedding_duplicates import find_duplicate_embeddings
 from visitodds.llm.queries import near_duplicate_embeddings
@@ -61,6 +62,18 @@ def test_traversal_covers_each_linked_pair_once(dimensions, min_cosine):
     assert smallest_reachable(ids, zip(ids, connected, strict=True)) == smallest_reachable(ids, links)
 
 
+def test_pairs_of_trees_add_up_to_one_entry_per_point():
+    points = clustered(4, 600, 8)
+    trees = [tree_of(points[first : first + 200], first) for first in range(0, 600, 200)]
+    expected = points @ points.T >= 0.93
+    ids, counts, connected = summarise_pairs(combinations_with_replacement(trees, 2), 0.93)
+    assert counts.tolist() == expected.sum(axis=1).tolist()
+    assert dict(zip(ids, connected, strict=True)) == smallest_reachable(range(600), np.argwhere(expected))
+
+    opposite = tree_of(points[:1]), tree_of(-points[:1], 1)
+    assert [len(part) for part in summarise_pairs([opposite], 0.93)] == [0, 0, 0]
+
+
 def test_bounds_spare_most_comparisons(monkeypatch):
     tree, compared, child_pairs = tree_of(clustered(1, 3000, 3)), [], cover_tree._child_pairs
 
@@ -95,6 +108,14 @@ def test_distant_cells_never_meet(spark):
     assert pairs.count() < 5 * len(sizes) < len(sizes) ** 2 / 4
 
 
+def test_trees_travel_far_less_often_than_they_meet(spark):
+    pairs = list(combinations_with_replacement([f"all/{number}" for number in range(100)], 2))
+    points = spark.range(5000).selectExpr("'all' cell", "array(1d, 0d) vector")
+    tiles = embedding_duplicates._tiles(points, spark.createDataFrame(pairs, "one string, other string"), 100).collect()
+    assert sorted((row.cell, partner) for row in tiles for partner in row.partners) == sorted(pairs)
+    assert len(tiles) <= 10 * 100 and len({row.tile for row in tiles}) > 50
+
+
 def test_odd_rows_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -130,6 +130,18 @@ def summarise_links(left: CoverTree, right: CoverTree, min_cosine: float) -> tup
     return ids, per_point(skip=0), ids[merge_roots(roots, chained, chained - 1)]
 
 
+def summarise_pairs(
+    pairs: Iterable[tuple[CoverTree, CoverTree]], min_cosine: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``summarise_links`` over one or more pairs of trees, with a single entry for each id that has any link."""
+    found = (np.stack(summarise_links(left, right, min_cosine)) for left, right in pairs)
+    owners, linked, connected = np.concatenate([entries[:, entries[1] > 0] for entries in found], axis=1)
+    ids, places = np.unique(owners, return_inverse=True)
+    totals = np.zeros(len(ids), np.int64)
+    np.add.at(totals, places, linked)
+    return ids, totals, ids[merge_roots(np.arange(len(ids)), places, np.searchsorted(ids, connected))]
+
+
 def _greedy_net(points: np.ndarray, radius: float) -> np.ndarray:
     """For each point the first centre within the radius; a point that none covers becomes a centre."""
     centres = np.full(len(points), -1)

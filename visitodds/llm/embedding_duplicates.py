@@ -3,7 +3,8 @@
 One label may hold a third of the vectors, so the upper levels of its tree are tables. Spark splits every crowded
 cell around a few of its own vectors, measures the covering radii, and keeps the pairs of child cells that the radii
 cannot rule out. Each final cell becomes a cover tree of bounded size, and tasks carry on the descent in each remaining
-pair of cells. Links are counted and reduced to a spanning forest there, never listed.
+pair of cells. A task takes all such pairs between two bundles of cells, so that a tree travels once per bundle and
+not once per partner. Links are counted and reduced to a spanning forest there, never listed.
 
 How much the radii rule out depends on the data. Vectors spread evenly in many dimensions leave most pairs of cells.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitodds.llm.components import connected_components
-from visitodds.llm.cover_tree import DIAMETER, MARGIN, CoverTree, chord, summarise_links
+from visitodds.llm.cover_tree import DIAMETER, MARGIN, CoverTree, chord, summarise_pairs
 from visitodds.llm.execution import checkpoint, prepare_workers
 from visitodds.llm.expressions import bind
 from visitodds.operators.skew import skew_join
@@ -26,6 +27,10 @@ MIN_COSINE = 0.93
 CELL_VECTORS = 4096
 _MOST_CHILD_CELLS = 16
 
+# A bundle holds about 16 MB of doubles at most. A shorter vector than usual takes as much room as a usual one.
+_BUNDLE_NUMBERS = 1 << 21
+_USUAL_DIMENSIONS = 64
+
 
 def find_duplicate_embeddings(
     embeddings: DataFrame, min_cosine: float = MIN_COSINE, cell_vectors: int = CELL_VECTORS
@@ -46,7 +51,8 @@ def find_duplicate_embeddings(
     distinct = copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("weight"))
     points = checkpoint(distinct.withColumn("vector", _unit(F.col("vector"))), "vectors")
 
-    found = checkpoint(_traverse(*_descend(points, chord(min_cosine), cell_vectors), min_cosine), "vector-links")
+    placed, pairs = _descend(points, chord(min_cosine), cell_vectors)
+    found = checkpoint(_traverse(placed, _tiles(points, pairs, cell_vectors), min_cosine), "vector-links")
     counts = found.groupBy("node").agg((F.sum("linked") - 1).alias("n_links"))
     components = connected_components(found.select("node", "connected"))
     by_key = points.select("key", "node").join(counts, "node").join(components, "node", "left")
@@ -144,20 +150,38 @@ def _near_children(pairs: DataFrame, cells: DataFrame, reach: float) -> DataFram
     return near.select(one["cell"].alias("one"), other["cell"].alias("other"))
 
 
-def _traverse(points: DataFrame, pairs: DataFrame, min_cosine: float) -> DataFrame:
-    """Per pair of cells and ``node`` with links there: the rows ``linked`` to it, and a node it is ``connected`` to."""
+def _tiles(points: DataFrame, pairs: DataFrame, cell_vectors: int) -> DataFrame:
+    """Per ``tile`` and ``cell`` that is needed there, the ``partners`` that it is compared with. Each pair is in one.
+
+    The cells below each root cell of the points are dealt into bundles, and a tile has the pairs between two of those.
+    There are about as many bundles as cells in each, which leaves a tile per cell or two, and more if they fill up.
+    """
+    numbers = F.sum(F.greatest(F.size("vector"), F.lit(_USUAL_DIMENSIONS)))
+    bundles = F.ceil(F.greatest(F.sqrt(2 * F.count("*") / cell_vectors), numbers / _BUNDLE_NUMBERS))
+    roots = points.groupBy(F.col("cell").alias("root")).agg(bundles.alias("bundles"))
+    rooted = skew_join(pairs.withColumn("root", F.substring_index("one", "/", 1)), roots, "root", "inner")
+    sides = [F.pmod(F.xxhash64(side), F.col("bundles")) for side in ("one", "other")]
+    needed = rooted.select(
+        F.xxhash64("root", F.least(*sides), F.greatest(*sides)).alias("tile"),
+        F.expr("stack(2, one, other, other, NULL) AS (cell, partner)"),
+    )
+    return needed.groupBy("tile", "cell").agg(F.collect_list("partner").alias("partners"))
+
+
+def _traverse(points: DataFrame, tiles: DataFrame, min_cosine: float) -> DataFrame:
+    """Per tile and ``node`` with links there: the rows ``linked`` to it, and a node it is ``connected`` to."""
 
     def build(cell: pa.Table) -> pa.Table:
         vectors = cell["vector"].combine_chunks().flatten().to_numpy().reshape(len(cell), -1)
         tree = CoverTree.build(cell["node"].to_numpy(), cell["weight"].to_numpy(), vectors)
         return pa.table({"cell": cell["cell"][:1], "tree": [pickle.dumps(tree)]})
 
-    def compare(pair: pa.Table) -> pa.Table:
-        trees = [pickle.loads(tree) for tree in pair.sort_by("cell")["tree"].to_pylist()]
-        ids, linked, connected = summarise_links(trees[0], trees[-1], min_cosine)
-        return pa.table({"node": ids, "linked": linked, "connected": connected}).filter(linked > 0)
+    def compare(tile: pa.Table) -> pa.Table:
+        names, partners = tile["cell"].to_pylist(), tile["partners"].to_pylist()
+        trees = {name: pickle.loads(tree.as_buffer()) for name, tree in zip(names, tile["tree"], strict=True)}
+        pairs = ((trees[name], trees[other]) for name, others in zip(names, partners, strict=True) for other in others)
+        return pa.table(list(summarise_pairs(pairs, min_cosine)), ["node", "linked", "connected"])
 
     cells = points.select("cell", "node", "weight", "vector").groupBy("cell")
     trees = cells.applyInArrow(build, "cell string, tree binary")
-    meetings = pairs.withColumn("cell", F.expr("explode(array_distinct(array(one, other)))")).join(trees, "cell")
-    return meetings.groupBy("one", "other").applyInArrow(compare, "node long, linked long, connected long")
+    return tiles.join(trees, "cell").groupBy("tile").applyInArrow(compare, "node long, linked long, connected long")
