@@ -11,7 +11,15 @@ import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 
 from visitodds.config import GOAL_ACTIONS
-from visitodds.schema import AD_COLUMNS, HIT_COLUMNS, LINE_COLUMNS, NUMERIC_FEATURES, SESSION_COLUMNS, Columns
+from visitodds.schema import (
+    AD_COLUMNS,
+    ARRIVAL_COLUMNS,
+    HIT_COLUMNS,
+    LINE_COLUMNS,
+    NUMERIC_FEATURES,
+    SESSION_COLUMNS,
+    Columns,
+)
 from visitodds.sources.registry import SavedModel, load_saved_model
 
 GOAL = "sub_submit_success"
@@ -240,4 +248,9 @@ def write_awkward_folder(folder: Path, seed: int = 1) -> str:
     states, weights = zip(*(_awkward_model(draw, number) for number in (1, 3, 2)), strict=True)
     write("saved_state", list(states), STATE_COLUMNS)
     write("saved_weights", [row for rows in weights for row in rows], WEIGHT_COLUMNS)
+    sessions, hits = logs([f"live.{index}" for index in range(80)], ["2024-05"], copies=40)
+    for name, rows, columns in (("session_feed", sessions, RAW_SESSION_COLUMNS), ("hit_feed", hits, RAW_HIT_COLUMNS)):
+        seconds = [300 * draw.randrange(-5, 60) + draw.randrange(-1, 2) for _ in rows]
+        arrivals = [{**row, "record_id": number, "arrived_at": seconds[number]} for number, row in enumerate(rows)]
+        write(name, arrivals, {**ARRIVAL_COLUMNS, **columns})
     return str(folder)

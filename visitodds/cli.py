@@ -180,6 +180,12 @@ def _score_deliveries(spark: SparkSession, args: Namespace) -> None:
     scoring.score_deliveries(spark, args.session_files, args.hit_files, _model(spark, args), args.output)
 
 
+@_command("score-feeds", "sessions", "hits", *_STORED_MODEL)
+def _score_feeds(spark: SparkSession, args: Namespace) -> None:
+    """Write one prediction per session of a collector's Parquet or catalog tables, from its latest row."""
+    scoring.score_feeds(spark, args.sessions, args.hits, _model(spark, args), args.output)
+
+
 @_command("validate", "session-files", "hit-files")
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Account for every line of the delivered CSV files, in <output>/file_report."""

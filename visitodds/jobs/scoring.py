@@ -10,10 +10,12 @@ from visitodds.config import FeatureRules
 from visitodds.models.classifiers import predict
 from visitodds.operators.behaviour import roll_up_hits
 from visitodds.operators.feature_tables import FeatureState, scoring_table
-from visitodds.schema import HIT_COLUMNS, PREDICTION_COLUMNS, SCORING_HIT_COLUMNS, SESSION_COLUMNS
+from visitodds.operators.feeds import latest_sessions
+from visitodds.operators.skew import reusable
+from visitodds.schema import ARRIVAL_COLUMNS, HIT_COLUMNS, PREDICTION_COLUMNS, SCORING_HIT_COLUMNS, SESSION_COLUMNS
 from visitodds.session import in_parallel
 from visitodds.sources.deliveries import check_delivery
-from visitodds.sources.inputs import Source, open_lines, open_log, open_table
+from visitodds.sources.inputs import Source, open_lines, open_log, open_table, select_columns
 from visitodds.sources.model_store import load_model
 from visitodds.sources.predictions import read_predictions, write_predictions
 from visitodds.sources.registry import SavedModel, load_saved_model, load_version
@@ -87,6 +89,16 @@ def score_with_weights(
     return _publish(model.score(*_open_visits(spark, sessions, hits, output, model.rules)), output)
 
 
+def score_feeds(spark: SparkSession, sessions: Source, hits: Source, model: SavedModel, output: str) -> DataFrame:
+    """Score the tables of a live collector into ``<output>/predictions``, each session once by its latest row.
+
+    Resent hits need no removing, because no behaviour feature changes when a hit is repeated.
+    """
+    feed = select_columns(open_table(spark, sessions), {**ARRIVAL_COLUMNS, **SESSION_COLUMNS}, "session feed")
+    latest = reusable(latest_sessions(feed), "latest-sessions")
+    return score_with_weights(spark, latest, hits, model, output)
+
+
 def score_deliveries(spark: SparkSession, sessions: Source, hits: Source, model: SavedModel, output: str) -> DataFrame:
     """Score folders of delivered CSV files into ``<output>/predictions``, whatever state they are in.
 

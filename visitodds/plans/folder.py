@@ -31,6 +31,7 @@ class DataFolder:
     - ``train_sessions`` and ``train_hits``: the history to learn from, here called the period ``train``.
     - ``new_sessions`` and ``new_hits``: the visits to score, the period ``new``.
     - ``session_csv_lines`` and ``hit_csv_lines``: delivered CSV files, one row per line.
+    - ``session_feed`` and ``hit_feed``: rows as the live collector received them.
     - ``saved_state`` and ``saved_weights``: the stored versions of the logistic model.
     """
 

@@ -46,6 +46,9 @@ TRAINING_HIT_COLUMNS: Columns = {**SCORING_HIT_COLUMNS, "event_action": "string"
 DELIVERY_COLUMNS = {"sessions": SESSION_COLUMNS, "hits": HIT_COLUMNS}
 LINE_COLUMNS: Columns = {"file_name": "string", "line_no": "bigint", "line": "string"}
 
+# What the live collector adds to every row of either log.
+ARRIVAL_COLUMNS: Columns = {"record_id": "bigint", "arrived_at": "bigint"}
+
 ID_COLUMNS = ("session_id", "client_id")
 AD_COLUMNS = ("utm_source", "utm_medium", "utm_campaign", "utm_adcontent")
 LISTED_COLUMNS = (*AD_COLUMNS, "device_brand", "geo_country", "geo_city")
