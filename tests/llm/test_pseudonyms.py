@@ -3,7 +3,7 @@
 import datetime
 import ipaddress
 import re
-from itertools import product
+from itertools import groupby, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,6 +25,11 @@ def is_iban(number: str) -> bool:
     return int("".join(str(int(character, 36)) for character in (number[4:] + number[:4]).replace(" ", ""))) % 97 == 1
 
 
+def is_access_key(text: str) -> bool:
+    classes = shape(text)
+    return set(classes) == set("0Aa") and 10 * len(list(groupby(classes))) >= 4 * len(text)
+
+
 def is_day(layout: str):
     return lambda text: 1900 <= datetime.datetime.strptime(text, layout).year < 2100
 
@@ -48,10 +53,12 @@ VALID = {
     "1900/01/01": is_day("%Y/%m/%d"),
     "jo.doe+7@mail.example.com": re.compile(r".*\.com").fullmatch,
     "Jo.Doe+7@Mail.Example.com": re.compile(r".*\.com").fullmatch,
+    "mAdE0uP1kEy2fOr3tEsT4mAdE5uP6kEy7": is_access_key,
 }
 NOT_PERSONAL = ["4111111111111112", "GB83WEST12345698765432", "666-45-6789", "123-00-6789", "900-45-6789", "256.1.1.1"]
 NOT_PERSONAL += ["01.2.3.4", "1.2.3.4.5", "2023-02-29", "1899-12-31", "2100-01-01", "13/13/2020", "x4111111111111111"]
 NOT_PERSONAL += ["0.4111111111111111", "Version 2.0.", "a@b", "1,234,567", "+12", "100 200 3000"]
+NOT_PERSONAL += ["AbstractSingletonProxyFactoryBean2", "0a1b2c3d4e" * 4, "aB3" * 10, "aB3" * 50]
 
 
 def shape(text: str) -> str:
@@ -126,6 +133,7 @@ def test_sample_documents_lose_their_personal_data_inside_the_jvm(spark, medium_
     for row in result.collect():
         original = sample_texts[row.doc_id]
         values = [value for value in planted.findall(original) if not value.isdigit() or passes_luhn(value)]
+        values += filter(is_access_key, re.findall(r'"([0-9A-Za-z]{40})"', original))
         assert row.n_pseudonyms == len(values) and not any(value in row.text for value in values)
         assert shape(row.text) == shape(original) and (values or row.text == original)
     result.explain()

@@ -2,8 +2,8 @@
 
 A value that passes its format's validation is replaced by another valid value of the same shape, under a keyed
 permutation. So equal values stay linked across documents and different ones stay apart, with no table of values and no
-shuffle. Card numbers, IBANs, social security numbers, phone numbers, IPv4 addresses, dates and e-mail addresses are
-covered. Like any permutation, it maps a value to itself now and then: about one in all those of a shape.
+shuffle. Card numbers, IBANs, social security numbers, phone numbers, IPv4 addresses, dates, e-mail addresses and access
+keys are covered. Like any permutation, it maps a value to itself now and then: about one in all those of a shape.
 """
 
 from __future__ import annotations
@@ -32,6 +32,10 @@ _OCTET_COUNTS = (10, 90, 156)
 _UNUSED_AREA = 666
 _SOCIAL_SECURITY_RADICES = (898, 99, 9999)
 
+# Random letters and digits have about 0.62 runs of one class per character, and names in camel case about 0.3.
+_CLASS_RUN = "[0-9]+|[A-Z]+|[a-z]+"
+_LEAST_RUNS_PERCENT = 40
+
 
 @dataclass(frozen=True)
 class Format:
@@ -125,6 +129,13 @@ def _email(value: Column, cipher: Feistel) -> Column:
     return F.concat(cipher.permute_text(F.left(value, F.length(value) - F.length(ending))), ending)
 
 
+def _access_key(value: Column, cipher: Feistel) -> Column:
+    """A key has digits and both cases, unlike a hexadecimal checksum, and changes class more often than a name."""
+    is_mixed = value.rlike("^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])")
+    is_random = 100 * F.regexp_count(value, F.lit(_CLASS_RUN)) >= _LEAST_RUNS_PERCENT * F.length(value)
+    return F.when(is_mixed & is_random, cipher.permute_text(value))
+
+
 def date_format(layout: str) -> Format:
     """Real days of the years 1900 to 2099, written with ``yyyy``, ``MM``, ``dd`` and separators."""
     return Format("date", re.sub("[yMd]", r"\\d", re.escape(layout)), partial(_date, layout))
@@ -140,6 +151,7 @@ DEFAULT_FORMATS = (
     Format("phone", r"\+[1-9](?:\d{7,14}|(?:[ .-]?\(?\d\)?){6,13}[ .-]?\d(?![-/]\d))", _phone),
     Format("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     *map(date_format, ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy")),
+    Format("access_key", ALPHANUMERIC + "{32,128}+", _access_key),
 )
 
 
