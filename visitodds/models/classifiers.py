@@ -115,8 +115,10 @@ def fit_models(
         return PipelineModel([encoder, candidate.learner(total).fit(design)])
 
     # The shuffle gives the learners' cached blocks an even size, however well the table happened to compress.
+    # Vectors are built after it, so that this costly step is spread as evenly and only plain numbers travel.
     # Each learner plans its input up to four times, and would repeat encoding and shuffle unless it is persisted.
-    design = encoder.transform(weighted).select("target", "weight", "features").repartition(partitions).persist()
+    keep = ["target", "weight"]
+    design = encoder.assemble(encoder.describe(weighted, keep).repartition(partitions), keep).persist()
     try:
         return in_parallel(rows.sparkSession, *(partial(fit, candidate) for candidate in candidates))
     finally:

@@ -133,9 +133,12 @@ class DesignEncoderModel(Model, MLWritable, MLReadable):
             *(f"{slots.start} + {feature}_place AS {feature}_slot" for feature, slots in self.slots.items()),
         )
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        """MLlib builds the vector. Its description of every slot is left off, or it would travel with each task."""
-        encoded, blocks = self.describe(dataset, dataset.columns), [f"{feature}_block" for feature in self.slots]
+    def assemble(self, described: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The kept columns of what ``describe`` gave, and the ``features`` vector.
+
+        MLlib builds the vector. Its description of every slot is left off, or it would travel with each task.
+        """
+        encoded, blocks = described, [f"{feature}_block" for feature in self.slots]
         # An unseen category takes one more place than there are, which the encoder drops as the last.
         places = [
             F.expr(f"coalesce({column} - {slots.start}, {len(slots)})").alias(
@@ -144,11 +147,14 @@ class DesignEncoderModel(Model, MLWritable, MLReadable):
             for column, slots in zip(self._slot_columns, self.slots.values(), strict=True)
         ]
         if places:
-            encoded = encoded.select(*dataset.columns, *self._scaled_columns, *places)
+            encoded = encoded.select(*keep, *self._scaled_columns, *places)
             encoded = OneHotEncoder(inputCols=self._slot_columns, outputCols=blocks).fit(encoded).transform(encoded)
         assembled = VectorAssembler(inputCols=[*self._scaled_columns, *blocks], outputCol="features").transform(encoded)
         sized = F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": self.width}})
-        return assembled.select(*dataset.columns, sized)
+        return assembled.select(*keep, sized)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.assemble(self.describe(dataset, dataset.columns), dataset.columns)
 
     def write(self) -> MLWriter:
         return _EncoderWriter(self)
