@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
 
 import numpy
 import pyarrow
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitodds.functions.literals import mapped
-from visitodds.models.encoding import DesignEncoder
+from visitodds.models.boosting import boost
+from visitodds.models.encoding import DesignEncoder, DesignEncoderModel
 from visitodds.models.linear import INTERCEPT, TERM_COLUMNS, with_prediction
 from visitodds.operators.reshape import constant_table, union_all
 from visitodds.operators.splits import ClassCounts, count_classes, require_both_classes, with_class_weights
@@ -28,9 +29,6 @@ _MIN_ROWS_PER_TASK = 12_000
 _MAX_ROWS_PER_TASK = 500_000
 _LEAST_BINS = 32
 
-# MLlib's trees keep four bytes for every slot of every row, zero or not.
-_MAX_TREE_CELLS_PER_TASK = 64_000_000
-
 
 @dataclass(frozen=True)
 class Logistic:
@@ -101,35 +99,41 @@ def fit_model(rows: DataFrame, candidate: Candidate, counts: ClassCounts | None
 def fit_models(
     rows: DataFrame, candidates: Sequence[Candidate], counts: ClassCounts | None = None
 ) -> list[PipelineModel]:
-    """``fit_model`` for several candidates, which share one encoder and one encoding of the rows."""
+    """``fit_model`` for several candidates, which share one encoder and, per kind, one encoding of the rows."""
     counts = counts or count_classes(rows)
     require_both_classes(counts, 1, "Fitting a classifier")
     enable_checkpoints(rows.sparkSession)
     total = counts[0] + counts[1]
     weighted = with_class_weights(rows, counts)
     encoder = DesignEncoder().fit(weighted)
-    has_trees = any(isinstance(candidate, BoostedTrees) for candidate in candidates)
-    partitions = _fit_partitions(rows.sparkSession, total, encoder.width if has_trees else 0)
+    kinds = list(dict.fromkeys(map(type, candidates)))
+
+    def fit_all(kind: type[Candidate]) -> Iterator[Model]:
+        learners = [candidate.learner(total) for candidate in candidates if type(candidate) is kind]
+        return iter((boost if issubclass(kind, BoostedTrees) else _fit_to_vectors)(weighted, total, encoder, learners))
+
+    fitted = in_parallel(rows.sparkSession, *(partial(fit_all, kind) for kind in kinds))
+    return [PipelineModel([encoder, next(fitted[kinds.index(type(candidate))])]) for candidate in candidates]
 
-    def fit(candidate: Candidate) -> PipelineModel:
-        return PipelineModel([encoder, candidate.learner(total).fit(design)])
 
+def _fit_to_vectors(
+    rows: DataFrame, total: int, encoder: DesignEncoderModel, learners: Sequence[LogisticRegression]
+) -> list[Model]:
     # The shuffle gives the learners' cached blocks an even size, however well the table happened to compress.
     # Vectors are built after it, so that this costly step is spread as evenly and only plain numbers travel.
     # Each learner plans its input up to four times, and would repeat encoding and shuffle unless it is persisted.
-    keep = ["target", "weight"]
-    design = encoder.assemble(encoder.describe(weighted, keep).repartition(partitions), keep).persist()
+    keep, partitions = ["target", "weight"], _fit_partitions(rows.sparkSession, total)
+    design = encoder.assemble(encoder.describe(rows, keep).repartition(partitions), keep).persist()
     try:
-        return in_parallel(rows.sparkSession, *(partial(fit, candidate) for candidate in candidates))
+        return in_parallel(rows.sparkSession, *(partial(learner.fit, design) for learner in learners))
     finally:
         design.unpersist()
 
 
-def _fit_partitions(spark: SparkSession, rows: int, tree_slots: int) -> int:
+def _fit_partitions(spark: SparkSession, rows: int) -> int:
     """One partition per core, as far as that keeps their size within bounds."""
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _MIN_ROWS_PER_TASK))
-    needed = max(rows / _MAX_ROWS_PER_TASK, rows * tree_slots / _MAX_TREE_CELLS_PER_TASK)
-    return max(worthwhile, math.ceil(needed))
+    return max(worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK))
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
