@@ -64,3 +64,12 @@ def test_validation_finds_one_category_among_very_many(spark, without_dense_lear
     only_rare = wide.withColumn("target", (wide.model == "rare").cast("int"))
     [rating] = cross_validate(only_rare, [BoostedTrees(trees=2)], folds=2)
     assert rating.mean_auc == 1 and sum(fold.n for fold in rating.folds) == 60_000
+
+
+def test_full_depth_trees_account_for_every_row(rows, without_dense_learner):
+    for nodes in tree_nodes(fit_model(rows, BoostedTrees(trees=2, depth=6))):
+        assert nodes[1].training_rows == 3000 and 63 < max(nodes) < 128
+        for number, node in nodes.items():
+            assert node.training_rows >= 20
+            if node.slot is not None:
+                assert node.training_rows == nodes[2 * number].training_rows + nodes[2 * number + 1].training_rows
