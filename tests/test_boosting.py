@@ -73,3 +73,10 @@ def test_full_depth_trees_account_for_every_row(rows, without_dense_learner):
             assert node.training_rows >= 20
             if node.slot is not None:
                 assert node.training_rows == nodes[2 * number].training_rows + nodes[2 * number + 1].training_rows
+
+
+def test_refitting_on_other_partitions_gives_exactly_the_same_trees(rows, without_dense_learner, monkeypatch):
+    settings = BoostedTrees(trees=5)
+    in_one_task = tree_nodes(fit_model(rows, settings))
+    monkeypatch.setattr("visitodds.models.boosting._MAX_ROWS_PER_TASK", 1000)
+    assert tree_nodes(fit_model(rows.repartition(5), settings)) == in_one_task
