@@ -4,7 +4,8 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 
-from visitodds.models.classifiers import BoostedTrees, fit_model, predict
+from visitodds.models import boosting
+from visitodds.models.classifiers import BoostedTrees, fit_model, fit_models, predict
 from visitodds.models.trees import tree_nodes
 from visitodds.models.validation import cross_validate
 from visitodds.operators.splits import count_classes, with_class_weights
@@ -80,3 +81,12 @@ def test_refitting_on_other_partitions_gives_exactly_the_same_trees(rows, withou
     in_one_task = tree_nodes(fit_model(rows, settings))
     monkeypatch.setattr("visitodds.models.boosting._MAX_ROWS_PER_TASK", 1000)
     assert tree_nodes(fit_model(rows.repartition(5), settings)) == in_one_task
+
+
+def test_settings_of_a_search_share_one_pass_per_level(rows, monkeypatch):
+    grid = [BoostedTrees(trees=5, depth=2, learning_rate=0.1), BoostedTrees(trees=2, depth=1)]
+    alone = [tree_nodes(fit_model(rows, settings)) for settings in grid]
+    passes, total = [], boosting._total
+    monkeypatch.setattr(boosting, "_total", lambda sums: passes.append(sums) or total(sums))
+    assert [tree_nodes(model) for model in fit_models(rows, grid)] == alone
+    assert len(passes) == 5 * 2
