@@ -6,7 +6,7 @@ from pyspark.ml.classification import GBTClassifier
 
 from visitodds.models import boosting
 from visitodds.models.classifiers import BoostedTrees, fit_model, fit_models, predict
-from visitodds.models.trees import tree_nodes
+from visitodds.models.trees import attribute_predictions, tree_nodes
 from visitodds.models.validation import cross_validate
 from visitodds.operators.splits import count_classes, with_class_weights
 from visitodds.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
@@ -90,3 +90,11 @@ def test_settings_of_a_search_share_one_pass_per_level(rows, monkeypatch):
     monkeypatch.setattr(boosting, "_total", lambda sums: passes.append(sums) or total(sums))
     assert [tree_nodes(model) for model in fit_models(rows, grid)] == alone
     assert len(passes) == 5 * 2
+
+
+def test_explanations_look_up_only_the_features_that_a_tree_tests(rows, without_dense_learner):
+    model = fit_model(rows, BoostedTrees(trees=3, depth=1))
+    tested = {model.stages[0].feature_at(nodes[1].slot) for nodes in tree_nodes(model)}
+    attributed = attribute_predictions(model, rows, ["session_id"])
+    assert attributed.count() == 3000 * 21
+    assert {row.feature for row in attributed.where("contribution != 0").collect()} == tested

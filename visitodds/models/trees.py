@@ -115,20 +115,22 @@ def attribute_predictions(model: PipelineModel, rows: DataFrame, keep: Sequence[
     ``influence_rank`` orders the features by it from 1.
     """
     trees = _read_trees(model)
-    moves = ", ".join(
-        f"{array_sql(moves[feature] for moves in tree.leaves for feature in FEATURES)}"
-        f"[leaves[{index}] * {len(FEATURES)} + feature_index]"
-        for index, tree in enumerate(trees)
-    )
+
+    def contribution(feature: str) -> str:
+        by_tree = ", ".join(
+            f"{array_sql(moves[feature] for moves in tree.leaves)}[leaves[{index}]]"
+            for index, tree in enumerate(trees)
+            if any(feature in moves for moves in tree.leaves)
+        )
+        total = f"aggregate(array({by_tree}), 0D, (total, move) -> total + move)" if by_tree else "0D"
+        return f"struct({feature!r} AS feature, {total} AS contribution)"
+
     routed = materialize(_with_leaves(model, rows).select(*keep, "probability_of_1", "leaves"), "leaves")
-    attributed = routed.selectExpr(
-        "*", f"posexplode(array({', '.join(map(repr, FEATURES))})) AS (feature_index, feature)"
-    ).select(
+    attributed = routed.select(
         *keep,
         "probability_of_1",
         F.lit(sum(tree.base for tree in trees)).alias("base_log_odds"),
-        "feature",
-        F.expr(f"aggregate(array({moves}), 0D, (total, move) -> total + move) AS contribution"),
+        F.expr(f"inline(array({', '.join(map(contribution, FEATURES))}))"),
     )
     influence = dict(attributed.groupBy("feature").agg(F.expr("avg(abs(contribution))")).collect())
     ranking = sorted(influence, key=lambda feature: (-influence[feature], feature))
