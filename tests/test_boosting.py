@@ -5,7 +5,9 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 
 from visitodds.models import boosting
+from visitodds.models.binning import code_blocks, find_cuts
 from visitodds.models.classifiers import BoostedTrees, fit_model, fit_models, predict
+from visitodds.models.encoding import DesignEncoder
 from visitodds.models.trees import attribute_predictions, tree_nodes
 from visitodds.models.validation import cross_validate
 from visitodds.operators.splits import count_classes, with_class_weights
@@ -98,3 +100,14 @@ def test_explanations_look_up_only_the_features_that_a_tree_tests(rows, without_
     attributed = attribute_predictions(model, rows, ["session_id"])
     assert attributed.count() == 3000 * 21
     assert {row.feature for row in attributed.where("contribution != 0").collect()} == tested
+
+
+def test_a_training_row_takes_about_a_byte_per_feature_however_many_slots(spark):
+    wide = spark.range(6000).selectExpr("id % 2 AS target", "1D AS weight", "id % 9 AS size", "string(id % 3000) model")
+    encoder = DesignEncoder(["size", "model"]).fit(wide)
+    described = encoder.describe(wide, ["target", "weight"])
+    cuts = find_cuts(described, encoder, max_bins=32, min_leaf_rows=2)
+    assert [len(feature.values) for feature in cuts] == [8, 3000]
+    blocks = code_blocks(described, cuts, partitions=2).collect()
+    assert sum(codes.nbytes for block in blocks for codes in block.codes) == 6000 * 3
+    assert {code for block in blocks for code in block.codes[1]} == set(range(1, 3001))
