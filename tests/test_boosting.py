@@ -111,3 +111,12 @@ def test_a_training_row_takes_about_a_byte_per_feature_however_many_slots(spark)
     blocks = code_blocks(described, cuts, partitions=2).collect()
     assert sum(codes.nbytes for block in blocks for codes in block.codes) == 6000 * 3
     assert {code for block in blocks for code in block.codes[1]} == set(range(1, 3001))
+
+
+def test_saved_trees_keep_their_settings_and_score_unseen_categories(rows, without_dense_learner, tmp_path):
+    model = fit_model(rows, BoostedTrees(trees=2, depth=3, learning_rate=0.2))
+    model.save(str(tmp_path / "model"))
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+    assert (loaded.stages[1].getMaxDepth(), loaded.stages[1].treeWeights) == (3, [1, 0.2])
+    strangers = rows.replace("rare", "never seen", "model")
+    assert predict(loaded, strangers).collect() == predict(model, strangers).collect()
