@@ -120,3 +120,11 @@ def test_saved_trees_keep_their_settings_and_score_unseen_categories(rows, witho
     assert (loaded.stages[1].getMaxDepth(), loaded.stages[1].treeWeights) == (3, [1, 0.2])
     strangers = rows.replace("rare", "never seen", "model")
     assert predict(loaded, strangers).collect() == predict(model, strangers).collect()
+
+
+def test_sessions_without_any_known_feature_get_even_odds(rows, without_dense_learner, monkeypatch):
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_CHECKPOINT", 4)
+    unknown = [f"if(false, {name}, NULL) AS {name}" for name in (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)]
+    blank = rows.selectExpr("target", *unknown)
+    scored = predict(fit_model(blank, BoostedTrees(trees=9)), blank)
+    assert [row[0] for row in scored.select("probability_of_1").distinct().collect()] == pytest.approx([0.5])
