@@ -9,7 +9,7 @@ from visitodds.models.binning import code_blocks, find_cuts
 from visitodds.models.classifiers import BoostedTrees, fit_model, fit_models, predict
 from visitodds.models.encoding import DesignEncoder
 from visitodds.models.trees import attribute_predictions, tree_nodes
-from visitodds.models.validation import cross_validate
+from visitodds.models.validation import cross_validate, score_holdout
 from visitodds.operators.splits import count_classes, with_class_weights
 from visitodds.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from visitodds.sources.workspace import materialize
@@ -128,3 +128,9 @@ def test_sessions_without_any_known_feature_get_even_odds(rows, without_dense_le
     blank = rows.selectExpr("target", *unknown)
     scored = predict(fit_model(blank, BoostedTrees(trees=9)), blank)
     assert [row[0] for row in scored.select("probability_of_1").distinct().collect()] == pytest.approx([0.5])
+
+
+def test_held_out_rows_of_a_rare_category_are_recognised(rows, without_dense_learner):
+    only_rare = rows.withColumn("target", (rows.model == "rare").cast("int"))
+    held_out = score_holdout(only_rare, BoostedTrees(trees=2)).where("held_out").collect()
+    assert len(held_out) == 900 and all(row.target == (row.probability_of_1 > 0.5) for row in held_out)
