@@ -223,3 +223,19 @@ def test_a_wholly_misdated_batch_neither_finishes_sessions_nor_stops_the_clock(s
     days(2, 3, 4)
     assert [(row.session_id, row.scored_hits) for row in site.table("predictions").collect()] == [("a", 2)]
     assert "a" not in site.ids_in("open_ids")
+
+
+def test_a_batch_that_finishes_nothing_stores_only_its_own_rows(spark, site, as_if_large):
+    model = depth_model(spark)
+    site.land(sessions=[session("a"), session(None)], hits=[hit("a", 1), hit("waiting", 1)])
+    site.finish_quiet_sessions(model)
+    site.land(sessions=[session("b")], hits=[hit("a", 4)])
+    site.finish_quiet_sessions(model)
+    assert site.ids_in("predictions") == {None}
+    for table, ids in (("open_sessions", ["a", "b"]), ("open_tallies", ["a", "a", "waiting"])):
+        ever_written = spark.read.option("recursiveFileLookup", True).parquet(f"{site.output}/{table}")
+        assert sorted(row.session_id for row in ever_written.collect()) == ids
+
+    finish_open_sessions(spark, model, site.output)
+    [scored] = site.table("predictions").where("session_id = 'a'").collect()
+    assert (depth_of(scored), scored.scored_hits) == (3, 2)

@@ -25,6 +25,7 @@ from visitodds.functions.dates import valid_date
 from visitodds.functions.literals import sql_literal
 from visitodds.jobs.incremental import PREDICTIONS, require_same_model, touched_ids
 from visitodds.operators.behaviour import merge_tallies, single_hit_tallies, summarise_tallies
+from visitodds.operators.reshape import constant_table
 from visitodds.operators.skew import reusable, skew_join
 from visitodds.schema import PREDICTION_COLUMNS, SCORING_HIT_COLUMNS, SESSION_COLUMNS
 from visitodds.session import in_parallel
@@ -62,24 +63,31 @@ def score_finished_sessions(
         heard = admitted.where("session_id IS NOT NULL").selectExpr(
             "session_id", "int(NULL) AS silent_since", "NOT is_hit AS has_row"
         )
+        stays = F.expr(f"silent_since IS NULL OR {clock} - silent_since < if(has_row, {quiet_days}, {wait_days})")
+        is_any_due = False
         if OPEN_IDS in tables:
             since = F.expr(f"coalesce(silent_since, {clock if has_moved else 'NULL'})")
-            heard = heard.unionByName(tables.read(OPEN_IDS).withColumn("silent_since", since))
+            known = tables.read(OPEN_IDS).withColumn("silent_since", since)
+            heard, is_any_due = heard.unionByName(known), not known.where(~stays).isEmpty()
         still_open = (
             heard.groupBy("session_id")
             .agg(
                 F.expr("if(bool_or(silent_since IS NULL), NULL, max(silent_since)) AS silent_since"),
                 F.expr("bool_or(has_row) AS has_row"),
             )
-            .where(f"silent_since IS NULL OR {clock} - silent_since < if(has_row, {quiet_days}, {wait_days})")
-        )
-        rows = _with_stored(tables, OPEN_SESSIONS, admitted.where("NOT is_hit").selectExpr(*SESSION_COLUMNS))
-        tallies = _with_stored(tables, OPEN_TALLIES, single_hit_tallies(admitted.where("is_hit"), model.rules))
-        in_parallel(
-            tables.spark,
-            lambda: _finish(tables, model, rows, reusable(merge_tallies(tallies), "tallies"), still_open),
-            lambda: tables.append(SET_ASIDE, arrivals.where("reason IS NOT NULL")),
+            .where(stays)
         )
+        rows = admitted.where("NOT is_hit").selectExpr(*SESSION_COLUMNS)
+        tallies = single_hit_tallies(admitted.where("is_hit"), model.rules)
+
+        def update_state() -> None:
+            if is_any_due:
+                merged = reusable(merge_tallies(tallies.unionByName(tables.read(OPEN_TALLIES))), "tallies")
+                _finish(tables, model, rows.unionByName(tables.read(OPEN_SESSIONS)), merged, still_open)
+            else:
+                _keep_open(tables, model, rows, tallies, still_open)
+
+        in_parallel(tables.spark, update_state, lambda: tables.append(SET_ASIDE, arrivals.where("reason IS NOT NULL")))
 
     kept_of_hits = [name for name in hits.columns if name in (*SCORING_HIT_COLUMNS, "hit_date", "event_action")]
     return start_into_tables(interleave(sessions, hits.select(*kept_of_hits)), advance, output, interval)
@@ -100,15 +108,12 @@ def read_finished_sessions(spark: SparkSession, output: str) -> DataFrame:
     return skew_join(tables.read(PREDICTIONS), late, "session_id", "left").fillna({"late_hits": 0})
 
 
-def _with_stored(tables: TableSet, name: str, rows: DataFrame) -> DataFrame:
-    return rows.unionByName(tables.read(name)) if name in tables else rows
-
-
 def _with_verdict(tables: TableSet, batch: DataFrame) -> DataFrame:
     """Add the ``reason`` why an arriving row is set aside; null for the others."""
     if PREDICTIONS in tables:
         scored_ids = tables.read(PREDICTIONS, only=touched_ids(batch)).selectExpr("session_id", "true AS is_scored")
-        batch = skew_join(batch, scored_ids.distinct(), "session_id", "left")
+        # Few ids come back after their score. Written down, they are joined by their own size, not the table's.
+        batch = skew_join(batch, reusable(scored_ids.distinct(), "scored"), "session_id", "left")
     else:
         batch = batch.withColumn("is_scored", F.lit(False))
     reason = """CASE WHEN is_scored THEN 'session already scored'
@@ -135,11 +140,36 @@ def _advance_clock(notes: dict[str, Any], claimed: int | None) -> bool:
     return True
 
 
+def _keep_open(tables: TableSet, model: SavedModel, rows: DataFrame, tallies: DataFrame, still_open: DataFrame) -> None:
+    """Add a batch that finishes no open session to the state, rewriting only the tallies of its own sessions.
+
+    A row without an id has no hits to wait for, and is scored at once.
+    """
+    no_tallies = constant_table(tables.spark, [], tallies.schema.toDDL())
+    if OPEN_TALLIES in tables:
+        tallies = tallies.unionByName(tables.read(OPEN_TALLIES, only=touched_ids(tallies)))
+    in_parallel(
+        tables.spark,
+        lambda: _score(tables, model, rows.where("session_id IS NULL"), no_tallies),
+        lambda: tables.replace(OPEN_IDS, still_open),
+        lambda: tables.append(OPEN_SESSIONS, rows.where("session_id IS NOT NULL")),
+        lambda: tables.upsert(OPEN_TALLIES, merge_tallies(tallies), "session_id"),
+    )
+
+
 def _finish(tables: TableSet, model: SavedModel, rows: DataFrame, tallies: DataFrame, still_open: DataFrame) -> None:
     """Keep the state of the ids that are ``still_open``; score and release all the rest."""
     staying = tables.replace(OPEN_IDS, still_open).select("session_id")
-    finished_rows = skew_join(rows, staying, "session_id", "anti")
-    behaviour = reusable(summarise_tallies(skew_join(tallies, staying, "session_id", "anti")), "behaviour")
+    in_parallel(
+        tables.spark,
+        lambda: _score(tables, model, *(skew_join(part, staying, "session_id", "anti") for part in (rows, tallies))),
+        lambda: tables.replace(OPEN_SESSIONS, skew_join(rows, staying, "session_id", "semi")),
+        lambda: tables.replace(OPEN_TALLIES, skew_join(tallies, staying, "session_id", "semi")),
+    )
+
+
+def _score(tables: TableSet, model: SavedModel, finished_rows: DataFrame, tallies: DataFrame) -> None:
+    behaviour = reusable(summarise_tallies(tallies), "behaviour")
 
     def score() -> None:
         scored = model.score(finished_rows, behaviour, keep=["n_hits"]).selectExpr(
@@ -153,10 +183,4 @@ def _finish(tables: TableSet, model: SavedModel, rows: DataFrame, tallies: DataF
         claimed = finished_rows.select("session_id").distinct()
         tables.append(UNCLAIMED, behaviour.join(claimed, "session_id", "anti").select("session_id", "n_hits"))
 
-    in_parallel(
-        tables.spark,
-        score,
-        note_unclaimed,
-        lambda: tables.replace(OPEN_SESSIONS, skew_join(rows, staying, "session_id", "semi")),
-        lambda: tables.replace(OPEN_TALLIES, skew_join(tallies, staying, "session_id", "semi")),
-    )
+    in_parallel(tables.spark, score, note_unclaimed)
