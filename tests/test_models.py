@@ -8,6 +8,7 @@ from datetime import date
 import numpy
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from tests.brute_force import auc_of, best_logistic_coefficients, logistic_objec
 from tests.comparison import assert_matches_sql, connect
 from tests.made_up import frame
 from visitodds import TooFewExamplesError
+from visitodds.models import classifiers
 from visitodds.models.calibration import learn_calibration
 from visitodds.models.classifiers import BoostedTrees, Logistic, fit_model, predict
 from visitodds.models.encoding import DesignEncoder, Scaling, feature_roles
@@ -238,3 +240,18 @@ def test_calibration_never_reverses_the_ranking(spark):
     assert calibrated(spark, {0.2: (30, 20), 0.8: (10, 40)}, [0.1, 0.9]) == pytest.approx([0.4, 0.4], abs=0.01)
     assert calibrated(spark, {0.2: (0, 99)}, [0.1, 0.9]) == pytest.approx([0.005, 0.005])
     assert calibrated(spark, {}, [0.1, 0.9]) == pytest.approx([0.1, 0.9])
+
+
+def test_logistic_fits_that_fill_the_cluster_take_turns(planted, monkeypatch):
+    monkeypatch.setattr(classifiers, "_fit_partitions", lambda spark, rows: spark.sparkContext.defaultParallelism + 1)
+    events, fit = [], LogisticRegression._fit
+
+    def noted(learner, design):
+        events.append("start")
+        model = fit(learner, design)
+        events.append("end")
+        return model
+
+    monkeypatch.setattr(LogisticRegression, "_fit", noted)
+    cross_validate(planted, [Logistic(max_iterations=3)], folds=2)
+    assert events == ["start", "end"] * 2

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Iterator, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
@@ -29,6 +31,9 @@ _MIN_ROWS_PER_TASK = 12_000
 _MAX_ROWS_PER_TASK = 500_000
 _LEAST_BINS = 32
 
+# Fits that each keep every core busy take turns. Side by side they would push each other's vectors out of memory.
+_LARGE_FIT = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Logistic:
@@ -123,17 +128,19 @@ def _fit_to_vectors(
     # Vectors are built after it, so that this costly step is spread as evenly and only plain numbers travel.
     # Each learner plans its input up to four times, and would repeat encoding and shuffle unless it is persisted.
     keep, partitions = ["target", "weight"], _fit_partitions(rows.sparkSession, total)
-    design = encoder.assemble(encoder.describe(rows, keep).repartition(partitions), keep).persist()
-    try:
-        return in_parallel(rows.sparkSession, *(partial(learner.fit, design) for learner in learners))
-    finally:
-        design.unpersist()
+    fills_cluster = partitions > rows.sparkSession.sparkContext.defaultParallelism
+    with _LARGE_FIT if fills_cluster else nullcontext():
+        design = encoder.assemble(encoder.describe(rows, keep).repartition(partitions), keep).persist()
+        try:
+            return in_parallel(rows.sparkSession, *(partial(learner.fit, design) for learner in learners))
+        finally:
+            design.unpersist()
 
 
 def _fit_partitions(spark: SparkSession, rows: int) -> int:
-    """One partition per core, as far as that keeps their size within bounds."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _MIN_ROWS_PER_TASK))
-    return max(worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK))
+    """Equally many partitions for each core, as few as keep their size within bounds."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(math.ceil(rows / _MIN_ROWS_PER_TASK), cores * math.ceil(rows / (cores * _MAX_ROWS_PER_TASK)))
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

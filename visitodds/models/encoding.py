@@ -6,8 +6,10 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
+import numpy
+import pyarrow
 from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from visitodds.operators.ranking import running_counts
 from visitodds.operators.reshape import constant_table
 from visitodds.schema import FEATURES
 from visitodds.session import in_parallel
+from visitodds.sources.shipping import ship_package
 
 _CATEGORY_SCHEMA = "feature string, category string, place int, n bigint"
 
@@ -136,22 +139,13 @@ class DesignEncoderModel(Model, MLWritable, MLReadable):
     def assemble(self, described: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The kept columns of what ``describe`` gave, and the ``features`` vector.
 
-        MLlib builds the vector. Its description of every slot is left off, or it would travel with each task.
+        Vectors are built a batch at a time. No description of the slots is added, or it would travel with each task.
         """
-        encoded, blocks = described, [f"{feature}_block" for feature in self.slots]
-        # An unseen category takes one more place than there are, which the encoder drops as the last.
-        places = [
-            F.expr(f"coalesce({column} - {slots.start}, {len(slots)})").alias(
-                column, metadata={"ml_attr": {"type": "nominal", "num_vals": len(slots) + 1}}
-            )
-            for column, slots in zip(self._slot_columns, self.slots.values(), strict=True)
-        ]
-        if places:
-            encoded = encoded.select(*keep, *self._scaled_columns, *places)
-            encoded = OneHotEncoder(inputCols=self._slot_columns, outputCols=blocks).fit(encoded).transform(encoded)
-        assembled = VectorAssembler(inputCols=[*self._scaled_columns, *blocks], outputCol="features").transform(encoded)
-        sized = F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": self.width}})
-        return assembled.select(*keep, sized)
+        ship_package(described.sparkSession)
+        numbers, width = len(self.scaling), self.width
+        build = F.arrow_udf(lambda *columns: _sparse_vectors(columns[:numbers], columns[numbers:], width), VectorUDT())
+        vector = build(*self._scaled_columns, *self._slot_columns)
+        return described.select(*keep, vector.alias("features", metadata={"ml_attr": {"num_attrs": width}}))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.assemble(self.describe(dataset, dataset.columns), dataset.columns)
@@ -164,6 +158,25 @@ class DesignEncoderModel(Model, MLWritable, MLReadable):
         return _EncoderReader()
 
 
+def _sparse_vectors(numbers: Sequence[pyarrow.Array], ones: Sequence[pyarrow.Array], width: int) -> pyarrow.Array:
+    """Vectors as MLlib stores them, which start with the numbers and hold a 1 in each non-null slot of ``ones``."""
+    values = numpy.column_stack([*numbers, *(column.is_valid() for column in ones)]).astype(float, copy=False)
+    if numpy.isnan(values).any():
+        raise ValueError("A numeric feature is NaN. Use null for a missing value.")
+    slots = numpy.tile(numpy.arange(values.shape[1], dtype=numpy.int32), (len(values), 1))
+    for place, column in enumerate(ones, start=len(numbers)):
+        slots[:, place] = column.fill_null(0)
+    stored = values != 0
+    offsets = numpy.append(0, stored.sum(axis=1).cumsum())
+    fields = {
+        "type": numpy.zeros(len(values), numpy.int8),
+        "size": numpy.full(len(values), width, numpy.int32),
+        "indices": pyarrow.ListArray.from_arrays(offsets, slots[stored]),
+        "values": pyarrow.ListArray.from_arrays(offsets, values[stored]),
+    }
+    return pyarrow.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
 class _EncoderWriter(MLWriter):
     def __init__(self, model: DesignEncoderModel):
         super().__init__()
