@@ -1,15 +1,17 @@
 """Boosting over codes, against MLlib's own learner on the full one-hot vectors."""
 
+import numpy
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 
 from visitodds.models import boosting
-from visitodds.models.binning import code_blocks, find_cuts
+from visitodds.models.binning import Block, code_blocks, find_cuts
 from visitodds.models.classifiers import BoostedTrees, fit_model, fit_models, predict
-from visitodds.models.encoding import DesignEncoder
+from visitodds.models.encoding import DesignEncoder, DesignEncoderModel
+from visitodds.models.grown_trees import Tree
 from visitodds.models.trees import attribute_predictions, tree_nodes
-from visitodds.models.validation import cross_validate, score_holdout
+from visitodds.models.validation import TreeGrid, cross_validate, score_holdout, search_trees
 from visitodds.operators.splits import count_classes, with_class_weights
 from visitodds.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from visitodds.sources.workspace import materialize
@@ -134,3 +136,28 @@ def test_held_out_rows_of_a_rare_category_are_recognised(rows, without_dense_lea
     only_rare = rows.withColumn("target", (rows.model == "rare").cast("int"))
     held_out = score_holdout(only_rare, BoostedTrees(trees=2)).where("held_out").collect()
     assert len(held_out) == 900 and all(row.target == (row.probability_of_1 > 0.5) for row in held_out)
+
+
+def root_sums(monkeypatch, is_first: bool):
+    """A root's sums over six features of positive rows, the true row counts, and the number of sweeps it took."""
+    sizes, draw = [2, 5, 5, 9, 16, 300], numpy.random.default_rng(1)
+    block = Block(1, [draw.integers(size, size=50_000, dtype=numpy.min_scalar_type(size)) for size in sizes])
+    counts = [count for codes in block.codes for count in numpy.bincount(codes)[1:].tolist()] + [block.rows]
+    sweeps, bincount = [], numpy.bincount
+    monkeypatch.setattr(numpy, "bincount", lambda *given: sweeps.append(given) or bincount(*given))
+    shapes, request = [(False, size - 1) for size in sizes], boosting._Request(0, Tree(1.0, []), [0], [], is_first)
+    [[[sums]]] = boosting._partition_sums(shapes, 2.0**-30, [request], [(block, [numpy.zeros(block.rows)])])
+    return sums[:, 1].tolist(), counts, len(sweeps)
+
+
+def test_features_share_sweeps_over_the_rows_and_keep_exact_sums(monkeypatch):
+    sums, counts, sweeps = root_sums(monkeypatch, is_first=True)
+    assert sums == [counts, counts] and sweeps == 4
+
+
+def test_a_search_rates_like_plain_validation_without_building_vectors(rows, monkeypatch):
+    with monkeypatch.context() as patched:
+        patched.delattr(DesignEncoderModel, "assemble")
+        searched = search_trees(rows, TreeGrid(depths=[1, 3], learning_rates=[0.3], trees=[1, 2]), folds=2)
+    validated = cross_validate(rows, [rating.candidate for rating in searched], folds=2)
+    assert [rating.mean_auc for rating in searched] == pytest.approx([rating.mean_auc for rating in validated])

@@ -26,7 +26,8 @@ from visitodds.models.grown_trees import GrownNode, Tree, as_mllib_model
 from visitodds.session import in_parallel
 from visitodds.sources.shipping import ship_package
 
-_MIN_ROWS_PER_TASK = 100_000
+# Handing a task to a Python worker takes longer than adding up fewer rows than this.
+_MIN_ROWS_PER_TASK = 200_000
 _MAX_ROWS_PER_TASK = 4_000_000
 _SUMS_PER_REDUCER = 64
 
@@ -34,6 +35,10 @@ _SUMS_PER_REDUCER = 64
 _ROUNDS_PER_STORE = 4
 _ROUNDS_PER_CHECKPOINT = 16 * _ROUNDS_PER_STORE
 
+# A joint histogram of several features pays while it fits the processor's cache and has far fewer cells than rows.
+_MAX_JOINT_CELLS = 1 << 15
+_ROWS_PER_JOINT_CELL = 4
+
 # A smaller gain is rounding noise.
 _LEAST_GAIN = 1e-20
 
@@ -232,7 +237,9 @@ def _add_block(
         places[request.nodes] = range(width)
         places = places.take(_reached(block, request.tree))
         chosen = numpy.flatnonzero(places < width)
-        block, margins, places = block.take(chosen), margins.take(chosen), places.take(chosen).astype(numpy.intp)
+        block, margins, places = block.take(chosen), margins.take(chosen), places.take(chosen)
+    else:
+        places = numpy.zeros(block.rows, numpy.uint8)
 
     # The first tree fits the labels themselves, later ones the slope of the log loss.
     sign = 2.0 * block.target - 1
@@ -242,11 +249,31 @@ def _add_block(
         slopes = 4 * sign / (1 + numpy.exp(2 * sign * _with_trees(block, margins, request.unstored)))
         residuals = numpy.rint(slopes / unit) * unit
 
-    for codes, histogram in zip(block.codes, by_feature, strict=True):
-        cells = codes.astype(numpy.intp)
-        if width > 1:
-            cells *= width
-            cells += places
+    sizes = [histogram.shape[2] for histogram in by_feature]
+    for bundle in _bundles(sizes, min(_MAX_JOINT_CELLS, block.rows // _ROWS_PER_JOINT_CELL) // width):
+        all_cells = width * math.prod(bundle.values())
+        cells = places.astype(numpy.min_scalar_type(all_cells))
+        for feature, size in bundle.items():
+            cells *= size
+            cells += block.codes[feature]
+        cells = cells.astype(numpy.intp)
         for figure, amounts in ((_ROWS, None), (_RESIDUAL, residuals)):
-            sums = histogram[figure, block.target]
-            sums += numpy.bincount(cells, amounts, sums.size).reshape(sums.shape)
+            joint = numpy.bincount(cells, amounts, all_cells)
+            for feature, size in bundle.items():
+                joint = joint.reshape(width, size, -1)
+                by_feature[feature][figure, block.target] += joint.sum(axis=2).T
+                joint = joint.sum(axis=1)
+
+
+def _bundles(sizes: Sequence[int], most_cells: int) -> list[dict[int, int]]:
+    """Groups of features, each with its number of codes, that one sweep over the rows adds up together."""
+    bundles: list[dict[int, int]] = []
+    for feature, size in sorted(enumerate(sizes), key=lambda sized: -sized[1]):
+        for bundle in bundles:
+            if size * math.prod(bundle.values()) <= most_cells:
+                bundle[feature] = size
+                break
+        else:
+            bundles.append({feature: size})
+    # NumPy sums quickest when the longest axis comes last.
+    return [dict(reversed(bundle.items())) for bundle in bundles]

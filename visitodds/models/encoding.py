@@ -24,6 +24,8 @@ from visitodds.schema import FEATURES
 from visitodds.session import in_parallel
 from visitodds.sources.shipping import ship_package
 
+NAN_MESSAGE = "A numeric feature is NaN. Use null for a missing value."
+
 _CATEGORY_SCHEMA = "feature string, category string, place int, n bigint"
 
 
@@ -162,7 +164,7 @@ def _sparse_vectors(numbers: Sequence[pyarrow.Array], ones: Sequence[pyarrow.Arr
     """Vectors as MLlib stores them, which start with the numbers and hold a 1 in each non-null slot of ``ones``."""
     values = numpy.column_stack([*numbers, *(column.is_valid() for column in ones)]).astype(float, copy=False)
     if numpy.isnan(values).any():
-        raise ValueError("A numeric feature is NaN. Use null for a missing value.")
+        raise ValueError(NAN_MESSAGE)
     slots = numpy.tile(numpy.arange(values.shape[1], dtype=numpy.int32), (len(values), 1))
     for place, column in enumerate(ones, start=len(numbers)):
         slots[:, place] = column.fill_null(0)

@@ -1,7 +1,6 @@
 """Looking inside fitted boosted trees: what each feature added, and what fewer trees would have said.
 
-Both follow from the leaf that a row reaches in each tree. Per-leaf figures are worked out once from the
-model and written into the plan as constants, so rows never leave the JVM.
+Both follow from the leaf that a row reaches in each tree. Per-leaf figures are worked out once from the model.
 """
 
 from __future__ import annotations
@@ -16,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitodds.functions.literals import array_sql, mapped
+from visitodds.models.encoding import NAN_MESSAGE
+from visitodds.models.tree_walk import Node, summed_log_odds
 from visitodds.schema import FEATURES
 from visitodds.sources.workspace import materialize, scratch_path
 
@@ -23,19 +24,6 @@ from visitodds.sources.workspace import materialize, scratch_path
 _LOG_ODDS_PER_MARGIN = 2.0
 
 
-@dataclass(frozen=True)
-class Node:
-    """What a tree would add if it ended here, and the training rows that get here.
-
-    Unless it is a leaf, it sends a row to its first child if the vector's ``slot`` is at most ``threshold``.
-    """
-
-    log_odds: float
-    training_rows: int
-    slot: int | None = None
-    threshold: float | None = None
-
-
 @dataclass(frozen=True)
 class _Tree:
     """In log-odds: a tree's mean output, and per leaf how each feature on the way there moved it."""
@@ -96,13 +84,25 @@ def staged_log_odds(model: PipelineModel, rows: DataFrame, sizes: Sequence[int],
 
     Boosting only ever adds trees, so one long fit answers for all shorter ones.
     """
-    outputs = [
-        f"{array_sql(tree.base + moves.total() for moves in tree.leaves)}[leaves[{index}]]"
-        for index, tree in enumerate(_read_trees(model))
-    ]
-    by_tree = _with_leaves(model, rows).selectExpr(*keep, f"array({', '.join(outputs)}) AS outputs")
-    return by_tree.selectExpr("*", f"explode(array({', '.join(map(str, sizes))})) AS trees").selectExpr(
-        *keep, "trees", "aggregate(slice(outputs, 1, trees), 0D, (total, output) -> total + output) AS log_odds"
+    return staged_log_odds_of_each([model], rows, sizes, keep).drop("candidate")
+
+
+def staged_log_odds_of_each(
+    models: Sequence[PipelineModel], rows: DataFrame, sizes: Sequence[int], keep: Sequence[str]
+) -> DataFrame:
+    """``staged_log_odds`` in one pass for the models of one ``fit_models`` call, numbered as ``candidate``."""
+    encoder = models[0].stages[0]
+    numbers = {
+        feature: F.when(F.isnan(f"{feature}_scaled"), F.raise_error(NAN_MESSAGE)).otherwise(F.col(f"{feature}_scaled"))
+        for feature in encoder.scaling
+    }
+    ones = {feature: F.col(f"{feature}_slot") for feature in encoder.slots}
+    by_model = [summed_log_odds(tree_nodes(model), sizes, numbers, ones, encoder.feature_at) for model in models]
+    return (
+        encoder.describe(rows, keep)
+        .select(*keep, F.array(*by_model).alias("by_model"))
+        .select(*keep, F.posexplode("by_model").alias("candidate", "by_size"))
+        .select(*keep, "candidate", F.inline(F.arrays_zip(F.lit(list(sizes)), "by_size")).alias("trees", "log_odds"))
     )
 
 

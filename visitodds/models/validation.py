@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from visitodds.models.classifiers import BoostedTrees, Candidate, fit_model, fit_models, predict, predict_each
-from visitodds.models.trees import staged_log_odds
+from visitodds.models.trees import staged_log_odds_of_each
 from visitodds.operators.metrics import class_counts_by, roc_auc
-from visitodds.operators.reshape import union_all
 from visitodds.operators.splits import (
     DEFAULT_FOLDS,
     DEFAULT_HOLDOUT_SHARE,
@@ -115,11 +114,8 @@ def search_trees(rows: DataFrame, grid: TreeGrid = TreeGrid(), folds: int = DEFA
     ]
 
     def run(fold: int) -> DataFrame:
-        tested = folded.where(f"fold = {fold}")
-        return union_all(
-            staged_log_odds(model, tested, sizes, keep=["target", "fold"]).withColumn("candidate", F.lit(index))
-            for index, model in enumerate(fit_models(folded.where(f"fold != {fold}"), fitted))
-        )
+        models = fit_models(folded.where(f"fold != {fold}"), fitted)
+        return staged_log_odds_of_each(models, folded.where(f"fold = {fold}"), sizes, keep=["target", "fold"])
 
     runs = [partial(run, fold) for fold in range(folds)]
     results = sorted(roc_auc(_gather(rows.sparkSession, runs), "log_odds", ["candidate", "trees", "fold"]).collect())
