@@ -12,8 +12,11 @@ from visitodds.models.encoding import DesignEncoder, DesignEncoderModel
 from visitodds.models.grown_trees import Tree
 from visitodds.models.trees import attribute_predictions, tree_nodes
 from visitodds.models.validation import TreeGrid, cross_validate, score_holdout, search_trees
+from visitodds.operators.feature_tables import FeatureState, TrainingTable
 from visitodds.operators.splits import count_classes, with_class_weights
-from visitodds.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from visitodds.operators.value_lists import ValueLists
+from visitodds.schema import CATEGORICAL_FEATURES, LISTED_COLUMNS, NUMERIC_FEATURES, OUTLIER_FEATURES
+from visitodds.sources.tree_export import latest_export, publish_export
 from visitodds.sources.workspace import materialize
 
 
@@ -161,3 +164,15 @@ def test_a_search_rates_like_plain_validation_without_building_vectors(rows, mon
         searched = search_trees(rows, TreeGrid(depths=[1, 3], learning_rates=[0.3], trees=[1, 2]), folds=2)
     validated = cross_validate(rows, [rating.candidate for rating in searched], folds=2)
     assert [rating.mean_auc for rating in searched] == pytest.approx([rating.mean_auc for rating in validated])
+
+
+def test_an_export_scores_unseen_categories_without_interpreting_each_step(spark, rows, tmp_path, capsys):
+    model = fit_model(rows, BoostedTrees(trees=2, depth=6))
+    state = FeatureState(ValueLists(dict.fromkeys(LISTED_COLUMNS, [])), dict.fromkeys(OUTLIER_FEATURES, 1000.0))
+    publish_export(model, TrainingTable(rows, state), str(tmp_path))
+    strangers = rows.replace("3", "never seen", ["model", "brand"])
+    scored = latest_export(spark, str(tmp_path)).score(strangers, ["session_id"])
+    fitted = predict(model, strangers).select("session_id", "probability_of_1")
+    assert dict(scored.collect()) == pytest.approx(dict(fitted.collect()), abs=1e-12)
+    scored.explain()
+    assert "lambdafunction" not in capsys.readouterr().out

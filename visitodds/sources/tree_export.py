@@ -6,6 +6,7 @@ The newest commit record names the export in use.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitodds.errors import MissingModelError, StoredTableError
-from visitodds.functions.literals import array_sql
 from visitodds.models.classifiers import predict
 from visitodds.models.encoding import Scaling
+from visitodds.models.tree_walk import Node, summed_log_odds
 from visitodds.models.trees import tree_nodes
 from visitodds.operators.feature_tables import FeatureState, TrainingTable
 from visitodds.operators.lookup import CategoryLookup
-from visitodds.operators.reshape import constant_table, with_costly_column
+from visitodds.operators.reshape import constant_table
 from visitodds.schema import CATEGORICAL_FEATURES
 from visitodds.sources.commits import fresh_folder, latest_commit, publish_commit
 from visitodds.sources.state_file import STATE_FILE, load_state, save_state
@@ -50,31 +51,21 @@ class TreeExport:
     def score(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``keep`` and ``probability_of_1`` for rows of features, from the exported tables alone."""
         scaling = sorted(self._table("scaling").select("slot", "feature", *Scaling._fields).collect())
-        numbers = ", ".join(Scaling(*figures).scaled_sql(feature) for _, feature, *figures in scaling)
-        ones = ", ".join(f"{feature}_slot" for feature in CATEGORICAL_FEATURES)
+        numbers = {feature: F.expr(Scaling(*figures).scaled_sql(feature)) for _, feature, *figures in scaling}
+        ones = {feature: F.col(f"{feature}_slot") for feature in CATEGORICAL_FEATURES}
+        trees: dict[int, dict[int, Node]] = defaultdict(dict)
+        feature_by_slot = {}
+        for row in sorted(self.nodes().collect()):
+            trees[row.tree][row.node] = Node(row.leaf_value or 0.0, row.training_rows, row.slot, row.threshold)
+            feature_by_slot[row.slot] = row.feature
+        log_odds = summed_log_odds(list(trees.values()), [len(trees)], numbers, ones, feature_by_slot.get)[0]
         placed = CategoryLookup(self._table("categories")).attach(features, CATEGORICAL_FEATURES, "slot")
-        encoded = with_costly_column(placed, "row", F.expr(f"struct(array({numbers}) numbers, array({ones}) ones)"))
-        return encoded.selectExpr(*keep, f"1 / (1 + exp(-{self._log_odds_sql()})) AS probability_of_1")
+        walked = placed.withColumn("_log_odds", log_odds)
+        return walked.selectExpr(*keep, "1 / (1 + exp(-_log_odds)) AS probability_of_1")
 
     def _table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
-    def _log_odds_sql(self) -> str:
-        """SQL that walks all trees, given a row's scaled ``numbers`` and the slots of its ``ones``."""
-        nodes = sorted(self.nodes().collect())
-        places = {(node.tree, node.node): place for place, node in enumerate(nodes)}
-        roots = array_sql(place for (_, number), place in places.items() if number == 1)
-        first_children = array_sql(places.get((node.tree, 2 * node.node), -1) for node in nodes)
-        slots, thresholds, leaf_values = (
-            array_sql(node[column] or 0 for node in nodes) for column in ("slot", "threshold", "leaf_value")
-        )
-        slot = f"int({slots}[at])"
-        value = f"coalesce(get(row.numbers, {slot}), if(array_contains(row.ones, {slot}), 1, 0))"
-        step = f"if({first_children}[at] < 0, at, int({first_children}[at]) + int({value} > {thresholds}[at]))"
-        levels = max(node.node for node in nodes).bit_length()
-        leaf = f"aggregate(sequence(1, {levels}), int(root), (at, level) -> {step})"
-        return f"aggregate({roots}, 0D, (total, root) -> total + {leaf_values}[{leaf}])"
-
 
 def publish_export(model: PipelineModel, fitted_on: TrainingTable, root: str) -> None:
     """Export the model to a fresh folder, check it against all training rows, and only then make it the one in use."""
