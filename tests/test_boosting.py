@@ -1,5 +1,7 @@
 """Boosting over codes, against MLlib's own learner on the full one-hot vectors."""
 
+from collections import Counter
+
 import numpy
 import pytest
 from pyspark.ml import PipelineModel
@@ -13,9 +15,10 @@ from visitodds.models.grown_trees import Tree
 from visitodds.models.trees import attribute_predictions, tree_nodes
 from visitodds.models.validation import TreeGrid, cross_validate, score_holdout, search_trees
 from visitodds.operators.feature_tables import FeatureState, TrainingTable
-from visitodds.operators.splits import count_classes, with_class_weights
+from visitodds.operators.splits import assign_folds, count_classes, with_class_weights
 from visitodds.operators.value_lists import ValueLists
 from visitodds.schema import CATEGORICAL_FEATURES, LISTED_COLUMNS, NUMERIC_FEATURES, OUTLIER_FEATURES
+from visitodds.sources import workspace
 from visitodds.sources.tree_export import latest_export, publish_export
 from visitodds.sources.workspace import materialize
 
@@ -176,3 +179,30 @@ def test_an_export_scores_unseen_categories_without_interpreting_each_step(spark
     assert dict(scored.collect()) == pytest.approx(dict(fitted.collect()), abs=1e-12)
     scored.explain()
     assert "lambdafunction" not in capsys.readouterr().out
+
+
+@pytest.fixture
+def feature_copies(monkeypatch):
+    """The scratch tables written during a test that hold all categorical features."""
+    copies, write = [], workspace.write_table
+
+    def noted(table, path):
+        if set(CATEGORICAL_FEATURES) <= set(table.columns):
+            copies.append(path)
+        return write(table, path)
+
+    monkeypatch.setattr(workspace, "write_table", noted)
+    return copies
+
+
+def test_large_inputs_get_the_same_folds_as_small_ones(rows, request):
+    repeated = rows.union(rows.where("hit_range = 0")).replace("7", None, "session_id")
+    by_window = Counter(assign_folds(repeated).collect())
+    request.getfixturevalue("as_if_large")
+    assert Counter(assign_folds(repeated).collect()) == by_window
+    assert assign_folds(rows.where("target = 2")).isEmpty()
+
+
+def test_validation_writes_the_feature_rows_once(rows, as_if_large, feature_copies):
+    [rating] = cross_validate(rows, [BoostedTrees(trees=1, depth=1)], folds=2)
+    assert sum(fold.n for fold in rating.folds) == 3000 and len(feature_copies) == 1

@@ -73,7 +73,7 @@ def _gather(spark: SparkSession, runs: Sequence[Callable[[], DataFrame]]) -> Dat
 
 def _folded(rows: DataFrame, folds: int) -> DataFrame:
     require_both_classes(count_classes(rows), folds, f"Validation in {folds} folds")
-    return materialize(assign_folds(rows, folds), "folds")
+    return assign_folds(rows, folds)
 
 
 def _score_folds(rows: DataFrame, candidates: Sequence[Candidate], folds: int, keep: Sequence[str] = ()) -> DataFrame:

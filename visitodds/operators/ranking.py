@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitodds.functions.literals import sql_literal
 from visitodds.operators.skew import is_small, reusable, row_salt
 from visitodds.sources.workspace import materialize
 
@@ -25,7 +26,7 @@ def running_totals(rows: DataFrame, groups: Sequence[str], order: Order, amounts
     if is_small(rows):
         return window_totals(rows, groups, order, amounts)
 
-    pieces = _cut_into_pieces(rows, [*groups, *order])
+    pieces = materialize(_cut_into_pieces(rows, [*groups, *order]), "pieces")
     keys = ["_piece", *groups]
     carried = _carried_over(pieces, groups, amounts)
     same_piece = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in keys]
@@ -58,14 +59,37 @@ def window_totals(rows: DataFrame, groups: Sequence[str], order: Order, amounts:
     return rows.withColumns(added)
 
 
+def stored_positions(rows: DataFrame, group: str, order: Order) -> DataFrame:
+    """Add the ``position`` of ``running_totals`` within a handful of groups. The result is cheap to read many times.
+
+    Rows are shuffled once and written once, sorted and numbered within their pieces. What precedes each piece
+    and each group becomes a constant in the plan.
+    """
+    if is_small(rows):
+        return materialize(window_totals(rows, [group], order), "positions")
+
+    ordered = _cut_into_pieces(rows, [group, *order]).sortWithinPartitions(group, *order)
+    pieces = materialize(ordered.withColumn("_row", F.monotonically_increasing_id()), "positions")
+    runs = pieces.groupBy("_piece", group).agg(F.min("_row").alias("first_row"), F.count("*")).collect()
+    shifts, starts, before = {}, {}, 0
+    for piece, value, first_row, count in sorted(runs, key=lambda run: run.first_row):
+        shifts.setdefault(piece, before + 1 - first_row)
+        starts.setdefault(value, before)
+        before += count
+    by_piece = ", ".join(f"{shifts.get(piece, 0)}L" for piece in range(max(shifts, default=0) + 1))
+    less_start = "".join(f" - if(`{group}` <=> {sql_literal(value)}, {start}L, 0)" for value, start in starts.items())
+    position = F.expr(f"_row + array({by_piece})[_piece]{less_start}")
+    return pieces.withColumn("position", position).drop("_piece", "_row")
+
+
 def _cut_into_pieces(rows: DataFrame, order: Order) -> DataFrame:
     """Tag rows with ascending ``_piece`` numbers of even size.
 
     A salt is the last sort key, so that even a mass of identical rows is divided. Spark
-    draws the boundaries from a sample; writing the result down makes every reader see the same ones.
+    draws the boundaries from a sample, so the result must be written down for every reader to see the same ones.
     """
     ranged = rows.withColumn("_salt", row_salt(rows)).repartitionByRange(*order, "_salt")
-    return materialize(ranged.withColumn("_piece", F.spark_partition_id()).drop("_salt"), "pieces")
+    return ranged.withColumn("_piece", F.spark_partition_id()).drop("_salt")
 
 
 def _carried_over(pieces: DataFrame, groups: Sequence[str], amounts: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitodds.errors import TooFewExamplesError
-from visitodds.operators.ranking import running_totals
+from visitodds.operators.ranking import stored_positions
 
 DEFAULT_FOLDS = 4
 DEFAULT_HOLDOUT_SHARE = 0.3
@@ -41,9 +41,10 @@ def _shuffled_within_class(rows: DataFrame) -> DataFrame:
     """Number each class's rows in an order that looks random but depends only on their content.
 
     The other columns merely order the rows of one id, so an id's numbers don't depend on which are present.
+    The result is written down, so a split can be read many times.
     """
     drawn = rows.withColumns({"_draw": F.xxhash64("session_id"), "_content": F.expr("xxhash64(*)")})
-    return running_totals(drawn, ["target"], ["_draw", "session_id", "_content"]).drop("_draw", "_content")
+    return stored_positions(drawn, "target", ["_draw", "session_id", "_content"]).drop("_draw", "_content")
 
 
 def assign_folds(rows: DataFrame, folds: int = DEFAULT_FOLDS) -> DataFrame:
