@@ -206,3 +206,8 @@ def test_large_inputs_get_the_same_folds_as_small_ones(rows, request):
 def test_validation_writes_the_feature_rows_once(rows, as_if_large, feature_copies):
     [rating] = cross_validate(rows, [BoostedTrees(trees=1, depth=1)], folds=2)
     assert sum(fold.n for fold in rating.folds) == 3000 and len(feature_copies) == 1
+
+
+def test_later_roots_add_up_only_their_residuals(monkeypatch):
+    (_, residuals), counts, sweeps = root_sums(monkeypatch, is_first=False)
+    assert residuals == [2 * count for count in counts] and sweeps == 2

@@ -55,6 +55,11 @@ class _Request(NamedTuple):
     unstored: list[Tree]
     is_first: bool
 
+    @property
+    def counts_rows(self) -> bool:
+        """Every root holds all rows, so only the first tree's are counted."""
+        return self.is_first or bool(self.tree.nodes)
+
 
 @dataclass
 class _Growth:
@@ -136,7 +141,7 @@ def boost(
     blocks = code_blocks(described, cuts, max(worthwhile, math.ceil(total / _MAX_ROWS_PER_TASK)))
     held = [_hold(blocks.map(partial(_start_margins, len(learners))))]
     fits: list[list[Tree]] = [[] for _ in learners]
-    stored = 0
+    stored, root_rows = 0, None
     try:
         for done in range(max(learner.getMaxIter() for learner in learners)):
             if done == stored + _ROUNDS_PER_STORE:
@@ -157,6 +162,10 @@ def boost(
             ]:
                 found = _total(held[-1].mapPartitions(partial(add_up, requests)))
                 for request, sums in zip(requests, found, strict=True):
+                    if root_rows is None:
+                        root_rows = sums[0, _ROWS]
+                    if not request.counts_rows:
+                        sums[0, _ROWS] = root_rows
                     growing[request.fit].advance(sums)
                 if len(held) > 1:
                     held.pop(0).unpersist()
@@ -249,6 +258,7 @@ def _add_block(
         slopes = 4 * sign / (1 + numpy.exp(2 * sign * _with_trees(block, margins, request.unstored)))
         residuals = numpy.rint(slopes / unit) * unit
 
+    figures = {_RESIDUAL: residuals, _ROWS: None} if request.counts_rows else {_RESIDUAL: residuals}
     sizes = [histogram.shape[2] for histogram in by_feature]
     for bundle in _bundles(sizes, min(_MAX_JOINT_CELLS, block.rows // _ROWS_PER_JOINT_CELL) // width):
         all_cells = width * math.prod(bundle.values())
@@ -257,7 +267,7 @@ def _add_block(
             cells *= size
             cells += block.codes[feature]
         cells = cells.astype(numpy.intp)
-        for figure, amounts in ((_ROWS, None), (_RESIDUAL, residuals)):
+        for figure, amounts in figures.items():
             joint = numpy.bincount(cells, amounts, all_cells)
             for feature, size in bundle.items():
                 joint = joint.reshape(width, size, -1)
