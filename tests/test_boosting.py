@@ -211,3 +211,14 @@ def test_validation_writes_the_feature_rows_once(rows, as_if_large, feature_copi
 def test_later_roots_add_up_only_their_residuals(monkeypatch):
     (_, residuals), counts, sweeps = root_sums(monkeypatch, is_first=False)
     assert residuals == [2 * count for count in counts] and sweeps == 2
+
+
+def test_thresholds_are_found_without_joining_the_categories(rows, monkeypatch, capsys):
+    settings = BoostedTrees(trees=1)
+    without_joins = tree_nodes(fit_model(rows, settings))
+    monkeypatch.setattr("visitodds.operators.lookup.MAX_INLINE_CATEGORIES", 50)
+    monkeypatch.setattr(boosting, "find_cuts", lambda numbers, *more: numbers.explain() or find_cuts(numbers, *more))
+    model = fit_model(rows, settings)
+    assert model.stages[0].categories.joined == {"model"} and tree_nodes(model) == without_joins
+    plan = capsys.readouterr().out
+    assert "hit_range_scaled" in plan and "Join" not in plan

@@ -129,7 +129,7 @@ def boost(
     min_leaf_rows = min(learner.getMinInstancesPerNode() for learner in learners)
     cuts, class_weights = in_parallel(
         spark,
-        lambda: find_cuts(described, encoder, max_bins, min_leaf_rows),
+        lambda: find_cuts(encoder.scale(rows, ["weight"]), encoder, max_bins, min_leaf_rows),
         lambda: [weight for _, weight in sorted(rows.select("target", "weight").distinct().collect())],
     )
     splits = [split for index, feature in enumerate(cuts) for split in feature.splits(index)]

@@ -126,6 +126,13 @@ class DesignEncoderModel(Model, MLWritable, MLReadable):
         numeric = constant_table(one_hot.sparkSession, enumerate(self.scaling), "slot int, feature string")
         return numeric.unionByName(one_hot, allowMissingColumns=True)
 
+    def scale(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Only the ``<feature>_scaled`` columns of ``describe``, which need no lookup of categories."""
+        return rows.selectExpr(*keep, *self._scaled_sql())
+
+    def _scaled_sql(self) -> list[str]:
+        return [f"{scaling.scaled_sql(feature)} AS {feature}_scaled" for feature, scaling in self.scaling.items()]
+
     def describe(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Encode rows and spell out each vector: its ``width``, ``<feature>_scaled`` and ``<feature>_slot``.
 
@@ -134,7 +141,7 @@ class DesignEncoderModel(Model, MLWritable, MLReadable):
         return self.categories.attach(rows, list(self.slots), "place").selectExpr(
             *keep,
             f"{self.width} AS width",
-            *(f"{scaling.scaled_sql(feature)} AS {feature}_scaled" for feature, scaling in self.scaling.items()),
+            *self._scaled_sql(),
             *(f"{slots.start} + {feature}_place AS {feature}_slot" for feature, slots in self.slots.items()),
         )
 
