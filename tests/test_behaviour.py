@@ -4,6 +4,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.made_up import BIGGEST, GOAL, SMALLEST, frame, hit
+from visitodds.operators import behaviour
 from visitodds.operators.behaviour import (
     merge_tallies,
     ordered_car_views,
@@ -74,6 +75,22 @@ def test_only_hits_before_the_first_goal_count(spark, either_route):
     )
 
 
+def test_hits_of_sessions_without_a_goal_skip_the_join(spark, as_if_large, monkeypatch):
+    joined, join = [], behaviour.skew_join
+    monkeypatch.setattr(behaviour, "skew_join", lambda left, *more: joined.append(left.count()) or join(left, *more))
+    hits = [hit(str(session), number, "a/a") for session in range(200) for number in (1, 3)]
+    hits += [hit(str(session), 2, None, GOAL) for session in range(10)]
+    expected = [(str(session), 1, 1, 1, 0, "a", "a", 1) for session in range(10)]
+    expected += [(str(session), 2, 0, 1, 2, "a", "a", 1) for session in range(10, 200)]
+    assert_same_rows(roll_up_hits_before_goal(frame(spark, hits, TRAINING_HIT_COLUMNS)).collect(), expected)
+    assert joined == [30]
+
+    # An overfull filter sends more hits through the join, but changes no result.
+    monkeypatch.setattr("visitodds.operators.skew._FILTER_WORDS", 1)
+    assert_same_rows(roll_up_hits_before_goal(frame(spark, hits, TRAINING_HIT_COLUMNS)).collect(), expected)
+    assert joined[1] > 30
+
+
 def test_car_views_are_numbered_without_gaps(spark, either_route):
     hits = [hit("robot", 5, "a/a")] * 30 + [hit("robot", None, "a/a"), hit("robot", 1, "z/z"), hit("robot", 2)]
     views = ordered_car_views(frame(spark, [*hits, hit("visitor", 8, "k/r")], TRAINING_HIT_COLUMNS).repartition(5))

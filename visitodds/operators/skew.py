@@ -31,6 +31,9 @@ _REMEMBERED_SOURCES = 256
 # Lanes are hashed to partitions, so it takes several per partition to fill those evenly.
 _LANES_PER_PARTITION = 8
 
+# Words of 64 bits in a Bloom filter. It lets about one stranger in sixteen pass per million keys that it holds.
+_FILTER_WORDS = 1 << 18
+
 
 @dataclass(frozen=True)
 class _Source:
@@ -130,6 +133,19 @@ def row_salt(rows: DataFrame) -> Column:
     return F.spark_partition_id() + F.coalesce(position, F.lit(0))
 
 
+def split_by_possible_match(left: DataFrame, right: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The left rows whose key may occur on the right, and those whose key surely doesn't. Neither part is shuffled.
+
+    The right keys, which must have the same type, are broadcast as a Bloom filter of bounded size.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_FILTER_WORDS))
+    bit = F.expr(f"shiftleft(1L, int(xxhash64(`{key}`) & 63))")
+    marks = materialize(right.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")), "marks")
+    probed = left.join(F.broadcast(marks), word == F.col("_word"), "left")
+    is_marked = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return probed.where(is_marked).drop("_word", "_bits"), probed.where(~is_marked).drop("_word", "_bits")
+
+
 def skew_join(left: DataFrame, right: DataFrame, key: str, how: str, sample: DataFrame | None = None) -> DataFrame:
     """Inner, left, semi or anti join on a text or integer key that may be very frequent on the left.
 
