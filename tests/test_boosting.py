@@ -222,3 +222,9 @@ def test_thresholds_are_found_without_joining_the_categories(rows, monkeypatch,
     assert model.stages[0].categories.joined == {"model"} and tree_nodes(model) == without_joins
     plan = capsys.readouterr().out
     assert "hit_range_scaled" in plan and "Join" not in plan
+
+
+def test_a_holdout_writes_the_feature_rows_once(rows, as_if_large, feature_copies):
+    scored = score_holdout(rows, BoostedTrees(trees=1, depth=1)).collect()
+    sides = Counter((row.held_out, row.probability_of_1 is not None) for row in scored)
+    assert sides == {(True, True): 901, (False, False): 2099} and len(feature_copies) == 1

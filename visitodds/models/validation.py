@@ -127,7 +127,7 @@ def search_trees(rows: DataFrame, grid: TreeGrid = TreeGrid(), folds: int = DEFA
 
 def score_holdout(rows: DataFrame, candidate: Candidate, share: float = DEFAULT_HOLDOUT_SHARE) -> DataFrame:
     """All rows with ``held_out``, and for those a ``probability_of_1`` from a model fitted on the others."""
-    split = materialize(assign_holdout(rows, share), "holdout")
+    split = assign_holdout(rows, share)
     fitted, held_out = split.where("NOT held_out"), split.where("held_out")
     require_both_classes(count_classes(held_out), 1, "The held-out side")
     scored = predict(fit_model(fitted, candidate), held_out).unionByName(fitted, allowMissingColumns=True)
