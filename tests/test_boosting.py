@@ -228,3 +228,26 @@ def test_a_holdout_writes_the_feature_rows_once(rows, as_if_large, feature_copie
     scored = score_holdout(rows, BoostedTrees(trees=1, depth=1)).collect()
     sides = Counter((row.held_out, row.probability_of_1 is not None) for row in scored)
     assert sides == {(True, True): 901, (False, False): 2099} and len(feature_copies) == 1
+
+
+def test_a_tail_of_rare_categories_costs_a_fit_no_copy_of_the_rows(rows, request, monkeypatch, feature_copies):
+    settings = BoostedTrees(trees=2, min_leaf_rows=rows.where("model = 'rare'").count())
+    with_every_category = tree_nodes(fit_model(rows, settings))
+    request.getfixturevalue("as_if_large")
+    monkeypatch.setattr("visitodds.operators.lookup.MAX_INLINE_CATEGORIES", 50)
+    model = fit_model(rows, settings)
+    assert tree_nodes(model) == with_every_category and not feature_copies
+    just_fills_a_leaf = model.stages[0].category_slots().where("category = 'rare'").first().slot
+    assert just_fills_a_leaf in {node.slot for nodes in with_every_category for node in nodes.values()}
+
+
+def test_scoring_looks_up_only_the_categories_that_a_tree_tests(rows, as_if_large, monkeypatch, capsys):
+    monkeypatch.setattr("visitodds.operators.lookup.MAX_INLINE_CATEGORIES", 50)
+    model = fit_model(rows, BoostedTrees(trees=2, depth=5))
+    strangers = rows.replace("3", "never seen", ["model", "brand"])
+    scored = predict(model, strangers).select("session_id", "probability_of_1")
+    scored.explain()
+    assert "Join" not in capsys.readouterr().out
+    from_whole_vectors = model.transform(strangers).select("session_id", "probability").collect()
+    assert dict(scored.collect()) == {session: chances[1] for session, chances in from_whole_vectors}
+    assert model.stages[0].categories.joined == {"model"}

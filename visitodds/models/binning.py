@@ -18,6 +18,7 @@ from visitodds.operators.reshape import stack_features
 
 _ROWS_PER_BLOCK = 200_000
 _ONE_HOT_THRESHOLD = 0.5
+_NO_SLOT = -1
 
 
 class Block(NamedTuple):
@@ -117,7 +118,7 @@ def _pack(
         records = numpy.empty(batch.num_rows, layout)
         records["target"] = batch["target"].to_numpy()
         for feature in cuts:
-            records[feature.column] = feature.encode(batch[feature.column].to_numpy())
+            records[feature.column] = feature.encode(batch[feature.column].fill_null(_NO_SLOT).to_numpy())
         yield pyarrow.record_batch({"records": [records.tobytes()]})
 
 

@@ -19,6 +19,7 @@ import numpy
 from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from visitodds.models.binning import Block, Split, code_blocks, find_cuts
 from visitodds.models.encoding import DesignEncoderModel
@@ -124,11 +125,12 @@ def boost(
     """
     spark = rows.sparkSession
     ship_package(spark)
-    described = encoder.describe(rows, ["target", "weight"])
     max_bins = max(learner.getMaxBins() for learner in learners)
     min_leaf_rows = min(learner.getMinInstancesPerNode() for learner in learners)
-    cuts, class_weights = in_parallel(
+    described, cuts, class_weights = in_parallel(
         spark,
+        # No split can tell apart the categories that are too rare to fill a leaf.
+        lambda: encoder.narrowed(F.col("n") >= min_leaf_rows).describe(rows, ["target"]),
         lambda: find_cuts(encoder.scale(rows, ["weight"]), encoder, max_bins, min_leaf_rows),
         lambda: [weight for _, weight in sorted(rows.select("target", "weight").distinct().collect())],
     )

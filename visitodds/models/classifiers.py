@@ -13,7 +13,7 @@ from typing import ClassVar
 import numpy
 import pyarrow
 from pyspark.ml import Model, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,7 +145,12 @@ def _fit_partitions(spark: SparkSession, rows: int) -> int:
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``probability_of_1`` and ``prediction``; ids and all other columns pass through."""
-    scored = model.transform(rows).withColumn("probability_of_1", vector_to_array("probability")[1])
+    encoder, classifier = model.stages
+    if isinstance(classifier, GBTClassificationModel):
+        # Exactly the slots that some tree tests have an importance, and no other can change a score.
+        encoder = encoder.narrowed(F.col("slot").isin(classifier.featureImportances.indices.tolist()))
+    applied = classifier.transform(encoder.transform(rows))
+    scored = applied.withColumn("probability_of_1", vector_to_array("probability")[1])
     return with_prediction(scored.selectExpr(*rows.columns, "probability_of_1"))
 
 

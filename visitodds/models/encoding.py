@@ -11,7 +11,7 @@ import pyarrow
 from pyspark.ml import Estimator, Model
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -117,8 +117,23 @@ class DesignEncoderModel(Model, MLWritable, MLReadable):
 
     def category_slots(self) -> DataFrame:
         """The one-hot layout as (``slot``, ``feature``, ``category``, ``n``)."""
+        return self._with_slots().select("slot", "feature", "category", "n")
+
+    def _with_slots(self) -> DataFrame:
         first_slot = mapped("feature", {feature: slots.start for feature, slots in self.slots.items()}, "int")
-        return self.categories.table.select((first_slot + F.col("place")).alias("slot"), "feature", "category", "n")
+        return self.categories.table.withColumn("slot", first_slot + F.col("place"))
+
+    def narrowed(self, needed: Column) -> DesignEncoderModel:
+        """The same layout for a reader of only the ``needed`` rows of ``category_slots``; others may count as unseen.
+
+        The tail of rare categories grows with the data. Once it is too long to broadcast, looking it up means
+        writing down and shuffling all rows, once for each feature that has such a tail.
+        """
+        if not self.categories.joined:
+            return self
+        narrow = self.copy()
+        narrow.categories = CategoryLookup(self._with_slots().where(needed).drop("slot"))
+        return narrow
 
     def all_slots(self) -> DataFrame:
         """(``slot``, ``feature``, ``category``) for the whole vector; numeric slots have no category."""

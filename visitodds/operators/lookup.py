@@ -20,7 +20,8 @@ class CategoryLookup:
     """A table with one row per (``feature``, ``category``), where a null category stands for null.
 
     Features with few categories are written into the plan as constants and cost no join. The rest, such
-    as car models polluted by query strings, stay distributed and are joined.
+    as car models polluted by query strings, stay distributed and are joined. If the table counts each
+    category's rows as ``n``, the constants start with the most frequent, so that most searches end early.
 
     Attributes:
         table: All rows.
@@ -29,7 +30,8 @@ class CategoryLookup:
     """
 
     def __init__(self, table: DataFrame):
-        place = F.row_number().over(Window.partitionBy("feature").orderBy("category"))
+        order = [F.desc("n"), "category"] if "n" in table.columns else ["category"]
+        place = F.row_number().over(Window.partitionBy("feature").orderBy(*order))
         leading: dict[str, list[Row]] = defaultdict(list)
         for row in table.withColumn("_place", place).where(f"_place <= {MAX_INLINE_CATEGORIES + 1}").collect():
             leading[row.feature].append(row)

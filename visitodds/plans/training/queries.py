@@ -11,11 +11,13 @@ from visitodds.models.classifiers import DEFAULT_CANDIDATES, BoostedTrees, Logis
 from visitodds.models.trees import attribute_predictions
 from visitodds.models.validation import backtest_by_month, best_of, cross_validate, score_holdout, score_out_of_fold
 from visitodds.operators.behaviour import roll_up_hits_before_goal
-from visitodds.operators.feature_tables import apply_state, sessions_with_hits, training_table
+from visitodds.operators.feature_tables import FeatureState, apply_state, sessions_with_hits, training_table
 from visitodds.operators.metrics import roc_auc
 from visitodds.operators.reshape import constant_table
+from visitodds.operators.skew import reusable
 from visitodds.plans.folder import DataFolder
 from visitodds.schema import FEATURES, ID_COLUMNS
+from visitodds.session import in_parallel
 from visitodds.sources.workspace import scratch_path
 
 log = logging.getLogger(__name__)
@@ -113,9 +115,16 @@ def pre_goal_model(spark: SparkSession, data_dir: str) -> DataFrame:
         # An unknown depth would itself give away that the very first hit was the goal.
         return roll_up_hits_before_goal(data.hits(period)).fillna({"hit_range": 0})
 
+    def new_features(state: FeatureState) -> DataFrame:
+        joined = sessions_with_hits(data.sessions("new"), behaviour("new"))
+        return reusable(apply_state(joined, state, keep=["target"]), "tested")
+
     training = training_table(data.sessions("train"), behaviour("train"))
-    tested = apply_state(sessions_with_hits(data.sessions("new"), behaviour("new")), training.state, keep=["target"])
-    return predict(fit_model(training.rows, BoostedTrees()), tested).select(*ID_COLUMNS, "target", "probability_of_1")
+    # The new sessions need only the state, so they are prepared while the fit's many short jobs leave cores idle.
+    model, tested = in_parallel(
+        spark, lambda: fit_model(training.rows, BoostedTrees()), lambda: new_features(training.state)
+    )
+    return predict(model, tested).select(*ID_COLUMNS, "target", "probability_of_1")
 
 
 def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
